@@ -84,4 +84,5 @@ def parse_date(text: str, *formats: str) -> str:
         f"THEN try_to_date({text}, {literal(form)})"
         for form in formats
     )
-    return f"CASE {branches} END"
+    # Most text does not start with a digit, and is turned away before any pattern is tried.
+    return f"CASE WHEN {text} IS NULL OR {text} >= ':' THEN NULL {branches} END"

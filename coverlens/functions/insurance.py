@@ -16,8 +16,11 @@ MODEL_ZONE = "concat(zone_model, '/', zone_code)"
 
 def unified_zone(zones: Mapping[str, str] = UNIFIED_ZONES) -> str:
     """The zone that means the same under every zone model; null when it is not mapped."""
-    pairs = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in zones.items())
-    return f"try_element_at(CAST(map({pairs}) AS map<string,string>), {MODEL_ZONE})"
+    cases = " ".join(
+        f"WHEN zone_model = {literal(model)} AND zone_code = {literal(code)} THEN {literal(zone)}"
+        for (model, _, code), zone in ((old.partition("/"), new) for old, new in zones.items())
+    )
+    return f"CASE {cases} END" if zones else "string(NULL)"
 
 
 def terminated_for(reasons: Sequence[str] = DS_REASONS) -> str:

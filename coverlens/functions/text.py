@@ -10,7 +10,9 @@ def matches(text: str, pattern: str) -> str:
 
 def latin1(text: str) -> str:
     """The text as a Latin-1 file holds it: '?' for other characters, and null when empty."""
-    return f"regexp_replace(nullif({text}, ''), {literal(r'[^\x00-\xFF]')}, '?')"
+    is_ascii = f"octet_length({text}) = char_length({text})"
+    replaced = f"regexp_replace({text}, {literal(r'[^\x00-\xFF]')}, '?')"
+    return f"CASE WHEN {text} = '' THEN NULL WHEN {is_ascii} THEN {text} ELSE {replaced} END"
 
 
 def yes_no(text: str) -> str:

@@ -18,8 +18,9 @@ from coverlens.marts.policies import Tables, master_list
 from coverlens.marts.products import catalogue
 from coverlens.marts.pseudonyms import number_contracts
 from coverlens.operators.joins import lookup
+from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
-from coverlens.sources.csv_files import as_latin1
+from coverlens.workspace import materialize
 
 CONTRACT_SCHEMA = """
     contract_ref string, start_date date, end_date date, eff_end_date date, update_date date,
@@ -59,7 +60,7 @@ _HIDDEN_PRODUCT_NAME = {"main_product_name": code_pseudonym("main_product_code")
 
 
 def _exported(df: DataFrame, schema: str) -> DataFrame:
-    return as_latin1(df.selectExpr(*StructType.fromDDL(schema).names))
+    return df.selectExpr(*StructType.fromDDL(schema).names)
 
 
 def contract_table(master: DataFrame, activity: DataFrame, pseudonyms: DataFrame) -> DataFrame:
@@ -70,8 +71,12 @@ def contract_table(master: DataFrame, activity: DataFrame, pseudonyms: DataFrame
 
 def contract_table_from(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """:func:`contract_table` straight from the raw tables."""
-    ledger, master = tables["ledger"], master_list(tables, as_of)
-    return contract_table(master, roll_up(ledger, master, as_of), number_contracts(ledger))
+    ledger = tables["ledger"]
+    master, pseudonyms = in_parallel(
+        ledger.sparkSession,
+        [lambda: materialize(master_list(tables, as_of)), lambda: number_contracts(ledger)],
+    )
+    return contract_table(master, roll_up(ledger, master, as_of), pseudonyms)
 
 
 def premium_table(

@@ -46,15 +46,16 @@ def detect_dates(
     A column ``is_date`` only if it has values and all of them parse.
     """
     columns = columns or columns_of(df, StringType)
-    days = (f"{parse_date(quoted(name), *formats)} AS _day{i}" for i, name in enumerate(columns))
-    tallies = ", ".join(
-        f"struct({literal(name)} AS column_name, count({quoted(name)}) AS filled, "
-        f"count(_day{i}) AS parsed, min(_day{i}) AS first_day, max(_day{i}) AS last_day)"
-        for i, name in enumerate(columns)
-    )
+
+    def tally(name: str) -> str:
+        day = parse_date(quoted(name), *formats)
+        return (
+            f"struct({literal(name)} AS column_name, count({quoted(name)}) AS filled, "
+            f"count({day}) AS parsed, min({day}) AS first_day, max({day}) AS last_day)"
+        )
+
     return (
-        df.selectExpr(*map(quoted, columns), *days)
-        .selectExpr(f"array({tallies}) AS tallies")
+        df.selectExpr(f"array({', '.join(map(tally, columns))}) AS tallies")
         .selectExpr("inline(tallies)")
         .selectExpr(
             "column_name",

@@ -13,21 +13,13 @@ from coverlens.operators.reshape import melt
 KERNEL_REACH = 39
 
 
-def binned_cells(
-    df: DataFrame,
-    columns: Sequence[str],
-    bins: int,
-    *,
-    within: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The non-null cells of ``columns``, each with ``bin_no`` among bins of equal width.
+def with_bins(cells: DataFrame, bins: int, within: Sequence[str] = ()) -> DataFrame:
+    """Give the non-null cells of a long table their ``bin_no`` among bins of equal width.
 
     The bins span ``low`` to ``high``, the extremes of the column for each value of the flag
     columns ``within``. A bin includes its lower edge, and the last one its upper edge too.
     Whole numbers and decimals are binned exactly. ``bin_no`` is null when all values are equal.
     """
-    cells = melt(df, columns, keep=[*within, *keep])
     if dict(cells.dtypes)["value"] in ("float", "double"):
         cells = cells.where("NOT isnan(value)")
         passed = f"floor((value - low) * {bins} / (high - low))"
@@ -57,7 +49,7 @@ def histogram(
         *map(quoted, columns), *(f"{test} AS {quoted(name)}" for name, test in counts.items())
     )
     filled_bins = (
-        binned_cells(flagged, columns, bins, keep=list(counts))
+        with_bins(melt(flagged, columns, keep=list(counts)), bins)
         .groupBy(
             *exprs(
                 "column_name",
@@ -90,13 +82,13 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     counted first, and each then visits only the grid points that its kernel reaches.
     """
     groups = list(map(quoted, by))
+    value = f"nanvl(double({quoted(column)}), NULL)"
     counts = (
-        df.selectExpr(*groups, f"nanvl(double({quoted(column)}), NULL) AS value")
-        .where("value IS NOT NULL")
-        .groupBy(*groups, "value")
+        df.where(f"{quoted(column)} IS NOT NULL")
+        .groupBy(*groups, quoted(column))
         .agg(*exprs("count(*) AS frequency"))
+        .selectExpr(*groups, f"{value} AS value", "frequency")
     )
-    value = f"nanvl(double({quoted(column)}), NULL)"
     grids = with_known_size(
         df.groupBy(*groups)
         .agg(

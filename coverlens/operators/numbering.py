@@ -40,21 +40,16 @@ def sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def number_rows(
-    df: DataFrame, order: Order, name: str, *, start: int = 1, weight: str | None = None
-) -> Numbered:
+def number_rows(df: DataFrame, order: Order, name: str, *, start: int = 1) -> Numbered:
     """Number all rows consecutively in ``order``, which should end in a unique key.
 
-    A row's number is its place in its range plus the sizes of the ranges before it. With a
-    ``weight`` column, a row stands for that many and gets the first of their numbers.
+    A row's number is its place in its range plus the sizes of the ranges before it.
     """
     ranges = sorted_ranges(df, order)
-    size = quoted(weight) if weight else "1"
-    sizes = dict(ranges.groupBy("_range").agg(F.expr(f"sum({size})")).collect())
+    sizes = dict(ranges.groupBy("_range").count().collect())
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
     firsts = ", ".join(f"{first}L" for first in accumulate(in_order, initial=start))
-    within = f"sum({size}) {over(['_range'], '_place')} - {size}" if weight else "_place"
-    number = f"array({firsts})[_range] + {within} AS {quoted(name)}"
+    number = f"array({firsts})[_range] + _place AS {quoted(name)}"
     return Numbered(ranges.selectExpr("* EXCEPT (_range, _place)", number), sum(sizes.values()))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from coverlens.functions.sql import exprs, literal, quoted
-from coverlens.operators.distributions import binned_cells
+from coverlens.operators.distributions import with_bins
 from coverlens.operators.numbering import top_ranked
 from coverlens.operators.reshape import append_rows, columns_of, melt, with_every_column
+from coverlens.workspace import materialize
 
 
 def missing_values(df: DataFrame, worst: int = 10) -> DataFrame:
@@ -43,23 +44,28 @@ def compare_missing(df: DataFrame, gappy: str, columns: Sequence[str], bins: int
     If the two sides differ, the gaps are not random. Numbers are binned on each side's own range.
     """
     side = f"{gappy}_missing"
-    sided = df.selectExpr("*", f"{quoted(gappy)} IS NULL AS {quoted(side)}")
     numbers = [name for name in columns if name in columns_of(df, NumericType)]
     others = [name for name in columns if name not in numbers]
-    levels = []
-    if others:
-        as_text = sided.selectExpr(quoted(side), *(f"string({quoted(c)})" for c in others))
-        levels.append(melt(as_text.toDF(side, *others), others, keep=[side]))
-    if numbers:
-        levels.append(
-            binned_cells(sided, numbers, bins, within=[side]).selectExpr(
-                quoted(side), "column_name", "string(coalesce(bin_no, 1)) AS value"
-            )
+    named = " ".join(f"WHEN grouping({quoted(c)}) = 0 THEN {literal(c)}" for c in columns)
+    values = materialize(
+        df.selectExpr("*", f"{quoted(gappy)} IS NULL AS {quoted(side)}")
+        .groupingSets([[side, name] for name in columns], side, *columns)
+        .agg(*exprs(f"CASE {named} END AS _column", "count(*) AS _rows"))
+        .selectExpr(
+            quoted(side),
+            "_column AS column_name",
+            f"coalesce({', '.join(f'string({c})' for c in [*map(quoted, others), 'NULL'])}) AS level",
+            f"coalesce({', '.join([*map(quoted, numbers), 'tinyint(NULL)'])}) AS value",
+            "_rows",
         )
+    )
+    binned = with_bins(values.where("value IS NOT NULL"), bins, [side]).withColumn(
+        "level", F.expr("string(coalesce(bin_no, 1))")
+    )
     counts = (
-        append_rows(levels)
-        .groupBy(*exprs(quoted(side), "column_name", "value AS level"))
-        .agg(*exprs("count(*) AS rows"))
+        append_rows([values.where("level IS NOT NULL"), binned])
+        .groupBy(side, "column_name", "level")
+        .agg(*exprs("sum(_rows) AS rows"))
     )
     # There are two totals per column.
     totals = counts.groupBy(side, "column_name").agg(*exprs("sum(rows) AS total"))

@@ -24,20 +24,23 @@ def _distribution(df: DataFrame, columns: Sequence[str], summed: Sequence[str] =
     Each row also has its column's ``filled`` and ``mean``, and the totals of ``summed``. Decimals
     are counted in their smallest ``unit``, such as cents, in which quartiles and fences are exact.
     """
-    units = {name: 10 ** getattr(df.schema[name].dataType, "scale", 0) for name in columns}
-    in_units = (
-        f"nanvl(double({quoted(name)} * {unit}), NULL) AS {quoted(name)}"
-        for name, unit in units.items()
+    units = " ".join(
+        f"WHEN {literal(name)} THEN {10 ** getattr(df.schema[name].dataType, 'scale', 0)}D"
+        for name in columns
     )
     counts = (
-        melt(df.selectExpr(*in_units, *map(quoted, summed)), columns, keep=summed)
+        melt(df, columns, keep=summed)
         .groupBy("column_name", "value")
         .agg(*exprs("count(*) AS frequency", *(f"sum({quoted(c)}) AS {quoted(c)}" for c in summed)))
     )
-    ranges = sorted_ranges(counts, ["column_name", "value"])
+    ranges = (
+        sorted_ranges(counts, ["column_name", "value"])
+        .where("NOT isnan(value)")
+        .selectExpr("*", f"CASE column_name {units} END AS unit")
+        .withColumn("value", F.expr("if(unit = 1, double(value), rint(double(value) * unit))"))
+    )
 
     stretch, column = ["column_name", "_range"], ["column_name"]
-    unit_cases = " ".join(f"WHEN {literal(name)} THEN {unit}D" for name, unit in units.items())
     stretches = (
         ranges.groupBy(*stretch)
         .agg(*exprs("sum(frequency) AS _rows", "sum(value * frequency) AS _sum"))
@@ -46,7 +49,6 @@ def _distribution(df: DataFrame, columns: Sequence[str], summed: Sequence[str] =
             f"sum(_rows) {over(column, '_range')} - _rows AS _before",
             f"sum(_rows) {over(column)} AS filled",
             f"sum(_sum) {over(column)} / sum(_rows) {over(column)} AS mean",
-            f"CASE column_name {unit_cases} END AS unit",
         )
     )
     # There are no more stretches than columns and shuffle partitions together.

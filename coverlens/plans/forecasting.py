@@ -21,6 +21,23 @@ from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
+__all__ = [
+    "monthly_premium",
+    "lag_features",
+    "stationarity_screen",
+    "autocorrelation",
+    "partial_autocorrelation",
+    "seasonal_decomposition",
+    "trend_regression",
+    "expanding_backtest",
+    "seasonal_model_summary",
+    "premium_forecast_linear",
+    "premium_forecast_seasonal",
+    "premium_forecast_forest",
+    "premium_forecast_boosted",
+    "forecast_comparison",
+]
+
 SPLIT_DATE = date(SPLIT_YEAR, 1, 1)
 
 

@@ -17,6 +17,15 @@ from coverlens.sources.storage import output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
+__all__ = [
+    "adjustments_load",
+    "country_list_load",
+    "region_lookup",
+    "ledger_country_regions",
+    "coerce_dates_by_name",
+    "infer_date_columns",
+]
+
 
 def adjustments_load(
     spark: SparkSession,

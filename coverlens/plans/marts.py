@@ -12,10 +12,30 @@ from coverlens.marts import activity, exports, ledger, policies, products, pseud
 from coverlens.operators.numbering import top_ranked
 from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
-from coverlens.sources.csv_files import LATIN1_CSV
+from coverlens.sources.csv_files import LATIN1_CSV, as_latin1
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 
+__all__ = [
+    "ledger_normalize",
+    "policy_master",
+    "preview_rows",
+    "contract_activity",
+    "contract_history_backtest",
+    "contract_pseudonyms",
+    "product_pseudonyms",
+    "product_name_map",
+    "tariff_matrix",
+    "tariff_definitions",
+    "product_activity",
+    "contract_features_export",
+    "premium_extract",
+    "product_export",
+    "mart_refresh",
+    "policy_snapshot_merge",
+    "contract_pseudonyms_extend",
+]
+
 CONTRACT_EXPORT = "contracts"
 PREMIUM_EXPORT = "premiums"
 PRODUCT_EXPORT = "products"
@@ -180,19 +200,20 @@ def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> None:
             "product_activity": lambda: product_activity(*source, as_of=as_of),
             "tariff_matrix": lambda: tariff_matrix(*source),
             "tariff_definitions": lambda: tariff_definitions(*source),
-            "product_export": lambda: exports.product_table(
-                tables["products"], tables["product_groups"]
+            "product_export": lambda: as_latin1(
+                exports.product_table(tables["products"], tables["product_groups"])
             ),
         },
     )
+    refs, names = basic["contract_pseudonyms"], basic["product_pseudonyms"]
     _write_all(
         folder,
         {
-            "contract_features_export": lambda: exports.contract_table(
-                basic["policy_master"], basic["contract_activity"], basic["contract_pseudonyms"]
+            "contract_features_export": lambda: as_latin1(
+                exports.contract_table(basic["policy_master"], basic["contract_activity"], refs)
             ),
-            "premium_extract": lambda: exports.premium_table(
-                tables["ledger"], basic["contract_pseudonyms"], basic["product_pseudonyms"]
+            "premium_extract": lambda: as_latin1(
+                exports.premium_table(tables["ledger"], refs, names)
             ),
         },
     )

@@ -20,6 +20,22 @@ from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel
 from coverlens.sources.storage import Folder, output_folder, publish_table
 
+__all__ = [
+    "churn_boosted",
+    "churn_forest",
+    "churn_tree",
+    "churn_svm",
+    "churn_grid_search",
+    "churn_model_comparison",
+    "resampling_sweep",
+    "top_risk_contracts",
+    "risk_explanations",
+    "tree_attributions",
+    "global_importance",
+    "select_top_features",
+    "premium_at_risk",
+]
+
 TREE_DEPTHS = {"max_depth": tuple(range(2, 20))}
 
 

@@ -29,11 +29,26 @@ from coverlens.plans.loading import country_list_load
 from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel
 from coverlens.settings import SEED, TEST_SHARE
-from coverlens.sources.csv_files import LATIN1_CSV, UTF8_CSV
+from coverlens.sources.csv_files import LATIN1_CSV, UTF8_CSV, as_latin1
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
+__all__ = [
+    "clean_export",
+    "clean_contracts",
+    "clean_contracts_options",
+    "cleaning_audit",
+    "contracts_with_products",
+    "churn_training_set",
+    "one_hot_encode",
+    "standard_scale",
+    "split_distribution",
+    "random_split",
+    "undersample",
+    "oversample",
+]
+
 BY_START_DATE = Experiment(split_by="start_date")
 
 WITHOUT_ESTIMATES = CleaningOptions(
@@ -57,7 +72,7 @@ SCALED_MEASURES = (
 
 def exported_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of the contract export as a stored table, for jobs that need no CSV file."""
-    return materialize(exports.contract_table_from(RawTables(spark, source_dir)))
+    return materialize(as_latin1(exports.contract_table_from(RawTables(spark, source_dir))))
 
 
 def cleaned_contracts(

@@ -17,6 +17,21 @@ from coverlens.plans.preparation import cleaned_contracts, located_contracts
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
+__all__ = [
+    "null_profile",
+    "missingness_compare",
+    "describe_numeric",
+    "describe_categorical",
+    "density_curve",
+    "histogram_by_label",
+    "correlation_matrix",
+    "outlier_columns",
+    "target_correlation",
+    "churn_rate_timeline",
+    "termination_reasons",
+    "churn_by_quartile",
+]
+
 COMPARED_COLUMNS = ("line_kind", "status_code", "cmp_private", "zone_desc", "net_amount")
 HISTOGRAM_MEASURES = ("premium_total", "claimed_total", "claims_total", "payout_days_total")
 QUARTILE_FEATURES = ("insured_age", "premium_active_year", "claimed_total", "payout_days_total")

@@ -23,6 +23,27 @@ from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV
 from coverlens.sources.storage import output_folder, publish_table
 from coverlens.sources.tables import RawTables
 
+__all__ = [
+    "sales_lines_prepare",
+    "sales_overview",
+    "zone_premium_levels",
+    "monthly_contracts_approx",
+    "amount_quartiles_approx",
+    "cancelled_premium_rank",
+    "status_drilldown",
+    "last_adjustment_asof",
+    "adjustment_impact",
+    "adjustment_before_after",
+    "adjustment_response",
+    "zone_change_retention",
+    "monthly_sales_table",
+    "sales_class_knn",
+    "confusion_matrix",
+    "classification_report",
+    "knn_sweep",
+    "sales_class_svm",
+]
+
 SALES_TABLE = "monthly_sales"
 
 OVERVIEW_GROUPINGS = {

@@ -10,6 +10,8 @@ from coverlens.operators.splitting import IS_TEST, IS_TRAIN
 from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts
 from coverlens.workspace import materialize
 
+__all__ = ["churn_knn", "nearest_neighbours_approx"]
+
 
 def _similar_contracts(spark: SparkSession, source_dir: str, k: int, slack: float) -> DataFrame:
     contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir))

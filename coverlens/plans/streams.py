@@ -18,6 +18,13 @@ from coverlens.sources.tables import RawTables
 from coverlens.streaming.ingest import LedgerStore
 from coverlens.streaming.sinks import append_transformed, keep_current
 
+__all__ = [
+    "stream_ledger_ingest",
+    "stream_contract_totals",
+    "stream_monthly_premium",
+    "stream_churn_scoring",
+]
+
 
 def stream_ledger_ingest(
     spark: SparkSession,

@@ -7,7 +7,7 @@ from coverlens.functions.insurance import IS_CANCELLED
 from coverlens.functions.numbers import money_total
 from coverlens.functions.sql import exprs, literal
 from coverlens.operators.joins import lookup, with_known_size
-from coverlens.operators.numbering import number_rows, repeat_rows
+from coverlens.operators.numbering import number_rows
 
 # Up to this position a contract is found by a top-k search, which needs no full ranking.
 SHORT_SEARCH = 10_000
@@ -51,19 +51,17 @@ def contract_at(lines: DataFrame, position: int) -> int | None:
 def premium_history(lines: DataFrame, contract_id: int | None) -> DataFrame:
     """A contract's premium lines in order of time, each with the total of its status.
 
-    One contract can hold a large share of the ledger, and one line can have countless copies.
-    So copies are counted, the distinct lines are numbered across the cluster, and only then
-    are the copies spelled out again.
+    One contract can hold a large share of the ledger, so its lines are numbered across the
+    cluster and the totals are joined back. Copies of a line are interchangeable, and ordering
+    them by the partition they were read in lets even those spread over several tasks.
     """
-    own = lines.where(f"contract_id = {literal(contract_id)}")
     columns = ["contract_id", "entry_id", "premium_month", "status_code", "net_amount"]
-    distinct = own.groupBy(*columns).agg(*exprs("count(*) AS copies"))
-    order = [F.asc_nulls_last("premium_month"), "entry_id"]
-    numbered = number_rows(distinct, order, "first_no", weight="copies").rows
-    totals = numbered.groupBy("status_code").agg(
-        *exprs(f"{money_total('net_amount * copies')} AS status_premium")
+    own = lines.where(f"contract_id = {literal(contract_id)}").selectExpr(
+        *columns, "spark_partition_id() AS read_in"
     )
-    with_totals = lookup(numbered, with_known_size(totals), ["status_code"], match_nulls=True)
-    return repeat_rows(with_totals, "copies").selectExpr(
-        "first_no + copy_no - 1 AS line_no", *columns, "status_premium"
+    order = [F.asc_nulls_last("premium_month"), "entry_id", "read_in"]
+    numbered = number_rows(own, order, "line_no").rows.select("line_no", *columns)
+    totals = numbered.groupBy("status_code").agg(
+        *exprs(f"{money_total('net_amount')} AS status_premium")
     )
+    return lookup(numbered, with_known_size(totals), ["status_code"], match_nulls=True)

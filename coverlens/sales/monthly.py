@@ -25,7 +25,7 @@ _TOTALS = ("count(*) AS lines", f"{money_total('net_amount')} AS premium")
 
 
 def _in_a_series(lines: DataFrame) -> DataFrame:
-    return lines.where(all_present(SERIES_MONTH))
+    return lines.where(all_present([*SERIES, "period_start"]))
 
 
 def premium_series(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 5_000
 def by_zone_level(lines: DataFrame) -> DataFrame:
     """Monthly premium for all zones together, per zone of each model, and per unified zone."""
     finest = (
-        lines.where(all_present(["main_product_code", "premium_month"]))
+        lines.where(all_present(["main_product_code", "period_start"]))
         .groupBy("main_product_code", "model_zone", "zone_united", "premium_month")
         .agg(*exprs("sum(net_amount) AS premium"))
     )
@@ -38,7 +38,7 @@ def estimate_paying_contracts(lines: DataFrame) -> DataFrame:
     depends only on the set of contracts, not on the order or repetition of lines.
     """
     months = (
-        lines.where(all_present(["main_product_code", "contract_id", "premium_month"]))
+        lines.where(all_present(["main_product_code", "contract_id", "period_start"]))
         .groupBy("main_product_code", "premium_month")
         .agg(
             *exprs(

@@ -38,14 +38,13 @@ def labelled_months(
     """The complete months of all long enough series, with features, ``actual`` and ``split``.
 
     Each series holds out its own share of months, drawn by hash. The same share again is marked
-    in ``validates``, among the training months.
+    in ``validates``, among the training months. The result is a stored table.
     """
     draw = f"md5(concat_ws('|', '{seed}', product_code, zone_united, string(premium_month)))"
     held_out = f"ceil({test_share}BD * _months)"
-    return (
+    return materialize(
         sales.selectExpr("*", "year(premium_month) AS year_no", "month(premium_month) AS month_no")
         .where(all_present(FEATURES))
-        .repartition(shuffle_partitions(sales.sparkSession), *SERIES)
         .selectExpr(
             *SERIES_MONTH,
             *FEATURES,
@@ -69,8 +68,11 @@ def classify_by_neighbours(
 
     ``queries`` are any rows with a series key and the features; by default, the test months.
     """
+    if queries is None:
+        tasks = shuffle_partitions(months.sparkSession)
+        queries = months.where(IS_TEST).repartition(tasks, *SERIES_MONTH)
     return vote_in_groups(
-        months.where(IS_TEST) if queries is None else queries,
+        queries,
         months.where(IS_TRAIN),
         group=SERIES,
         features=FEATURES,

@@ -21,7 +21,6 @@ class BatchTable:
 
     folder: Folder
     schema: StructType | str
-    partition_by: Sequence[str] = ()
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -34,8 +33,7 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch, unless an earlier attempt already did."""
         if not self.holds(batch):
-            writer = rows.write.partitionBy(*self.partition_by)
-            self.folder.add(f"{BATCH}={batch}", lambda staged: writer.parquet(staged.path))
+            self.folder.add(f"{BATCH}={batch}", lambda staged: rows.write.parquet(staged.path))
 
     def read_with_batch(self) -> DataFrame:
         """All stored rows, each with the number of its batch."""

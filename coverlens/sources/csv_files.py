@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from coverlens.functions.dates import ISO_DAY
 from coverlens.functions.sql import assign, quoted
 from coverlens.functions.text import latin1
+from coverlens.operators.reshape import columns_of
 from coverlens.sources.storage import Folder
 
 # Fields may hold line breaks, so one task reads a whole file. This keeps such tasks short.
@@ -22,12 +23,15 @@ class CsvFormat:
     """A CSV dialect with a header, doubled quotes and exact text.
 
     An empty field is null. No word is, unless it is named as ``null_token``: 'NA' is a country.
+    With ``keep_empty``, empty text is quoted and so stays apart from null. A character that the
+    encoding lacks is written as '?'.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     date_format: str = ISO_DAY
-    null_token: str | None = None
+    null_token: str = ""
+    keep_empty: bool = True
 
     def _options(self) -> dict[str, str | bool]:
         return {
@@ -51,7 +55,7 @@ class CsvFormat:
             multiLine=True,
             enforceSchema=False,
             enableDateTimeParsingFallback=False,
-            nullValue=self.null_token or _NO_NULL_TOKEN,
+            nullValue=self.null_token or (_NO_NULL_TOKEN if self.keep_empty else ""),
         )
         return reader.csv(folder.current().path)
 
@@ -60,17 +64,22 @@ class CsvFormat:
         writer = df.write.options(
             **self._options(),
             lineSep="\n",
-            nullValue=self.null_token or "",
+            nullValue=self.null_token,
+            emptyValue='""' if self.keep_empty else self.null_token,
             maxRecordsPerFile=ROWS_PER_FILE,
         )
         return self.read(folder.publish(lambda staged: writer.csv(staged.path)), df.schema)
 
 
-LATIN1_CSV = CsvFormat(encoding="ISO-8859-1")
+LATIN1_CSV = CsvFormat(encoding="ISO-8859-1", keep_empty=False)
 UTF8_CSV = CsvFormat()
 SEMICOLON_CSV = CsvFormat(separator=";")
 
 
 def as_latin1(df: DataFrame) -> DataFrame:
-    """Reduce every text column to what a Latin-1 export can hold."""
-    return assign(df, {name: latin1(quoted(name)) for name, kind in df.dtypes if kind == "string"})
+    """The rows as they would come back from :data:`LATIN1_CSV`, without writing a file."""
+    texts = columns_of(df, StringType)
+    # One loop over all texts keeps the generated code short enough for the JVM to compile it.
+    reduced = f"transform(array({', '.join(map(quoted, texts))}), _text -> {latin1('_text')})"
+    restored = {name: f"_texts[{index}]" for index, name in enumerate(texts)}
+    return assign(df.selectExpr("*", f"{reduced} AS _texts"), restored).drop("_texts")

@@ -1,17 +1,22 @@
 """Loading arriving ledger lines exactly once."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverlens.functions.dates import month_start, utc_day
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.numbers import money_total
 from coverlens.functions.sql import exprs, literal
+from coverlens.operators.joins import fits_broadcast
+from coverlens.session import in_parallel
 from coverlens.sources.batches import BATCH, BatchTable
 from coverlens.sources.schemas import RAW_SCHEMAS
 from coverlens.sources.storage import Folder
 from coverlens.streaming.sinks import drain
+from coverlens.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -20,7 +25,7 @@ _OUTCOME = (
     f"WHEN ({IS_PREMIUM} OR {IS_CLAIM}) IS NOT TRUE THEN 'bad_kind' "
     f"WHEN period_start IS NULL THEN 'no_period' ELSE {literal(ACCEPTED)} END"
 )
-_POSTED_DAY = utc_day("posted_at")
+_POSTED_MONTH = month_start(utc_day("posted_at"))
 
 
 @dataclass(frozen=True)
@@ -28,8 +33,8 @@ class LedgerStore:
     """The ledger without repeats: usable lines in one table, the others in a quarantine.
 
     A repeat can come any time later, so the stream would have to remember every booking number
-    for ever. The stored tables serve as that memory instead. A repeat equals its original, so a
-    batch looks only at the years and the ranges of booking numbers that it contains itself.
+    for ever. The stored tables serve as that memory instead, and a batch reads from them only
+    the ranges of booking numbers that it contains itself.
     """
 
     folder: Folder
@@ -37,41 +42,60 @@ class LedgerStore:
     @property
     def accepted(self) -> BatchTable:
         """The lines that roll-ups can use, with all their columns."""
-        schema = f"{RAW_SCHEMAS['ledger']}, posted_year int"
-        return BatchTable(self.folder / "accepted", schema, ["posted_year"])
+        return BatchTable(self.folder / "accepted", RAW_SCHEMAS["ledger"])
 
     @property
     def quarantine(self) -> BatchTable:
         """The other lines, each with the ``outcome`` that says what it lacks."""
-        schema = f"{RAW_SCHEMAS['ledger']}, posted_year int, outcome string"
-        return BatchTable(self.folder / "quarantine", schema)
+        return BatchTable(self.folder / "quarantine", f"{RAW_SCHEMAS['ledger']}, outcome string")
 
     def load(self, stream: DataFrame) -> None:
         """Store the lines that have arrived since the last load."""
         drain(stream, self.folder, self.store)
 
     def store(self, lines: DataFrame, batch: int) -> None:
-        """Store the unseen lines of one batch. Doing so again completes it or changes nothing."""
-        lines = lines.selectExpr("*", f"year({_POSTED_DAY}) AS posted_year")
-        if min(self.accepted.batches(), default=batch) < batch:
-            fresh = self._unseen(lines, batch)
+        """Store the unseen lines of one batch. Doing so again completes it or changes nothing.
+
+        Repeats are found on the booking numbers alone. As long as they are few, the wide lines
+        themselves reach the table without a shuffle.
+        """
+        repeats = materialize(self._repeats(lines, batch))
+        if fits_broadcast(repeats):
+            single = lines.join(F.broadcast(repeats), "entry_id", "left_anti")
+            twice = lines.join(F.broadcast(repeats.where("NOT is_stored")), "entry_id", "left_semi")
+            fresh = single.union(twice.dropDuplicates(["entry_id"]))
         else:
-            fresh = lines.distinct()
-        self.accepted.append(batch, fresh.where(f"{_OUTCOME} = {literal(ACCEPTED)}"))
-        judged = fresh.selectExpr("*", f"{_OUTCOME} AS outcome")
-        self.quarantine.append(batch, judged.where(f"outcome <> {literal(ACCEPTED)}"))
-
-    def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
-        spans = lines.groupBy("posted_year").agg(*exprs("min(entry_id)", "max(entry_id)")).collect()
-        in_reach = " OR ".join(
-            f"(posted_year = {year} AND entry_id BETWEEN {first} AND {last})"
-            for year, first, last in spans
+            once = lines.dropDuplicates(["entry_id"])
+            fresh = once.join(repeats.where("is_stored"), "entry_id", "left_anti")
+        fresh = fresh.selectExpr("*", f"{_OUTCOME} AS outcome")
+        is_accepted = f"outcome = {literal(ACCEPTED)}"
+        in_parallel(
+            lines.sparkSession,
+            [
+                partial(self.accepted.append, batch, fresh.where(is_accepted).drop("outcome")),
+                partial(self.quarantine.append, batch, fresh.where(f"NOT {is_accepted}")),
+            ],
+        )
+
+    def _repeats(self, lines: DataFrame, batch: int) -> DataFrame:
+        """The booking numbers that come twice in the batch or that an earlier one has stored."""
+        numbers = lines.selectExpr("entry_id", "false AS is_stored")
+        if min(self.accepted.batches(), default=batch) < batch:
+            # One range per month of booking, so that a late line does not widen the others.
+            spans = lines.groupBy(*exprs(_POSTED_MONTH)).agg(F.min("entry_id"), F.max("entry_id"))
+            in_reach = " OR ".join(
+                f"entry_id BETWEEN {first} AND {last}" for _, first, last in spans.collect()
+            )
+            stored = self._lines().where(f"{BATCH} < {batch} AND ({in_reach or 'false'})")
+            if fits_broadcast(numbers):
+                stored = stored.join(F.broadcast(numbers), "entry_id", "left_semi")
+            numbers = numbers.union(stored.selectExpr("entry_id", "true"))
+        return (
+            numbers.groupBy("entry_id")
+            .agg(*exprs("count(*) AS copies", "max(is_stored) AS is_stored"))
+            .where("copies > 1")
+            .drop("copies")
         )
-        stored = self._lines().where(f"{BATCH} < {batch} AND ({in_reach or 'false'})")
-        # Narrowing the stored side first lets Spark broadcast a small batch and merely scan it.
-        arrived = lines.select("entry_id").distinct()
-        repeats = stored.select("entry_id").join(arrived, "entry_id", "left_semi")
-        return lines.distinct().join(repeats, "entry_id", "left_anti")
 
     def _lines(self) -> DataFrame:
         accepted = self.accepted.read_with_batch()
@@ -83,6 +107,6 @@ class LedgerStore:
         """The number and net total of the stored lines, by outcome and month of booking."""
         return (
             self._lines()
-            .groupBy(*exprs("outcome", f"{month_start(_POSTED_DAY)} AS posted_month"))
+            .groupBy(*exprs("outcome", f"{_POSTED_MONTH} AS posted_month"))
             .agg(*exprs("count(*) AS lines", f"{money_total('net_amount')} AS net_total"))
         )
