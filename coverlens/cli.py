@@ -43,6 +43,17 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _options(job: Callable) -> dict[str, tuple[Any, Any]]:
+    """The type and default of each option. Settings objects share an option of the same name."""
+    options = {}
+    for setting in _settings(job):
+        if is_dataclass(group := setting.default):
+            options |= {f.name: (f.type, getattr(group, f.name)) for f in fields(group)}
+        else:
+            options[setting.name] = setting.annotation, setting.default
+    return options
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     parse = partial(_parse, kind)
     parse.__name__ = name
@@ -66,13 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("folder", help="the folder that the job reads")
         command.add_argument("--save", metavar="DIR", help="publish the result as a table in DIR")
-        for setting in _settings(job):
-            if is_dataclass(setting.default):
-                for field in fields(setting.default):
-                    default = getattr(setting.default, field.name)
-                    _add_option(command, field.name, field.type, default)
-            else:
-                _add_option(command, setting.name, setting.annotation, setting.default)
+        for option, (kind, default) in _options(job).items():
+            _add_option(command, option, kind, default)
     return parser
 
 

@@ -40,7 +40,7 @@ class SupportVector:
     cost: float = 1.0
     gamma: float = 0.1
     waves: int = 100
-    max_iterations: int = 40
+    max_iterations: int = 20
     seed: int = SEED
 
     def __post_init__(self) -> None:

@@ -9,8 +9,8 @@ from coverlens.marts import exports
 from coverlens.marts.ledger import POLICY_AGE_AT_PREMIUM
 from coverlens.operators import metrics
 from coverlens.operators.grouping import breakdowns
+from coverlens.operators.kernel_machines import KernelSetting
 from coverlens.operators.numbering import mark_best
-from coverlens.operators.support_vectors import SupportVector
 from coverlens.operators.voting import METRICS
 from coverlens.plans import marts
 from coverlens.plans.loading import country_list_load
@@ -236,7 +236,7 @@ def sales_class_svm(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    grid: Sequence[SupportVector] = size_classes.SHORT_SVM_GRID,
+    grid: Sequence[KernelSetting] = size_classes.SVM_GRID,
 ) -> DataFrame:
     """Predict each test month's size class with a tuned support-vector classifier."""
     output = output_folder(spark, output_dir)

@@ -1,22 +1,18 @@
 """Predicting which quartile of its series a month's premium will fall into."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coverlens.functions.sql import all_present, assign, literal, literal_array, over
-from coverlens.operators.fitting import binary_label, laid_out_for_fitting
-from coverlens.operators.metrics import accuracy
+from coverlens.functions.sql import all_present, over
+from coverlens.operators.kernel_machines import KernelSetting, classify_in_groups
 from coverlens.operators.splitting import IS_TEST, IS_TRAIN
-from coverlens.operators.support_vectors import KERNELS, SupportVector
+from coverlens.operators.support_vectors import KERNELS
 from coverlens.operators.voting import vote_in_groups
 from coverlens.sales.monthly import SERIES, SERIES_MONTH
-from coverlens.session import in_parallel, shuffle_partitions
-from coverlens.settings import SEED, SIZE_CLASSES, TEST_SHARE
+from coverlens.session import shuffle_partitions
+from coverlens.settings import SEED, TEST_SHARE
 from coverlens.workspace import materialize
 
 # The month's own premium decides its class, so only the mean of earlier months is a feature.
@@ -25,11 +21,12 @@ MIN_MONTHS = 24
 
 NEIGHBOURS = {"chebyshev": 7, "manhattan": 3, "minkowski": 5}
 
-FULL_SVM_GRID = tuple(
-    SupportVector(kernel, cost, gamma)
+# The linear kernel has no use for gamma, so it is tried with just one.
+SVM_GRID = tuple(
+    KernelSetting(kernel, cost, gamma)
     for kernel, cost, gamma in product(KERNELS, (0.1, 1.0, 10.0), (0.001, 0.1, 0.5))
+    if kernel != "linear" or gamma == 0.001
 )
-SHORT_SVM_GRID = tuple(SupportVector(kernel, cost=1.0, gamma=0.1) for kernel in KERNELS)
 
 
 def labelled_months(
@@ -37,11 +34,11 @@ def labelled_months(
 ) -> DataFrame:
     """The complete months of all long enough series, with features, ``actual`` and ``split``.
 
-    Each series holds out its own share of months, drawn by hash. The same share again is marked
-    in ``validates``, among the training months. The result is a stored table.
+    Each series holds out its own share of months, drawn by hash. The result is a stored table.
     """
     draw = f"md5(concat_ws('|', '{seed}', product_code, zone_united, string(premium_month)))"
-    held_out = f"ceil({test_share}BD * _months)"
+    months = f"count(*) {over(SERIES)}"
+    held_out = f"row_number() {over(SERIES, draw)} <= ceil({test_share}BD * {months})"
     return materialize(
         sales.selectExpr("*", "year(premium_month) AS year_no", "month(premium_month) AS month_no")
         .where(all_present(FEATURES))
@@ -49,15 +46,11 @@ def labelled_months(
             *SERIES_MONTH,
             *FEATURES,
             "size_class AS actual",
-            f"row_number() {over(SERIES, draw)} AS _drawn",
-            f"count(*) {over(SERIES)} AS _months",
+            f"if({held_out}, 'test', 'train') AS split",
+            f"{months} AS _months",
         )
         .where(f"_months >= {MIN_MONTHS}")
-        .selectExpr(
-            "* EXCEPT (_drawn, _months)",
-            f"if(_drawn <= {held_out}, 'test', 'train') AS split",
-            f"_drawn > {held_out} AND _drawn <= 2 * {held_out} AS validates",
-        )
+        .drop("_months")
     )
 
 
@@ -83,81 +76,10 @@ def classify_by_neighbours(
 
 
 def classify_by_support_vectors(
-    months: DataFrame, grid: Sequence[SupportVector] = SHORT_SVM_GRID
+    months: DataFrame, grid: Sequence[KernelSetting] = SVM_GRID
 ) -> DataFrame:
-    """Classify the test months with the setting of ``grid`` that validates best.
-
-    Features are standardised within each series, which lets all series share one model.
-    """
-    months = materialize(_standardised(months))
-    train, test = months.where(IS_TRAIN), months.where(IS_TEST)
-
-    def validate(setting: SupportVector) -> float:
-        classify = _fit_ordered(train.where("NOT validates"), setting)
-        return accuracy(classify(train.where("validates"))).first().accuracy
-
-    best = grid[0]
-    if train.isEmpty():
-        classified = test.selectExpr("*", "string(NULL) AS predicted")
-    else:
-        if len(grid) > 1:
-            scores = in_parallel(months.sparkSession, [partial(validate, each) for each in grid])
-            best = grid[scores.index(max(scores))]
-        classified = _fit_ordered(train, best)(test)
-    return classified.selectExpr(
-        *SERIES_MONTH,
-        "actual",
-        "predicted",
-        f"{literal(best.kernel)} AS kernel",
-        f"{literal(float(best.cost))} AS cost",
-        f"{literal(float(best.gamma))} AS gamma",
-    )
-
-
-def _standardised(months: DataFrame) -> DataFrame:
-    def score(name: str) -> str:
-        mean, deviation, low, high = (
-            f"{statistic}(if({IS_TRAIN}, double({name}), NULL)) {over(SERIES)}"
-            for statistic in ("avg", "stddev_pop", "min", "max")
-        )
-        return f"({name} - {mean}) / if({low} < {high}, {deviation}, 1D)"
-
-    return assign(months, {name: score(name) for name in FEATURES})
-
-
-def _fit_ordered(rows: DataFrame, setting: SupportVector) -> Callable[[DataFrame], DataFrame]:
-    """Fit one classifier for all the ordered classes, and return a function adding ``predicted``.
-
-    Each month is asked once per border between classes whether it lies above it, with a marker
-    for that border among its features (Li and Lin, 2007). So a single binary fit learns one
-    direction and a threshold for each border.
-    """
-    borders = range(1, len(SIZE_CLASSES))
-    classes = literal_array(SIZE_CLASSES)
-    questions = rows.select(*SERIES_MONTH, "actual", setting.mapped(FEATURES).alias("x")).selectExpr(
-        "*", f"explode({literal_array(borders)}) AS border"
+    """Classify each series' test months with the setting of ``grid`` that suits it best."""
+    classified = classify_in_groups(
+        months, grid, group=SERIES, features=FEATURES, label="actual", order="premium_month"
     )
-    markers = ", ".join(f"double(border = {border})" for border in borders)
-    inputs = questions.select(
-        *SERIES_MONTH,
-        "border",
-        array_to_vector(F.expr(f"concat(array({markers}), x)")).alias("features"),
-        binary_label(f"array_position({classes}, actual) > border"),
-    )
-    row_count = rows.count() * len(borders)
-    model = setting.estimator(row_count).fit(
-        laid_out_for_fitting(inputs, [*SERIES_MONTH, "border"], row_count)
-    )
-    weights = model.coefficients.toArray()
-    thresholds = literal_array(-model.intercept - weights[: len(borders)])
-    terms = f"zip_with(x, {literal_array(weights[len(borders) :])}, (value, w) -> value * w)"
-
-    def classify(months: DataFrame) -> DataFrame:
-        return (
-            months.withColumn("x", setting.mapped(FEATURES))
-            .selectExpr("*", f"aggregate({terms}, 0D, (total, term) -> total + term) AS height")
-            .selectExpr("*", f"{classes}[size(filter({thresholds}, t -> height > t))] AS predicted")
-            .drop("x", "height")
-        )
-
-    return classify
+    return classified.drop(*FEATURES, "split")

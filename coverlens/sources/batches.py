@@ -49,10 +49,7 @@ class BatchTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored rows, and those stored from now on, as a stream."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.folder.path}/{BATCH}=*")
+        return (self.folder / f"{BATCH}=*").stream(self.schema, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -79,6 +76,10 @@ class UpsertTable:
     def _last_snapshot(self) -> int:
         return max(self._snapshots.batches(), default=-1)
 
+    def holds(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
+        return self._changes.holds(batch)
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Apply a batch that has at most one row per key. Batch numbers must ascend."""
         self._changes.append(batch, rows)

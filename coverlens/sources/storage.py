@@ -13,10 +13,12 @@ from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coverlens.workspace import scratch_path
 
 VERSION = "version"
+_A_CENTURY = "36500d"
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,13 @@ class Folder:
             raise FileNotFoundError(f"Nothing has been published at {self.path}.")
         return self / f"{VERSION}={versions[-1]}" if versions else self
 
+    def stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that arrive here, however old their time stamps are."""
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _A_CENTURY)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path)
+
     def write_json(self, value: Any) -> None:
         """Store a small document, such as settings, as a new file."""
         stream = self._file_system.create(self._location, False)

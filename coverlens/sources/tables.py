@@ -26,13 +26,11 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Folder(self.spark, self._path(name)).is_file():
+        table = Folder(self.spark, self._path(name))
+        if table.is_file():
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-            return reader.parquet(f"{self.source_dir}/{{{name}}}.parquet")
-        return reader.parquet(self._path(name))
+            table = Folder(self.spark, self._path(f"{{{name}}}"))
+        return table.stream(RAW_SCHEMAS[name], files_per_batch)
 
     def require_declared_columns(self, names: Sequence[str]) -> None:
         """Raise if a table lacks a declared column, which would otherwise be read as null."""

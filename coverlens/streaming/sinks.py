@@ -35,7 +35,14 @@ def keep_current(totals: DataFrame, key: Sequence[str], folder: Folder) -> DataF
     state holds one row per row of the table.
     """
     table = UpsertTable(folder / "table", totals.schema, key)
-    drain(totals, folder, lambda changed, batch: table.upsert(batch, changed), "update")
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if table.holds(batch):
+            # A replayed batch must still be computed, or the aggregation would not save its state.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(batch, changed)
+
+    drain(totals, folder, store, "update")
     return table.read()
 
 
