@@ -17,7 +17,11 @@ from coverlens.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_SOLVER_STEPS = 100
+# The solver stops when no margin moves by more than the tolerance between two checks.
+_TOLERANCE = 0.01
+_STEPS_PER_CHECK = 15
+_MOST_CHECKS = 100
+_OVER_RELAXATION = 1.7
 
 
 @dataclass(frozen=True)
@@ -108,10 +112,17 @@ def _dual_weights(gram: np.ndarray, sides: np.ndarray, cost: float) -> np.ndarra
     The alternating direction method (Boyd et al., 2011) lets all columns share one inverse.
     """
     low, high = np.minimum(sides, 0), np.maximum(sides, 0)
-    smoothing = np.linalg.inv(cost * gram + np.eye(len(gram)))
-    weights = excess = np.zeros_like(sides)
-    for _ in range(_SOLVER_STEPS):
-        proposal = smoothing @ (sides + weights - excess) + excess
-        weights = np.minimum(np.maximum(proposal, low), high)
-        excess = proposal - weights
-    return cost * (smoothing @ (sides + weights - excess))
+    stiffness = np.sqrt(cost * gram.diagonal().mean())
+    smoothing = np.linalg.inv(cost * gram / stiffness + np.eye(len(gram)))
+    pull = sides / stiffness
+    bounded = excess = margins = np.zeros_like(sides)
+    for _ in range(_MOST_CHECKS):
+        for _ in range(_STEPS_PER_CHECK):
+            free = smoothing @ (pull + bounded - excess)
+            proposal = bounded + _OVER_RELAXATION * (free - bounded) + excess
+            bounded = np.minimum(np.maximum(proposal, low), high)
+            excess = proposal - bounded
+        previous, margins = margins, cost * gram @ free
+        if np.abs(margins - previous).max(initial=0) < _TOLERANCE:
+            break
+    return cost * free
