@@ -1,7 +1,7 @@
 """The model inputs of cleaned contracts: label, split, encoding and scaling."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coverlens.functions.insurance import terminated_for
-from coverlens.functions.sql import assign
+from coverlens.functions.sql import assign, quoted
 from coverlens.operators.encoding import FrequencyEncoder, OneHotEncoder
 from coverlens.operators.reshape import columns_of
 from coverlens.operators.scaling import Scaler
@@ -21,12 +21,12 @@ KEY = "contract_ref"
 TARGETS = ("terminated", "ds_terminated")
 CHURN_RATES = {"churn_rate": "terminated", "ds_churn_rate": "ds_terminated"}
 COUNTRIES = ("nationality", "holder_country")
+REGIONS = ("nation_region", "holder_region")
+SUBREGIONS = ("nation_subregion", "holder_subregion")
+ENCODERS = {"frequency": FrequencyEncoder, "one_hot": OneHotEncoder}
 
 # End dates, the active flag and the termination reason give the outcome away and are left out.
-FEATURES = (
-    "product_code",
-    "main_product_code",
-    *COUNTRIES,
+MEASURES = (
     "expatriate",
     "additional_insurance",
     "gender_f",
@@ -48,19 +48,25 @@ FEATURES = (
     "payout_days_active_year",
     "payout_ratio_active_year",
 )
+FEATURES = ("product_code", "main_product_code", *COUNTRIES, *MEASURES)
+
+# With a column per level, the coarser categories keep the table narrow.
+ONE_HOT_CATEGORIES = ("main_product_code", *REGIONS)
 
 
 @dataclass(frozen=True)
 class Experiment:
     """What is predicted, from which features, and which contracts are held out.
 
-    ``reasons`` define the target ``ds_terminated``. ``split_by`` names a date column whose latest
-    contracts are held out; without it they are drawn at random.
+    ``reasons`` define the target ``ds_terminated``. Text features go through the ``encoder``
+    'frequency' or 'one_hot'. ``split_by`` names a date column whose latest contracts are held
+    out; without it they are drawn at random.
     """
 
     target: str = "terminated"
     reasons: Sequence[str] = DS_REASONS
     features: Sequence[str] = FEATURES
+    encoder: str = "frequency"
     split_by: str | None = None
     test_share: float = TEST_SHARE
     seed: int = SEED
@@ -68,6 +74,8 @@ class Experiment:
     def __post_init__(self) -> None:
         if self.target not in TARGETS:
             raise ValueError(f"Unknown target {self.target!r}; choose one of {TARGETS}.")
+        if self.encoder not in ENCODERS:
+            raise ValueError(f"Unknown encoder {self.encoder!r}; choose one of {tuple(ENCODERS)}.")
         if leaks := {*TARGETS, "termination_reason"} & set(self.features):
             raise ValueError(f"{sorted(leaks)} define the label and cannot be features.")
 
@@ -82,52 +90,58 @@ class Experiment:
         return targets.selectExpr("*", f"{self.target} AS label")
 
 
+def fit_one_hot(contracts: DataFrame, columns: Sequence[str] = ONE_HOT_CATEGORIES) -> OneHotEncoder:
+    """Learn 0/1 columns for categories. Rare countries and regions count as unknown."""
+    places = (name for name in columns if name in (*COUNTRIES, *REGIONS, *SUBREGIONS))
+    return OneHotEncoder.fit(contracts, columns, fold_into=dict.fromkeys(places, UNKNOWN_COUNTRY))
+
+
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """Frequency encoding of the text features, then min-max scaling of all features."""
+    """An encoder for the text features, followed by min-max scaling of all features."""
 
-    encoder: FrequencyEncoder
+    encoder: FrequencyEncoder | OneHotEncoder
     scaler: Scaler
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Self:
+    def fit(cls, train: DataFrame, experiment: Experiment = Experiment()) -> Self:
         """Learn both steps from training rows."""
-        texts = columns_of(train, StringType)
-        encoder = FrequencyEncoder.fit(train, [name for name in features if name in texts])
-        return cls(encoder, Scaler.min_max(encoder.transform(train), features))
+        inputs = train.selectExpr(*map(quoted, experiment.features))
+        fit_encoder = fit_one_hot if experiment.encoder == "one_hot" else FrequencyEncoder.fit
+        encoder = fit_encoder(inputs, columns_of(inputs, StringType))
+        encoded = encoder.transform(inputs)
+        return cls(encoder, Scaler.min_max(encoded, encoded.columns))
 
     @property
     def features(self) -> tuple[str, ...]:
-        """The feature columns, in the order that models take them."""
+        """The encoded columns, in the order that models take them."""
         return tuple(self.scaler.scales)
 
     def transform(
         self, contracts: DataFrame, *, drop_unseen: Sequence[str] = (), fill_nulls: bool = False
     ) -> DataFrame:
-        """Replace the feature columns by their encoded values and keep all other columns."""
-        encoded = self.encoder.transform(contracts, drop_unseen)
+        """Replace the feature columns by their encoded values and keep all other columns.
+
+        ``drop_unseen`` concerns frequency encoding only; 0/1 columns can express any level.
+        """
+        if isinstance(self.encoder, FrequencyEncoder):
+            encoded = self.encoder.transform(contracts, drop_unseen)
+        else:
+            encoded = self.encoder.transform(contracts)
         return self.scaler.transform(encoded, fill_nulls=fill_nulls)
 
     def restricted_to(self, features: Sequence[str]) -> Self:
-        """The same encoding for some of the features."""
-        texts = tuple(name for name in self.encoder.columns if name in features)
-        scales = {name: self.scaler.scales[name] for name in features}
-        return type(self)(FrequencyEncoder(texts, self.encoder.shares), Scaler(scales))
+        """The same encoding, of which models take only some columns."""
+        return replace(self, scaler=Scaler({name: self.scaler.scales[name] for name in features}))
 
     def save(self, folder: Folder) -> None:
         """Store the encoding in a new folder."""
-        self.encoder.save(folder)
+        (kind,) = (name for name, encoder in ENCODERS.items() if isinstance(self.encoder, encoder))
+        self.encoder.save(folder / kind)
         self.scaler.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
         """Read a stored encoding."""
-        return cls(FrequencyEncoder.load(folder), Scaler.load(folder))
-
-
-def fit_one_hot(
-    contracts: DataFrame, places: Sequence[str] = ("nation_region", "holder_region")
-) -> OneHotEncoder:
-    """Learn 0/1 columns for the main product and for ``places``, whose rare levels are merged."""
-    fold_into = dict.fromkeys(places, UNKNOWN_COUNTRY)
-    return OneHotEncoder.fit(contracts, ["main_product_code", *places], fold_into=fold_into)
+        (kind,) = (name for name in folder.names() if name in ENCODERS)
+        return cls(ENCODERS[kind].load(folder / kind), Scaler.load(folder))

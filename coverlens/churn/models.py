@@ -44,7 +44,7 @@ class Study:
     ) -> Self:
         """Split the contracts, learn the encoding from the training rows, and apply it to all."""
         contracts = experiment.labelled(cleaned)
-        encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment.features)
+        encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment)
         encoded = encoding.transform(contracts, drop_unseen=drop_unseen, fill_nulls=True)
         return cls(experiment, encoding, contracts, materialize(encoded))
 
@@ -64,7 +64,7 @@ class Study:
         key = [name for name in (KEY, "copy_no") if name in rows.columns]
         weight = learner.positive_weight if isinstance(learner, Boosted) else 1
         inputs = laid_out_for_fitting(
-            rows.select(*key, "label", *self.encoding.features), key, row_count
+            rows.selectExpr(*key, "label", *map(quoted, self.encoding.features)), key, row_count
         ).select(
             learner.features(self.encoding.features),
             binary_label("label"),

@@ -108,7 +108,8 @@ def unit_root_tests(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     def tested(changes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_dickey_fuller, changes), columns=["used_lags", "statistic"])
 
-    small_p, large_p = (polynomial("statistic", c) for c in (_MACKINNON_SMALL_P, _MACKINNON_LARGE_P))
+    small_p = polynomial("statistic", _MACKINNON_SMALL_P)
+    large_p = polynomial("statistic", _MACKINNON_LARGE_P)
     low, high = _MACKINNON_RANGE
     change = f"double(premium - lag(premium) {over(keys, 'premium_month')})"
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from coverlens.functions.dates import calendar_months, month_number, month_start
 from coverlens.functions.sql import all_present, exprs, literal, over, quoted
+from coverlens.operators.reshape import melt
 from coverlens.session import shuffle_partitions
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
 
@@ -126,6 +127,19 @@ def with_features(
     )
 
 
+def transformed(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series under the ``transform`` 'none', 'difference' and, if it is positive, 'log'."""
+    variants = monthly.selectExpr(
+        *map(quoted, keys),
+        "premium_month",
+        "double(premium) AS none",
+        f"double(premium - lag(premium) {over(keys, 'premium_month')}) AS difference",
+        f"if(min(premium) {over(keys)} > 0, ln(premium), NULL) AS log",
+    )
+    stacked = melt(variants, ["none", "difference", "log"], keep=[*keys, "premium_month"])
+    return stacked.withColumnsRenamed({"column_name": "transform", "value": "premium"})
+
+
 def _obstacle(setup: ForecastSetup, window: str = "") -> str:
     """Aggregate: why a series cannot be forecast; null if it can."""
     first, last = f"min(premium_month) {window}", f"max(premium_month) {window}"

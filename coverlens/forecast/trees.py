@@ -30,7 +30,7 @@ class ForestSetting:
     trees: int = 100
     max_depth: int | None = 5
     min_leaf_rows: int = 1
-    features_per_split: str = "onethird"
+    features_per_split: str = "all"
     seed: int = 1
 
     def estimator(self) -> RandomForestRegressor:
@@ -66,6 +66,7 @@ class BoostedSetting:
         )
 
 
+# Deep or large forests cost many times more in each of the refits, so the short grid is the default.
 FULL_FOREST_GRID = tuple(
     ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2))
 )

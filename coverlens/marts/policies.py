@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from coverlens.functions.sql import assign, exprs, literal
+from coverlens.functions.sql import exprs, literal
 from coverlens.functions.text import flag
 from coverlens.operators.joins import lookup
 from coverlens.settings import AS_OF, HISTORY_FLOOR
@@ -26,14 +26,8 @@ def has_ended(as_of: date) -> str:
     return f"coalesce(eff_end_date < {literal(as_of)}, false)"
 
 
-def master_list(
-    tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FLOOR, hindsight: bool = True
-) -> DataFrame:
-    """Signed contracts of real customers with their person, product and status on ``as_of``.
-
-    Without ``hindsight``, signatures, notices and withdrawals after ``as_of`` have not happened.
-    """
-    policies = tables["policies"] if hindsight else _known_on(tables["policies"], as_of)
+def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FLOOR) -> DataFrame:
+    """Signed contracts of real customers with their person, product and status on ``as_of``."""
     customer_groups = tables["person_groups"].where("NOT contains(lower(group_name), 'test')")
     holders = (
         tables["holder_addresses"]
@@ -47,7 +41,7 @@ def master_list(
         "product_code", "main_product_code", "product_name", "short_name"
     )
 
-    contracts = policies.where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
+    contracts = tables["policies"].where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
     contracts = lookup(contracts, insured, ["insured_id"], "inner")
     contracts = lookup(contracts, holders, ["holder_id"], "inner")
     return lookup(contracts, products, ["product_code"]).selectExpr(
@@ -78,13 +72,6 @@ def master_list(
     )
 
 
-def _known_on(policies: DataFrame, day: date) -> DataFrame:
-    events = ("sign_date", "notice_date", "cancel_date")
-    return assign(
-        policies, {name: f"if(date({name}) <= {literal(day)}, {name}, NULL)" for name in events}
-    )
-
-
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """How the status of each contract differs between two master lists."""
     status = "struct(active, terminated, ref_date)"

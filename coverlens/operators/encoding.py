@@ -159,7 +159,7 @@ class OneHotEncoder:
         trailing underscores.
         """
         kept = [name for name in df.columns if name not in self.levels]
-        taken, indicators = {name.lower() for name in kept}, []
+        taken, indicators = set(), []
         for name, expression in self.indicators().items():
             unique = name
             while unique.lower() in taken:

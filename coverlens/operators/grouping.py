@@ -64,7 +64,21 @@ def with_share(counts: DataFrame, column: str, name: str = "share") -> DataFrame
     return counts.withColumn(name, F.try_divide(F.col(column), total))
 
 
-def value_shares(df: DataFrame, column: str, name: str = "rows") -> DataFrame:
-    """How many rows have each non-null value of ``column``, and their share."""
-    present = df.where(all_present([column]))
-    return with_share(present.groupBy(column).agg(*exprs(f"count(*) AS {quoted(name)}")), name)
+def value_shares(
+    df: DataFrame, columns: Sequence[str], rates: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows with each ``value`` of each column, null included, and their share of all rows.
+
+    ``rates`` maps further result names to 0/1 columns whose means they are.
+    """
+    rates = rates or {}
+    cells = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns)
+    means = (f"avg({quoted(of)}) AS {quoted(name)}" for name, of in rates.items())
+    return (
+        df.selectExpr(
+            f"stack({len(columns)}, {cells}) AS (column_name, value)", *map(quoted, rates.values())
+        )
+        .groupBy("column_name", "value")
+        .agg(*exprs("count(*) AS rows", *means))
+        .withColumn("share", F.col("rows") / df.selectExpr("count(*)").scalar())
+    )

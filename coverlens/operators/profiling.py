@@ -16,7 +16,7 @@ from coverlens.workspace import materialize
 def missing_values(df: DataFrame, worst: int = 10) -> DataFrame:
     """Count nulls and NaNs per column in one pass, and rank the ``worst`` columns.
 
-    A column whose share rounds to 0.0 percent is not ranked.
+    A column with a rounded share of 0.0 percent is not ranked.
     """
     floating = columns_of(df, FloatType, DoubleType)
 
@@ -45,7 +45,7 @@ def compare_missing(df: DataFrame, gappy: str, columns: Sequence[str], bins: int
     """
     side = f"{gappy}_missing"
     numbers = [name for name in columns if name in columns_of(df, NumericType)]
-    others = [name for name in columns if name not in numbers]
+    texts = [f"string({quoted(name)})" for name in columns if name not in numbers]
     named = " ".join(f"WHEN grouping({quoted(c)}) = 0 THEN {literal(c)}" for c in columns)
     values = materialize(
         df.selectExpr("*", f"{quoted(gappy)} IS NULL AS {quoted(side)}")
@@ -54,7 +54,7 @@ def compare_missing(df: DataFrame, gappy: str, columns: Sequence[str], bins: int
         .selectExpr(
             quoted(side),
             "_column AS column_name",
-            f"coalesce({', '.join(f'string({c})' for c in [*map(quoted, others), 'NULL'])}) AS level",
+            f"coalesce({', '.join([*texts, 'string(NULL)'])}) AS level",
             f"coalesce({', '.join([*map(quoted, numbers), 'tinyint(NULL)'])}) AS value",
             "_rows",
         )

@@ -12,6 +12,16 @@ from coverlens.plans import (
     streams,
 )
 
-_AREAS = (marts, loading, preparation, profiling, sales, forecasting, modelling, similarity, streams)
+_AREAS = (
+    marts,
+    loading,
+    preparation,
+    profiling,
+    sales,
+    forecasting,
+    modelling,
+    similarity,
+    streams,
+)
 
 JOBS = {name: getattr(area, name) for area in _AREAS for name in area.__all__}

@@ -13,8 +13,10 @@ from coverlens.forecast.series import ForecastSetup
 from coverlens.forecast.trees import BoostedSetting, ForestSetting, TreeForecast
 from coverlens.functions.sql import literal
 from coverlens.plans.reporting import publish_report
+from coverlens.plans.sales import zone_premium_levels
 from coverlens.sales.lines import health_lines
 from coverlens.sales.monthly import SERIES, premium_series
+from coverlens.sales.overview import ZONE_SERIES
 from coverlens.session import in_parallel
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
 from coverlens.sources.storage import Folder, output_folder, publish_table
@@ -25,6 +27,7 @@ __all__ = [
     "monthly_premium",
     "lag_features",
     "stationarity_screen",
+    "stationarity_by_transform",
     "autocorrelation",
     "partial_autocorrelation",
     "seasonal_decomposition",
@@ -35,11 +38,19 @@ __all__ = [
     "premium_forecast_seasonal",
     "premium_forecast_forest",
     "premium_forecast_boosted",
+    "main_product_forecast",
     "forecast_comparison",
 ]
 
 SPLIT_DATE = date(SPLIT_YEAR, 1, 1)
 
+FORECASTERS = {
+    "linear": linear.regression_forecast,
+    "seasonal": seasonal.seasonal_forecast,
+    "forest": lambda *inputs: trees.forest_forecast(*inputs).table,
+    "boosted": lambda *inputs: trees.boosted_forecast(*inputs).table,
+}
+
 
 def monthly_premium(
     spark: SparkSession, source_dir: str, *, zone: str | None = None, cut_off: date = SERIES_CUT_OFF
@@ -70,6 +81,12 @@ def stationarity_screen(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.unit_root_tests(monthly_premium(spark, source_dir), SERIES)
 
 
+def stationarity_by_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether differences or logarithms rid each series of its unit root."""
+    variants = series.transformed(monthly_premium(spark, source_dir), SERIES)
+    return diagnostics.unit_root_tests(variants, [*SERIES, "transform"])
+
+
 def autocorrelation(spark: SparkSession, source_dir: str, *, max_lag: int = 24) -> DataFrame:
     """Give the autocorrelation of every monthly premium series, with 95% bands."""
     return diagnostics.autocorrelations(monthly_premium(spark, source_dir), SERIES, max_lag)
@@ -123,6 +140,7 @@ def _publish(
     setup: ForecastSetup,
     output: Folder,
     job: str,
+    keys: Sequence[str] = SERIES,
     **details: Any,
 ) -> DataFrame:
     """Publish a forecast, and report its scores and the series that it leaves out."""
@@ -130,8 +148,8 @@ def _publish(
     publish_report(
         output,
         job,
-        scores=recursion.scores(stored, SERIES),
-        skipped=series.skipped(monthly, SERIES, setup),
+        scores=recursion.scores(stored, keys),
+        skipped=series.skipped(monthly, keys, setup),
         **details,
     )
     return stored
@@ -214,6 +232,27 @@ def premium_forecast_boosted(
     return _publish(boosted.table, monthly, setup, output, "premium_forecast_boosted")
 
 
+def main_product_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "linear",
+    setup: ForecastSetup = ForecastSetup(),
+) -> DataFrame:
+    """Forecast the income of each main product, for all zones together and zone by zone.
+
+    These totals include the products that are too small or too young for a forecast of their
+    own. ``model`` is 'linear', 'seasonal', 'forest' or 'boosted'.
+    """
+    if model not in FORECASTERS:
+        raise ValueError(f"Unknown model {model!r}; choose one of {tuple(FORECASTERS)}.")
+    monthly = materialize(zone_premium_levels(spark, source_dir, cut_off=setup.cut_off))
+    forecast = FORECASTERS[model](monthly, ZONE_SERIES, setup)
+    output = output_folder(spark, output_dir)
+    return _publish(forecast, monthly, setup, output, "main_product_forecast", ZONE_SERIES)
+
+
 def forecast_comparison(
     spark: SparkSession,
     source_dir: str,

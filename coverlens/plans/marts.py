@@ -13,7 +13,7 @@ from coverlens.operators.numbering import top_ranked
 from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
 from coverlens.sources.csv_files import LATIN1_CSV, as_latin1
-from coverlens.sources.storage import Folder, output_folder, publish_table
+from coverlens.sources.storage import Folder, output_folder
 from coverlens.sources.tables import RawTables
 
 __all__ = [
@@ -32,13 +32,14 @@ __all__ = [
     "premium_extract",
     "product_export",
     "mart_refresh",
-    "policy_snapshot_merge",
+    "refresh_policy_snapshot",
     "contract_pseudonyms_extend",
 ]
 
 CONTRACT_EXPORT = "contracts"
 PREMIUM_EXPORT = "premiums"
 PRODUCT_EXPORT = "products"
+POLICY_SNAPSHOT = "policy_snapshot"
 
 MART_SOURCES = (
     "ledger",
@@ -175,7 +176,7 @@ def mart_refresh(
     )
 
     def expose(name: str) -> DataFrame:
-        stored = quoted((version / name).path)
+        stored = quoted((version / name).uri())
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{stored}")
         return spark.table(name).selectExpr(
             f"{literal(name)} AS mart", "count(*) AS row_count", f"{literal(as_of)} AS as_of"
@@ -231,23 +232,12 @@ def _write_all(
     return dict(zip(marts, written, strict=True))
 
 
-def policy_snapshot_merge(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    first_as_of: date = date(2022, 12, 31),
-    as_of: date = AS_OF,
+def refresh_policy_snapshot(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
-    """Refresh the stored contract snapshot and report what changed for each contract.
-
-    If no snapshot is stored yet, the one known on ``first_as_of`` is stored first.
-    """
-    tables = RawTables(spark, source_dir)
-    stored = output_folder(spark, output_dir) / "policy_snapshot"
-    if not stored.is_published():
-        publish_table(policies.master_list(tables, first_as_of, hindsight=False), stored)
-    return policies.merge_snapshot(stored, policies.master_list(tables, as_of))
+    """Merge the master list into the stored snapshot, and report what changed per contract."""
+    stored = output_folder(spark, output_dir) / POLICY_SNAPSHOT
+    return policies.merge_snapshot(stored, policy_master(spark, source_dir, as_of=as_of))
 
 
 def contract_pseudonyms_extend(
@@ -255,11 +245,17 @@ def contract_pseudonyms_extend(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    second_load_from: date = date(2023, 1, 1),
+    new_load_on: Sequence[date] = (date(2023, 1, 1),),
 ) -> DataFrame:
-    """Keep contract pseudonyms stable over two loads by numbering only the new contracts."""
-    lines = RawTables(spark, source_dir)["ledger"]
-    register = output_folder(spark, output_dir) / "contract_register"
-    is_early = f"{utc_day('posted_at')} < {literal(second_load_from)}"
-    pseudonyms.extend_register(register, lines.where(is_early), load_no=1)
-    return pseudonyms.extend_register(register, lines.where(f"NOT ({is_early})"), load_no=2)
+    """Keep contract pseudonyms stable between exports by numbering only the new contracts.
+
+    The ledger counts as a series of loads, of which a further one starts on each booking day in
+    ``new_load_on``. Loads that the stored register has already taken are skipped, so a later
+    export adds the day on which its own lines begin.
+    """
+    started = "".join(f" + int({utc_day('posted_at')} >= {literal(day)})" for day in new_load_on)
+    lines = RawTables(spark, source_dir)["ledger"].selectExpr("*", f"1{started} AS load_no")
+    folder = output_folder(spark, output_dir) / "contract_register"
+    for load_no in range(1, len(new_load_on) + 2):
+        register = pseudonyms.extend_register(folder, lines.where(f"load_no <= {load_no}"), load_no)
+    return register

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.churn import risk, tuning
 from coverlens.churn.features import COUNTRIES, KEY, TARGETS, Experiment
-from coverlens.churn.learners import LEARNERS, Boosted, Forest, Learner, Tree, learner_of
+from coverlens.churn.learners import LEARNERS, Boosted, Forest, Tree, learner_of
 from coverlens.churn.models import ChurnModel, ModelStore, Study
-from coverlens.functions.sql import exprs, literal
+from coverlens.functions.sql import exprs, literal, quoted
 from coverlens.operators import metrics
 from coverlens.operators.splitting import IS_TEST
 from coverlens.operators.support_vectors import SupportVector
-from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts
+from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts, contracts_for
 from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel
 from coverlens.sources.storage import Folder, output_folder, publish_table
@@ -45,7 +45,7 @@ def model_store(output: Folder) -> ModelStore:
 
 
 def _study(spark: SparkSession, source_dir: str, experiment: Experiment) -> Study:
-    return Study.prepare(cleaned_contracts(spark, source_dir), experiment)
+    return Study.prepare(contracts_for(spark, source_dir, experiment), experiment)
 
 
 def _scores(study: Study, model: ChurnModel) -> DataFrame:
@@ -88,7 +88,7 @@ def _model_to_use(
         study = _study(spark, source_dir, Experiment())
         return study, study.fit(learner)
     model = model_store(output_folder(spark, output_dir)).load(stored_model)
-    contracts = model.experiment.labelled(cleaned_contracts(spark, source_dir))
+    contracts = model.experiment.labelled(contracts_for(spark, source_dir, model.experiment))
     return Study(model.experiment, model.encoding, contracts, model.encode(contracts)), model
 
 
@@ -271,7 +271,9 @@ def tree_attributions(
     """Attribute every contract's log-odds of termination to its features."""
     study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
     if not isinstance(model.learner, Boosted):
-        raise ValueError(f"{stored_model!r} is not a boosted model, so it has no log-odds to share.")
+        raise ValueError(
+            f"{stored_model!r} is not a boosted model, so it has no log-odds to share."
+        )
     scored = model.predict(study.encoded).selectExpr("*", "ln(p_churn) - ln(p_stay) AS log_odds")
     attributed = risk.attributions(model, scored)
     return attributed.select(KEY, "feature", "contribution", "base_value", "log_odds")
@@ -305,21 +307,17 @@ def select_top_features(
     """
     study, full_model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
     reduced = risk.keep_top_features(study, full_model, count)
-    kept = reduced.encoding.features
+    kept, row = reduced.encoding.features, [KEY, "split", "label"]
     publish_table(
-        reduced.encoded.select(KEY, "split", "label", *kept),
+        reduced.encoded.select(*row, *map(quoted, kept)),
         output_folder(spark, output_dir) / "reduced_training_set",
     )
-    full = full_model.predict(study.encoded).selectExpr(
-        KEY, "split", "label", *kept, "p_churn AS p_full"
+    with_full = full_model.predict(study.encoded).selectExpr(
+        *row, *map(quoted, kept), "p_churn AS p_full"
     )
-    return reduced.fit(full_model.learner).predict(full).selectExpr(
-        KEY,
-        "split",
-        "label",
-        f"{literal(','.join(kept))} AS kept_features",
-        "p_full",
-        "p_churn AS p_reduced",
+    with_both = reduced.fit(full_model.learner).predict(with_full)
+    return with_both.selectExpr(
+        *row, f"{literal(','.join(kept))} AS kept_features", "p_full", "p_churn AS p_reduced"
     )
 
 

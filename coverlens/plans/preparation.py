@@ -12,12 +12,15 @@ from coverlens.churn.features import (
     CHURN_RATES,
     COUNTRIES,
     KEY,
+    REGIONS,
+    SUBREGIONS,
     TARGETS,
     Experiment,
     FeatureEncoding,
     fit_one_hot,
 )
 from coverlens.functions.insurance import terminated_for
+from coverlens.functions.sql import quoted
 from coverlens.marts import exports
 from coverlens.marts.policies import TERMINATED
 from coverlens.marts.regions import with_contract_regions
@@ -51,6 +54,7 @@ __all__ = [
 
 BY_START_DATE = Experiment(split_by="start_date")
 
+# Every option at its other value. A drop list may name columns that do not exist.
 WITHOUT_ESTIMATES = CleaningOptions(
     impute=False,
     claim_ratios=False,
@@ -89,6 +93,18 @@ def located_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(with_contract_regions(cleaned_contracts(spark, source_dir), countries))
 
 
+def contracts_for(spark: SparkSession, source_dir: str, experiment: Experiment) -> DataFrame:
+    """The cleaned contracts, with regions and product attributes if they are among the features."""
+    contracts, wanted = cleaned_contracts(spark, source_dir), set(experiment.features)
+    if wanted & {*REGIONS, *SUBREGIONS}:
+        contracts = with_contract_regions(contracts, country_list_load(spark, source_dir))
+    if wanted - set(contracts.columns):
+        tables = RawTables(spark, source_dir)
+        products = as_latin1(exports.product_table(tables["products"], tables["product_groups"]))
+        contracts = cleaning.with_products(contracts, cleaning.cleaned_products(products))
+    return contracts
+
+
 def clean_export(
     spark: SparkSession,
     export_dir: str,
@@ -163,11 +179,11 @@ def churn_training_set(
 
     A test contract from a country that no training contract has is dropped, or else gets share 0.
     """
-    contracts = experiment.labelled(cleaned_contracts(spark, source_dir))
-    encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment.features)
+    contracts = experiment.labelled(contracts_for(spark, source_dir, experiment))
+    encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment)
     (output_folder(spark, output_dir) / "feature_encoding").publish(encoding.save)
     encoded = encoding.transform(contracts, drop_unseen=COUNTRIES if drop_unseen_countries else ())
-    return encoded.select(KEY, "split", "label", "active", *experiment.features)
+    return encoded.selectExpr(KEY, "split", "label", "active", *map(quoted, encoding.features))
 
 
 def one_hot_encode(
@@ -181,9 +197,8 @@ def one_hot_encode(
     encoder = fit_one_hot(contracts)
     output = output_folder(spark, output_dir)
     (output / "one_hot_levels").publish(encoder.save)
-    texts = ["product_code", "termination_reason", "nation_subregion", "holder_subregion"]
-    model_input = encoder.transform(contracts.drop(*texts, *COUNTRIES))
-    publish_table(model_input, output / "one_hot_contracts")
+    unencoded = ["product_code", "termination_reason", *COUNTRIES, *SUBREGIONS]
+    publish_table(encoder.transform(contracts.drop(*unencoded)), output / "one_hot_contracts")
     return contracts.selectExpr(
         KEY,
         f"{encoder.hot_column('main_product_code')} AS main_product_hot",

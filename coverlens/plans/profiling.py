@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DecimalType, NumericType
 
 from coverlens.churn import terminations
-from coverlens.churn.features import CHURN_RATES, TARGETS, fit_one_hot
+from coverlens.churn.features import CHURN_RATES, COUNTRIES, TARGETS, fit_one_hot
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.sql import quoted
 from coverlens.marts.activity import contract_totals
 from coverlens.operators import correlation, distributions, profiling, quantiles
+from coverlens.operators.grouping import value_shares
 from coverlens.operators.reshape import columns_of
 from coverlens.plans.marts import contract_activity, policy_master
-from coverlens.plans.preparation import cleaned_contracts, located_contracts
+from coverlens.plans.preparation import cleaned_contracts, exported_contracts, located_contracts
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
@@ -23,17 +24,28 @@ __all__ = [
     "describe_numeric",
     "describe_categorical",
     "density_curve",
+    "contract_null_profile",
+    "describe_contracts",
     "histogram_by_label",
     "correlation_matrix",
     "outlier_columns",
     "target_correlation",
     "churn_rate_timeline",
     "termination_reasons",
+    "churn_by_category",
     "churn_by_quartile",
 ]
 
 COMPARED_COLUMNS = ("line_kind", "status_code", "cmp_private", "zone_desc", "net_amount")
 HISTOGRAM_MEASURES = ("premium_total", "claimed_total", "claims_total", "payout_days_total")
+CATEGORIES = (
+    *TARGETS,
+    "main_product_code",
+    *COUNTRIES,
+    "expatriate",
+    "additional_insurance",
+    "paid",
+)
 QUARTILE_FEATURES = ("insured_age", "premium_active_year", "claimed_total", "payout_days_total")
 
 
@@ -73,6 +85,17 @@ def density_curve(spark: SparkSession, source_dir: str, *, points: int = 200) ->
     return distributions.kernel_density(lines, "net_amount", ["line_kind"], points)
 
 
+def contract_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the gaps in every column of the contract export, which cleaning has to deal with."""
+    return profiling.missing_values(exported_contracts(spark, source_dir))
+
+
+def describe_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summarise each numeric column of the cleaned contracts, with exact quartiles."""
+    contracts = cleaned_contracts(spark, source_dir)
+    return quantiles.describe_numbers(contracts, columns_of(contracts, NumericType))
+
+
 def histogram_by_label(spark: SparkSession, source_dir: str, *, bins: int = 10) -> DataFrame:
     """Show contract measures for terminated and other contracts on shared bins."""
     totals = contract_totals(RawTables(spark, source_dir)["ledger"])
@@ -129,6 +152,14 @@ def termination_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return terminations.reason_summary(policy_master(spark, source_dir))
 
 
+def churn_by_category(
+    spark: SparkSession, source_dir: str, *, features: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """Show how cleaned contracts and their churn rates spread over categories and both targets."""
+    levels = value_shares(cleaned_contracts(spark, source_dir), features, CHURN_RATES)
+    return levels.withColumnsRenamed({"column_name": "feature", "rows": "contracts"})
+
+
 def churn_by_quartile(
     spark: SparkSession, source_dir: str, *, features: Sequence[str] = QUARTILE_FEATURES
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.marts import exports
 from coverlens.marts.ledger import POLICY_AGE_AT_PREMIUM
+from coverlens.marts.regions import with_sales_region
 from coverlens.operators import metrics
-from coverlens.operators.grouping import breakdowns
+from coverlens.operators.grouping import breakdowns, group_apply
 from coverlens.operators.kernel_machines import KernelSetting
 from coverlens.operators.numbering import mark_best
 from coverlens.operators.voting import METRICS
@@ -17,7 +18,7 @@ from coverlens.plans.loading import country_list_load
 from coverlens.plans.reporting import publish_report
 from coverlens.sales import adjustments, cancellations, monthly, overview, response, size_classes
 from coverlens.sales.lines import health_lines, premium_lines, prepare, with_tariff_in_force
-from coverlens.settings import AS_OF, SERIES_CUT_OFF, UNIFIED_ZONES
+from coverlens.settings import AS_OF, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
 from coverlens.sources.adjustments import parse_adjustments
 from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV
 from coverlens.sources.storage import output_folder, publish_table
@@ -26,6 +27,7 @@ from coverlens.sources.tables import RawTables
 __all__ = [
     "sales_lines_prepare",
     "sales_overview",
+    "premium_by_region",
     "zone_premium_levels",
     "monthly_contracts_approx",
     "amount_quartiles_approx",
@@ -58,6 +60,15 @@ def _premium_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return premium_lines(RawTables(spark, source_dir)["ledger"])
 
 
+def _overview_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return health_lines(RawTables(spark, source_dir)["ledger"]).selectExpr(
+        "*",
+        f"{POLICY_AGE_AT_PREMIUM} AS policy_age_at_premium",
+        "net_amount AS premium",
+        "contract_id AS contract",
+    )
+
+
 def _sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.sales_table(health_lines(RawTables(spark, source_dir)["ledger"]))
 
@@ -89,13 +100,16 @@ def sales_overview(
     aggregates: Mapping[str, Sequence[str]] = OVERVIEW_AGGREGATES,
 ) -> DataFrame:
     """Break down each main product's premium and contracts by month, zone and policy age."""
-    lines = health_lines(RawTables(spark, source_dir)["ledger"]).selectExpr(
-        "*",
-        f"{POLICY_AGE_AT_PREMIUM} AS policy_age_at_premium",
-        "net_amount AS premium",
-        "contract_id AS contract",
-    )
-    return breakdowns(lines, groupings, aggregates)
+    return breakdowns(_overview_lines(spark, source_dir), groupings, aggregates)
+
+
+def premium_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show each main product's premium and contracts by the regions of origin and of stay."""
+    lines, countries = _overview_lines(spark, source_dir), country_list_load(spark, source_dir)
+    lines = with_sales_region(lines, countries, "nationality", "origin")
+    lines = with_sales_region(lines, countries, "country_code", "stay")
+    placed = lines.fillna(UNKNOWN_COUNTRY, ["origin", "stay"])
+    return group_apply(placed, ["main_product_code", "origin", "stay"], OVERVIEW_AGGREGATES)
 
 
 def zone_premium_levels(

@@ -21,15 +21,21 @@ def names() -> list[str]:
     return sorted(_texts())
 
 
-def _in_order_of_use(name: str) -> list[str]:
-    listed = [line for line in _texts()[name].splitlines() if line.startswith(_USES)]
-    used = [other.strip() for line in listed for other in line.removeprefix(_USES).split(",")]
-    return [*dict.fromkeys(step for other in used for step in _in_order_of_use(other)), name]
+def _used_by(text: str) -> list[str]:
+    """All results that a query builds on, each after those that it uses itself."""
+    listed = (line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES))
+    direct = [name.strip() for line in listed for name in line.split(",")]
+    return list(
+        dict.fromkeys(step for name in direct for step in [*_used_by(_texts()[name]), name])
+    )
+
+
+def compose(text: str) -> str:
+    """Make a query self-contained by putting all that it builds on in front of it."""
+    steps = [f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _used_by(text)]
+    return "WITH " + ",\n".join([*steps, f"result AS (\n{text})"]) + "\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:
-    """One self-contained statement for a result, including all that it builds on."""
-    steps = ",\n".join(
-        f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _in_order_of_use(name)
-    )
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The self-contained statement of a result."""
+    return compose(_texts()[name])

@@ -1,8 +1,10 @@
 -- uses: contracts_split_by_date
 WITH weighted AS (
-    SELECT *, (split = 'train')::INT AS trains, sum(trains) OVER () AS n FROM contracts_split_by_date
+    SELECT *, (split = 'train')::INT AS trains,
+        sum(trains) OVER () AS n FROM contracts_split_by_date
 ), encoded AS (
-    SELECT {'contract_ref': contract_ref, 'split': split, 'label': terminated, 'active': active} AS _row,
+    SELECT {'contract_ref': contract_ref, 'split': split, 'label': terminated, 'active': active}
+        AS _row,
         sum(trains) OVER (PARTITION BY product_code) / n AS product_code,
         sum(trains) OVER (PARTITION BY main_product_code) / n AS main_product_code,
         sum(trains) OVER (PARTITION BY nationality) / n AS nationality,

@@ -1,5 +1,6 @@
 WITH sided AS (
-    SELECT *, nationality IS NULL AS nationality_missing, (net_amount::DECIMAL(28, 2) * 100)::HUGEINT AS cents,
+    SELECT *, nationality IS NULL AS nationality_missing,
+        (net_amount::DECIMAL(28, 2) * 100)::HUGEINT AS cents,
         min(cents) OVER (PARTITION BY nationality IS NULL) AS low,
         max(cents) OVER (PARTITION BY nationality IS NULL) AS high
     FROM ledger

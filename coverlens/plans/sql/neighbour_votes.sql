@@ -30,4 +30,5 @@ SELECT product_code, zone_united, premium_month, metric, k, actual, vote AS pred
 FROM (SELECT *, unnest(range(place, 20))::INT AS k FROM nearest)
 GROUP BY product_code, zone_united, premium_month, metric, k, actual, vote
 QUALIFY row_number() OVER (
-    PARTITION BY product_code, zone_united, premium_month, metric, k ORDER BY count(*) DESC, vote) = 1
+    PARTITION BY product_code, zone_united, premium_month, metric, k ORDER BY count(*) DESC,
+    vote) = 1

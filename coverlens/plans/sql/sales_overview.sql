@@ -9,7 +9,8 @@ WITH lines AS (
     SELECT 'month_zone', main_product_code, premium_month, zone_desc, NULL, net_amount, contract_id
     FROM lines WHERE premium_month IS NOT NULL AND zone_desc IS NOT NULL
     UNION ALL
-    SELECT 'policy_age', main_product_code, NULL, NULL, policy_at_premium::INT, net_amount, contract_id
+    SELECT 'policy_age', main_product_code, NULL, NULL, policy_at_premium::INT, net_amount,
+        contract_id
     FROM lines WHERE policy_at_premium IS NOT NULL
 )
 SELECT breakdown, main_product_code, premium_month, zone_desc, policy_age_at_premium,

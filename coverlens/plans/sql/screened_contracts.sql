@@ -37,7 +37,8 @@ SELECT * EXCLUDE (early_step),
     CASE
         WHEN early_step IS NOT NULL THEN early_step
         WHEN main_product_code IS NOT NULL
-            AND count(*) FILTER (early_step IS NULL) OVER (PARTITION BY imputed, main_product_code) < 5
+            AND count(*) FILTER (early_step IS NULL)
+                OVER (PARTITION BY imputed, main_product_code) < 5
             THEN 7
         WHEN imputed AND (
             (claimed_total > 0 AND payout_total > claimed_total)

@@ -1,6 +1,7 @@
 -- uses: policy_master
 WITH reasons AS (
-    SELECT termination_reason, count(*) AS contracts, sum(terminated)::BIGINT AS terminated_contracts,
+    SELECT termination_reason, count(*) AS contracts,
+        sum(terminated)::BIGINT AS terminated_contracts,
         CASE WHEN regexp_full_match(termination_reason, '[0-9]{1,18}')
             THEN termination_reason::BIGINT END AS reason_code
     FROM policy_master WHERE termination_reason IS NOT NULL GROUP BY termination_reason

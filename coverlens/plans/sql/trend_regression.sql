@@ -10,6 +10,7 @@ WITH fitted AS (
     GROUP BY product_code, zone_united, slope, intercept, trains
 )
 SELECT product_code, zone_united, a.months AS train_months, coalesce(b.months, 0) AS test_months,
-    a.slope, a.intercept, a.r2 AS r2_train, a.rmse AS rmse_train, b.r2 AS r2_test, b.rmse AS rmse_test
+    a.slope, a.intercept, a.r2 AS r2_train, a.rmse AS rmse_train, b.r2 AS r2_test,
+    b.rmse AS rmse_test
 FROM sides a LEFT JOIN (FROM sides WHERE NOT trains) b USING (product_code, zone_united)
 WHERE a.trains

@@ -1,19 +1,14 @@
-"""Jobs that keep tables current as records arrive. Run one again with the same output to resume."""
+"""Jobs that keep tables current as records arrive. The same output folder resumes one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.churn.cleaning import CLEANED_SCHEMA
 from coverlens.churn.features import KEY
-from coverlens.churn.learners import Boosted
-from coverlens.churn.models import Study
 from coverlens.marts.activity import contract_totals
-from coverlens.operators.splitting import IS_TEST
 from coverlens.plans.modelling import model_store
-from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts
 from coverlens.sales.lines import health_lines
 from coverlens.sales.monthly import SERIES_MONTH, premium_series_with_lateness
-from coverlens.sources.batches import BatchTable
-from coverlens.sources.storage import output_folder
+from coverlens.sources.storage import Folder, output_folder
 from coverlens.sources.tables import RawTables
 from coverlens.streaming.ingest import LedgerStore
 from coverlens.streaming.sinks import append_transformed, keep_current
@@ -22,7 +17,7 @@ __all__ = [
     "stream_ledger_ingest",
     "stream_contract_totals",
     "stream_monthly_premium",
-    "stream_churn_scoring",
+    "score_new_contracts",
 ]
 
 
@@ -65,32 +60,26 @@ def stream_monthly_premium(
     return keep_current(premium_series_with_lateness(lines), SERIES_MONTH, folder)
 
 
-def stream_churn_scoring(
+def score_new_contracts(
     spark: SparkSession,
-    source_dir: str,
+    arrivals_dir: str,
     output_dir: str | None = None,
     *,
-    name: str = "new_contracts",
-    learner: Boosted = Boosted(),
+    stored_model: str = "churn_boosted",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score the cleaned contracts that arrive in ``<output>/new_contracts`` with a stored model.
+    """Score the cleaned contracts that arrive as Parquet files, with a model of the output folder.
 
-    If there is no model of that name yet, one is trained on the older contracts of the source
-    folder, and the newest become the first arrivals.
+    Arriving rows never change the model, and each file is scored once.
     """
     output = output_folder(spark, output_dir)
-    store, arrivals = model_store(output), BatchTable(output / "new_contracts", CLEANED_SCHEMA)
-    if name not in store.names():
-        study = Study.prepare(cleaned_contracts(spark, source_dir), BY_START_DATE)
-        arrivals.append(0, study.contracts.where(IS_TEST).drop("split", "label"))
-        store.save(name, study.fit(learner))
-    model = store.load(name)
+    model = model_store(output).load(stored_model)
 
     def score(contracts: DataFrame) -> DataFrame:
-        return model.score(contracts).selectExpr(
-            KEY, "active", f"{model.experiment.target} AS label", "predicted", "p_churn"
-        )
+        scored = model.score(contracts)
+        risk = "p_churn" if "p_churn" in scored.columns else "margin"
+        label = f"{model.experiment.target} AS label"
+        return scored.selectExpr(KEY, "active", label, "predicted", risk)
 
-    stream = arrivals.stream(files_per_batch)
-    return append_transformed(stream, score, output / "new_contract_scores" / name)
+    arrivals = Folder(spark, arrivals_dir).stream(CLEANED_SCHEMA, files_per_batch)
+    return append_transformed(arrivals, score, output / "new_contract_scores" / stored_model)

@@ -73,7 +73,9 @@ def before_and_after(
     adjustments = (
         tariff_versions.selectExpr("product_code", "valid_from AS adjustment_date")
         .dropna()
-        .selectExpr("*", f"lag(adjustment_date) {over(['product_code'], 'adjustment_date')} AS last")
+        .selectExpr(
+            "*", f"lag(adjustment_date) {over(['product_code'], 'adjustment_date')} AS last"
+        )
         .where("last < adjustment_date")
         .drop("last")
     )

@@ -8,6 +8,8 @@ from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.numbers import money_total
 from coverlens.functions.sql import all_present, exprs, literal_array
 
+ZONE_SERIES = ("main_product_code", "zone_level", "zone_name")
+
 # A sketch keeps the 2^14 smallest hashes: exact up to there, and a standard error of 0.8% beyond.
 SKETCH_SIZE_BITS = 14
 
@@ -26,7 +28,7 @@ def by_zone_level(lines: DataFrame) -> DataFrame:
     return (
         finest.selectExpr("*", f"{levels} AS (zone_level, zone_name)")
         .where("zone_name IS NOT NULL")
-        .groupBy("main_product_code", "zone_level", "zone_name", "premium_month")
+        .groupBy(*ZONE_SERIES, "premium_month")
         .agg(*exprs(f"{money_total('premium')} AS premium"))
     )
 

@@ -47,10 +47,6 @@ class BatchTable:
         """All stored rows."""
         return self.read_with_batch().drop(BATCH)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The stored rows, and those stored from now on, as a stream."""
-        return (self.folder / f"{BATCH}=*").stream(self.schema, files_per_batch)
-
 
 @dataclass(frozen=True)
 class UpsertTable:

@@ -39,6 +39,10 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location with its file system, as any other session would have to name it."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
         return self._file_system.exists(self._location)

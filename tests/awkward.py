@@ -1,4 +1,4 @@
-"""A deliberately corrupted copy of a source folder. All the odd values are made up for the tests."""
+"""A deliberately corrupted copy of a source folder. The odd values are made up for the tests."""
 
 import random
 from datetime import date, datetime

@@ -14,7 +14,9 @@ def _dot(left: Sequence, right: Sequence):
 
 def solve_exactly(matrix: Sequence[Sequence], target: Sequence) -> tuple[list[Fraction], int]:
     """One solution of a consistent system by Gauss-Jordan elimination, and the matrix's rank."""
-    rows = [[*map(Fraction, row), Fraction(value)] for row, value in zip(matrix, target, strict=True)]
+    rows = [
+        [*map(Fraction, row), Fraction(value)] for row, value in zip(matrix, target, strict=True)
+    ]
     pivots = []
     for column in range(len(rows[0]) - 1):
         rank = len(pivots)
@@ -69,7 +71,9 @@ def dickey_fuller(premiums: Sequence) -> tuple[int, float] | None:
         y = changes[first:]
         columns = [levels[first:-1], [1] * len(y)]
         columns += [changes[first - lag : -lag] for lag in range(1, lags + 1)]
-        gram, moments = [[_dot(a, b) for b in columns] for a in columns], [_dot(a, y) for a in columns]
+        gram, moments = [[_dot(a, b) for b in columns] for a in columns], [
+            _dot(a, y) for a in columns
+        ]
         beta, rank = solve_exactly(gram, moments)
         error = _dot(y, y) - _dot(beta, moments)
         if rank < len(columns) or error == 0:

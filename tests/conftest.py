@@ -61,7 +61,7 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Take the paths that large inputs take: nothing fits a broadcast, and partitions stay apart."""
+    """Take the paths of large inputs: nothing fits a broadcast, and partitions stay apart."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -27,7 +27,9 @@ def day(text: str) -> date:
 def arrow_table(schema: str, records: Iterable[Mapping[str, Any] | Sequence[Any]]) -> pa.Table:
     """Rows as tuples, or as dictionaries without their nulls. Dates and money may be text."""
     target = to_arrow_schema(StructType.fromDDL(schema))
-    named = [r if isinstance(r, Mapping) else dict(zip(target.names, r, strict=True)) for r in records]
+    named = [
+        r if isinstance(r, Mapping) else dict(zip(target.names, r, strict=True)) for r in records
+    ]
     assert all(set(record) <= set(target.names) for record in named)
 
     def typed(value: Any, kind: pa.DataType) -> Any:
@@ -93,7 +95,9 @@ def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:
         path = Path(source_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 

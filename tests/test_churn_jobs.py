@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from coverlens.churn.features import FEATURES, KEY, Experiment, FeatureEncoding
+from coverlens.churn.features import FEATURES, KEY, ONE_HOT_CATEGORIES, Experiment, FeatureEncoding
 from coverlens.churn.learners import Boosted
 from coverlens.operators.encoding import OneHotEncoder
 from coverlens.plans import modelling, preparation
@@ -59,16 +59,22 @@ def test_training_again_gives_the_same_risk_list(spark, awkward, folder, scores,
     listed = listed.toPandas().sort_values("risk_rank")
     assert list(listed.contract_ref) == riskiest_by_hand(scores, cleaned, 20)
     assert list(listed.risk_rank) == list(range(1, 21))
-    assert list(listed.premium_active_year) == list(cleaned.premium_active_year[listed.contract_ref])
+    assert list(listed.premium_active_year) == list(
+        cleaned.premium_active_year[listed.contract_ref]
+    )
     assert set(FEATURES) <= set(read_table(folder / "top_risk_contracts").columns)
 
 
-def test_explanations_lead_from_the_base_value_to_the_listed_risk(with_stored_model, scores, cleaned):
+def test_explanations_lead_from_the_base_value_to_the_listed_risk(
+    with_stored_model, scores, cleaned
+):
     steps = with_stored_model(modelling.risk_explanations, count=7)
     steps = steps.sort_values(["risk_rank", "position"])
     last = steps[steps.position == len(FEATURES)]
     assert list(last.contract_ref) == riskiest_by_hand(scores, cleaned, 7)
-    assert list(1 / (1 + np.exp(-last.running_total))) == pytest.approx(list(last.probability), abs=5e-4)
+    assert list(1 / (1 + np.exp(-last.running_total))) == pytest.approx(
+        list(last.probability), abs=5e-4
+    )
     assert steps.contribution.abs().groupby(steps.risk_rank).is_monotonic_decreasing.all()
 
 
@@ -80,7 +86,9 @@ def test_importance_and_selection_follow_from_the_attributions(with_stored_model
 
     expected = matrix[scores.split == "train"].abs().mean()
     ranking = with_stored_model(modelling.global_importance).sort_values("position")
-    assert dict(zip(ranking.feature, ranking.importance, strict=True)) == pytest.approx(dict(expected))
+    assert dict(
+        zip(ranking.feature, ranking.importance, strict=True)
+    ) == pytest.approx(dict(expected))
     assert ranking.importance.is_monotonic_decreasing
 
     reduced = with_stored_model(modelling.select_top_features).set_index(KEY).sort_index()
@@ -111,13 +119,25 @@ def test_the_default_models_rank_over_a_thousand_held_out_contracts_well(spark,
     assert len(test) > 1000 and roc_auc(test.label, test.iloc[:, -1]) > 0.8
 
 
+def test_a_model_can_use_one_hot_regions_and_product_attributes(spark, awkward, folder):
+    features = [*ONE_HOT_CATEGORIES, "policy_age", "max_renewals"]
+    experiment = Experiment(features=features, encoder="one_hot")
+    modelling.churn_tree(spark, awkward, folder.path, name="wide", experiment=experiment)
+    ranking = modelling.global_importance(spark, awkward, folder.path, stored_model="wide")
+    importance = dict(rows(ranking, "feature", "importance"))
+    assert {"nation_region_Germany", "main_product_code_G007", "max_renewals"} <= set(importance)
+    assert importance["policy_age"] > 0
+
+
 def test_a_search_can_be_shown_again_without_its_source(spark, tiny, folder):
     grid = {"trees": [2], "max_depth": [1, None]}
     searched = modelling.churn_grid_search(
         spark, tiny, folder.path, kind="forest", grid=grid, folds=2, score="accuracy"
     )
     assert searched.columns == [*grid, "cv_accuracy", "best", "train_accuracy", "test_accuracy"]
-    assert rows(modelling.churn_grid_search(spark, "gone", folder.path, load=True)) == rows(searched)
+    assert rows(
+        modelling.churn_grid_search(spark, "gone", folder.path, load=True)
+    ) == rows(searched)
     with pytest.raises(LookupError, match="churn_grid_search"):
         modelling.churn_grid_search(spark, tiny, folder.path, name="other", load=True)
 

@@ -31,13 +31,17 @@ LEARNERS = {
 
 @pytest.fixture(scope="module")
 def contracts(spark):
-    """The young and those of nationality 'AA' leave. ``paid`` is constant, and the rest is noise."""
+    """The young and those of nationality 'AA' leave. ``paid`` is constant, the rest noise."""
     random, records = np.random.default_rng(0), []
     for no in range(1500):
         age, nationality = int(random.integers(18, 80)), ["AA", "BB", "BB", "BB", None][no % 5]
         leaves = int(random.random() < (0.85 if age < 40 or nationality == "AA" else 0.05))
         reason = "10014" if age < 30 else "10001"
-        features = nationality, age if no % 50 else None, no * 7 % 1000, [True, False, None][no % 3], 1
+        features = nationality, age if no % 50 else None, no * 7 % 1000, [
+            True,
+            False,
+            None,
+        ][no % 3], 1
         records.append((f"p{no}", no % 2, leaves, reason, *features))
     return frame(
         spark,
@@ -164,7 +168,9 @@ def test_contributions_are_the_shapley_values(spark, study, models):
         return np.average(outcomes, weights=[child.rawCount for child in children])
 
     def log_odds(values, present):
-        return sum(2 * weight * expectation(nodes, nodes[0], values, present) for nodes, weight in trees)
+        return sum(
+            2 * weight * expectation(nodes, nodes[0], values, present) for nodes, weight in trees
+        )
 
     few = "contract_ref IN ('p0', 'p1', 'p4')"
     alone = risk.attributions(model, study.encoded.where(few))
@@ -179,7 +185,9 @@ def test_contributions_are_the_shapley_values(spark, study, models):
 def test_the_causes_are_the_features_that_are_kept(contracts, study, models):
     reduced = risk.keep_top_features(study, models["boosted"], 2)
     assert reduced.encoding.features == ("insured_age", "nationality")
-    scored = reduced.fit(Tree(max_depth=3)).score(contracts.drop("paid")).toPandas()
+    scored = reduced.fit(Tree(max_depth=3)).score(
+        assign(contracts, {"premium_total": "0"})
+    ).toPandas()
     assert roc_auc(scored.terminated, scored.p_churn) > 0.8
     assert len(risk.keep_top_features(study, models["tree"], 5).encoding.features) == 5
     with pytest.raises(ValueError, match="Between 1 and 5"):

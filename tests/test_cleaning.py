@@ -103,7 +103,9 @@ def test_product_limits_are_filled_and_a_repeated_product_is_an_error(spark):
         products = cleaning.cleaned_products(frame(spark, PRODUCT_SCHEMA, catalogue))
         return cleaning.with_products(contracts, products)
 
-    assert rows(enrich(sold, draft), "product_code", "min_age", "max_age", "max_policy_duration") == [
+    assert rows(
+        enrich(sold, draft), "product_code", "min_age", "max_age", "max_policy_duration"
+    ) == [
         ("draft", 0, 70, 24),
         ("sold", 0, 65, 24),
     ]

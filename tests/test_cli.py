@@ -43,7 +43,9 @@ def test_a_bad_value_names_its_option(capsys):
 
 
 def test_options_reach_the_settings_of_a_job_and_its_result_is_saved(spark, small, folder):
-    arguments = parse(f"premium_forecast_seasonal {small} --zone DE --horizon 2 --save {folder.path}")
+    arguments = parse(
+        f"premium_forecast_seasonal {small} --zone DE --horizon 2 --save {folder.path}"
+    )
     cli.run(spark, arguments)
     future = read_table(folder).where("phase = 'future'")
     assert set(rows(future, "zone_united", "premium_month")) == {

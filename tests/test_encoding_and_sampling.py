@@ -49,16 +49,22 @@ def test_one_hot_refuses_too_many_levels_rather_than_dropping_some(spark, monkey
         OneHotEncoder.fit(levels(spark, "abc"), ["c"])
 
 
-@pytest.mark.parametrize(("fit", "outside", "gap"), [(Scaler.min_max, 2, 0.5), (Scaler.standard, 3, 0)])
+@pytest.mark.parametrize(
+    ("fit", "outside", "gap"), [(Scaler.min_max, 2, 0.5), (Scaler.standard, 3, 0)]
+)
 def test_scalers_do_not_clip_and_survive_storage(spark, folder, fit, outside, gap):
     schema = "x int, constant double, empty int"
-    fit(frame(spark, schema, [(0, 0.1, None), (10, 0.1, None)]), ["x", "constant", "empty"]).save(folder)
+    fit(
+        frame(spark, schema, [(0, 0.1, None), (10, 0.1, None)]), ["x", "constant", "empty"]
+    ).save(folder)
     scaler, new = Scaler.load(folder), frame(spark, schema, [(20, 0.1, 5), (None, 1.1, None)])
     assert rows(scaler.transform(new)) == [(None, 1.0, None), (outside, 0.0, None)]
     assert rows(scaler.transform(new, fill_nulls=True)) == [(gap, 1.0, 0.0), (outside, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize(("count", "share", "held_out"), [(15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("count", "share", "held_out"), [(15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)]
+)
 def test_the_held_out_share_is_exact(spark, count, share, held_out):
     split = split_in_order(spark.range(count), ["id"], share)
     assert [row[1] for row in rows(split)] == ["train"] * (count - held_out) + ["test"] * held_out
@@ -88,12 +94,21 @@ def test_folds_are_stratified(spark):
 def test_an_expanding_fold_never_trains_on_its_future(spark):
     months = spark.range(8).selectExpr("'s' AS series", "id")
     folds = rows(expanding_folds(months, ["series"], "id", folds=2), "fold", "id", "split")
-    assert [(fold, id) for fold, id, split in folds if split == "test"] == [(1, 4), (1, 5), (2, 6), (2, 7)]
+    assert [(fold, id) for fold, id, split in folds if split == "test"] == [
+        (1, 4),
+        (1, 5),
+        (2, 6),
+        (2, 7),
+    ]
     assert Counter(fold for fold, _, split in folds if split == "train") == {1: 4, 2: 6}
 
 
 def test_a_split_profile_shows_empty_years_and_totals(spark):
-    table = frame(spark, "split string, year int, hit int", [("train", 1, 1), ("train", None, 0), ("test", 3, 0)])
+    table = frame(
+        spark,
+        "split string, year int, hit int",
+        [("train", 1, 1), ("train", None, 0), ("test", 3, 0)],
+    )
     profile = rows(split_profile(table, "year", {"rate": "hit"}).where("split = 'train'"))
     assert [row[1:] for row in profile] == [(None, 2, 0.5), (1, 1, 1.0), (2, 0, None), (3, 0, None)]
 
@@ -108,7 +123,9 @@ def test_a_split_profile_shows_empty_years_and_totals(spark):
     ],
 )
 def test_resampled_class_sizes(spark, positives, factor, under, over):
-    resampler = Resampler.of(spark.range(100).selectExpr("id", f"int(id < {positives}) AS label"), ["id"])
+    resampler = Resampler.of(
+        spark.range(100).selectExpr("id", f"int(id < {positives}) AS label"), ["id"]
+    )
     for method, sizes in {"under": under, "over": over}.items():
         drawn = rows(resampler.draw(method, factor))
         labels = Counter(row[1] for row in drawn)

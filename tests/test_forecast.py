@@ -11,6 +11,7 @@ from coverlens.forecast.trees import BoostedSetting, ForestSetting
 from coverlens.plans import forecasting
 from coverlens.plans.reporting import read_report
 from coverlens.sales.monthly import SERIES
+from coverlens.sales.overview import ZONE_SERIES
 from tests import by_hand
 from tests.support import frame, rows, stated, write_source
 
@@ -24,7 +25,9 @@ def monthly(spark, end="2022-12-01", **premiums):
     records = [
         (name, month.date(), f"{premium:.2f}")
         for name, values in premiums.items()
-        for month, premium in zip(pd.date_range(end=end, periods=len(values), freq="MS"), values, strict=True)
+        for month, premium in zip(
+            pd.date_range(end=end, periods=len(values), freq="MS"), values, strict=True
+        )
         if premium is not None
     ]
     return frame(spark, "name string, premium_month date, premium decimal(28,2)", records)
@@ -62,7 +65,11 @@ def test_lags_follow_the_calendar_and_differences_follow_rows(spark):
 @pytest.mark.parametrize(
     ("features", "names", "splits"),
     [
-        ("calendar", ["quarter_no", "month_no", "year_no", "time_index"], ["train", "train", "test"]),
+        (
+            "calendar",
+            ["quarter_no", "month_no", "year_no", "time_index"],
+            ["train", "train", "test"],
+        ),
         ("lags", ["time_index", "lag1"], [None, "train", "test"]),
     ],
 )
@@ -91,12 +98,16 @@ def test_a_regression_continues_a_line_and_a_constant(spark, intercept):
     setup = ForecastSetup(lag_count=3, horizon=14)
     forecast = linear.regression_forecast(table, KEYS, setup, intercept=intercept)
     future = rows(forecast.where("phase = 'future'"), "name", "premium_month", "predicted")
-    assert [row[2] for row in future] == pytest.approx([0.1] * 14 + [5 + 2 * t for t in range(60, 74)])
+    assert [row[2] for row in future] == pytest.approx(
+        [0.1] * 14 + [5 + 2 * t for t in range(60, 74)]
+    )
     assert (future[0][1], future[-1][1]) == (date(2023, 1, 1), date(2024, 2, 1))
 
 
 def test_huge_premiums_do_not_drown_the_calendar_features(spark):
-    premiums = [Decimal(f"{value:.2f}") for value in np.random.default_rng(0).normal(1e13, 1e12, 70)]
+    premiums = [
+        Decimal(f"{value:.2f}") for value in np.random.default_rng(0).normal(1e13, 1e12, 70)
+    ]
     table = monthly(spark, a=premiums)
     months = [month for (month,) in rows(table, "premium_month")]
     found = rows(linear.regression_forecast(table, KEYS), "premium_month", "predicted")
@@ -198,6 +209,30 @@ def test_unit_root_p_values_are_uniform_for_random_walks(spark):
     assert np.quantile(list(p_values.values()), shares) == pytest.approx(shares, abs=0.06)
 
 
+def test_differences_and_logarithms_are_tested_as_series_of_their_own(spark, tiny):
+    given = by_series(stated("monthly_premium", tiny))
+    variants = {
+        "none": list,
+        "difference": lambda premiums: list(np.diff(premiums)),
+        "log": lambda premiums: [round(premium.ln() * 10**12) for premium in premiums],
+    }
+    results = rows(forecasting.stationarity_by_transform(spark, tiny).where("months >= 100"))
+    assert {row[2] for row in results} == set(variants)
+    for *key, transform, _, used_lags, statistic, _ in results:
+        expected = by_hand.dickey_fuller(variants[transform](given[tuple(key)].premium))
+        assert (used_lags, statistic) == pytest.approx(expected or (None, None), abs=1e-6)
+
+
+def test_main_products_are_forecast_from_their_zone_totals(spark, tiny):
+    given = by_series(stated("zone_premium_levels", tiny), ZONE_SERIES)
+    forecasts = by_series(forecasting.main_product_forecast(spark, tiny).toArrow(), ZONE_SERIES)
+    assert ("G007", "all", "all") in forecasts
+    for key, forecast in forecasts.items():
+        months, premiums = list(given[key].premium_month), list(given[key].premium)
+        expected = by_hand.lag_regression(months, premiums, train_end=len(months) - 12)
+        assert list(forecast.predicted) == pytest.approx(expected, rel=1e-7, abs=1e-4)
+
+
 def test_partial_autocorrelations_solve_the_yule_walker_equations(spark, small, given):
     found = by_series(forecasting.partial_autocorrelation(spark, small).toArrow(), order="lag_no")
     assert set(found) == {key for key, months in given.items() if months.premium.nunique() > 1}

@@ -16,7 +16,11 @@ def group(name, points, labels, train_rows):
 
 
 @pytest.mark.parametrize(
-    "setting", [KernelSetting("linear", 1, 0), KernelSetting("poly", 1, 0.5), KernelSetting("rbf", 10, 0.5)]
+    "setting", [
+        KernelSetting("linear", 1, 0),
+        KernelSetting("poly", 1, 0.5),
+        KernelSetting("rbf", 10, 0.5),
+    ]
 )
 def test_predictions_agree_with_coordinate_descent(spark, setting):
     random = np.random.default_rng(0)
@@ -34,8 +38,12 @@ def test_predictions_agree_with_coordinate_descent(spark, setting):
         alpha[row] = min(max(alpha[row] + shortfall / gram[row, row], 0), setting.cost)
     margins = gram @ (alpha * sides[:60])
 
-    classified = classify_in_groups(frame(spark, SCHEMA, group("g", points, sides, 60)), [setting], **ROLES)
-    clear = [(no, float(p)) for no, p in rows(classified, "no", "predicted") if abs(margins[no]) > 0.05]
+    classified = classify_in_groups(
+        frame(spark, SCHEMA, group("g", points, sides, 60)), [setting], **ROLES
+    )
+    clear = [
+        (no, float(p)) for no, p in rows(classified, "no", "predicted") if abs(margins[no]) > 0.05
+    ]
     assert len(clear) > 180 and all(np.sign(margins[no]) == side for no, side in clear)
 
 
@@ -51,7 +59,11 @@ def test_each_group_picks_its_own_kernel_without_seeing_test_labels(spark):
     table = frame(spark, SCHEMA, records)
     grid = [KernelSetting("linear", 10, 0), KernelSetting("rbf", 10, 0.5)]
     classified = classify_in_groups(table, grid, **ROLES)
-    assert dict(rows(classified, "g", "kernel")) == {"ring": "rbf", "stripes": "linear", "one class": "linear"}
+    assert dict(rows(classified, "g", "kernel")) == {
+        "ring": "rbf",
+        "stripes": "linear",
+        "one class": "linear",
+    }
     assert classified.where("label <> predicted").count() <= 2
 
     blinded = table.selectExpr("* EXCEPT (label)", "if(split = 'test', NULL, label) AS label")

@@ -31,7 +31,9 @@ def master(spark, contracts, **options):
         "holder_addresses": [("K", "Peru"), ("K", None), ("K", "Chile")],
         "products": [],
     }
-    return policies.master_list({name: raw(spark, name, tables[name]) for name in tables}, **options)
+    return policies.master_list(
+        {name: raw(spark, name, tables[name]) for name in tables}, **options
+    )
 
 
 def test_only_concluded_contracts_of_real_customers_are_listed(spark):
@@ -63,7 +65,9 @@ def test_horizons_exclude_their_first_day_and_have_no_end(spark):
     rolled = activity.roll_up(ledger, master(spark, [policy(1, eff_end_date="2020-02-29")]))
     premiums = ["premium_total", "premium_last_year", "premium_active_year"]
     assert rows(rolled, "contract_id", *premiums) == [(1, 62, 48, 60), (2, 62, 48, None)]
-    assert set(rows(rolled, "claims_total", "claimed_total", "payout_ratio_total")) == {(0, None, 0)}
+    assert set(
+        rows(rolled, "claims_total", "claimed_total", "payout_ratio_total")
+    ) == {(0, None, 0)}
 
 
 def test_open_claims_count_but_do_not_enter_the_mean_days(spark):
@@ -79,7 +83,9 @@ def test_the_history_does_not_see_lines_booked_later(spark):
     booked = ["2020-06-30 23:59:59", "2020-07-01 00:00:00"]
     ledger = raw(spark, "ledger", [line(1, "2020-06-01", 7, posted_at=at) for at in booked])
     contracts = master(spark, [policy(1, notice_date="2021-06-30 18:00:00")])
-    history = activity.history(ledger, contracts, [date(year, 6, 30) for year in (2019, 2020, 2021)])
+    history = activity.history(
+        ledger, contracts, [date(year, 6, 30) for year in (2019, 2020, 2021)]
+    )
     assert rows(history, "as_of", "premium", "terminated_next_year") == [
         (date(2019, 6, 30), 0, 0),
         (date(2020, 6, 30), 7, 1),
@@ -102,7 +108,11 @@ def test_regions_of_home_unknown_and_unlisted_countries(spark):
     countries = frame(
         spark,
         "country_code string, country_name string, region string, subregion string",
-        [("DE", "Germany", "Europe", "West"), ("FR", "Twin", "Europe", None), ("GA", "Twin", "Africa", "Mid")],
+        [
+            ("DE", "Germany", "Europe", "West"),
+            ("FR", "Twin", "Europe", None),
+            ("GA", "Twin", "Africa", "Mid"),
+        ],
     )
     people = frame(
         spark,
@@ -150,7 +160,9 @@ def test_a_rerun_replaces_an_export_as_a_whole(spark, tiny, folder):
     assert current.count() < everything.count()
 
 
-def test_a_stopped_refresh_publishes_nothing_and_a_rerun_everything(spark, tiny, folder, monkeypatch):
+def test_a_stopped_refresh_publishes_nothing_and_a_rerun_everything(
+    spark, tiny, folder, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 

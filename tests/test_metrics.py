@@ -20,7 +20,13 @@ def test_the_confusion_table_has_empty_cells_too(guesses):
 
 def test_class_scores(guesses):
     f1 = dict(rows(metrics.class_scores(guesses), "entry", "f1_score"))
-    expected = {"0": 6 / 7, "1": 2 / 3, "accuracy": 0.8, "macro avg": 16 / 21, "weighted avg": 82 / 105}
+    expected = {
+        "0": 6 / 7,
+        "1": 2 / 3,
+        "accuracy": 0.8,
+        "macro avg": 16 / 21,
+        "weighted avg": 82 / 105,
+    }
     assert f1 == pytest.approx(expected)
     assert rows(metrics.class_scores(guesses.limit(0))) == []
 
@@ -33,7 +39,9 @@ def test_a_class_that_is_only_predicted_scores_zero(spark):
 def test_binary_scores_are_those_of_label_one(guesses):
     counts = metrics.binary_counts(guesses, actual="actual")
     assert rows(counts) == [(1, 0, 1, 3)]
-    scores = counts.selectExpr(*(f"{text} AS {name}" for name, text in metrics.BINARY_SCORES.items()))
+    scores = counts.selectExpr(
+        *(f"{text} AS {name}" for name, text in metrics.BINARY_SCORES.items())
+    )
     expected = {"f1": 2 / 3, "precision": 1, "recall": 0.5, "accuracy": 0.8}
     assert scores.first().asDict() == pytest.approx(expected)
     assert rows(metrics.accuracy(guesses)) == [(5, 4, 0.8)]

@@ -22,7 +22,9 @@ def points(spark, key, matrix):
 
 def search(spark, queries, candidates, k, **options):
     found = nearest_neighbours(
-        points(spark, "query", queries), points(spark, "candidate", candidates), k, **KEYS, **options
+        points(spark, "query", queries), points(
+            spark, "candidate", candidates
+        ), k, **KEYS, **options
     )
     return rows(found, "query", "position", "candidate", "distance")
 
@@ -37,8 +39,12 @@ def search_by_hand(queries, candidates, k):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("k", "rows_per_cell", "rows_per_block"), [(5, 40, 500), (3, 200, 60), (1, 20, 50)])
-def test_the_join_is_exact_with_ties_copies_and_far_queries(spark, k, rows_per_cell, rows_per_block):
+@pytest.mark.parametrize(
+    ("k", "rows_per_cell", "rows_per_block"), [(5, 40, 500), (3, 200, 60), (1, 20, 50)]
+)
+def test_the_join_is_exact_with_ties_copies_and_far_queries(
+    spark, k, rows_per_cell, rows_per_block
+):
     random = np.random.default_rng(k)
     candidates = random.integers(0, 6, (900, 4)) / 5
     queries = np.vstack([random.integers(0, 11, (150, 4)) / 10, random.normal(0, 30, (10, 4))])

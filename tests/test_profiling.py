@@ -67,7 +67,9 @@ def test_histogram_bins(spark, kind, values, counts):
 def test_a_density_covers_empty_stretches_and_skips_constant_groups(spark):
     values = np.append(np.random.default_rng(1).normal(size=3000), 1000.0)
     records = [(None, value) for value in [*values, NAN]] + [("flat", 1.0)] * 3
-    curve = distributions.kernel_density(frame(spark, "g string, x double", records), "x", ["g"], 50)
+    curve = distributions.kernel_density(
+        frame(spark, "g string, x double", records), "x", ["g"], 50
+    )
     curve = curve.toPandas().sort_values("point_no")
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
     z = (np.linspace(values.min(), values.max(), 50)[:, None] - values) / bandwidth
@@ -120,12 +122,15 @@ def test_group_apply_drops_null_keys_and_takes_registered_aggregates(spark):
         return values.max() - values.min()
 
     spark.udf.register("span", span)
-    table = frame(spark, "key string, x int", [("a", 1), ("a", 1), ("a", 4), ("b", None), (None, 7)])
+    table = frame(
+        spark, "key string, x int", [("a", 1), ("a", 1), ("a", 4), ("b", None), (None, 7)]
+    )
     summary = grouping.group_apply(table, ["key"], {"x": ["sum", "mean", "nunique", "max"]})
     assert summary.columns == ["key", "sum_x", "mean_x", "nunique_x", "max_x"]
     assert rows(summary) == [("a", 6, 2.0, 2, 4), ("b", 0, None, 0, None)]
     assert rows(grouping.group_apply(table, ["key"], {"x": ["span"]})) == [("a", 3.0), ("b", None)]
-    assert rows(grouping.value_shares(table, "key")) == [("a", 3, 0.75), ("b", 1, 0.25)]
+    shares = rows(grouping.value_shares(table, ["key"]), "value", "rows", "share")
+    assert shares == [(None, 1, 0.2), ("a", 3, 0.6), ("b", 1, 0.2)]
 
 
 def test_tables_are_stacked_by_name_and_values_gathered_across_columns(spark):

@@ -41,7 +41,9 @@ def test_lines_can_be_narrowed_to_an_old_zone_a_unified_zone_or_both(spark):
 
 def test_quartiles_are_cut_before_the_latest_months_are_dropped(spark):
     amounts = {1: 10, 2: 20, 4: 60, 5: 70, 6: 80}
-    booked = [{"period_start": date(2020, month, 9), "net_amount": a} for month, a in amounts.items()]
+    booked = [
+        {"period_start": date(2020, month, 9), "net_amount": a} for month, a in amounts.items()
+    ]
     table = monthly.sales_table(lines(spark, booked), trim=2)
     assert rows(table, "premium", "size_class", "rolling_mean", "prior_mean") == [
         (10, "XS", 10, None),
@@ -69,7 +71,9 @@ def test_a_line_is_priced_by_the_latest_band_that_holds_its_age(spark):
 def cancelled(spark):
     amounts = {1: 5, 2: 9, 3: 5}
     return lines(
-        spark, [{"contract_id": id, "net_amount": a, "status_code": "S"} for id, a in amounts.items()]
+        spark, [
+            {"contract_id": id, "net_amount": a, "status_code": "S"} for id, a in amounts.items()
+        ]
     )
 
 
@@ -212,7 +216,9 @@ def test_the_support_vector_setting_that_validates_best_is_used(months):
 def test_support_vectors_beat_the_commonest_class_on_the_ledger(spark, small, folder):
     classified = sales.sales_class_svm(spark, small, folder.path)
     tested = spark.createDataFrame(stated("sales_class_knn", small)).where("k = 3")
-    assert rows(classified, *monthly.SERIES_MONTH, "actual") == rows(tested, *monthly.SERIES_MONTH, "actual")
+    assert rows(classified, *monthly.SERIES_MONTH, "actual") == rows(
+        tested, *monthly.SERIES_MONTH, "actual"
+    )
     commonest = classified.toPandas().actual.value_counts(normalize=True).max()
     assert read_report(folder, "sales_class_svm", "accuracy").first().accuracy > commonest
 

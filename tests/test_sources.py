@@ -31,7 +31,9 @@ def stop_after_writing(df):
 @pytest.fixture
 def texts(spark):
     values = [*ODD_TEXTS, None, "a\rb", "#no comment", "x" * 50_000]
-    return frame(spark, "text string, no int, again string", [(v, i, v) for i, v in enumerate(values)])
+    return frame(
+        spark, "text string, no int, again string", [(v, i, v) for i, v in enumerate(values)]
+    )
 
 
 def test_a_latin1_file_changes_only_what_it_cannot_hold(texts, folder):
@@ -111,7 +113,11 @@ def test_country_lists_are_taken_whole_or_not_at_all(spark):
     broken = [f"[{entry}", f"[{entry}] x", f"[{entry}]]", f"[{entry}],[]", f"[{entry},]", entry]
     broken += [f"[{entry}, 1]", f"[{entry}, null]", "[{'alpha2Code': 'ZZ'}]", "null", "", None]
     old = [{"alpha2Code": "NA", "name": "Old", "region": "R"}, {"alpha2Code": "na", "name": "Öl"}]
-    new = [{"alpha2Code": "NA", "name": "First"}, {"name": "No code"}, {"alpha2Code": "NA", "x": [{}]}]
+    new = [
+        {"alpha2Code": "NA", "name": "First"},
+        {"name": "No code"},
+        {"alpha2Code": "NA", "x": [{}]},
+    ]
     bodies = [json.dumps(old, indent=2), json.dumps(new), "[]", *broken]
     assert rows(parse_country_lists(raw(spark, "country_lists", enumerate(bodies)))) == [
         ("NA", None, None, None),
@@ -121,7 +127,9 @@ def test_country_lists_are_taken_whole_or_not_at_all(spark):
 
 def test_a_country_list_can_be_a_file(spark, tmp_path):
     path = tmp_path / "countries.json"
-    path.write_text(json.dumps([{"region": "Europe", "alpha2Code": "FR", "name": "France"}], indent=2))
+    path.write_text(
+        json.dumps([{"region": "Europe", "alpha2Code": "FR", "name": "France"}], indent=2)
+    )
     loaded = loading.country_list_load(spark, "unused", json_file=str(path))
     assert rows(loaded) == [("FR", "France", "Europe", None)]
 
@@ -142,7 +150,20 @@ def test_each_bad_adjustment_line_is_rejected_for_its_reason(spark):
     numbered = [("f", no, line) for no, line in enumerate(["header", *lines], start=1)]
     valid, rejected = parse_adjustments(raw(spark, "adjustment_files", numbered))
     assert rows(valid) == [
-        ("f", 2, "Q1", None, '"a', "1", 300, None, 44, day("2020-02-29"), Decimal("1.5"), Decimal(2))
+        (
+            "f",
+            2,
+            "Q1",
+            None,
+            '"a',
+            "1",
+            300,
+            None,
+            44,
+            day("2020-02-29"),
+            Decimal("1.5"),
+            Decimal(2),
+        )
     ]
     assert dict(rows(rejected, "line_text", "problem")) == {k: v for k, v in lines.items() if v}
 

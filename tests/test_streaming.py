@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from coverlens.churn.cleaning import CLEANED_SCHEMA
 from coverlens.churn.features import KEY
 from coverlens.churn.learners import Boosted
+from coverlens.churn.models import Study
 from coverlens.plans import streams
 from coverlens.plans.modelling import model_store
-from coverlens.sources.batches import BatchTable
 from coverlens.sources.storage import Folder
 from coverlens.streaming.ingest import LedgerStore
 from tests.support import assert_same_table, frame, raw, rows, stated
@@ -72,18 +72,24 @@ def test_a_repeat_is_dropped_however_late_it_comes(spark, folder, request, broad
     assert rows(store.quarantine.read(), "entry_id", "outcome") == [(2, "bad_kind")]
 
 
-def test_new_contracts_are_scored_once_by_the_unchanged_model(
-    spark, small, folder, stop_after_next_write
+def test_new_contracts_are_scored_once_and_as_outside_the_stream(
+    spark, small, tmp_path, folder, stop_after_next_write
 ):
-    first = rows(streams.stream_churn_scoring(spark, small, folder.path, learner=Boosted(trees=3)))
-    newest = spark.createDataFrame(stated("contracts_split_by_date", small)).where("split = 'test'")
-    outside = model_store(folder).load("new_contracts").score(newest)
-    assert first == rows(outside, KEY, "active", "terminated", "predicted", "p_churn")
-
+    cleaned = spark.createDataFrame(stated("clean_contracts", small))
+    model = Study.prepare(cleaned).fit(Boosted(trees=3))
+    model_store(folder).save("monday", model)
     stranger = frame(spark, CLEANED_SCHEMA, [{KEY: "z1", "nationality": "never seen"}])
-    BatchTable(folder / "new_contracts", CLEANED_SCHEMA).append(1, stranger)
+
+    def deliver_and_run(contracts):
+        arrivals = str(tmp_path / "arrivals")
+        contracts.write.mode("append").parquet(arrivals)
+        return streams.score_new_contracts(spark, arrivals, folder.path, stored_model="monday")
+
+    deliver_and_run(cleaned.where("active = 0"))
     stop_after_next_write()
     with pytest.raises(StreamingQueryException):
-        streams.stream_churn_scoring(spark, "not needed any more", folder.path)
-    *unchanged, added = rows(streams.stream_churn_scoring(spark, "not needed any more", folder.path))
-    assert unchanged == first and added[0] == "z1" and 0 < added[-1] < 1
+        deliver_and_run(cleaned.where("active = 1"))
+    outside = model.score(cleaned.unionByName(stranger))
+    expected = rows(outside, KEY, "active", "terminated", "predicted", "p_churn")
+    assert rows(deliver_and_run(stranger)) == expected
+    assert len(expected) == cleaned.count() + 1
