@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 
+from coverlens.operators.ensembles import GBTClassifier, RandomForestClassifier
 from coverlens.operators.fitting import UNLIMITED_DEPTH, feature_vector
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.settings import SEED

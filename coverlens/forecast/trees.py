@@ -11,12 +11,12 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from coverlens.forecast.recursion import forecast_table
 from coverlens.forecast.series import SEASON, ForecastSetup, model_rows
 from coverlens.functions.sql import literal, over
+from coverlens.operators.ensembles import GBTRegressor, RandomForestRegressor
 from coverlens.operators.fitting import UNLIMITED_DEPTH, feature_vector, laid_out_for_fitting
 from coverlens.operators.splitting import IS_TRAIN
 from coverlens.session import in_parallel
@@ -66,7 +66,7 @@ class BoostedSetting:
         )
 
 
-# Deep or large forests cost many times more in each of the refits, so the short grid is the default.
+# A deep or large forest costs many times more in every refit, so the short grid is the default.
 FULL_FOREST_GRID = tuple(
     ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2))
 )
