@@ -31,6 +31,7 @@ WARM_UP = 2 * (SEASON + 1)
 
 # Relative to the sums of products, differences in squared error below this are rounding noise.
 _TIE = 1e-13
+_REFITS = 20
 
 
 def differenced(value_at: Callable[[int], str], back: int = 0) -> str:
@@ -141,10 +142,18 @@ def _least_squares(sums: np.ndarray) -> tuple[float, float]:
     stationary = a.deriv() * c**2 - 2 * b * b.deriv() * c + b**2 * c.deriv()
     # If a whole curve of coefficients fits equally well, these are its points nearest to (0, 0).
     nearest = b * (b.deriv() * c - b * c.deriv()) + Polynomial([0, 1]) * c**3
-    roots = [p.trim(_TIE * np.abs(p.coef).max()).roots().real for p in (stationary, nearest)]
     edges = (-1.0, 0.0, 1.0)
-    seasonal = [*edges, *map(best_seasonal, edges), *np.concatenate(roots).clip(-1, 1)]
+    seasonal = [*edges, *map(best_seasonal, edges), *_roots(stationary), *_roots(nearest)]
     candidates = [(slope(b(s), c(s)), float(s)) for s in seasonal]
     errors = np.array([a(s) - 2 * ar * b(s) + ar**2 * c(s) for ar, s in candidates])
     equally_good = (candidates[index] for index in np.flatnonzero(errors <= errors.min() + _TIE))
-    return min(equally_good, key=lambda pair: np.hypot(*pair))
+    ar, s = min(equally_good, key=lambda pair: np.hypot(*pair))
+    # A root is only approximate. Refitting each coefficient in turn settles on the minimum itself.
+    for _ in range(_REFITS):
+        s = best_seasonal(ar)
+        ar = slope(b(s), c(s))
+    return ar, s
+
+
+def _roots(polynomial: Polynomial) -> np.ndarray:
+    return polynomial.trim(_TIE * np.abs(polynomial.coef).max()).roots().real.clip(-1, 1)

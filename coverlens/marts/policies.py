@@ -41,10 +41,10 @@ def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FL
         "product_code", "main_product_code", "product_name", "short_name"
     )
 
-    contracts = tables["policies"].where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
-    contracts = lookup(contracts, insured, ["insured_id"], "inner")
-    contracts = lookup(contracts, holders, ["holder_id"], "inner")
-    return lookup(contracts, products, ["product_code"]).selectExpr(
+    concluded = tables["policies"].where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
+    contracts = lookup(concluded, insured, ["insured_id"], "inner")
+    contracts = lookup(contracts, holders, ["holder_id"], "inner", count_keys_in=concluded)
+    return lookup(contracts, products, ["product_code"], count_keys_in=concluded).selectExpr(
         "contract_id",
         "insured_id",
         "holder_id",

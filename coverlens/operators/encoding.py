@@ -56,7 +56,7 @@ class FrequencyEncoder:
                 f"CAST(_level AS {df.schema[name].dataType.simpleString()}) AS {quoted(name)}",
                 f"_share AS {share}",
             )
-            encoded = lookup(encoded, levels, [name], match_nulls=True)
+            encoded = lookup(encoded, levels, [name], match_nulls=True, count_keys_in=df)
         seen = all_of(f"{share_of[name]} IS NOT NULL" for name in drop_unseen if name in share_of)
         return encoded.where(seen).selectExpr(
             *(

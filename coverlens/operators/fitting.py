@@ -1,7 +1,7 @@
 """Preparing rows for MLlib."""
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from coverlens.functions.sql import double_array
 from coverlens.workspace import checkpointed
 
-# A fit runs hundreds of short jobs, so its partitions are sized by rows, not by bytes.
-ROWS_PER_PARTITION = 500_000
-FEWEST_ROWS_PER_PARTITION = 1_000
+# A fit runs hundreds of short jobs. Their cost per task and their work per row balance when the
+# partitions grow with the square root of the rows, until memory sets a limit.
+ROWS_WORTH_ONE_TASK = 400
+MAX_ROWS_PER_PARTITION = 500_000
 
 # MLlib cannot grow a tree deeper than this, so it stands in for an unlimited depth.
 UNLIMITED_DEPTH = 30
@@ -33,9 +34,8 @@ def binary_label(expression: str) -> Column:
 def laid_out_for_fitting(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     """Checkpoint about ``rows`` training rows in even partitions and in a fixed order.
 
-    MLlib seeds its sampling per partition, so the same layout gives the same model.
+    MLlib seeds its sampling per partition. As the layout depends only on the rows, so does the
+    model.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, ceil(rows / FEWEST_ROWS_PER_PARTITION))
-    partitions = max(1, busy, ceil(rows / ROWS_PER_PARTITION))
+    partitions = ceil(max(1, sqrt(rows / ROWS_WORTH_ONE_TASK), rows / MAX_ROWS_PER_PARTITION))
     return checkpointed(df.repartition(partitions, *key).sortWithinPartitions(*key))

@@ -9,6 +9,9 @@ from coverlens.functions.sql import all_of, exprs, over, quoted
 from coverlens.session import shuffle_partitions
 from coverlens.workspace import materialize
 
+# A table this small is broadcast even where the session has switched automatic broadcasts off.
+ALWAYS_BROADCAST_BYTES = 64 * 1024
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SLICE = 50_000
 
@@ -19,7 +22,7 @@ MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = max(df.sparkSession._jconf.autoBroadcastJoinThreshold(), ALWAYS_BROADCAST_BYTES)
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
@@ -40,13 +43,15 @@ def lookup(
     *,
     where: str = "true",
     match_nulls: bool = False,
+    count_keys_in: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join many facts to the one or few ``dimension`` rows of their key.
 
     A dimension that passes the size check is broadcast. A larger one is joined by a shuffle in
     which the hot keys, null included, are salted. ``how`` is ``left``, ``inner``, ``left_semi``
-    or ``left_anti``, and ``where`` is a further condition on the columns of both sides.
+    or ``left_anti``, and ``where`` is a further condition on the columns of both sides. If the
+    facts are costly to compute, ``count_keys_in`` can name a cheaper table with the same hot keys.
     """
     keys = {name: f"_key_{index}" for index, name in enumerate(on)}
     dimension = dimension.withColumnsRenamed(keys)
@@ -55,7 +60,7 @@ def lookup(
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
-        hot_keys = _hot_keys(facts, on, rows_per_slice)
+        hot_keys = _hot_keys(facts if count_keys_in is None else count_keys_in, on, rows_per_slice)
         # Salting by input partition splits even identical rows, and gives a row the same salt
         # when its task is run again after the loss of an executor.
         facts = _salted(facts, on, hot_keys, "spark_partition_id() % _slices AS _salt")

@@ -25,7 +25,7 @@ from coverlens.workspace import materialize
 
 ship_with_tasks(__name__)
 
-ROWS_PER_CELL = 1_500
+ROWS_PER_CELL = 1_000
 
 # The cells are planned on a sample and broadcast, and this bounds both. The sample only divides
 # the work, and never decides which neighbours are found.

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from coverlens.operators import joins
 from coverlens.session import build_session
 from coverlens.sources.storage import Folder
 from tests.awkward import write_awkward_copy
@@ -60,8 +61,9 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the paths of large inputs: nothing fits a broadcast, and partitions stay apart."""
+    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
