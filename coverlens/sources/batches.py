@@ -35,6 +35,11 @@ class BatchTable:
         if not self.holds(batch):
             self.folder.add(f"{BATCH}={batch}", lambda staged: rows.write.parquet(staged.path))
 
+    def adopt(self, batch: int, staged: Folder) -> None:
+        """:meth:`append` for rows that are already written; there may be none."""
+        if staged.exists() and not self.holds(batch):
+            self.folder.adopt(f"{BATCH}={batch}", staged)
+
     def read_with_batch(self) -> DataFrame:
         """All stored rows, each with the number of its batch."""
         spark = self.folder.spark

@@ -62,14 +62,24 @@ class Folder:
         parts = (name.partition("=") for name in self.names())
         return sorted(int(number) for prefix, _, number in parts if prefix == key)
 
-    def add(self, name: str, fill: Callable[[Self], object]) -> Self:
-        """Make the entry ``name`` appear whole or not at all; ``fill`` writes its content."""
-        staged, target = self / "_staging" / uuid.uuid4().hex, self / name
-        fill(staged)
+    def staging(self) -> Self:
+        """A new location inside the folder that readers of the folder do not see."""
+        return self / "_staging" / uuid.uuid4().hex
+
+    def adopt(self, name: str, staged: Self) -> Self:
+        """Make a completely written staging location the entry ``name``, in one step."""
+        target = self / name
+        self._file_system.mkdirs(self._location)
         if target.exists() or not self._file_system.rename(staged._location, target._location):
             raise FileExistsError(f"{target.path} could not be added; is another job writing it?")
         return target
 
+    def add(self, name: str, fill: Callable[[Self], object]) -> Self:
+        """Make the entry ``name`` appear whole or not at all; ``fill`` writes its content."""
+        staged = self.staging()
+        fill(staged)
+        return self.adopt(name, staged)
+
     def publish(self, fill: Callable[[Self], object]) -> Self:
         """Replace what the folder holds, as a whole, by adding its next version."""
         return self.add(f"{VERSION}={max(self.numbers(VERSION), default=0) + 1}", fill)

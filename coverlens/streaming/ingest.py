@@ -1,7 +1,6 @@
 """Loading arriving ledger lines exactly once."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +8,24 @@ from pyspark.sql import functions as F
 from coverlens.functions.dates import month_start, utc_day
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.numbers import money_total
-from coverlens.functions.sql import exprs, literal
-from coverlens.operators.joins import fits_broadcast
-from coverlens.session import in_parallel
+from coverlens.functions.sql import exprs, over
 from coverlens.sources.batches import BATCH, BatchTable
 from coverlens.sources.schemas import RAW_SCHEMAS
 from coverlens.sources.storage import Folder
 from coverlens.streaming.sinks import drain
 from coverlens.workspace import materialize
 
-ACCEPTED = "accepted"
-
+_SCHEMA = f"{RAW_SCHEMAS['ledger']}, outcome string"
 _OUTCOME = (
     "CASE WHEN contract_id IS NULL THEN 'no_contract' "
     f"WHEN ({IS_PREMIUM} OR {IS_CLAIM}) IS NOT TRUE THEN 'bad_kind' "
-    f"WHEN period_start IS NULL THEN 'no_period' ELSE {literal(ACCEPTED)} END"
+    "WHEN period_start IS NULL THEN 'no_period' ELSE 'accepted' END AS outcome"
 )
-_POSTED_MONTH = month_start(utc_day("posted_at"))
+_USABLE = "outcome = 'accepted' AS usable"
+_POSTED_MONTH = f"{month_start(utc_day('posted_at'))} AS posted_month"
+
+# Copies share their verdict. Leading with it lets one sort both drop copies and split the output.
+_COPIES = ["usable", "entry_id"]
 
 
 @dataclass(frozen=True)
@@ -42,71 +42,47 @@ class LedgerStore:
     @property
     def accepted(self) -> BatchTable:
         """The lines that roll-ups can use, with all their columns."""
-        return BatchTable(self.folder / "accepted", RAW_SCHEMAS["ledger"])
+        return BatchTable(self.folder / "accepted", _SCHEMA)
 
     @property
     def quarantine(self) -> BatchTable:
         """The other lines, each with the ``outcome`` that says what it lacks."""
-        return BatchTable(self.folder / "quarantine", f"{RAW_SCHEMAS['ledger']}, outcome string")
+        return BatchTable(self.folder / "quarantine", _SCHEMA)
 
     def load(self, stream: DataFrame) -> None:
         """Store the lines that have arrived since the last load."""
         drain(stream, self.folder, self.store)
 
     def store(self, lines: DataFrame, batch: int) -> None:
-        """Store the unseen lines of one batch. Doing so again completes it or changes nothing.
-
-        Repeats are found on the booking numbers alone. As long as they are few, the wide lines
-        themselves reach the table without a shuffle.
-        """
-        repeats = materialize(self._repeats(lines, batch))
-        if fits_broadcast(repeats):
-            single = lines.join(F.broadcast(repeats), "entry_id", "left_anti")
-            twice = lines.join(F.broadcast(repeats.where("NOT is_stored")), "entry_id", "left_semi")
-            fresh = single.union(twice.dropDuplicates(["entry_id"]))
-        else:
-            once = lines.dropDuplicates(["entry_id"])
-            fresh = once.join(repeats.where("is_stored"), "entry_id", "left_anti")
-        fresh = fresh.selectExpr("*", f"{_OUTCOME} AS outcome")
-        is_accepted = f"outcome = {literal(ACCEPTED)}"
-        in_parallel(
-            lines.sparkSession,
-            [
-                partial(self.accepted.append, batch, fresh.where(is_accepted).drop("outcome")),
-                partial(self.quarantine.append, batch, fresh.where(f"NOT {is_accepted}")),
-            ],
-        )
-
-    def _repeats(self, lines: DataFrame, batch: int) -> DataFrame:
-        """The booking numbers that come twice in the batch or that an earlier one has stored."""
-        numbers = lines.selectExpr("entry_id", "false AS is_stored")
-        if min(self.accepted.batches(), default=batch) < batch:
-            # One range per month of booking, so that a late line does not widen the others.
-            spans = lines.groupBy(*exprs(_POSTED_MONTH)).agg(F.min("entry_id"), F.max("entry_id"))
-            in_reach = " OR ".join(
-                f"entry_id BETWEEN {first} AND {last}" for _, first, last in spans.collect()
-            )
-            stored = self._lines().where(f"{BATCH} < {batch} AND ({in_reach or 'false'})")
-            if fits_broadcast(numbers):
-                stored = stored.join(F.broadcast(numbers), "entry_id", "left_semi")
-            numbers = numbers.union(stored.selectExpr("entry_id", "true"))
-        return (
-            numbers.groupBy("entry_id")
-            .agg(*exprs("count(*) AS copies", "max(is_stored) AS is_stored"))
-            .where("copies > 1")
-            .drop("copies")
+        """Store the unseen lines of one batch. Doing so again completes it or changes nothing."""
+        fresh = (
+            lines.selectExpr("*", _OUTCOME, _USABLE)
+            .selectExpr("*", f"row_number() {over(_COPIES, 'posted_at')} AS copy_no")
+            .where("copy_no = 1")
+            .drop("copy_no")
         )
+        if min([*self.accepted.batches(), *self.quarantine.batches(), batch]) < batch:
+            fresh = fresh.join(self._already_stored(lines, batch), _COPIES, "left_anti")
+        staged = self.folder.staging()
+        fresh.write.partitionBy("usable").parquet(staged.path)
+        self.accepted.adopt(batch, staged / "usable=true")
+        self.quarantine.adopt(batch, staged / "usable=false")
+
+    def _already_stored(self, lines: DataFrame, batch: int) -> DataFrame:
+        arrived = materialize(lines.selectExpr("entry_id", _POSTED_MONTH).distinct())
+        # One range per month of booking, so that a late line does not widen the others.
+        spans = arrived.groupBy("posted_month").agg(F.min("entry_id"), F.max("entry_id")).collect()
+        in_reach = " OR ".join(f"entry_id BETWEEN {first} AND {last}" for _, first, last in spans)
+        nearby = self._lines().where(f"{BATCH} < {batch} AND ({in_reach or 'false'})")
+        return nearby.join(arrived, "entry_id", "left_semi").selectExpr(_USABLE, "entry_id")
 
     def _lines(self) -> DataFrame:
-        accepted = self.accepted.read_with_batch()
-        return accepted.selectExpr("*", f"{literal(ACCEPTED)} AS outcome").unionByName(
-            self.quarantine.read_with_batch()
-        )
+        return self.accepted.read_with_batch().union(self.quarantine.read_with_batch())
 
     def summary(self) -> DataFrame:
         """The number and net total of the stored lines, by outcome and month of booking."""
         return (
             self._lines()
-            .groupBy(*exprs("outcome", f"{_POSTED_MONTH} AS posted_month"))
+            .groupBy(*exprs("outcome", _POSTED_MONTH))
             .agg(*exprs("count(*) AS lines", f"{money_total('net_amount')} AS net_total"))
         )

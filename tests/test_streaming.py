@@ -20,16 +20,16 @@ from tests.support import assert_same_table, frame, raw, rows, stated
 @pytest.fixture
 def stop_after_next_write(monkeypatch):
     """Arms a stop that hits once, after a table has taken a batch but before the stream knows."""
-    add, armed = Folder.add, []
+    adopt, armed = Folder.adopt, []
 
-    def add_then_stop(folder, name, fill):
-        added = add(folder, name, fill)
+    def adopt_then_stop(folder, name, staged):
+        added = adopt(folder, name, staged)
         if armed:
             armed.clear()
             raise InterruptedError
         return added
 
-    monkeypatch.setattr(Folder, "add", add_then_stop)
+    monkeypatch.setattr(Folder, "adopt", adopt_then_stop)
     return lambda: armed.append(True)
 
 
@@ -68,7 +68,7 @@ def test_a_repeat_is_dropped_however_late_it_comes(spark, folder, request, broad
     store = LedgerStore(folder)
     for batch, lines in enumerate([[old, old, unusable], [], [new, new, old, unusable]]):
         store.store(raw(spark, "ledger", lines), batch)
-    assert rows(store.accepted.read()) == rows(raw(spark, "ledger", [old, new]))
+    assert rows(store.accepted.read().drop("outcome")) == rows(raw(spark, "ledger", [old, new]))
     assert rows(store.quarantine.read(), "entry_id", "outcome") == [(2, "bad_kind")]
 
 
