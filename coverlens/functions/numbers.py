@@ -3,6 +3,7 @@
 from coverlens.functions.sql import literal
 
 MONEY_TOTAL = "decimal(28,2)"
+_BILLION = 1_000_000_000
 
 # Abramowitz and Stegun (1964), formula 26.2.17: the normal tail to within 7.5e-8.
 _TAIL_SCALE = 0.2316419
@@ -14,6 +15,21 @@ def money_total(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL})"
 
 
+def split_cents(amount: str) -> tuple[str, str]:
+    """An amount as two whole numbers: its billions of cents, and the remaining cents.
+
+    Spark adds those several times faster than wide decimals, and just as exactly. One number of
+    cents alone could overflow.
+    """
+    cents = f"bigint({amount} * 100)"
+    return f"({cents} div {_BILLION})", f"({cents} % {_BILLION})"
+
+
+def join_cents(billions: str, cents: str) -> str:
+    """The amount that the two parts from :func:`split_cents`, or their sums, stand for."""
+    return f"CAST((CAST({billions} AS decimal(19)) * {_BILLION} + {cents}) * 0.01 AS {MONEY_TOTAL})"
+
+
 def truncated_mean(total: str, count: str) -> str:
     """The mean of whole numbers, cut toward zero; null when there are none."""
     return f"int({total} div nullif({count}, 0))"

@@ -1,30 +1,40 @@
 """What each contract paid and claimed, over several horizons."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverlens.functions.dates import utc_day
 from coverlens.functions.insurance import IS_CLAIM
-from coverlens.functions.numbers import MONEY_TOTAL, ratio, truncated_mean
+from coverlens.functions.numbers import MONEY_TOTAL, join_cents, ratio, split_cents, truncated_mean
 from coverlens.functions.sql import exprs, literal, literal_array
 from coverlens.functions.text import flag
 from coverlens.marts.ledger import PAYOUT_AMOUNT, PAYOUT_DAYS, PREMIUM_AMOUNT
+from coverlens.operators.joins import fits_broadcast
 from coverlens.settings import AS_OF, HISTORY_FLOOR
 
-# What one line adds to its contract. All measures follow from sums of these parts, so lines can
-# be added up in any number of steps.
-_PARTS = {
+_MONEY = {
     "premium": PREMIUM_AMOUNT,
     "payout": PAYOUT_AMOUNT,
     "claimed": "claimed_amount",
     "retained": "retained_amount",
+}
+
+# What one line adds to its contract. All measures follow from sums of these parts, so lines can
+# be added up in any number of steps.
+_PARTS = {
+    **{
+        f"{name}_{unit}": part
+        for name, amount in _MONEY.items()
+        for unit, part in zip(("billions", "cents"), split_cents(amount), strict=True)
+    },
     "days": PAYOUT_DAYS,
     "settled": flag(f"{PAYOUT_DAYS} IS NOT NULL"),
     "claims": flag(IS_CLAIM),
 }
-_MONEY = ("premium", "payout", "claimed", "retained")
 
 
 def _counted_parts(ledger: DataFrame, floor: date) -> DataFrame:
@@ -37,20 +47,34 @@ def _in_year_before(day: str) -> str:
     return f"period_start > add_months({day}, -12)"
 
 
-def _measures(horizon: str, within: str, *, with_ratio: bool = True) -> list[str]:
-    """The aggregates of one horizon, which takes the rows that satisfy ``within``."""
-    total = {name: f"sum({name}) FILTER (WHERE {within})" for name in _PARTS}
-    measures = {name: f"CAST({total[name]} AS {MONEY_TOTAL})" for name in _MONEY}
+def _measures(horizon: str, *, with_ratio: bool) -> list[str]:
+    """A horizon's measures, in terms of its summed parts."""
+    measures = {
+        name: join_cents(f"{horizon}.{name}_billions", f"{horizon}.{name}_cents") for name in _MONEY
+    }
     if with_ratio:
-        paid_share = ratio(total["payout"], total["claimed"])
-        measures["payout_ratio"] = f"if({total['claimed']} > 0, {paid_share}, 0D)"
-    measures["payout_days"] = truncated_mean(total["days"], total["settled"])
-    measures["claims"] = f"coalesce({total['claims']}, 0)"
+        paid_share = ratio(f"payout_{horizon}", f"claimed_{horizon}")
+        measures["payout_ratio"] = f"if(claimed_{horizon} > 0, {paid_share}, 0D)"
+    measures["payout_days"] = truncated_mean(f"{horizon}.days", f"{horizon}.settled")
+    measures["claims"] = f"coalesce({horizon}.claims, 0)"
     return [f"{measure} AS {name}_{horizon}" for name, measure in measures.items()]
 
 
-def _calendar_measures(as_of: date) -> list[str]:
-    return _measures("total", "true") + _measures("last_year", _in_year_before(literal(as_of)))
+def _per_contract(parts: DataFrame, horizons: Mapping[str, str]) -> DataFrame:
+    """The measures of all horizons, each over the parts that satisfy its condition."""
+
+    def sums(within: str) -> str:
+        return ", ".join(f"sum({name}) FILTER (WHERE {within}) AS {name}" for name in _PARTS)
+
+    totals = parts.groupBy("contract_id").agg(
+        *exprs(*(f"struct({sums(within)}) AS {horizon}" for horizon, within in horizons.items()))
+    )
+    measures = (_measures(horizon, with_ratio=horizon != "active_year") for horizon in horizons)
+    return totals.selectExpr("contract_id", *chain.from_iterable(measures))
+
+
+def _calendar_horizons(as_of: date) -> dict[str, str]:
+    return {"total": "true", "last_year": _in_year_before(literal(as_of))}
 
 
 def contract_totals(
@@ -60,8 +84,7 @@ def contract_totals(
 
     This is a single aggregation, so ``ledger`` may be a table or a stream.
     """
-    parts = _counted_parts(ledger, floor)
-    return parts.groupBy("contract_id").agg(*exprs(*_calendar_measures(as_of)))
+    return _per_contract(_counted_parts(ledger, floor), _calendar_horizons(as_of))
 
 
 def roll_up(
@@ -69,21 +92,20 @@ def roll_up(
 ) -> DataFrame:
     """:func:`contract_totals` plus each contract's own last active year.
 
-    That third horizon makes ended and running contracts comparable. Lines are first added up
-    per contract and day, so even the largest contract brings only a calendar's worth of rows
-    to the join with ``master``.
+    That third horizon makes ended and running contracts comparable. Unless its start days can be
+    broadcast, lines are first added up per contract and day, so that even the largest contract
+    brings only a calendar's worth of rows to the join.
     """
-    daily = (
-        _counted_parts(ledger, floor)
-        .groupBy("contract_id", "period_start")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _PARTS)))
-    )
-    active_year = _measures("active_year", _in_year_before("ref_date"), with_ratio=False)
-    return (
-        daily.join(master.select("contract_id", "ref_date"), "contract_id", "left")
-        .groupBy("contract_id")
-        .agg(*exprs(*_calendar_measures(as_of), *active_year, f"{literal(as_of)} AS update_date"))
-    )
+    parts = _counted_parts(ledger, floor)
+    starts = master.selectExpr("contract_id", "add_months(ref_date, -12) AS active_after")
+    if fits_broadcast(starts):
+        starts = F.broadcast(starts)
+    else:
+        sums = exprs(*(f"sum({name}) AS {name}" for name in _PARTS))
+        parts = parts.groupBy("contract_id", "period_start").agg(*sums)
+    horizons = _calendar_horizons(as_of) | {"active_year": "period_start > active_after"}
+    measures = _per_contract(parts.join(starts, "contract_id", "left"), horizons)
+    return measures.selectExpr("*", f"{literal(as_of)} AS update_date")
 
 
 def history(ledger: DataFrame, master: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -98,6 +120,7 @@ def history(ledger: DataFrame, master: DataFrame, days: Sequence[date]) -> DataF
         "AND (notice_date IS NULL OR notice_date > as_of)"
     )
     money = ("premium", "payout", "claimed")
+    sums = (f"sum({_MONEY[name]}) AS {name}" for name in money)
     known = (
         ledger.where(f"{_in_year_before(literal(min(days)))} AND contract_id IS NOT NULL")
         .where(f"period_start <= {literal(max(days))}")
@@ -105,7 +128,7 @@ def history(ledger: DataFrame, master: DataFrame, days: Sequence[date]) -> DataF
         .where(f"period_start <= as_of AND {_in_year_before('as_of')}")
         .where(f"{utc_day('posted_at')} <= as_of")
         .groupBy("contract_id", "as_of")
-        .agg(*exprs(*(f"sum({_PARTS[name]}) AS {name}" for name in (*money, "claims"))))
+        .agg(*exprs(*sums, f"count_if({IS_CLAIM}) AS claims"))
     )
     return running.join(known, ["contract_id", "as_of"], "left").selectExpr(
         "contract_id",

@@ -1,4 +1,5 @@
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,6 +80,12 @@ def test_open_claims_count_but_do_not_enter_the_mean_days(spark):
     assert rows(totals, "claims_total", "payout_days_total", "payout_ratio_total") == [(3, 1, 0.5)]
 
 
+def test_the_largest_amounts_add_up_exactly(spark):
+    amounts = [*[Decimal("9999999999999999.99")] * 20, Decimal("-10000000.01"), Decimal("0.07")]
+    ledger = raw(spark, "ledger", [line(1, "2020-01-01", amount) for amount in amounts])
+    assert rows(activity.contract_totals(ledger), "premium_total") == [(sum(amounts),)]
+
+
 def test_the_history_does_not_see_lines_booked_later(spark):
     booked = ["2020-06-30 23:59:59", "2020-07-01 00:00:00"]
     ledger = raw(spark, "ledger", [line(1, "2020-06-01", 7, posted_at=at) for at in booked])
