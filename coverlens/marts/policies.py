@@ -5,11 +5,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from coverlens.functions.sql import exprs, literal
+from coverlens.functions.sql import all_of, exprs, literal
 from coverlens.functions.text import flag
 from coverlens.operators.joins import lookup
 from coverlens.settings import AS_OF, HISTORY_FLOOR
 from coverlens.sources.storage import Folder, publish_table, read_table
+from coverlens.workspace import materialize
 
 IS_CONCLUDED = "sign_date IS NOT NULL AND cancel_date IS NULL"
 TERMINATED = flag("notice_date IS NOT NULL")
@@ -72,28 +73,30 @@ def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FL
     )
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How the status of each contract differs between two master lists."""
-    status = "struct(active, terminated, ref_date)"
-    both = old.selectExpr("contract_id", f"{status} AS was").join(
-        new.selectExpr("contract_id", f"{status} AS now"), "contract_id", "full"
+def merge_snapshot(table: Folder, snapshot: DataFrame) -> DataFrame:
+    """Make a stored master list equal to ``snapshot``, and tell how each contract's status changed.
+
+    New contracts are inserted, known ones take their new values and absent ones are deleted. All
+    of that becomes visible in one step, as the table's next version. If nothing differs, the
+    table is left as it is.
+    """
+    is_new = not table.is_published()
+    stored = snapshot.limit(0) if is_new else read_table(table)
+    matched = materialize(
+        stored.selectExpr("contract_id", "struct(*) AS was").join(
+            snapshot.selectExpr("contract_id", "struct(*) AS now"), "contract_id", "full"
+        )
     )
-    return both.selectExpr(
+    if is_new or not matched.where("was IS DISTINCT FROM now").isEmpty():
+        publish_table(matched.where("now IS NOT NULL").select("now.*"), table)
+
+    status = ("active", "terminated", "ref_date")
+    same_status = all_of(f"was.{name} <=> now.{name}" for name in status)
+    return matched.selectExpr(
         "contract_id",
         "CASE WHEN was IS NULL THEN 'inserted' WHEN now IS NULL THEN 'deleted' "
-        "WHEN was <=> now THEN 'unchanged' ELSE 'updated' END AS change_kind",
+        f"WHEN {same_status} THEN 'unchanged' ELSE 'updated' END AS change_kind",
         "was.active AS was_active",
         "was.terminated AS was_terminated",
-        "now.*",
+        *(f"now.{name}" for name in status),
     )
-
-
-def merge_snapshot(table: Folder, snapshot: DataFrame) -> DataFrame:
-    """Make a stored master list equal to ``snapshot`` and return what that changed.
-
-    A snapshot is complete: new contracts are inserted, known ones take their new values and
-    absent ones are deleted. All of that becomes visible in one step, as the table's next
-    version, and the changes are read off the two stored versions.
-    """
-    before = read_table(table) if table.is_published() else snapshot.limit(0)
-    return snapshot_changes(before, publish_table(snapshot, table))

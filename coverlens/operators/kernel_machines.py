@@ -112,7 +112,7 @@ def _dual_weights(gram: np.ndarray, sides: np.ndarray, cost: float) -> np.ndarra
     The alternating direction method (Boyd et al., 2011) lets all columns share one inverse.
     """
     low, high = np.minimum(sides, 0), np.maximum(sides, 0)
-    stiffness = np.sqrt(cost * gram.diagonal().mean())
+    stiffness = 2 * np.sqrt(cost * gram.diagonal().mean())
     smoothing = np.linalg.inv(cost * gram / stiffness + np.eye(len(gram)))
     pull = sides / stiffness
     bounded = excess = margins = np.zeros_like(sides)

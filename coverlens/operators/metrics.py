@@ -31,27 +31,28 @@ def confusion_table(
     df: DataFrame, by: Sequence[str] = (), actual: str = "actual", predicted: str = "predicted"
 ) -> DataFrame:
     """Every cell of the confusion matrix, as a count and as a share of row, column and total."""
+    cells = "collect_list(struct(actual, predicted, cases)) AS cells"
     matrices = (
         _cases(df, by, actual, predicted)
         .groupBy(*by)
-        .agg(*exprs("collect_list(struct(actual, predicted, cases)) AS cells"))
+        .agg(*exprs(cells, "sum(cases) AS all_cases"))
         .selectExpr("*", "array_union(cells.actual, cells.predicted) AS classes")
     )
     blank = "struct(a AS actual, p AS predicted, 0L AS cases)"
     blanks = f"flatten(transform(classes, a -> transform(classes, p -> {blank})))"
 
-    def share(*within: str) -> str:
-        return ratio_or_zero("cases", f"sum(cases) {over([*by, *within])}")
+    def share_of(side: str) -> str:
+        return f"{ratio_or_zero('cases', f'sum(cases) {over([*by, side])}')} AS share_of_{side}"
 
     return (
-        matrices.selectExpr(*map(quoted, by), f"inline(concat(cells, {blanks}))")
-        .groupBy(*by, "actual", "predicted")
+        matrices.selectExpr(*map(quoted, by), "all_cases", f"inline(concat(cells, {blanks}))")
+        .groupBy(*by, "all_cases", "actual", "predicted")
         .agg(*exprs("sum(cases) AS cases"))
         .selectExpr(
-            "*",
-            f"{share('actual')} AS share_of_actual",
-            f"{share('predicted')} AS share_of_predicted",
-            f"{share()} AS share_of_all",
+            "* EXCEPT (all_cases)",
+            share_of("actual"),
+            share_of("predicted"),
+            f"{ratio_or_zero('cases', 'all_cases')} AS share_of_all",
         )
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from coverlens.functions.sql import exprs, literal, literal_array, quoted
+from coverlens.functions.sql import all_present, exprs, literal, literal_array, quoted
 from coverlens.operators.joins import lookup
 
 METRICS = ("chebyshev", "manhattan", "minkowski")
@@ -44,7 +44,7 @@ def vote_in_groups(
 
     ``settings`` lists the values of k to try under each metric; neighbours are found once per
     metric. The examples of a group travel as one array, so their number must be bounded. The
-    queries need not be. A query whose group has no examples gets a null prediction.
+    queries need not be. A query with a null feature, or without examples, gets no prediction.
     """
     coordinates = (f"double({quoted(name)}) AS x{i}" for i, name in enumerate(features))
     example = (
@@ -65,7 +65,7 @@ def vote_in_groups(
 
     searches = ", ".join(search(metric, ks) for metric, ks in settings.items())
     return (
-        lookup(queries, packed, group)
+        lookup(queries, packed, group, where=all_present(features))
         .selectExpr("* EXCEPT (_examples)", f"inline(array({searches}))")
         .selectExpr("* EXCEPT (_ks)", "explode(_ks) AS k")
         .selectExpr("* EXCEPT (_labels)", "slice(_labels, 1, k) AS _voters")

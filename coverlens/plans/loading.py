@@ -92,12 +92,14 @@ def coerce_dates_by_name(
 def infer_date_columns(
     spark: SparkSession,
     source_dir: str,
+    output_dir: str | None = None,
     *,
     table_names: Sequence[str] = ("ledger", "premium_definitions"),
 ) -> DataFrame:
     """Find the text columns in which every value is a date.
 
     Each table, with just those columns converted, becomes the temporary view ``<table>_typed``.
+    Given an output folder, it is also published there under that name.
     """
     tables = RawTables(spark, source_dir)
 
@@ -105,6 +107,8 @@ def infer_date_columns(
         verdicts = materialize(date_columns.detect_dates(tables[name]))
         converted = date_columns.convert_detected(tables[name], verdicts)
         converted.createOrReplaceTempView(f"{name}_typed")
+        if output_dir:
+            publish_table(converted, output_folder(spark, output_dir) / f"{name}_typed")
         return verdicts.selectExpr(f"{literal(name)} AS table_name", "*")
 
     return append_rows(in_parallel(spark, [partial(examine, name) for name in table_names]))

@@ -21,7 +21,7 @@ from coverlens.sales.lines import health_lines, premium_lines, prepare, with_tar
 from coverlens.settings import AS_OF, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
 from coverlens.sources.adjustments import parse_adjustments
 from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV
-from coverlens.sources.storage import output_folder, publish_table
+from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 
 __all__ = [
@@ -200,10 +200,12 @@ def monthly_sales_table(
     return SEMICOLON_CSV.publish(_sales_table(spark, source_dir), folder)
 
 
-def _votes(sales: DataFrame, neighbours: Mapping[str, int]) -> DataFrame:
+def _votes(
+    sales: DataFrame, neighbours: Mapping[str, int], queries: DataFrame | None = None
+) -> DataFrame:
     settings = {metric: [k] for metric, k in neighbours.items()}
-    votes = size_classes.classify_by_neighbours(size_classes.labelled_months(sales), settings)
-    return votes.select(*monthly.SERIES_MONTH, "metric", "k", "actual", "predicted")
+    months = size_classes.labelled_months(sales)
+    return size_classes.classify_by_neighbours(months, settings, queries)
 
 
 def sales_class_knn(
@@ -212,15 +214,21 @@ def sales_class_knn(
     output_dir: str | None = None,
     *,
     neighbours: Mapping[str, int] = size_classes.NEIGHBOURS,
+    feature_csv: str | None = None,
 ) -> DataFrame:
     """Predict each test month's size class from its nearest months, and report the accuracy.
 
-    ``neighbours`` gives the k to use under each distance metric.
+    ``neighbours`` gives the k to use under each distance metric. ``feature_csv`` can name a
+    semicolon-separated file of further months, which are classified into ``supplied_months``.
     """
     output = output_folder(spark, output_dir)
     monthly_sales_table(spark, source_dir, output.path)
     sales = SEMICOLON_CSV.read(output / SALES_TABLE, monthly.SALES_TABLE_SCHEMA)
-    votes = publish_table(_votes(sales, neighbours), output / "sales_class_knn")
+    if feature_csv:
+        supplied = SEMICOLON_CSV.read(Folder(spark, feature_csv), size_classes.FEATURE_SCHEMA)
+        publish_table(_votes(sales, neighbours, supplied), output / "supplied_months")
+    columns = [*monthly.SERIES_MONTH, "metric", "k", "actual", "predicted"]
+    votes = publish_table(_votes(sales, neighbours).select(*columns), output / "sales_class_knn")
     publish_report(output, "sales_class_knn", accuracy=metrics.accuracy(votes, ["metric", "k"]))
     return votes
 

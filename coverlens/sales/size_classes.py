@@ -17,6 +17,10 @@ from coverlens.workspace import materialize
 
 # The month's own premium decides its class, so only the mean of earlier months is a feature.
 FEATURES = ("year_no", "month_no", "mean_age", "mean_policy_months", "prior_mean")
+FEATURE_SCHEMA = """
+    product_code string, zone_united string, year_no int, month_no int, mean_age double,
+    mean_policy_months double, prior_mean double
+"""
 MIN_MONTHS = 24
 
 NEIGHBOURS = {"chebyshev": 7, "manhattan": 3, "minkowski": 5}

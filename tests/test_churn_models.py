@@ -154,6 +154,12 @@ def test_contributions_add_up_to_the_score(study, models, name):
     assert set(rows(attributed.where("feature = 'paid'"), "contribution")) == {(0,)}
 
 
+def test_contributions_are_computed_once_and_without_a_shuffle(study, models, capsys):
+    risk.attributions(models["tree"], study.encoded).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_contributions_are_the_shapley_values(spark, study, models):
     model = models["boosted"]
     trees = list(zip(nodes_of(spark, model.fitted), model.fitted.treeWeights, strict=True))

@@ -156,7 +156,7 @@ def test_merging_a_snapshot_inserts_updates_and_deletes(spark, folder):
     assert merge(old) == ["inserted"] * 3
     assert merge(new) == ["deleted", "unchanged", "updated", "inserted"]
     assert merge(new) == ["unchanged"] * 3
-    assert rows(read_table(folder)) == rows(new)
+    assert rows(read_table(folder)) == rows(new) and folder.numbers("version") == [1, 2]
 
 
 def test_a_rerun_replaces_an_export_as_a_whole(spark, tiny, folder):

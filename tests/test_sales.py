@@ -10,6 +10,7 @@ from coverlens.plans.reporting import read_report
 from coverlens.sales import adjustments, cancellations, monthly, overview, response, size_classes
 from coverlens.sales.lines import health_lines, premium_lines
 from coverlens.sources.adjustments import parse_adjustments
+from coverlens.sources.storage import read_table
 from tests.support import database, frame, raw, rows, stated, write_source
 
 USUAL = {
@@ -206,6 +207,19 @@ def test_rows_of_the_caller_can_be_classified(spark, months):
     assert rows(votes, "product_code", "predicted") == [("Q1", "L"), ("Q5", "XS"), ("Q7", None)]
 
 
+def test_months_in_a_file_of_the_caller_are_classified_if_complete(spark, tiny, tmp_path, folder):
+    series = ";".join(stated("sales_class_knn", tiny).to_pandas().iloc[0][list(monthly.SERIES)])
+    header = ";".join([*monthly.SERIES, *size_classes.FEATURES])
+    path = tmp_path / "months.csv"
+    path.write_text(f"{header}\n{series};2024;1;40;12;300\n{series};2024;2;;12;300\n")
+    votes = sales.sales_class_knn(
+        spark, tiny, folder.path, neighbours={"manhattan": 1}, feature_csv=str(path)
+    )
+    assert set(rows(votes, "metric", "k")) == {("manhattan", 1)}
+    supplied = read_table(folder / "supplied_months")
+    assert rows(supplied, "month_no", "predicted IS NULL AS open") == [(1, False), (2, True)]
+
+
 def test_the_support_vector_setting_that_validates_best_is_used(months):
     grid = [KernelSetting("rbf", 0.1, 0.001), KernelSetting("linear", 10.0, 0.001)]
     classified = size_classes.classify_by_support_vectors(months, grid).toPandas()
