@@ -13,7 +13,7 @@ from coverlens.functions.numbers import MONEY_TOTAL, join_cents, ratio, split_ce
 from coverlens.functions.sql import exprs, literal, literal_array
 from coverlens.functions.text import flag
 from coverlens.marts.ledger import PAYOUT_AMOUNT, PAYOUT_DAYS, PREMIUM_AMOUNT
-from coverlens.operators.joins import fits_broadcast
+from coverlens.operators.joins import fits_broadcast, with_known_size
 from coverlens.settings import AS_OF, HISTORY_FLOOR
 
 _MONEY = {
@@ -97,7 +97,9 @@ def roll_up(
     brings only a calendar's worth of rows to the join.
     """
     parts = _counted_parts(ledger, floor)
-    starts = master.selectExpr("contract_id", "add_months(ref_date, -12) AS active_after")
+    starts = with_known_size(
+        master.selectExpr("contract_id", "add_months(ref_date, -12) AS active_after")
+    )
     if fits_broadcast(starts):
         starts = F.broadcast(starts)
     else:

@@ -26,13 +26,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """Prepare the summary of a large table for :func:`lookup`.
+def with_known_size(derived: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate or a join for a size check.
 
-    Spark takes an aggregate to be about as large as its input. Storing it shows its real size,
-    and so spares the other side of the join a shuffle whenever the summary is small.
+    Spark overestimates such results, often by orders of magnitude. Storing one shows its real
+    size, and so spares the other side of a join its shuffle whenever the result is small.
     """
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return derived if fits_broadcast(derived) else materialize(derived)
 
 
 def lookup(
