@@ -66,9 +66,11 @@ def policy_master(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF)
     return policies.master_list(RawTables(spark, source_dir), as_of)
 
 
-def preview_rows(spark: SparkSession, source_dir: str, *, count: int = 5) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, source_dir: str, *, count: int = 5, as_of: date = AS_OF
+) -> DataFrame:
     """Show the first contracts of the master list, the same ones on every run."""
-    contracts = policy_master(spark, source_dir).select(
+    contracts = policy_master(spark, source_dir, as_of=as_of).select(
         "contract_id", "product_code", "start_date", "eff_end_date", "active", "terminated"
     )
     return top_ranked(contracts, ["contract_id"], count)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -11,13 +12,14 @@ from coverlens.churn import risk, tuning
 from coverlens.churn.features import COUNTRIES, KEY, TARGETS, Experiment
 from coverlens.churn.learners import LEARNERS, Boosted, Forest, Tree, learner_of
 from coverlens.churn.models import ChurnModel, ModelStore, Study
-from coverlens.functions.sql import exprs, literal, quoted
+from coverlens.functions.sql import exprs, is_in, literal, quoted
 from coverlens.operators import metrics
 from coverlens.operators.splitting import IS_TEST
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts, contracts_for
 from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel
+from coverlens.settings import AS_OF
 from coverlens.sources.storage import Folder, output_folder, publish_table
 
 __all__ = [
@@ -38,14 +40,16 @@ __all__ = [
 
 TREE_DEPTHS = {"max_depth": tuple(range(2, 20))}
 
+_RANKING = ("risk_rank", KEY, "probability")
+
 
 def model_store(output: Folder) -> ModelStore:
     """The models of an output folder."""
     return ModelStore(output / "models")
 
 
-def _study(spark: SparkSession, source_dir: str, experiment: Experiment) -> Study:
-    return Study.prepare(contracts_for(spark, source_dir, experiment), experiment)
+def _study(spark: SparkSession, source_dir: str, experiment: Experiment, *, as_of: date) -> Study:
+    return Study.prepare(contracts_for(spark, source_dir, experiment, as_of=as_of), experiment)
 
 
 def _scores(study: Study, model: ChurnModel) -> DataFrame:
@@ -82,13 +86,19 @@ def _model_to_use(
     output_dir: str | None,
     stored_model: str | None,
     learner: Boosted,
+    *,
+    as_of: date,
 ) -> tuple[Study, ChurnModel]:
     """A freshly fitted model, or the stored one of that name with its own split and encoding."""
     if stored_model is None:
-        study = _study(spark, source_dir, Experiment())
+        study = _study(spark, source_dir, Experiment(), as_of=as_of)
         return study, study.fit(learner)
     model = model_store(output_folder(spark, output_dir)).load(stored_model)
-    contracts = model.experiment.labelled(contracts_for(spark, source_dir, model.experiment))
+    if isinstance(model.learner, SupportVector):
+        raise ValueError(f"{stored_model!r} gives neither probabilities nor explanations.")
+    contracts = model.experiment.labelled(
+        contracts_for(spark, source_dir, model.experiment, as_of=as_of)
+    )
     return Study(model.experiment, model.encoding, contracts, model.encode(contracts)), model
 
 
@@ -100,9 +110,10 @@ def churn_boosted(
     name: str = "churn_boosted",
     experiment: Experiment = Experiment(),
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Train, evaluate and store the boosted churn model, and score every cleaned contract."""
-    study = _study(spark, source_dir, experiment)
+    study = _study(spark, source_dir, experiment, as_of=as_of)
     return _keep(study, study.fit(learner), output_folder(spark, output_dir), name)
 
 
@@ -114,9 +125,10 @@ def churn_forest(
     name: str | None = None,
     experiment: Experiment = Experiment(),
     learner: Forest = Forest(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Score every cleaned contract with a random forest, which is stored if it has a name."""
-    study = _study(spark, source_dir, experiment)
+    study = _study(spark, source_dir, experiment, as_of=as_of)
     return _keep(study, study.fit(learner), output_folder(spark, output_dir), name)
 
 
@@ -128,9 +140,12 @@ def churn_tree(
     name: str | None = None,
     experiment: Experiment = Experiment(),
     learner: Tree = Tree(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Score every cleaned contract with one decision tree, and report its rules and features."""
-    study, output = _study(spark, source_dir, experiment), output_folder(spark, output_dir)
+    study, output = _study(
+        spark, source_dir, experiment, as_of=as_of
+    ), output_folder(spark, output_dir)
     model = study.fit(learner)
     publish_report(output, "tree_structure", importances=model.importances(), rules=model.rules())
     return _keep(study, model, output, name)
@@ -144,9 +159,10 @@ def churn_svm(
     name: str | None = None,
     experiment: Experiment = Experiment(),
     learner: SupportVector = SupportVector(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Classify every cleaned contract with a support-vector model, stored if it has a name."""
-    study = _study(spark, source_dir, experiment)
+    study = _study(spark, source_dir, experiment, as_of=as_of)
     return _keep(study, study.fit(learner), output_folder(spark, output_dir), name)
 
 
@@ -162,6 +178,7 @@ def churn_grid_search(
     score: str = "f1",
     experiment: Experiment = Experiment(),
     load: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune a churn model by cross-validation, and store the best with its settings and scores.
 
@@ -170,7 +187,7 @@ def churn_grid_search(
     store = model_store(output_folder(spark, output_dir))
     if load:
         return tuning.search_table(spark, store.load(name))
-    study = _study(spark, source_dir, experiment)
+    study = _study(spark, source_dir, experiment, as_of=as_of)
     model = tuning.grid_search(study, learner_of(kind), grid, folds, score)
     store.save(name, model)
     return tuning.search_table(spark, model)
@@ -182,13 +199,15 @@ def churn_model_comparison(
     output_dir: str | None = None,
     *,
     settings: Mapping[str, Mapping[str, Any]] | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Compare the four classifiers on both targets, and report their run times.
 
     ``settings`` changes the defaults of some kinds of model.
     """
     learners = {kind: learner_of(kind, **(settings or {}).get(kind, {})) for kind in LEARNERS}
-    results, seconds = tuning.compare(_study(spark, source_dir, Experiment()), learners, TARGETS)
+    study = _study(spark, source_dir, Experiment(), as_of=as_of)
+    results, seconds = tuning.compare(study, learners, TARGETS)
     publish_report(output_folder(spark, output_dir), "churn_model_comparison", fit_seconds=seconds)
     return results
 
@@ -199,10 +218,13 @@ def resampling_sweep(
     *,
     factors: Sequence[int] = (1, 2, 3, 4),
     learner: Tree = Tree(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Find how much under- or oversampling gives the best F1 score for the rare churn target."""
     experiment = replace(BY_START_DATE, target="ds_terminated")
-    study = Study.prepare(cleaned_contracts(spark, source_dir), experiment, drop_unseen=COUNTRIES)
+    study = Study.prepare(
+        cleaned_contracts(spark, source_dir, as_of=as_of), experiment, drop_unseen=COUNTRIES
+    )
     return tuning.sweep_resampling(study, learner, factors)
 
 
@@ -213,27 +235,24 @@ def top_risk_contracts(
     *,
     count: int = 100,
     active_only: bool = True,
+    held_out_only: bool = True,
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """List the held-out contracts most likely to be terminated.
+    """List the contracts most likely to be terminated.
 
-    The published list also has all feature values of these contracts.
+    The published list also has all feature values of these contracts. Without ``held_out_only``,
+    the contracts that the model was trained on are ranked too.
     """
-    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
-    scored = model.predict(study.encoded.where(IS_TEST))
-    ranked = risk.riskiest(scored, count, active_only=active_only)
-    listed = ranked.select("risk_rank", KEY, "probability").join(study.contracts, KEY)
-    return publish_table(listed, output_folder(spark, output_dir) / "top_risk_contracts").select(
-        "risk_rank",
-        KEY,
-        "probability",
-        "label",
-        "product_code",
-        "insured_age",
-        "policy_age",
-        "premium_active_year",
+    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
+    scored = model.predict(study.encoded.where(IS_TEST) if held_out_only else study.encoded)
+    ranks = risk.riskiest(scored, count, active_only=active_only).select(*_RANKING)
+    listed = publish_table(
+        ranks.join(study.contracts, KEY), output_folder(spark, output_dir) / "top_risk_contracts"
     )
+    shown = ("label", "product_code", "insured_age", "policy_age", "premium_active_year")
+    return listed.select(*_RANKING, *shown).orderBy("risk_rank")
 
 
 def risk_explanations(
@@ -242,12 +261,21 @@ def risk_explanations(
     output_dir: str | None = None,
     *,
     count: int = 100,
+    contract_refs: Sequence[str] = (),
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """Explain each top-risk contract feature by feature, from the base score to its own."""
-    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
-    ranked = risk.riskiest(model.predict(study.encoded.where(IS_TEST)), count)
+    """Explain each top-risk contract feature by feature, from the base score to its own.
+
+    Given ``contract_refs``, just those contracts are explained, whatever their risk or status.
+    """
+    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
+    if contract_refs:
+        chosen = model.predict(study.encoded.where(is_in(KEY, contract_refs)))
+        ranked = risk.riskiest(chosen, len(contract_refs), active_only=False)
+    else:
+        ranked = risk.riskiest(model.predict(study.encoded.where(IS_TEST)), count)
     return risk.waterfalls(risk.attributions(model, ranked)).select(
         "risk_rank",
         "position",
@@ -267,9 +295,10 @@ def tree_attributions(
     *,
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Attribute every contract's log-odds of termination to its features."""
-    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
+    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
     if not isinstance(model.learner, Boosted):
         raise ValueError(
             f"{stored_model!r} is not a boosted model, so it has no log-odds to share."
@@ -286,9 +315,10 @@ def global_importance(
     *,
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Rank the features that drive termination overall."""
-    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
+    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
     return risk.importance(model, study.train)
 
 
@@ -300,12 +330,15 @@ def select_top_features(
     count: int = 5,
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Refit the churn model on its most important features and compare it with the full one.
 
     The training and test rows are published with just those features.
     """
-    study, full_model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
+    study, full_model = _model_to_use(
+        spark, source_dir, output_dir, stored_model, learner, as_of=as_of
+    )
     reduced = risk.keep_top_features(study, full_model, count)
     kept, row = reduced.encoding.features, [KEY, "split", "label"]
     publish_table(
@@ -328,7 +361,8 @@ def premium_at_risk(
     *,
     stored_model: str | None = None,
     learner: Boosted = Boosted(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how much yearly premium each main product stands to lose to terminations."""
-    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner)
+    study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
     return risk.income_at_risk(model, study.contracts)

@@ -31,7 +31,7 @@ from coverlens.plans import marts
 from coverlens.plans.loading import country_list_load
 from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel
-from coverlens.settings import SEED, TEST_SHARE
+from coverlens.settings import AS_OF, SEED, TEST_SHARE
 from coverlens.sources.csv_files import LATIN1_CSV, UTF8_CSV, as_latin1
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
@@ -74,28 +74,34 @@ SCALED_MEASURES = (
 )
 
 
-def exported_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+def exported_contracts(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The rows of the contract export as a stored table, for jobs that need no CSV file."""
-    return materialize(as_latin1(exports.contract_table_from(RawTables(spark, source_dir))))
+    return materialize(as_latin1(exports.contract_table_from(RawTables(spark, source_dir), as_of)))
 
 
 def cleaned_contracts(
-    spark: SparkSession, source_dir: str, options: CleaningOptions = CleaningOptions()
+    spark: SparkSession,
+    source_dir: str,
+    options: CleaningOptions = CleaningOptions(),
+    *,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """The rows of :func:`clean_contracts`, for jobs that need no CSV files."""
-    screened = cleaning.screen(exported_contracts(spark, source_dir), options)
+    screened = cleaning.screen(exported_contracts(spark, source_dir, as_of=as_of), options)
     return cleaning.cleaned(screened, options)
 
 
-def located_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+def located_contracts(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The cleaned contracts with their regions, as a stored table."""
-    countries = country_list_load(spark, source_dir)
-    return materialize(with_contract_regions(cleaned_contracts(spark, source_dir), countries))
+    contracts = cleaned_contracts(spark, source_dir, as_of=as_of)
+    return materialize(with_contract_regions(contracts, country_list_load(spark, source_dir)))
 
 
-def contracts_for(spark: SparkSession, source_dir: str, experiment: Experiment) -> DataFrame:
+def contracts_for(
+    spark: SparkSession, source_dir: str, experiment: Experiment, *, as_of: date = AS_OF
+) -> DataFrame:
     """The cleaned contracts, with regions and product attributes if they are among the features."""
-    contracts, wanted = cleaned_contracts(spark, source_dir), set(experiment.features)
+    contracts, wanted = cleaned_contracts(spark, source_dir, as_of=as_of), set(experiment.features)
     if wanted & {*REGIONS, *SUBREGIONS}:
         contracts = with_contract_regions(contracts, country_list_load(spark, source_dir))
     if wanted - set(contracts.columns):
@@ -129,36 +135,51 @@ def clean_contracts(
     output_dir: str | None = None,
     *,
     options: CleaningOptions = CleaningOptions(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Export the contracts and clean them, adding ages, flags, ratios and a second target."""
     export_dir = output_folder(spark, output_dir).path
-    marts.contract_features_export(spark, source_dir, export_dir)
+    marts.contract_features_export(spark, source_dir, export_dir, as_of=as_of)
     return clean_export(spark, export_dir, options=options)
 
 
 def clean_contracts_options(
-    spark: SparkSession, source_dir: str, *, options: CleaningOptions = WITHOUT_ESTIMATES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    options: CleaningOptions = WITHOUT_ESTIMATES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Clean contracts with other options; by default, without imputing and with absolute sums."""
-    return cleaned_contracts(spark, source_dir, options)
+    return cleaned_contracts(spark, source_dir, options, as_of=as_of)
 
 
 def cleaning_audit(
-    spark: SparkSession, source_dir: str, *, options: CleaningOptions = CleaningOptions()
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    options: CleaningOptions = CleaningOptions(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how many contracts each cleaning rule removes in turn, and how many remain."""
-    return cleaning.audit(cleaning.screen(exported_contracts(spark, source_dir), options))
+    export = exported_contracts(spark, source_dir, as_of=as_of)
+    return cleaning.audit(cleaning.screen(export, options))
 
 
 def contracts_with_products(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    options: CleaningOptions = CleaningOptions(),
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Add the attributes of the product export to every cleaned contract, and write it as CSV."""
     output = output_folder(spark, output_dir)
     contracts, _ = in_parallel(
         spark,
         [
-            partial(cleaned_contracts, spark, source_dir),
+            partial(cleaned_contracts, spark, source_dir, options, as_of=as_of),
             partial(marts.product_export, spark, source_dir, output.path),
         ],
     )
@@ -174,12 +195,13 @@ def churn_training_set(
     *,
     experiment: Experiment = BY_START_DATE,
     drop_unseen_countries: bool = True,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Split, encode and scale the cleaned contracts, and keep the encoding for new ones.
 
     A test contract from a country that no training contract has is dropped, or else gets share 0.
     """
-    contracts = experiment.labelled(contracts_for(spark, source_dir, experiment))
+    contracts = experiment.labelled(contracts_for(spark, source_dir, experiment, as_of=as_of))
     encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment)
     (output_folder(spark, output_dir) / "feature_encoding").publish(encoding.save)
     encoded = encoding.transform(contracts, drop_unseen=COUNTRIES if drop_unseen_countries else ())
@@ -187,13 +209,13 @@ def churn_training_set(
 
 
 def one_hot_encode(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Encode main product and both regions as 0/1 columns, and name the ones that are 1.
 
     The wide table is published as model input, with the levels for encoding new contracts.
     """
-    contracts = located_contracts(spark, source_dir)
+    contracts = located_contracts(spark, source_dir, as_of=as_of)
     encoder = fit_one_hot(contracts)
     output = output_folder(spark, output_dir)
     (output / "one_hot_levels").publish(encoder.save)
@@ -214,9 +236,10 @@ def standard_scale(
     output_dir: str | None = None,
     *,
     columns: Sequence[str] = SCALED_MEASURES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Standardise contract measures by the training rows, and keep the scaler for new ones."""
-    contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir))
+    contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir, as_of=as_of))
     scaler = Scaler.standard(contracts.where(IS_TRAIN), columns)
     (output_folder(spark, output_dir) / "standard_scaler").publish(scaler.save)
     return scaler.transform(contracts).select(KEY, "split", *columns)
@@ -228,9 +251,10 @@ def split_distribution(
     *,
     column: str = "start_year",
     experiment: Experiment = BY_START_DATE,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how training and test contracts, and their churn rates, spread over start years."""
-    contracts = experiment.labelled(cleaned_contracts(spark, source_dir))
+    contracts = experiment.labelled(cleaned_contracts(spark, source_dir, as_of=as_of))
     return split_profile(contracts, column, CHURN_RATES).withColumnRenamed("rows", "contracts")
 
 

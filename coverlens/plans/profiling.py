@@ -1,6 +1,7 @@
 """Jobs that describe the ledger and the contracts: the numbers behind the usual charts."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DecimalType, NumericType
@@ -9,12 +10,13 @@ from coverlens.churn import terminations
 from coverlens.churn.features import CHURN_RATES, COUNTRIES, TARGETS, fit_one_hot
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.sql import quoted
-from coverlens.marts.activity import contract_totals
+from coverlens.marts.activity import roll_up
 from coverlens.operators import correlation, distributions, profiling, quantiles
 from coverlens.operators.grouping import value_shares
 from coverlens.operators.reshape import columns_of
 from coverlens.plans.marts import contract_activity, policy_master
 from coverlens.plans.preparation import cleaned_contracts, exported_contracts, located_contracts
+from coverlens.settings import AS_OF
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 
@@ -85,52 +87,64 @@ def density_curve(spark: SparkSession, source_dir: str, *, points: int = 200) ->
     return distributions.kernel_density(lines, "net_amount", ["line_kind"], points)
 
 
-def contract_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def contract_null_profile(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
     """Count the gaps in every column of the contract export, which cleaning has to deal with."""
-    return profiling.missing_values(exported_contracts(spark, source_dir))
+    return profiling.missing_values(exported_contracts(spark, source_dir, as_of=as_of))
 
 
-def describe_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+def describe_contracts(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Summarise each numeric column of the cleaned contracts, with exact quartiles."""
-    contracts = cleaned_contracts(spark, source_dir)
+    contracts = cleaned_contracts(spark, source_dir, as_of=as_of)
     return quantiles.describe_numbers(contracts, columns_of(contracts, NumericType))
 
 
-def histogram_by_label(spark: SparkSession, source_dir: str, *, bins: int = 10) -> DataFrame:
-    """Show contract measures for terminated and other contracts on shared bins."""
-    totals = contract_totals(RawTables(spark, source_dir)["ledger"])
-    contracts = totals.join(policy_master(spark, source_dir), "contract_id")
-    return distributions.histogram(
-        materialize(contracts.select("terminated", *HISTOGRAM_MEASURES)),
-        HISTOGRAM_MEASURES,
-        {"terminated_contracts": "terminated = 1", "other_contracts": "terminated = 0"},
-        bins,
-    )
+def histogram_by_label(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    columns: Sequence[str] = HISTOGRAM_MEASURES,
+    bins: int = 10,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Show contract activity measures for terminated and other contracts on shared bins."""
+    master = materialize(policy_master(spark, source_dir, as_of=as_of))
+    activity = roll_up(RawTables(spark, source_dir)["ledger"], master, as_of)
+    contracts = materialize(activity.join(master, "contract_id").select("terminated", *columns))
+    labels = {"terminated_contracts": "terminated = 1", "other_contracts": "terminated = 0"}
+    return distributions.histogram(contracts, columns, labels, bins)
 
 
-def _activity_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return contract_activity(spark, source_dir).drop("contract_id", "update_date")
+def _activity_measures(spark: SparkSession, source_dir: str, *, as_of: date) -> DataFrame:
+    return contract_activity(spark, source_dir, as_of=as_of).drop("contract_id", "update_date")
 
 
-def correlation_matrix(spark: SparkSession, source_dir: str, *, strong: float = 0.9) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, source_dir: str, *, strong: float = 0.9, as_of: date = AS_OF
+) -> DataFrame:
     """Correlate all contract activity measures and flag the nearly redundant ones."""
-    measures = _activity_measures(spark, source_dir)
+    measures = _activity_measures(spark, source_dir, as_of=as_of)
     matrix = correlation.correlate_columns(measures, measures.columns, strong)
     return matrix.withColumnRenamed("rows", "contracts")
 
 
-def outlier_columns(spark: SparkSession, source_dir: str, *, count: int = 4) -> DataFrame:
+def outlier_columns(
+    spark: SparkSession, source_dir: str, *, count: int = 4, as_of: date = AS_OF
+) -> DataFrame:
     """Find the contract measures with the widest relative spread, with their box-plot figures."""
-    measures = materialize(_activity_measures(spark, source_dir))
+    measures = materialize(_activity_measures(spark, source_dir, as_of=as_of))
     widest = materialize(profiling.widest_spreads(measures, measures.columns, count))
     names = [row.column_name for row in widest.collect()]
     boxes = quantiles.box_statistics(measures, names or measures.columns)
     return widest.join(boxes, "column_name").selectExpr("position", "* EXCEPT (position)")
 
 
-def target_correlation(spark: SparkSession, source_dir: str, *, count: int = 20) -> DataFrame:
+def target_correlation(
+    spark: SparkSession, source_dir: str, *, count: int = 20, as_of: date = AS_OF
+) -> DataFrame:
     """Rank the encoded contract features that correlate most with each churn target."""
-    contracts = located_contracts(spark, source_dir)
+    contracts = located_contracts(spark, source_dir, as_of=as_of)
     measures = columns_of(contracts, NumericType, BooleanType)
     features = {name: quoted(name) for name in measures if name not in TARGETS}
     features |= fit_one_hot(contracts).indicators()
@@ -153,18 +167,26 @@ def termination_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_by_category(
-    spark: SparkSession, source_dir: str, *, features: Sequence[str] = CATEGORIES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    features: Sequence[str] = CATEGORIES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how cleaned contracts and their churn rates spread over categories and both targets."""
-    levels = value_shares(cleaned_contracts(spark, source_dir), features, CHURN_RATES)
+    levels = value_shares(cleaned_contracts(spark, source_dir, as_of=as_of), features, CHURN_RATES)
     return levels.withColumnsRenamed({"column_name": "feature", "rows": "contracts"})
 
 
 def churn_by_quartile(
-    spark: SparkSession, source_dir: str, *, features: Sequence[str] = QUARTILE_FEATURES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    features: Sequence[str] = QUARTILE_FEATURES,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Compare termination rates across the quartile classes of contract measures."""
     classes = quantiles.rates_by_quartile(
-        cleaned_contracts(spark, source_dir), features, CHURN_RATES
+        cleaned_contracts(spark, source_dir, as_of=as_of), features, CHURN_RATES
     )
     return classes.withColumnsRenamed({"column_name": "feature", "rows": "contracts"})

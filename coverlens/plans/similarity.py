@@ -1,5 +1,7 @@
 """Jobs that find, for each recent contract, the most similar earlier ones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.churn.features import COUNTRIES, FEATURES, KEY, FeatureEncoding
@@ -8,13 +10,16 @@ from coverlens.functions.text import flag
 from coverlens.operators.neighbours import nearest_neighbours
 from coverlens.operators.splitting import IS_TEST, IS_TRAIN
 from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts
+from coverlens.settings import AS_OF
 from coverlens.workspace import materialize
 
 __all__ = ["churn_knn", "nearest_neighbours_approx"]
 
 
-def _similar_contracts(spark: SparkSession, source_dir: str, k: int, slack: float) -> DataFrame:
-    contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir))
+def _similar_contracts(
+    spark: SparkSession, source_dir: str, k: int, slack: float, *, as_of: date
+) -> DataFrame:
+    contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir, as_of=as_of))
     encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN))
     coordinates = ", ".join(f"coalesce({name}, 0D)" for name in FEATURES)
     points = materialize(
@@ -34,10 +39,12 @@ def _similar_contracts(spark: SparkSession, source_dir: str, k: int, slack: floa
     )
 
 
-def churn_knn(spark: SparkSession, source_dir: str, *, k: int = 5) -> DataFrame:
+def churn_knn(
+    spark: SparkSession, source_dir: str, *, k: int = 5, as_of: date = AS_OF
+) -> DataFrame:
     """Classify each recent contract by the vote of its exact nearest earlier contracts."""
     return (
-        _similar_contracts(spark, source_dir, k, slack=1.0)
+        _similar_contracts(spark, source_dir, k, slack=1.0, as_of=as_of)
         .groupBy(KEY, "label")
         .agg(
             *exprs(
@@ -51,13 +58,13 @@ def churn_knn(spark: SparkSession, source_dir: str, *, k: int = 5) -> DataFrame:
 
 
 def nearest_neighbours_approx(
-    spark: SparkSession, source_dir: str, *, k: int = 5, slack: float = 1.25
+    spark: SparkSession, source_dir: str, *, k: int = 5, slack: float = 1.25, as_of: date = AS_OF
 ) -> DataFrame:
     """Find similar earlier contracts for each recent one, for less work than an exact search.
 
     No neighbour is more than ``slack`` times as far away as the true one of its position.
     """
-    return _similar_contracts(spark, source_dir, k, slack).selectExpr(
+    return _similar_contracts(spark, source_dir, k, slack, as_of=as_of).selectExpr(
         KEY,
         f"row_number() {over([KEY], 'distance, neighbour_ref')} AS position",
         "neighbour_ref",

@@ -1,5 +1,7 @@
 """Jobs that keep tables current as records arrive. The same output folder resumes one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.churn.cleaning import CLEANED_SCHEMA
@@ -8,6 +10,7 @@ from coverlens.marts.activity import contract_totals
 from coverlens.plans.modelling import model_store
 from coverlens.sales.lines import health_lines
 from coverlens.sales.monthly import SERIES_MONTH, premium_series_with_lateness
+from coverlens.settings import AS_OF
 from coverlens.sources.storage import Folder, output_folder
 from coverlens.sources.tables import RawTables
 from coverlens.streaming.ingest import LedgerStore
@@ -40,11 +43,12 @@ def stream_contract_totals(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Keep each contract's premium and claim totals current as ledger lines arrive."""
     ledger = RawTables(spark, source_dir).stream("ledger", files_per_batch)
     folder = output_folder(spark, output_dir) / "contract_totals"
-    return keep_current(contract_totals(ledger), ["contract_id"], folder)
+    return keep_current(contract_totals(ledger, as_of), ["contract_id"], folder)
 
 
 def stream_monthly_premium(

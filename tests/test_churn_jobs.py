@@ -1,6 +1,6 @@
 """The churn jobs from raw tables to results, sharing one stored model."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -78,6 +78,16 @@ def test_explanations_lead_from_the_base_value_to_the_listed_risk(
     assert steps.contribution.abs().groupby(steps.risk_rank).is_monotonic_decreasing.all()
 
 
+def test_any_contract_can_be_ranked_and_explained(with_stored_model, scores):
+    everyone = with_stored_model(
+        modelling.top_risk_contracts, count=10_000, active_only=False, held_out_only=False
+    )
+    assert sorted(everyone.contract_ref) == list(scores.index)
+    safest = list(everyone.contract_ref[-2:])
+    explained = with_stored_model(modelling.risk_explanations, contract_refs=safest)
+    assert explained.contract_ref.value_counts().to_dict() == dict.fromkeys(safest, len(FEATURES))
+
+
 def test_importance_and_selection_follow_from_the_attributions(with_stored_model, scores, output):
     attributed = with_stored_model(modelling.tree_attributions)
     matrix = attributed.pivot(index=KEY, columns="feature", values="contribution")
@@ -129,6 +139,27 @@ def test_a_model_can_use_one_hot_regions_and_product_attributes(spark, awkward,
     assert importance["policy_age"] > 0
 
 
+def test_the_comparison_counts_the_hits_of_the_same_boosted_model(spark, awkward, folder, scores):
+    settings = {"boosted": asdict(LEARNER), "forest": {"trees": 3}, "svm": {"max_iterations": 2}}
+    results = modelling.churn_model_comparison(spark, awkward, folder.path, settings=settings)
+    hits = results.toPandas().set_index(["target", "model", "split"]).true_pos
+    test = scores[scores.split == "test"]
+    assert len(hits) == 16
+    assert hits["terminated", "boosted", "test"] == (test.label & test.predicted).sum()
+    assert len(read_report(folder, "churn_model_comparison", "fit_seconds")["terminated"]) == 4
+
+
+def test_the_sweep_resamples_the_training_rows_of_the_split_by_date(spark, awkward, cleaned):
+    splits = stated("churn_training_set", awkward).to_pandas().set_index(KEY).split
+    labels = cleaned.ds_terminated[splits.index[splits == "train"]]
+    common, rare, tested = (labels == 0).sum(), labels.sum(), (splits == "test").sum()
+    sweep = modelling.resampling_sweep(spark, awkward, factors=[2])
+    assert rows(sweep, "method", "class0_rows", "class1_rows", "test_rows") == [
+        ("over", common, (common + rare) // 2, tested),
+        ("under", (common + rare) // 2, rare, tested),
+    ]
+
+
 def test_a_search_can_be_shown_again_without_its_source(spark, tiny, folder):
     grid = {"trees": [2], "max_depth": [1, None]}
     searched = modelling.churn_grid_search(

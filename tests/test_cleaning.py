@@ -90,6 +90,17 @@ def test_an_export_with_malformed_dates_is_cleaned_and_audited(spark, folder):
     assert set(rows(read_report(folder, "ready", "audit"), "removed", "remaining")) == {(0, 1)}
 
 
+def test_ages_and_status_follow_the_export_day(spark, tiny):
+    now, later = (
+        preparation.clean_contracts(spark, tiny, as_of=day(as_of)).toPandas()
+        for as_of in ("2023-09-23", "2023-10-24")
+    )
+    both = now.merge(later, on="contract_ref", suffixes=("", "_later"))
+    running = both[both.active_later == 1]
+    assert len(running) > 0 and (running.policy_age_later > running.policy_age).all()
+    assert (both.active_later <= both.active).all()
+
+
 def test_product_limits_are_filled_and_a_repeated_product_is_an_error(spark):
     contracts = frame(
         spark,
