@@ -24,7 +24,8 @@ _RANK_TOLERANCE = 1e-10
 INTERCEPT_FOLDS = 5
 
 
-def _with_trend_line(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_trend_line(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``slope``, ``intercept`` and ``predicted`` of the line through each group's training."""
     training_premium = f"if({IS_TRAIN}, double(premium), NULL)"
     return rows.selectExpr(
         "*",
@@ -52,7 +53,7 @@ def trend_lines(monthly: DataFrame, keys: Sequence[str], cut_date: date) -> Data
         for score in (r2, rmse)
     )
     return (
-        _with_trend_line(rows, keys)
+        with_trend_line(rows, keys)
         .groupBy(*keys)
         .agg(*exprs(*_MONTH_COUNTS, "max(slope) AS slope", "max(intercept) AS intercept", *scores))
         .where("train_months >= 2")
@@ -66,7 +67,7 @@ def backtest_trend(monthly: DataFrame, keys: Sequence[str], folds: int = 5) -> D
     ).where(f"months >= {2 * (folds + 1)}")
     by = [*keys, "fold"]
     return (
-        _with_trend_line(expanding_folds(rows, keys, "premium_month", folds), by)
+        with_trend_line(expanding_folds(rows, keys, "premium_month", folds), by)
         .groupBy(*by)
         .agg(
             *exprs(

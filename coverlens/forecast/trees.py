@@ -1,7 +1,8 @@
 """Forecasts by tree ensembles that all series share.
 
 Each series is standardised by its own training months, so large and small ones teach the same
-model, and a single distributed fit serves any number of series.
+model, and a single distributed fit serves any number of series. Trees cannot predict beyond the
+values they have seen, so each series' straight trend is taken out and added back afterwards.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,10 @@ from typing import NamedTuple
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
+from coverlens.forecast.linear import with_trend_line
 from coverlens.forecast.recursion import forecast_table
 from coverlens.forecast.series import SEASON, ForecastSetup, model_rows
-from coverlens.functions.sql import literal, over
+from coverlens.functions.sql import literal, over, quoted
 from coverlens.operators.ensembles import GBTRegressor, RandomForestRegressor
 from coverlens.operators.fitting import UNLIMITED_DEPTH, feature_vector, laid_out_for_fitting
 from coverlens.operators.splitting import IS_TRAIN
@@ -81,30 +83,37 @@ class TreeForecast(NamedTuple):
     features: list[str]
 
 
+def _trend(months_back: int = 0) -> str:
+    return f"(intercept + slope * (time_index - {months_back}))"
+
+
+def _standardised(premium: str, months_back: int = 0) -> str:
+    return f"({premium} - {_trend(months_back)}) / scale"
+
+
 class _Pool:
     """The standardised months of all unbroken series."""
 
     def __init__(self, monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup):
         self.keys, self.setup = keys, setup
-        mean, deviation, low, high = (
+        deviation, low, high = (
             f"{statistic}(if({IS_TRAIN}, double(premium), NULL)) {over(keys)}"
-            for statistic in ("avg", "stddev_pop", "min", "max")
+            for statistic in ("stddev_pop", "min", "max")
         )
         self.rows = materialize(
-            model_rows(monthly, keys, setup).selectExpr(
-                "*", f"{mean} AS level", f"if({low} < {high}, {deviation}, 1D) AS scale"
+            with_trend_line(model_rows(monthly, keys, setup), keys).selectExpr(
+                "* EXCEPT (predicted)", f"if({low} < {high}, {deviation}, 1D) AS scale"
             )
         )
         train = self.rows.where(IS_TRAIN)
         self.train_rows = train.count()
-        labelled = self._scaled(train).selectExpr("*", "(premium - level) / scale AS label")
+        labelled = self._scaled(train).selectExpr("*", f"{_standardised('premium')} AS label")
         self.train = laid_out_for_fitting(labelled, [*keys, "premium_month"], self.train_rows)
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
-        def scaled(name: str) -> str:
-            return f"({name} - level) / scale" if name in self.setup.lags else name
-
-        return rows.selectExpr("*", *(f"{scaled(n)} AS _{n}" for n in self.setup.feature_names))
+        lags = {lag: _standardised(lag, back) for back, lag in enumerate(self.setup.lags, start=1)}
+        inputs = (f"{lags.get(name, name)} AS _{name}" for name in self.setup.feature_names)
+        return rows.selectExpr("*", *inputs)
 
     @staticmethod
     def _inputs(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -130,9 +139,10 @@ class _Pool:
 
         def predict(rows: DataFrame) -> DataFrame:
             if model is None:
-                return rows.selectExpr("*", "level AS predicted")
+                return rows.selectExpr("*", f"{_trend()} AS predicted")
             predictions = model.transform(self._inputs(self._scaled(rows), features))
-            return predictions.selectExpr(*rows.columns, "level + scale * prediction AS predicted")
+            predicted = f"{_trend()} + scale * prediction AS predicted"
+            return predictions.selectExpr(*map(quoted, rows.columns), predicted)
 
         return forecast_table(self.rows, self.keys, self.setup, predict)
 

@@ -159,6 +159,12 @@ def test_merging_a_snapshot_inserts_updates_and_deletes(spark, folder):
     assert rows(read_table(folder)) == rows(new) and folder.numbers("version") == [1, 2]
 
 
+def test_a_later_refresh_updates_just_the_contracts_that_were_running(spark, tiny, folder):
+    marts.refresh_policy_snapshot(spark, tiny, folder.path, as_of=date(2023, 1, 1))
+    changes = marts.refresh_policy_snapshot(spark, tiny, folder.path)
+    assert set(rows(changes, "was_active", "change_kind")) == {(0, "unchanged"), (1, "updated")}
+
+
 def test_a_rerun_replaces_an_export_as_a_whole(spark, tiny, folder):
     everything = marts.premium_extract(spark, tiny, folder.path)
     narrowed = marts.premium_extract(spark, tiny, folder.path, product_groups=["102"])
