@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 
 _ESTIMATES = ("ar", "ar_error", "seasonal_ar", "seasonal_ar_error", "sigma2", "log_likelihood")
 _PARAMETERS = 3
+_THIRD = "round(n / 3)"
 
 # The search covers the stationary coefficients with a grid, then narrows it around the best point.
 _STATIONARY_LIMIT = 0.9999
@@ -69,6 +70,8 @@ def model_summaries(
         .selectExpr(*map(quoted, keys), "observations", "fit.*", "w")
     )
     deviance = "-2 * log_likelihood"
+    # Bartlett's statistic for two equally large samples, which is close to a squared normal.
+    bartlett = f"({_THIRD} - 0.5) * ln(try_divide(pow(variance_ratio + 1, 2), 4 * variance_ratio))"
     return _with_residual_statistics(models, keys).selectExpr(
         *map(quoted, keys),
         "observations",
@@ -90,12 +93,12 @@ def model_summaries(
         "skew",
         "excess_kurtosis + 3 AS kurtosis",
         "variance_ratio",
+        f"2 * {normal_tail(f'sqrt(abs({bartlett}))')} AS variance_ratio_p",
     )
 
 
 def _with_residual_statistics(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     residual = f"w[t] - {expected(lambda lag: f'w[t - {lag}]')}"
-    third = "round(n / 3)"
     return (
         models.selectExpr("*", f"posexplode(sequence({LAGS[-1]}, observations - 1)) AS (place, t)")
         .selectExpr("* EXCEPT (w)", f"{residual} AS residual", f"observations - {LAGS[-1]} AS n")
@@ -107,8 +110,8 @@ def _with_residual_statistics(models: DataFrame, keys: Sequence[str]) -> DataFra
                 "try_divide(sum(centred * previous), sum(centred * centred)) AS correlation",
                 "skewness(residual) AS skew",
                 "kurtosis(residual) AS excess_kurtosis",
-                f"try_divide(sum(pow(residual, 2)) FILTER (WHERE place >= n - {third}), "
-                f"sum(pow(residual, 2)) FILTER (WHERE place < {third})) AS variance_ratio",
+                f"try_divide(sum(pow(residual, 2)) FILTER (WHERE place >= n - {_THIRD}), "
+                f"sum(pow(residual, 2)) FILTER (WHERE place < {_THIRD})) AS variance_ratio",
             )
         )
     )

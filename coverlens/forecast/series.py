@@ -41,8 +41,6 @@ class ForecastSetup:
             raise ValueError(f"Unknown features {self.features!r}; choose one of {FEATURE_SETS}.")
         if self.lag_count < 1 or self.horizon < 1:
             raise ValueError("The lag count and the horizon must be at least 1.")
-        if self.lag_count >= self.min_train_months:
-            raise ValueError("The lags would use up all training months of the shortest series.")
 
     @property
     def split_date(self) -> date:
@@ -184,5 +182,7 @@ def skipped(monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup) -> Da
 
 def model_rows(monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup) -> DataFrame:
     """The months of the unbroken series that have all their features."""
+    if setup.min_train_months - len(setup.lags) < 2:
+        raise ValueError("The lags must leave the shortest series at least two training months.")
     featured = with_features(unbroken(monthly, keys, setup), keys, setup)
     return featured.where("split IS NOT NULL").drop("difference", "log_premium")

@@ -72,7 +72,7 @@ def lag_features(
 
     ``features`` is 'calendar', 'lags' or 'both'.
     """
-    setup = ForecastSetup(lag_count, features=features, min_train_months=lag_count + 1)
+    setup = ForecastSetup(lag_count, features=features)
     return series.with_features(monthly_premium(spark, source_dir), SERIES, setup, cut_date)
 
 
@@ -202,7 +202,10 @@ def premium_forecast_forest(
     setup: ForecastSetup = ForecastSetup(),
     grid: Sequence[ForestSetting] = trees.SHORT_FOREST_GRID,
 ) -> DataFrame:
-    """Forecast every unbroken series with a tuned random forest on its most useful features."""
+    """Forecast every unbroken series with a tuned random forest on its most useful features.
+
+    ``trees.FULL_FOREST_GRID`` also tries larger and deeper forests, at many times the cost.
+    """
     monthly = _stored_series(spark, source_dir, zone, setup)
     forest = trees.forest_forecast(monthly, SERIES, setup, grid)
     kept = f"{literal(','.join(sorted(forest.features)))} AS kept_features"

@@ -179,13 +179,16 @@ def test_the_likelihood_is_the_exact_one_and_is_at_its_maximum(spark):
         z, n = (residuals - residuals.mean()) / residuals.std(), len(residuals)
         assert fit.ljung_box == pytest.approx(n * (n + 2) * (z[1:] @ z[:-1] / n) ** 2 / (n - 1))
         assert (fit.skew, fit.kurtosis) == pytest.approx((np.mean(z**3), np.mean(z**4)))
+        by_chance = np.abs(np.log(random.f(round(n / 3), round(n / 3), 100_000)))
+        as_uneven = np.mean(by_chance > abs(np.log(fit.variance_ratio)))
+        assert fit.variance_ratio_p == pytest.approx(as_uneven, abs=0.01)
 
     fit = summaries["long"]
     assert (fit.ar, fit.seasonal_ar) == pytest.approx((0.5, -0.4), abs=0.08)
     assert fit.ar_error == pytest.approx(np.sqrt((1 - 0.5**2) / fit.observations), rel=0.1)
     assert fit.seasonal_ar_error == pytest.approx(np.sqrt((1 - 0.4**2) / fit.observations), rel=0.1)
     assert fit.ar_p < 1e-6 and min(fit.ljung_box_p, fit.jarque_bera_p) > 0.01
-    assert 0.7 < fit.variance_ratio < 1.4
+    assert 0.7 < fit.variance_ratio < 1.4 and fit.variance_ratio_p > 0.01
     assert set(summaries["flat"][2:]) == {None}
 
 
