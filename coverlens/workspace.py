@@ -5,10 +5,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverlens.session import configured
+
 _SETUP = threading.Lock()
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,11 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     because its executors do not share a disk.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+            context.setCheckpointDir(named or _local_folder(context.master))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def _local_folder(master: str) -> str:
@@ -44,10 +48,36 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and the optimizer sees the table's true size.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(df, scratch_path(df.sparkSession, "table"))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Large intermediate tables that last only as long as a ``with`` block.
+
+    The block works in a new folder of its own, which it removes at the end. Whatever has to
+    outlive it must be stored with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and release the shuffle files behind it, which nothing needs any more."""
+        with configured(self._spark, _RELEASE_SHUFFLES):
+            return _stored(df, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
