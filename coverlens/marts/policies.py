@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from coverlens.functions.sql import all_of, exprs, literal
 from coverlens.functions.text import flag
-from coverlens.operators.joins import lookup
+from coverlens.operators.joins import count_keys, lookup
 from coverlens.settings import AS_OF, HISTORY_FLOOR
 from coverlens.sources.storage import Folder, publish_table, read_table
 from coverlens.workspace import materialize
@@ -44,8 +44,9 @@ def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FL
 
     concluded = tables["policies"].where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
     contracts = lookup(concluded, insured, ["insured_id"], "inner")
-    contracts = lookup(contracts, holders, ["holder_id"], "inner", count_keys_in=concluded)
-    return lookup(contracts, products, ["product_code"], count_keys_in=concluded).selectExpr(
+    per_holder, per_product = (count_keys(concluded, [key]) for key in ("holder_id", "product_code"))
+    contracts = lookup(contracts, holders, ["holder_id"], "inner", key_counts=per_holder)
+    return lookup(contracts, products, ["product_code"], key_counts=per_product).selectExpr(
         "contract_id",
         "insured_id",
         "holder_id",

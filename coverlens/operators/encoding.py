@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverlens.functions.sql import all_of, exprs, is_in, literal, quoted
 from coverlens.functions.text import flag
-from coverlens.operators.joins import lookup
+from coverlens.operators.joins import count_keys, lookup
 from coverlens.sources.storage import Folder
 from coverlens.workspace import materialize
 
@@ -56,7 +56,8 @@ class FrequencyEncoder:
                 f"CAST(_level AS {df.schema[name].dataType.simpleString()}) AS {quoted(name)}",
                 f"_share AS {share}",
             )
-            encoded = lookup(encoded, levels, [name], match_nulls=True, count_keys_in=df)
+            counts = count_keys(df, [name])
+            encoded = lookup(encoded, levels, [name], match_nulls=True, key_counts=counts)
         seen = all_of(f"{share_of[name]} IS NOT NULL" for name in drop_unseen if name in share_of)
         return encoded.where(seen).selectExpr(
             *(

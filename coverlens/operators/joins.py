@@ -43,15 +43,19 @@ def lookup(
     *,
     where: str = "true",
     match_nulls: bool = False,
-    count_keys_in: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
+    salt_by: Sequence[str] | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join many facts to the one or few ``dimension`` rows of their key.
 
     A dimension that passes the size check is broadcast. A larger one is joined by a shuffle in
     which the hot keys, null included, are salted. ``how`` is ``left``, ``inner``, ``left_semi``
-    or ``left_anti``, and ``where`` is a further condition on the columns of both sides. If the
-    facts are costly to compute, ``count_keys_in`` can name a cheaper table with the same hot keys.
+    or ``left_anti``, and ``where`` is a further condition on the columns of both sides.
+
+    ``key_counts`` spares the pass that finds the hot keys: it gives the ``count`` of facts per
+    key. The salt hashes the columns ``salt_by``, by default all. Naming a few well-spread ones
+    lets Spark go on skipping the columns that the result does not use.
     """
     keys = {name: f"_key_{index}" for index, name in enumerate(on)}
     dimension = dimension.withColumnsRenamed(keys)
@@ -60,10 +64,14 @@ def lookup(
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
-        hot_keys = _hot_keys(facts if count_keys_in is None else count_keys_in, on, rows_per_slice)
-        # Salting by input partition splits even identical rows, and gives a row the same salt
-        # when its task is run again after the loss of an executor.
-        facts = _salted(facts, on, hot_keys, "spark_partition_id() % _slices AS _salt")
+        counts = count_keys(facts, on) if key_counts is None else key_counts
+        hot_keys = _hot_keys(counts, len(on), rows_per_slice)
+        # The content splits a key that lies in one partition, and the partition splits identical
+        # rows. Unlike a row's position, both stay the same when a lost task is run again.
+        content = salt_by or [name for name, kind in facts.dtypes if "map<" not in kind]
+        hashed = ", ".join(["spark_partition_id()", *map(quoted, content)])
+        salt = f"pmod(xxhash64({hashed}), _slices) AS _salt"
+        facts = _salted(facts, on, hot_keys, salt)
         dimension = _salted(
             dimension, list(keys.values()), hot_keys, "explode(sequence(0, _slices - 1)) AS _copy"
         )
@@ -72,12 +80,17 @@ def lookup(
     return joined.drop(*keys.values(), "_salt", "_copy")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
+def count_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each key followed by the ``count`` of its rows."""
+    return df.groupBy(*map(quoted, on)).count()
+
+
+def _hot_keys(counts: DataFrame, key_columns: int, rows_per_slice: int) -> DataFrame:
     """The largest keys, as ``_hot_<i>`` columns, each with its number of slices."""
-    names = [f"_hot_{index}" for index in range(len(on))]
-    most_slices = 4 * shuffle_partitions(facts.sparkSession)
+    names = [f"_hot_{index}" for index in range(key_columns)]
+    most_slices = 4 * shuffle_partitions(counts.sparkSession)
     slices = f"int(least(ceil(count / {rows_per_slice}), {most_slices})) AS _hot_slices"
-    sizes = facts.selectExpr(*map(quoted, on)).toDF(*names).groupBy(*names).count()
+    sizes = counts.toDF(*names, "count")
     largest = sizes.where(f"count > {rows_per_slice}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return materialize(largest.selectExpr(*names, slices))
 
