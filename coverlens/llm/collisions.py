@@ -70,7 +70,7 @@ def nearest_by_cosine(
     queries, candidates = (
         finite_vectors(df).where("exists(vector, x -> x != 0)") for df in (queries, candidates)
     )
-    return best_per_query(queries, candidates, partial(_search, index, k), k, tiling)
+    return best_per_query(queries, candidates, partial(verified, index, k), k, tiling)
 
 
 class _SortedProjections:
@@ -103,9 +103,10 @@ class _SortedProjections:
         return np.bincount(inside, minlength=self._size)
 
 
-def _search(
+def verified(
     settings: CollisionIndex, k: int, queries: Vectors, candidates: Vectors
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the places of the candidates that collide often enough, and their cosines."""
     vectors, lengths = _with_lengths(candidates.matrix)
     arrays = _SortedProjections(vectors / lengths[:, None], settings)
     threshold = settings.threshold()

@@ -39,6 +39,6 @@ def _parents(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _are_stars(parents: DataFrame) -> bool:
     """Whether each node has one smaller neighbour at most, which has none itself."""
-    roles = parents.selectExpr("stack(2, node, true, forked, root, false, true) AS (id, child, hub)")
-    both = roles.groupBy("id").agg(F.expr("any(child) AND any(hub) AS unsettled"))
-    return both.where("unsettled").count() == 0
+    roles = "stack(2, node, true, forked, root, false, true) AS (id, child, hub)"
+    nodes = parents.selectExpr(roles).groupBy("id").agg(F.expr("any(child) AND any(hub) AS busy"))
+    return nodes.where("busy").count() == 0

@@ -77,7 +77,9 @@ class InvertedIndex:
         return occurrences
 
 
-def _merge(postings: dict[int, np.ndarray], weights: np.ndarray, required: int) -> Iterator[Matches]:
+def _merge(
+    postings: dict[int, np.ndarray], weights: np.ndarray, required: int
+) -> Iterator[Matches]:
     """MergeSkip: the members that occur at least ``required`` times on the given lists."""
     heads = [(int(members[0]), number) for number, members in postings.items()]
     heapify(heads)

@@ -117,7 +117,9 @@ def exact_neighbours(
     return top_inner_products(vectors.where(f"vec_id % {query_every} = 0"), vectors, k)
 
 
-def substring_dedup(spark: SparkSession, source_dir: str, *, width: int = WINDOW_WORDS) -> DataFrame:
+def substring_dedup(
+    spark: SparkSession, source_dir: str, *, width: int = WINDOW_WORDS
+) -> DataFrame:
     """Count the words that repeated passages take from each document, and digest the rest."""
     cut = remove_repeated_passages(read(spark, source_dir, "documents"), width)
     digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")

@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -111,8 +112,13 @@ class _Reader(HTMLParser):
             self._text.append(data)
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Take ``<![...>`` for a comment; the base class fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
         for element in self._open:
             element.end = len(self.blocks)

@@ -74,7 +74,9 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
         start = end
 
 
-def by_slabs(function: Callable[..., pa.Array], result_type: str, text: str, *others: str) -> Column:
+def by_slabs(
+    function: Callable[..., pa.Array], result_type: str, text: str, *others: str
+) -> Column:
     """Apply ``function`` to the :func:`slabs` of the expression ``text``, and of ``others``."""
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -94,9 +94,10 @@ def backward(
         moved = to_state * moves[step] * update
         to_candidate = moved * (1 - candidate**2)
         to_memory = to_candidate * reset
-        to_gates = moved * (candidate - states[step]) * (1 - update), to_memory * memory * (1 - reset)
-        np.concatenate([*to_gates, to_candidate], axis=1, out=to_given[step])
-        np.concatenate([*to_gates, to_memory], axis=1, out=to_recalled[step])
+        to_update = moved * (candidate - states[step]) * (1 - update)
+        to_reset = to_memory * memory * (1 - reset)
+        np.concatenate([to_update, to_reset, to_candidate], axis=1, out=to_given[step])
+        np.concatenate([to_update, to_reset, to_memory], axis=1, out=to_recalled[step])
         to_state = to_state - moved + transposed @ to_recalled[step]
 
     gradients = {

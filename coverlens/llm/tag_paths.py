@@ -10,7 +10,7 @@ it are short, linked, or scattered over many paths. For each page:
    with them in the element that holds the article.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.page_blocks import HEADINGS, Block, Element, read_blocks
-from coverlens.llm.ragged import by_slabs
+from coverlens.llm.ragged import bounds_of, by_slabs
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,8 +28,11 @@ _PUNCTUATION = ".,;:!?。，、；：！？"
 _FURNITURE_WEIGHT = 0.001
 # Gaussian weights of a block's first and second neighbours, relative to its own.
 _NEIGHBOUR_WEIGHTS = 0.61, 0.14
-# The elements in which an article's text stands, as opposed to those that lay out a page.
-_TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+# The element of the article holds at least this share of the text on the content paths.
+_BULK = 0.8
+# Elements that an article is made of, as opposed to those that lay out a page.
+_SET_APART = HEADINGS | frozenset("blockquote caption dd dt figcaption li pre td th".split())
+_PARTS = _SET_APART | set("dl figure header hgroup ol p section table tbody thead tr ul".split())
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,28 +57,27 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     if not blocks:
         return ""
     paths = np.unique_inverse([block.element.path for block in blocks]).inverse_indices
-    fused, link_shares = _fused_ratios(blocks, paths)
-    smoothed = np.bincount(paths, _smoothed(fused[paths], blocks)) / np.bincount(paths)
-    best = blocks[fused[paths].argmax()].element
-    eligible = (link_shares[paths] <= 0.5) & [b.element.furniture <= best.furniture for b in blocks]
-    if not eligible.any() or _is_only_furniture(best):
+    fused = _fused_ratios(blocks, paths)[paths]
+    smoothed = (np.bincount(paths, _smoothed(fused, blocks)) / np.bincount(paths))[paths]
+    best = blocks[fused.argmax()].element
+    if not fused.any() or _is_only_furniture(best):
         return ""
-    scores = np.where(eligible, smoothed[paths], 0)
-    content = np.flatnonzero(eligible & (scores >= threshold * scores.max()))
-    article = _holder(blocks, content, best)
-    return "\n".join(blocks[at].text for at in range(article.first, article.end) if eligible[at])
+    eligible = np.array([block.element.furniture <= best.furniture for block in blocks])
+    is_content = eligible & (fused > 0) & (smoothed >= threshold * smoothed[fused.argmax()])
+    kept = (at for at in _article(blocks, is_content) if eligible[at])
+    return "\n".join(blocks[at].text for at in kept)
 
 
-def _fused_ratios(blocks: Sequence[Block], paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per path: the geometric mean of its four ratios, and the share of its text that is links."""
+def _fused_ratios(blocks: Sequence[Block], paths: np.ndarray) -> np.ndarray:
+    """Per path: the geometric mean of its four ratios, lowered for links and furniture."""
     count = np.bincount(paths)
     length = np.bincount(paths, [len(block.text) for block in blocks])
     link_shares = np.bincount(paths, [block.linked for block in blocks]) / length
     marks = 1 + np.bincount(paths, [sum(map(block.text.count, _PUNCTUATION)) for block in blocks])
     furniture = np.bincount(paths, [block.element.furniture for block in blocks]) / count
     ratios = length, length / count, marks, marks / count
-    weights = (1 - link_shares) ** 2 * _FURNITURE_WEIGHT**furniture
-    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * weights, link_shares
+    weights = (1 - link_shares) ** 2 * _FURNITURE_WEIGHT ** (furniture - furniture.min())
+    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * weights
 
 
 def _smoothed(scores: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
@@ -100,7 +102,7 @@ def _steps_between(one: Element, other: Element) -> int:
 
 
 def _is_only_furniture(element: Element) -> bool:
-    """Whether even the best text of a page lies in furniture, rather than in a page-wide wrapper."""
+    """Whether even the best text of a page lies in furniture, and not just in a wrapper."""
     while element.parent and element.furniture:
         if element.tag in ("aside", "dialog", "footer", "header", "menu", "nav"):
             return True
@@ -110,17 +112,37 @@ def _is_only_furniture(element: Element) -> bool:
     return False
 
 
-def _holder(blocks: Sequence[Block], content: np.ndarray, best: Element) -> Element:
-    """The smallest element around the best path that holds the content blocks and their kin.
-
-    The search stops at an element that the page itself calls its article.
-    """
-    own = [at for at in content if blocks[at].element.path == best.path] or content
-    holder = best.parent if best.parent and best.end - best.first == 1 else best
-    holder = best if best.tag in ("article", "main") else holder
-    while holder.parent:
-        needed = own if holder.tag in ("article", "main") else content
-        if holder.tag not in _TEXT_TAGS and holder.first <= needed[0] and needed[-1] < holder.end:
-            break
-        holder = holder.parent
-    return holder
+def _article(blocks: Sequence[Block], is_content: np.ndarray) -> Iterator[int]:
+    """The content blocks of the article's element, and the blocks that go with them."""
+    holder = _holder(blocks, is_content)
+    content = (block for block, chosen in zip(blocks, is_content, strict=True) if chosen)
+    boxes = {_box_of(holder), *(_box_of(block.element) for block in content)}
+    if holder.first and holder.tag != "article" and blocks[holder.first - 1].element.tag == "h1":
+        yield holder.first - 1
+    for at in range(holder.first, holder.end):
+        text, linked, element = blocks[at]
+        belongs = element.tag in _SET_APART or _box_of(element) in boxes
+        if is_content[at] or element.tag == "h1" or (belongs and 2 * linked <= len(text)):
+            yield at
+
+
+def _holder(blocks: Sequence[Block], is_content: np.ndarray) -> Element:
+    """What the page calls its article, or else the smallest element with most of the content."""
+    running = bounds_of(is_content * [len(block.text) for block in blocks])
+    ancestors = [blocks[running.searchsorted(running[-1] / 2) - 1].element]
+    while ancestors[-1].parent and ancestors[-1].tag != "article":
+        ancestors.append(ancestors[-1].parent)
+    if ancestors[-1].tag != "article":
+        for element in ancestors:
+            is_layout = element.tag == "td" or element.tag not in _PARTS
+            share = (running[element.end] - running[element.first]) / running[-1]
+            if is_layout and share >= _BULK:
+                return element
+    return ancestors[-1]
+
+
+def _box_of(element: Element) -> Element:
+    """The nearest element around a block that serves the layout."""
+    while element.tag in _PARTS:
+        element = element.parent
+    return element

@@ -167,7 +167,7 @@ class ToxicityModel:
         return by_slabs(score, "double", _TEXT)
 
     def _embed(self, reading: Reading, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The input vectors of distinct tokens, their word rows, and their n-gram rows and counts."""
+        """The input vectors of distinct tokens, their word rows, n-gram rows and n-gram counts."""
         words = self.vocabulary.get_indexer(reading.hashes[tokens]) + 1
         counts = reading.gram_bounds[tokens + 1] - reading.gram_bounds[tokens]
         grams = reading.grams[ranges(reading.gram_bounds[tokens], counts)]

@@ -96,7 +96,8 @@ def best_per_query(
 def _best_in_tile(queries: Vectors, candidates: Vectors, search: Search, k: int) -> pa.Table:
     found = [(queries.ids[:0], candidates.ids[:0], candidates.matrix.ravel()[:0])]
     if len(queries.ids) and len(candidates.ids):
-        for query_id, (places, scores) in zip(queries.ids, search(queries, candidates), strict=True):
+        results = search(queries, candidates)
+        for query_id, (places, scores) in zip(queries.ids, results, strict=True):
             best = np.lexsort((places, -scores))[:k]
             found.append((np.full(len(best), query_id), candidates.ids[places[best]], scores[best]))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]

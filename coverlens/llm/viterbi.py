@@ -70,7 +70,7 @@ def _piece_finder(scores: Mapping[str, float]) -> Callable[[str], tuple[str, tup
 
 
 def unigram_step(scores: Mapping[str, float]) -> Step:
-    """Choose the highest sum of scores, in single precision; a tie goes to the longer last piece."""
+    """Choose the highest sum of scores in single precision; ties go to the longer last piece."""
     single = {piece: np.float32(score) for piece, score in scores.items()}
     unknown = min(single.values()) - _UNKNOWN_PENALTY
 
