@@ -5,8 +5,8 @@ the word itself, and one pooled from its character n-grams, which carries over t
 training never saw. Every window of a text is scored, and the text is as toxic as its worst one.
 
 Labels belong to documents, not to windows. Training therefore alternates between finding the worst
-window of each document and learning from those. As there are no pretrained vectors, those of the
-words start from how strongly each word is tied to the toxic class.
+window of each document and learning from those. As there are no pretrained vectors, they start
+from how strongly their word or n-gram is tied to the toxic class.
 """
 
 from dataclasses import dataclass
@@ -29,10 +29,13 @@ ship_with_tasks(__name__)
 
 _TEXT = "make_valid_utf8(string(text))"
 _LETTERS = bytes(value if value > 127 or chr(value).isalnum() else SPACE for value in range(256))
-_GRAM_BYTES, _GRAM_BITS = 5, 18
+_GRAM_BYTES, _GRAM_BITS = 6, 20
 _WINDOWS_AT_ONCE = 512
-# A word's tie to the toxic class counts from this log-likelihood ratio on, and fully from twice it.
-_CHANCE_EVIDENCE = 8.0
+# A vector starts away from zero only if its log-count ratio is above the first of these, and the
+# log-likelihood ratio against chance is above the second. N-grams overlap and so count less.
+_LEAST_RATIO, _LEAST_SURPRISE, _GRAM_WEIGHT = 1.5, 6.0, 0.5
+# A toxic label pulls less and less below this score, so that wrong ones are not learned by heart.
+_DOUBT = 0.3
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,7 @@ class ToxicityTraining:
     batch_windows: int = 96
     learning_rate: float = 0.02
     embedding_rate: float = 0.1
+    word_dropout: float = 0.15
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -99,6 +103,11 @@ class Reading(NamedTuple):
         starts = words.bounds[text] + skipped
         return cls(tokens, words.bounds, hashes, rows, bounds_of(counts), starts, lengths, text)
 
+    def grams_of(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of some tokens, and how many each has."""
+        counts = self.gram_bounds[tokens + 1] - self.gram_bounds[tokens]
+        return self.grams[ranges(self.gram_bounds[tokens], counts)], counts
+
     def windows(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of some windows by position and window, and which of them are not padding."""
         lengths = self.lengths[chosen]
@@ -122,16 +131,19 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         reading = Reading.of(texts, settings.window, settings.stride)
         labels = _without_copies(reading, labels)
-        known, evidence = _word_evidence(reading, labels)
+        texts, words = _distinct_pairs(owners(np.diff(reading.bounds)), reading.tokens)
+        known = np.flatnonzero(np.bincount(words[labels[texts] >= 0]) > 1)
         word_vectors = np.zeros((len(known) + 1, settings.word_size), np.float32)
-        word_vectors[1:, 0] = evidence
-        model = cls(
-            settings,
-            pd.Index(reading.hashes[known]),
-            word_vectors,
-            np.zeros((1 << _GRAM_BITS, settings.character_size), np.float32),
-            initial(settings.word_size + settings.character_size, settings.hidden_size, random),
-        )
+        word_vectors[1:, 0] = _evidence(words, labels[texts], len(reading.hashes))[known]
+
+        grams, counts = reading.grams_of(words)
+        texts, grams = _distinct_pairs(np.repeat(texts, counts), grams)
+        gram_vectors = np.zeros((1 << _GRAM_BITS, settings.character_size), np.float32)
+        gram_vectors[:, 0] = _GRAM_WEIGHT * _evidence(grams, labels[texts], len(gram_vectors))
+
+        inputs = settings.word_size + settings.character_size
+        network = initial(inputs, settings.hidden_size, random)
+        model = cls(settings, pd.Index(reading.hashes[known]), word_vectors, gram_vectors, network)
         if {0, 1} <= set(labels):
             model._learn(reading, labels, random)
         else:
@@ -169,8 +181,7 @@ class ToxicityModel:
     def _embed(self, reading: Reading, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """The input vectors of distinct tokens, their word rows, n-gram rows and n-gram counts."""
         words = self.vocabulary.get_indexer(reading.hashes[tokens]) + 1
-        counts = reading.gram_bounds[tokens + 1] - reading.gram_bounds[tokens]
-        grams = reading.grams[ranges(reading.gram_bounds[tokens], counts)]
+        grams, counts = reading.grams_of(tokens)
         pooled = np.add.reduceat(self.gram_vectors.take(grams, axis=0), bounds_of(counts)[:-1])
         pooled /= np.sqrt(counts)[:, None]
         return np.hstack([self.word_vectors.take(words, axis=0), pooled]), words, grams, counts
@@ -198,20 +209,32 @@ class ToxicityModel:
             for _ in range(settings.steps_per_stage):
                 drawn = [random.choice(pool, settings.batch_windows // 3) for pool in pools]
                 batch = np.concatenate(drawn)
-                self._step(reading, batch, targets[batch], optimiser, pace)
+                by_spelling = random.random() < settings.word_dropout
+                self._step(reading, batch, targets[batch], optimiser, pace, by_spelling)
 
     def _step(
-        self, reading: Reading, batch: np.ndarray, targets: np.ndarray, optimiser: Adam, pace: float
+        self,
+        reading: Reading,
+        batch: np.ndarray,
+        targets: np.ndarray,
+        optimiser: Adam,
+        pace: float,
+        by_spelling: bool,
     ) -> None:
         """One step down the mean cross-entropy of some windows.
 
         The vectors take plain gradient steps, so that a rare word moves less than a common one.
+        A step ``by_spelling`` hides the word vectors, so that the characters must do on their own.
         """
         tokens, present = reading.windows(batch)
         distinct, places = np.unique_inverse(tokens)
         vectors, words, grams, counts = self._embed(reading, distinct)
+        if by_spelling:
+            vectors[:, : self.settings.word_size] = words[:] = 0
         logits, trace = forward(self.network, vectors[places].mT, present, learning=True)
-        slopes = ((sigmoid(logits) - targets) / len(batch)).astype(np.float32)
+        chances = sigmoid(logits)
+        trust = np.where(targets, chances / (chances + _DOUBT * (1 - chances)), 1)
+        slopes = (trust * (chances - targets) / len(batch)).astype(np.float32)
         gradients, to_inputs = backward(self.network, trace, slopes)
         optimiser.step(gradients, pace * self.settings.learning_rate)
 
@@ -254,18 +277,19 @@ def _without_copies(reading: Reading, labels: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _word_evidence(reading: Reading, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of at least two texts, each with its log-count ratio where chance is ruled out."""
-    size = len(reading.hashes)
-    pairs = np.sort(owners(np.diff(reading.bounds)) * size + reading.tokens)
-    text, word = np.divmod(pairs[run_starts(pairs)], max(size, 1))
-    clean, toxic = (np.bincount(word[labels[text] == label], minlength=size) for label in (0, 1))
+def _distinct_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(texts << 32 | items)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _evidence(items: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Each item's log-count ratio towards the toxic class, as far as chance cannot explain it."""
+    clean, toxic = (np.bincount(items[labels == label], minlength=size) for label in (0, 1))
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    known = np.flatnonzero(clean + toxic > 1)
-    clean, toxic = clean[known], toxic[known]
-    evidence = sum(
-        count * np.log(np.maximum(count, 1) / ((clean + toxic) * expected))
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (np.maximum(clean + toxic, 1) * expected))
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     ratio = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    return known, np.clip(evidence / _CHANCE_EVIDENCE - 1, 0, 1) * np.clip(ratio, 0, 3)
+    return np.clip(surprise / _LEAST_SURPRISE - 1, 0, 1) * np.clip(ratio - _LEAST_RATIO, 0, 3)

@@ -149,6 +149,8 @@ def test_held_out_labels_change_no_score(
 )
 def test_the_jobs_are_accurate_on_held_out_documents(spark, medium, job, label):
     scored = job(spark, medium).where("held_out").join(read(spark, medium, "labels"), "doc_id")
-    actual, predicted, scores = np.array(rows(scored, label, "predicted", "score")).T
-    assert roc_auc(actual, scores) > 0.97
+    actual, predicted = np.array(rows(scored, label, "predicted")).T
+    # Some junk is labelled toxic although none of its offensive words is left to tell.
+    telling = scored.where("quality = 1" if label == "toxic" else "true")
+    assert roc_auc(*zip(*rows(telling, label, "score"), strict=True)) > 0.99
     assert predicted[actual == 1].mean() > 0.9 and predicted[actual == 0].mean() < 0.02
