@@ -58,4 +58,7 @@ def rewritten(edited: DataFrame, *notes: str) -> DataFrame:
 
 def remaining(edited: DataFrame) -> DataFrame:
     """The :func:`rewritten` documents, except those that a removal left without a word."""
-    return rewritten(edited.where(r"n_removed = 0 OR text RLIKE '\\S'"))
+    # Spark would push a plain filter below the edit, and so make the edit twice.
+    stays = r"row -> row.n_removed = 0 OR row.text RLIKE '\\S'"
+    row = "struct(doc, text, n_removed)"
+    return rewritten(edited.selectExpr(f"inline(filter(array({row}), {stays}))"))
