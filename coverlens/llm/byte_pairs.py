@@ -1,94 +1,98 @@
 """Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once."""
 
 import json
-from dataclasses import dataclass
-from typing import Self
+from array import array
+from codecs import charmap_decode
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from coverlens.llm.ragged import as_binary, as_lists, bounds_of, from_binary, from_lists, slabs
+from coverlens.llm.ragged import as_lists, from_binary, slabs
 from coverlens.llm.vocabularies import by_distinct_words
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_WHITE_SPACE = b" \t\n\v\f\r"
-# The first bytes of all other characters that may count as white space.
+_BREAKS = b"\t\n\v\f\r"
+# The first bytes of the characters beyond a space and the breaks that may count as white space.
 _MAYBE_WHITE_SPACE = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-_BYTES_PER_CALL = 4096
+_PUNCTUATION = b'.,;:!?)"'
+# The second bytes of the letters of Latin-1, which all begin with 0xC3.
+_ACCENTED_ENDS = bytes(chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha())
+# A word that the tokenizer would not split, of letters that are such in every Unicode version.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ȟΑ-ΡΣ-ωА-я]+$"
+
+# A byte-level model writes the bytes that Latin-1 cannot print as the characters from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_AS_CHARACTERS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value)
+    for value in range(256)
+)
 
 
-@dataclass(frozen=True)
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
+    """Gives the ids that a tokenizer gives for whole texts, without special tokens added.
 
-    A byte-level BPE splits its input before it merges, and never across the start of a word.
-    Texts can therefore be cut there, and words looked up. Any other tokenizer gets whole texts.
+    A byte-level BPE splits its input into words before it merges. Texts can therefore be cut
+    wherever it is sure to split them. Any other kind of tokenizer gets whole texts.
     """
 
-    tokenizer: Tokenizer
-    token_bytes: np.ndarray | None
-    special_starts: bytes
-
-    @classmethod
-    def parse(cls, description: str) -> Self:
-        """Build the encoder from the content of a tokenizer file."""
-        tokenizer, settings = Tokenizer.from_str(description), json.loads(description)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if not _splits_at_words(settings):
-            return cls(tokenizer, None, b"")
-        special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-        tokens = settings["model"]["vocab"] | special
-        token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
-        token_bytes[list(tokens.values())] = [len(token) for token in tokens]
-        return cls(tokenizer, token_bytes, bytes(token[0] for token in special))
+    def __init__(self, description: str) -> None:
+        self._tokenizer, settings = Tokenizer.from_str(description), json.loads(description)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_words = _splits_at_words(settings)
+        self._special = [token["content"].encode() for token in settings["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds; a null text has none."""
-        if self.token_bytes is None:
-            ids = [self._ids(text or "") for text in texts.to_pylist()]
-            return from_lists(pa.array(ids, pa.list_(pa.int32())))
         data, bounds = from_binary(texts)
-        return by_distinct_words(data, bounds, self._word_starts(data), self._encode_words)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The last white-space character before a word, which the tokenizer splits off."""
-        unsure = _among(data[1:], _WHITE_SPACE + _MAYBE_WHITE_SPACE + self.special_starts)
-        return _among(data[:-1], _WHITE_SPACE) & ~unsure
+        starts = self._word_starts(data, bounds) if self._by_words else np.zeros(0, bool)
+        return by_distinct_words(data, bounds, starts, self._encode_words)
+
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The last white space before a word, a word after a break, and punctuation after one."""
+        unsure = b" " + _BREAKS + _MAYBE_WHITE_SPACE + bytes(token[0] for token in self._special)
+        starts = _among(data, b" " + _BREAKS)
+        starts[:-1] &= ~_among(data[1:], unsure)
+        starts[bounds[bounds > 0] - 1] = False
+        starts[1:] |= starts[:-1] & _among(data[:-1], _BREAKS)
+        punctuation = _PUNCTUATION.translate(None, b"".join(self._special))
+        marks = np.flatnonzero(_among(data[2:], punctuation)) + 2
+        accented = (data[marks - 2] == 0xC3) & _among(data[marks - 1], _ACCENTED_ENDS)
+        starts[marks[accented | _among(data[marks - 1], ascii_letters.encode())]] = True
+        return starts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call, and tell their ids apart by the bytes that they cover."""
-        data, bounds = from_binary(words)
-        joins = np.append(self._word_starts(data), False)[bounds[:-1]] & (np.diff(bounds) > 1)
-        joins[[slab.start for slab in slabs(words, _BYTES_PER_CALL)]] = False
-        calls = as_binary(data, bounds[np.append(~joins, True)]).cast(pa.string())
-        ids = np.concatenate([np.array(self._ids(call), np.int32) for call in calls.to_pylist()])
-        return as_lists(ids, bounds_of(self.token_bytes[ids]).searchsorted(bounds))
+        ids, bounds, merge = array("i"), array("i", [0]), self._tokenizer.model.tokenize
+        for slab in slabs(words):
+            whole = pc.match_substring_regex(words[slab].cast(pa.string()), _ONE_PIECE)
+            for word, is_whole in zip(words[slab].to_numpy(False), whole.to_numpy(False)):
+                if is_whole and self._by_words:
+                    tokens = merge(charmap_decode(word, None, _AS_CHARACTERS)[0])
+                    ids.fromlist([token.id for token in tokens])
+                else:
+                    ids.extend(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+                bounds.append(len(ids))
+        return as_lists(np.asarray(ids), np.asarray(bounds))
 
 
 def _splits_at_words(settings: dict) -> bool:
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     alterations = (
         settings["normalizer"],
         splitter.get("add_prefix_space"),
-        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]),
-        *(len(t["content"].split()) != 1 for t in settings["added_tokens"]),
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(alterations)
+        not splitter.get("use_regex", True),
+        settings["model"].get("dropout"),
+        *(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added),
+        *(token["content"].split() != [token["content"]] for token in added),
     )
+    return splitter.get("type") == "ByteLevel" and not any(alterations)
 
 
 def _among(data: np.ndarray, members: bytes) -> np.ndarray:
     table = bytes(value in members for value in range(256))
-    return np.frombuffer(data.tobytes().translate(table), bool)
+    return np.frombuffer(bytearray(data).translate(table), bool)

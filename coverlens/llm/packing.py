@@ -80,7 +80,7 @@ def _first_ids(lots: DataFrame) -> DataFrame:
 def _cut(
     tokenizer: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder.parse(tokenizer.value)
+    encoder = Encoder(tokenizer.value)
     filled = np.zeros(max_length.bit_length(), np.int64)
     for batch in batches:
         for slab in slabs(batch["text"], TEXT_BYTES_AT_ONCE):

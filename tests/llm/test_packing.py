@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,8 +19,8 @@ from tests.support import frame, rows
 
 VOCABULARY = vocabulary_file(jobs.BYTE_PAIR_FILE)
 TOKENIZER = Tokenizer.from_file(str(VOCABULARY))
-ENCODER = Encoder.parse(VOCABULARY.read_text())
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　<'.1é語😀\0", "  ", "the", "'s", "<|endoftext|>"]
+ENCODER = Encoder(VOCABULARY.read_text())
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　<'.,1é×語😀\0", "  ", "the", "'s", "<|endoftext|>"]
 
 
 def plain_ids(text):
@@ -28,6 +28,7 @@ def plain_ids(text):
 
 
 @settings(deadline=None, max_examples=400)
+@example(["a\n\n", "b  ", "c"])
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     found = as_lists(*ENCODER.encode(pa.array(texts, pa.string())))
@@ -36,7 +37,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     other = vocabulary_file("word_bpe_49k.json")
-    ids, _ = Encoder.parse(other.read_text()).encode(pa.array(["Two  Words", None]))
+    ids, _ = Encoder(other.read_text()).encode(pa.array(["Two  Words", None]))
     expected = Tokenizer.from_file(str(other)).encode("Two  Words", add_special_tokens=False)
     assert ids.tolist() == expected.ids
 
