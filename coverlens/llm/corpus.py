@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.functions.sql import quoted
-from coverlens.operators.joins import fits_broadcast
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -39,10 +38,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     """Put each document, as the struct ``doc``, beside the one row of findings for its id.
 
     The struct keeps the caller's columns apart from those of the findings, whatever their names.
-    Findings too large for a broadcast are hashed, so that the texts are never sorted.
+    Findings grow with the corpus, so they are never broadcast. They are the hashed side of the
+    join, so the texts are shuffled once and not sorted.
     """
-    findings = findings.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash")
-    return docs.selectExpr("doc_id", "struct(*) AS doc").join(findings, "doc_id", how)
+    whole = docs.selectExpr("doc_id", "struct(*) AS doc")
+    return whole.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
 def rewritten(edited: DataFrame, *notes: str) -> DataFrame:
