@@ -109,8 +109,8 @@ def _classes(docs: DataFrame, rule: Similarity, entries_per_chunk: int) -> DataF
 
 def _shingle_sets(texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """Each document's set size, with the set and its digest if it may have a partner."""
-    spans = repeated_spans(texts, partial(_as_windows, rule.shingle_words), width=1)
-    shared = scratch.table(spans.selectExpr("doc_id", f"{covered('spans')} AS shared"))
+    spans = repeated_spans(texts, partial(_as_windows, rule.shingle_words), 1, scratch)
+    shared = spans.selectExpr("doc_id", f"{covered('spans')} AS shared")
     described = by_slabs(partial(_describe, rule), _SET, "string(doc.text)", "coalesce(shared, 0)")
     return scratch.table(
         with_findings(texts, shared)

@@ -1,7 +1,6 @@
 """Each corpus operator applied to a whole table of a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverlens.llm.collisions import nearest_by_cosine
 from coverlens.llm.corpus import read
@@ -11,7 +10,7 @@ from coverlens.llm.packing import pack_documents
 from coverlens.llm.quality import QualityTraining, fit_quality
 from coverlens.llm.segment_bounds import top_inner_products
 from coverlens.llm.sentence_pieces import decode_ids, encode_texts
-from coverlens.llm.substrings import WINDOW_WORDS, remove_repeated_passages, single_spaced
+from coverlens.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from coverlens.llm.supervision import Holdout
 from coverlens.llm.tag_paths import extract_main_text
 from coverlens.llm.toxicity import ToxicityTraining, fit_toxicity
@@ -122,8 +121,8 @@ def substring_dedup(
 ) -> DataFrame:
     """Count the words that repeated passages take from each document, and digest the rest."""
     cut = remove_repeated_passages(read(spark, source_dir, "documents"), width)
-    digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest)
+    spaced = r"trim(regexp_replace(coalesce(text, ''), '\\s{2,}|[\\t-\\r]', ' '))"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
 
 
 def line_dedup(

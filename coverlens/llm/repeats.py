@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.ragged import as_lists, run_starts, slabs
-from coverlens.session import ship_with_tasks, shuffle_partitions
+from coverlens.session import configured, ship_with_tasks, shuffle_partitions
+from coverlens.workspace import Scratch
 
 ship_with_tasks(__name__)
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
 WINDOWS_AT_ONCE = 1 << 20
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _PARCEL = "bucket int, size int, keys binary, doc_ids binary, places binary"
 _SPANS = "doc_id bigint, spans array<struct<start: int, end: int>>"
 
@@ -54,7 +56,10 @@ class Windows(NamedTuple):
 
 
 def repeated_spans(
-    docs: DataFrame, windows_of: Callable[[np.ndarray, pa.Array], Windows], width: int
+    docs: DataFrame,
+    windows_of: Callable[[np.ndarray, pa.Array], Windows],
+    width: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """For each document with repeated windows, the maximal ``spans`` of places that they cover.
 
@@ -64,13 +69,15 @@ def repeated_spans(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     buckets = max(ceil(size / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    return (
+    spans = (
         texts.mapInArrow(partial(_send, windows_of, buckets), _PARCEL)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_count, buckets), _PARCEL)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_merge, width), _SPANS)
     )
+    with configured(docs.sparkSession, _SMALL_BATCHES):
+        return scratch.table(spans)
 
 
 def covered(spans: str) -> str:

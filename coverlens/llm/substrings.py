@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from coverlens.llm.corpus import identified, remaining, rewritten, with_findings
 from coverlens.llm.ragged import as_binary, bounds_of, by_slabs, from_binary, owners, ranges
@@ -54,16 +54,11 @@ def remove_repeated_passages(
     return rewritten(edited, *notes) if report else remaining(edited)
 
 
-def single_spaced(text: str) -> Column:
-    """The words of a text joined by one space, as UTF-8 bytes; empty for a null text."""
-    return by_slabs(lambda texts: Words.of(texts).joined(), "binary", text)
-
-
 def _passages(docs: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("A window needs at least one word.")
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(scratch.table(repeated_spans(docs, partial(_windows, width), width)))
+        return materialize(repeated_spans(docs, partial(_windows, width), width, scratch))
 
 
 def _windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:

@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from coverlens.llm.ragged import as_binary, bounds_of, from_binary, owners, ranges
+from coverlens.llm.ragged import bounds_of, from_binary, owners, ranges
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -86,11 +86,3 @@ class Words:
         placed = mixed(rest + skipped.view(np.uint64) * _GOLDEN)
         sums[long] += np.add.reduceat(placed, bounds_of(further)[:-1])
         return mixed(sums + self.lengths.view(np.uint64))
-
-    def joined(self) -> pa.BinaryArray:
-        """The words of each text with one space between them."""
-        followed = np.ones(len(self.starts), bool)
-        followed[self.bounds[1:][self.counts > 0] - 1] = False
-        kept = self.data != SPACE
-        kept[(self.starts + self.lengths)[followed]] = True
-        return as_binary(self.data[kept], bounds_of(self.lengths + followed)[self.bounds])

@@ -14,12 +14,17 @@ from tests.support import frame, rows
 TEXTS = st.lists(st.none() | st.text("aAb\0é  \t\n\v\f\r", max_size=30), max_size=6)
 
 
+def spelled(words):
+    places = zip(words.starts, words.lengths, strict=True)
+    return [bytes(words.data[start : start + length]).decode() for start, length in places]
+
+
 @given(TEXTS)
 def test_words_are_the_runs_between_ascii_white_space(texts):
     words = Words.of(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [WORD.findall(text or "") for text in texts]
     assert words.counts.tolist() == [len(own) for own in expected]
-    assert words.joined().to_pylist() == [" ".join(own).encode() for own in expected]
+    assert spelled(words) == [word for own in expected for word in own]
 
 
 @given(st.lists(st.text("a\0", min_size=1, max_size=26), max_size=40))
@@ -29,7 +34,7 @@ def test_hashes_are_equal_only_for_equal_words(words):
 
 
 def test_lower_case_folds_only_ascii_letters():
-    assert Words.of(pa.array(["ÄbC Z"]), LOWER_CASE).joined().to_pylist() == ["Äbc z".encode()]
+    assert spelled(Words.of(pa.array(["ÄbC Z"]), LOWER_CASE)) == ["Äbc", "z"]
 
 
 @given(st.lists(st.sampled_from("ab"), min_size=4, max_size=60))
