@@ -9,7 +9,7 @@ from coverlens.llm.lines import Boilerplate, remove_boilerplate_lines
 from coverlens.llm.packing import pack_documents
 from coverlens.llm.quality import QualityTraining, fit_quality
 from coverlens.llm.segment_bounds import top_inner_products
-from coverlens.llm.sentence_pieces import decode_ids, encode_texts
+from coverlens.llm.sentence_pieces import encode_texts
 from coverlens.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from coverlens.llm.supervision import Holdout
 from coverlens.llm.tag_paths import extract_main_text
@@ -47,10 +47,8 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Encode each document with SentencePiece, and say whether its ids decode to the same text."""
     model = vocabulary_file(SENTENCE_PIECE_FILE, tokenizer_dir)
-    encoded = encode_texts(read(spark, source_dir, "documents"), model)
-    return decode_ids(encoded, model, "decoded").selectExpr(
-        "doc_id", "ids", "bigint(array_size(ids)) AS n_tokens", "decoded <=> text AS round_trip"
-    )
+    encoded = encode_texts(read(spark, source_dir, "documents"), model, verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(array_size(ids)) AS n_tokens", "round_trip")
 
 
 def packed_sequences(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from coverlens.functions.sql import quoted
 from coverlens.llm.ragged import as_binary, as_lists, from_binary, from_lists, slabs
 from coverlens.llm.viterbi import merge_step, segment_sorted, unigram_step
 from coverlens.llm.vocabularies import TEXT_BYTES_AT_ONCE, by_distinct_words
@@ -29,19 +30,31 @@ MARK = "▁"
 _ROWS_DECODED_AT_ONCE = 256
 
 
-def encode_texts(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str | Path, *, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of each row's ``text``, replacing a column of that name.
 
     A null text has null ids and an empty one has none. A character without a piece becomes its
     bytes if the model has pieces for bytes, and else the unknown id. Every row is encoded on its
-    own, repeated or not, and nothing is shuffled.
+    own, repeated or not, and nothing is shuffled. With ``verify``, the same task decodes the ids
+    again, and ``round_trip`` says whether that gave the text back.
     """
     model = _shared(docs, model_file)
+    added = {"ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
 
+    @F.arrow_udf(", ".join(map(" ".join, added.items())))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Codec(model.value).encode, batches)
+        codec = Codec(model.value)
+        for texts in batches:
+            for slab in slabs(texts, TEXT_BYTES_AT_ONCE // 2):
+                columns = {"ids": codec.encode(texts[slab])}
+                if verify:
+                    same = pc.equal(codec.decode(columns["ids"]), texts[slab])
+                    columns["round_trip"] = same.fill_null(True)
+                yield pa.record_batch(columns).to_struct_array()
 
-    return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(F.expr("string(text)")))
+    both = docs.select(F.struct("*").alias("doc"), encode(F.expr("string(text)")).alias("new"))
+    kept = (f"doc.{quoted(name)}" for name in docs.columns if name.lower() not in added)
+    return both.select(*kept, "new.*")
 
 
 def decode_ids(encoded: DataFrame, model_file: str | Path, name: str = "text") -> DataFrame:
@@ -87,8 +100,11 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A column of ids for a column of texts."""
-        parts = [self._encode_slab(texts[slab]) for slab in slabs(texts, TEXT_BYTES_AT_ONCE // 2)]
-        return _null_where(pa.concat_arrays(parts), texts)
+        raw = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+        marked = (self._processor.normalize(text) or b"" for text in raw)
+        data, bounds = from_binary(pa.array(marked, pa.large_binary()))
+        ids = by_distinct_words(data, bounds, _word_starts(data), self._encode_words)
+        return _null_where(as_lists(*ids), texts)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """A column of texts for a column of ids."""
@@ -96,12 +112,6 @@ class Codec:
         parts = [self._decode_slab(ids.slice(start, _ROWS_DECODED_AT_ONCE)) for start in starts]
         return _null_where(pa.concat_arrays(parts), ids)
 
-    def _encode_slab(self, texts: pa.Array) -> pa.ListArray:
-        raw = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-        marked = (self._processor.normalize(text) or b"" for text in raw)
-        data, bounds = from_binary(pa.array(marked, pa.large_binary()))
-        return as_lists(*by_distinct_words(data, bounds, _word_starts(data), self._encode_words))
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
         trie = words.take(order).cast(pa.string())
