@@ -13,7 +13,7 @@ log = logging.getLogger("coverlens")
 
 
 def publish_report(output: Folder, job: str, **parts: DataFrame | Any) -> None:
-    """Publish a job's report as the next version of ``<output>/reports/<job>``.
+    """Publish a job's report as ``<output>/reports/<job>``, in place of any earlier one.
 
     A part that is a DataFrame becomes a Parquet table, and any other a JSON file.
     """

@@ -11,7 +11,7 @@ from coverlens.functions.text import latin1
 from coverlens.operators.reshape import columns_of
 from coverlens.sources.storage import Folder
 
-# Fields may hold line breaks, so one task reads a whole file. This keeps such tasks short.
+# Where fields may hold line breaks, one task reads a whole file. This keeps such tasks short.
 ROWS_PER_FILE = 1_000_000
 
 # A Unicode non-character. As the reader's null token it keeps a quoted "" apart from null.
@@ -24,7 +24,8 @@ class CsvFormat:
 
     An empty field is null. No word is, unless it is named as ``null_token``: 'NA' is a country.
     With ``keep_empty``, empty text is quoted and so stays apart from null. A character that the
-    encoding lacks is written as '?'.
+    encoding lacks is written as '?'. Unless fields may hold ``line_breaks``, a large file is read
+    by many tasks.
     """
 
     separator: str = ","
@@ -32,6 +33,7 @@ class CsvFormat:
     date_format: str = ISO_DAY
     null_token: str = ""
     keep_empty: bool = True
+    line_breaks: bool = False
 
     def _options(self) -> dict[str, str | bool]:
         return {
@@ -52,7 +54,7 @@ class CsvFormat:
         """
         reader = folder.spark.read.schema(schema).options(
             **self._options(),
-            multiLine=True,
+            multiLine=self.line_breaks,
             enforceSchema=False,
             enableDateTimeParsingFallback=False,
             nullValue=self.null_token or (_NO_NULL_TOKEN if self.keep_empty else ""),
@@ -60,7 +62,7 @@ class CsvFormat:
         return reader.csv(folder.current().path)
 
     def publish(self, df: DataFrame, folder: Folder) -> DataFrame:
-        """Publish ``df`` as the next version of an export and return what the files hold."""
+        """Publish ``df`` as an export, in place of any earlier one, and return what it holds."""
         writer = df.write.options(
             **self._options(),
             lineSep="\n",
@@ -71,9 +73,9 @@ class CsvFormat:
         return self.read(folder.publish(lambda staged: writer.csv(staged.path)), df.schema)
 
 
-LATIN1_CSV = CsvFormat(encoding="ISO-8859-1", keep_empty=False)
-UTF8_CSV = CsvFormat()
-SEMICOLON_CSV = CsvFormat(separator=";")
+LATIN1_CSV = CsvFormat(encoding="ISO-8859-1", keep_empty=False, line_breaks=True)
+UTF8_CSV = CsvFormat(line_breaks=True)
+SEMICOLON_CSV = CsvFormat(separator=";", line_breaks=True)
 
 
 def as_latin1(df: DataFrame) -> DataFrame:

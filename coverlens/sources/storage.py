@@ -1,7 +1,8 @@
 """Publishing results so that a stopped job never leaves a half-written table in sight.
 
-Everything is written aside and then renamed into place. Nothing is overwritten or deleted: a
-rerun adds a newer version, and how long older ones are kept is up to the owner of the folder.
+Everything is written aside and then renamed into place, so a published folder holds just the
+current files and any reader can use it. Nothing is overwritten or deleted: what a rerun replaces
+is kept in ``_history`` beside the folder, for as long as the owner of that likes.
 Each table expects one writer at a time and a file system that renames folders atomically.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from coverlens.workspace import scratch_path
 
 VERSION = "version"
+_PUBLISHED = "_PUBLISHED"
 _A_CENTURY = "36500d"
 
 
@@ -81,19 +83,42 @@ class Folder:
         return self.adopt(name, staged)
 
     def publish(self, fill: Callable[[Self], object]) -> Self:
-        """Replace what the folder holds, as a whole, by adding its next version."""
-        return self.add(f"{VERSION}={max(self.numbers(VERSION), default=0) + 1}", fill)
+        """Replace what was published here, as a whole; ``fill`` writes the new content."""
+        if self.exists() and not self._is_marked():
+            raise FileExistsError(f"{self.path} is not a published result, so it is not replaced.")
+        staged = self._parent.staging()
+        fill(staged)
+        self._file_system.create((staged / _PUBLISHED)._location).close()
+        if self.exists():
+            number = max(self.history.numbers(VERSION), default=0) + 1
+            self.history.adopt(f"{VERSION}={number}", self)
+        self._parent.adopt(self._location.getName(), staged)
+        return self
+
+    @property
+    def history(self) -> Self:
+        """The folder of the replaced versions, as ``version=1``, ``version=2`` and so on."""
+        return self._parent / "_history" / self._location.getName()
 
     def is_published(self) -> bool:
-        """Whether the folder holds a complete version."""
-        return bool(self.numbers(VERSION))
+        """Whether a complete version can be read."""
+        return self._is_marked() or bool(self.history.numbers(VERSION))
 
     def current(self) -> Self:
-        """The newest version, or the location itself if it is not a versioned folder."""
-        versions = self.numbers(VERSION)
-        if not versions and not self.names():
-            raise FileNotFoundError(f"Nothing has been published at {self.path}.")
-        return self / f"{VERSION}={versions[-1]}" if versions else self
+        """The location itself or, if a job stopped while replacing it, its last version."""
+        if self.exists():
+            return self
+        if versions := self.history.numbers(VERSION):
+            return self.history / f"{VERSION}={versions[-1]}"
+        raise FileNotFoundError(f"Nothing has been published at {self.path}.")
+
+    @cached_property
+    def _parent(self) -> Self:
+        parent = self._file_system.makeQualified(self._location).getParent()
+        return type(self)(self.spark, parent.toString())
+
+    def _is_marked(self) -> bool:
+        return (self / _PUBLISHED).exists()
 
     def stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that arrive here, however old their time stamps are."""
@@ -125,9 +150,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 
 def publish_table(df: DataFrame, folder: Folder) -> DataFrame:
-    """Publish ``df`` as the next version of a Parquet table and return the stored rows."""
-    version = folder.publish(lambda staged: df.write.parquet(staged.path))
-    return folder.spark.read.schema(df.schema).parquet(version.path)
+    """Publish ``df`` as a Parquet table and return the stored rows."""
+    folder.publish(lambda staged: df.write.parquet(staged.path))
+    return folder.spark.read.schema(df.schema).parquet(folder.path)
 
 
 def read_table(folder: Folder) -> DataFrame:

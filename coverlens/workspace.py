@@ -74,10 +74,14 @@ class Scratch:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
+    def path(self) -> str:
+        """A new path in the block's folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def table(self, df: DataFrame) -> DataFrame:
         """Store ``df`` and release the shuffle files behind it, which nothing needs any more."""
         with configured(self._spark, _RELEASE_SHUFFLES):
-            return _stored(df, f"{self._folder}/{uuid.uuid4().hex}")
+            return _stored(df, self.path())
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coverlens.operators import joins
-from coverlens.session import build_session
+from coverlens.session import build_session, configured
 from coverlens.sources.storage import Folder
 from tests.awkward import write_awkward_copy
 
@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,9 +72,5 @@ def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Ite
         "spark.sql.shuffle.partitions": "5",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with configured(spark, settings):
+        yield

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from coverlens import workspace
 from coverlens.plans import loading
+from coverlens.session import configured
 from coverlens.sources.adjustments import parse_adjustments, read_adjustment_folder
 from coverlens.sources.batches import BatchTable, UpsertTable
 from coverlens.sources.countries import parse_country_lists
@@ -56,6 +57,15 @@ def test_a_foreign_file_with_windows_line_ends_and_a_null_word(spark, tmp_path):
     assert rows(read) == [("007", None, None), ("NA", day("2020-02-01"), "Müller")]
 
 
+def test_one_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_bytes(b"no,s\n" + b"".join(b'%d,"\xe9, %d"\n' % (no, no) for no in range(2000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = CsvFormat(encoding="ISO-8859-1").read(Folder(spark, str(path)), "no int, s string")
+        assert rows(read) == [(no, f"é, {no}") for no in range(2000)]
+        assert len(set(rows(read, "spark_partition_id() AS task"))) > 4
+
+
 def test_a_header_in_another_order_is_an_error(spark, folder):
     LATIN1_CSV.publish(frame(spark, "a string, b string", [("x", "y")]), folder)
     with pytest.raises(Py4JJavaError, match="header"):
@@ -72,7 +82,22 @@ def test_a_stopped_job_leaves_the_published_table_as_it_was(spark, folder):
         folder.publish(stop_after_writing(spark.range(9)))
     assert read_table(folder).count() == 2
     publish_table(spark.range(3), folder)
-    assert read_table(folder).count() == 3
+    assert rows(read_table(folder)) == rows(spark.read.parquet(folder.path)) == rows(spark.range(3))
+    assert rows(spark.read.parquet(folder.history.path)) == [(0, 1), (1, 1)]
+
+
+def test_a_stop_between_the_two_renames_loses_nothing(spark, folder):
+    publish_table(spark.range(2), folder)
+    folder.history.adopt("version=1", folder)
+    assert folder.is_published() and read_table(folder).count() == 2
+    assert publish_table(spark.range(3), folder).count() == read_table(folder).count() == 3
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, folder):
+    spark.range(2).write.parquet(folder.path)
+    with pytest.raises(FileExistsError, match="not a published result"):
+        publish_table(spark.range(3), folder)
+    assert read_table(folder).count() == 2
 
 
 def test_a_batch_is_taken_only_once(spark, folder):
@@ -101,6 +126,13 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_scratch_tables_go_with_their_block_and_others_stay(spark):
+    with workspace.Scratch(spark) as scratch:
+        passing = scratch.table(spark.range(9).repartition(2))
+        kept, files = workspace.materialize(passing), passing.inputFiles()
+    assert kept.count() == 9 and not any(Folder(spark, path).exists() for path in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://host", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
