@@ -5,7 +5,6 @@ from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coverlens.functions.dates import utc_day
 from coverlens.functions.insurance import IS_CLAIM
@@ -13,7 +12,7 @@ from coverlens.functions.numbers import MONEY_TOTAL, join_cents, ratio, split_ce
 from coverlens.functions.sql import exprs, literal, literal_array
 from coverlens.functions.text import flag
 from coverlens.marts.ledger import PAYOUT_AMOUNT, PAYOUT_DAYS, PREMIUM_AMOUNT
-from coverlens.operators.joins import fits_broadcast, with_known_size
+from coverlens.operators.joins import lookup, with_known_size
 from coverlens.settings import AS_OF, HISTORY_FLOOR
 
 _MONEY = {
@@ -37,8 +36,13 @@ _PARTS = {
 }
 
 
+def is_counted(floor: date = HISTORY_FLOOR) -> str:
+    """Whether a ledger line enters the roll-ups."""
+    return f"contract_id IS NOT NULL AND period_start > {literal(floor)}"
+
+
 def _counted_parts(ledger: DataFrame, floor: date) -> DataFrame:
-    counted = ledger.where(f"contract_id IS NOT NULL AND period_start > {literal(floor)}")
+    counted = ledger.where(is_counted(floor))
     parts = (f"{part} AS {name}" for name, part in _PARTS.items())
     return counted.selectExpr("contract_id", "period_start", *parts)
 
@@ -88,26 +92,25 @@ def contract_totals(
 
 
 def roll_up(
-    ledger: DataFrame, master: DataFrame, as_of: date = AS_OF, *, floor: date = HISTORY_FLOOR
+    ledger: DataFrame,
+    master: DataFrame,
+    as_of: date = AS_OF,
+    *,
+    floor: date = HISTORY_FLOOR,
+    line_counts: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`contract_totals` plus each contract's own last active year.
 
     That third horizon makes ended and running contracts comparable. Unless its start days can be
-    broadcast, lines are first added up per contract and day, so that even the largest contract
-    brings only a calendar's worth of rows to the join.
+    broadcast, the narrow lines are shuffled once, with the largest contracts salted, and what is
+    shuffled after that is about a row per contract. ``line_counts`` says which those are.
     """
-    parts = _counted_parts(ledger, floor)
     starts = with_known_size(
         master.selectExpr("contract_id", "add_months(ref_date, -12) AS active_after")
     )
-    if fits_broadcast(starts):
-        starts = F.broadcast(starts)
-    else:
-        sums = exprs(*(f"sum({name}) AS {name}" for name in _PARTS))
-        parts = parts.groupBy("contract_id", "period_start").agg(*sums)
+    parts = lookup(_counted_parts(ledger, floor), starts, ["contract_id"], key_counts=line_counts)
     horizons = _calendar_horizons(as_of) | {"active_year": "period_start > active_after"}
-    measures = _per_contract(parts.join(starts, "contract_id", "left"), horizons)
-    return measures.selectExpr("*", f"{literal(as_of)} AS update_date")
+    return _per_contract(parts, horizons).selectExpr("*", f"{literal(as_of)} AS update_date")
 
 
 def history(ledger: DataFrame, master: DataFrame, days: Sequence[date]) -> DataFrame:

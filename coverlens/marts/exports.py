@@ -13,11 +13,11 @@ from coverlens.functions.insurance import IS_PREMIUM
 from coverlens.functions.sql import assign, is_in, literal
 from coverlens.functions.text import code_pseudonym
 from coverlens.marts.activity import roll_up
-from coverlens.marts.ledger import AGE_AT_PREMIUM, POLICY_AGE_AT_PREMIUM
+from coverlens.marts.ledger import AGE_AT_PREMIUM, POLICY_AGE_AT_PREMIUM, Census
 from coverlens.marts.policies import Tables, master_list
 from coverlens.marts.products import catalogue
 from coverlens.marts.pseudonyms import number_contracts
-from coverlens.operators.joins import lookup
+from coverlens.operators.joins import count_keys, lookup
 from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
 from coverlens.workspace import materialize
@@ -72,15 +72,20 @@ def contract_table(master: DataFrame, activity: DataFrame, pseudonyms: DataFrame
 def contract_table_from(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """:func:`contract_table` straight from the raw tables."""
     ledger = tables["ledger"]
-    master, pseudonyms = in_parallel(
-        ledger.sparkSession,
-        [lambda: materialize(master_list(tables, as_of)), lambda: number_contracts(ledger)],
+
+    def count_and_number() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(count_keys(ledger, ["contract_id"]))
+        return counts, number_contracts(counts)
+
+    master, (counts, pseudonyms) = in_parallel(
+        ledger.sparkSession, [lambda: materialize(master_list(tables, as_of)), count_and_number]
     )
-    return contract_table(master, roll_up(ledger, master, as_of), pseudonyms)
+    return contract_table(master, roll_up(ledger, master, as_of, line_counts=counts), pseudonyms)
 
 
 def premium_table(
     ledger: DataFrame,
+    census: Census,
     contract_pseudonyms: DataFrame,
     product_pseudonyms: DataFrame,
     main_product: str = FOCUS_MAIN_PRODUCT,
@@ -93,8 +98,10 @@ def premium_table(
     )
     names = product_pseudonyms.where(of_product).select("main_product_name", "pseudonym")
     refs = contract_pseudonyms.select("contract_id", "contract_ref")
-    lines = lookup(lines, names, ["main_product_name"], "inner")
-    lines = lookup(lines, refs, ["contract_id"], "inner")
+    per_name = census.main_products.where(of_product).drop("main_product_code")
+    for pseudonyms, counts in (names, per_name), (refs, census.contracts):
+        key = counts.columns[:1]
+        lines = lookup(lines, pseudonyms, key, "inner", key_counts=counts, salt_by=["entry_id"])
     derived = {
         "main_product_name": "pseudonym",
         "premium_amount": "net_amount",

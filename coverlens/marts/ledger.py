@@ -1,9 +1,13 @@
 """Premium and claim lines in one form."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from coverlens.functions.dates import completed_years
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
+from coverlens.functions.sql import exprs
+from coverlens.workspace import materialize
 
 AGE_AT_PREMIUM = completed_years("birth_date", "period_start")
 POLICY_AGE_AT_PREMIUM = completed_years("start_date", "period_start")
@@ -41,3 +45,21 @@ def normalize(ledger: DataFrame) -> DataFrame:
         f"{_by_kind('age_at_treatment', 'age_at_premium')} AS line_age",
         f"{_by_kind('policy_age_at_treatment', 'policy_age_at_premium')} AS line_policy_age",
     )
+
+
+class Census(NamedTuple):
+    """The ``count`` of ledger lines per contract id, and per main product code and name."""
+
+    contracts: DataFrame
+    main_products: DataFrame
+
+
+def take_census(ledger: DataFrame) -> Census:
+    """Find in one pass what has to be given a pseudonym, and which join keys are hot."""
+    sets = ["contract_id"], ["main_product_code", "main_product_name"]
+    counts = materialize(
+        ledger.groupingSets(sets, *sets[0], *sets[1]).agg(
+            *exprs("grouping(contract_id) AS set_no", "count(*) AS count")
+        )
+    )
+    return Census(*(counts.where(f"set_no = {no}").select(*sets[no], "count") for no in (0, 1)))

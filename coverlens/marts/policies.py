@@ -13,6 +13,7 @@ from coverlens.sources.storage import Folder, publish_table, read_table
 from coverlens.workspace import materialize
 
 IS_CONCLUDED = "sign_date IS NOT NULL AND cancel_date IS NULL"
+IS_CUSTOMER_GROUP = "NOT contains(lower(group_name), 'test')"
 TERMINATED = flag("notice_date IS NOT NULL")
 
 
@@ -29,7 +30,7 @@ def has_ended(as_of: date) -> str:
 
 def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FLOOR) -> DataFrame:
     """Signed contracts of real customers with their person, product and status on ``as_of``."""
-    customer_groups = tables["person_groups"].where("NOT contains(lower(group_name), 'test')")
+    customer_groups = tables["person_groups"].where(IS_CUSTOMER_GROUP)
     holders = (
         tables["holder_addresses"]
         .groupBy("holder_id")
@@ -44,7 +45,8 @@ def master_list(tables: Tables, as_of: date = AS_OF, *, floor: date = HISTORY_FL
 
     concluded = tables["policies"].where(f"{IS_CONCLUDED} AND start_date >= {literal(floor)}")
     contracts = lookup(concluded, insured, ["insured_id"], "inner")
-    per_holder, per_product = (count_keys(concluded, [key]) for key in ("holder_id", "product_code"))
+    per_holder = count_keys(concluded, ["holder_id"])
+    per_product = count_keys(concluded, ["product_code"])
     contracts = lookup(contracts, holders, ["holder_id"], "inner", key_counts=per_holder)
     return lookup(contracts, products, ["product_code"], key_counts=per_product).selectExpr(
         "contract_id",

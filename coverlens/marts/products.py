@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from coverlens.functions.sql import exprs
 from coverlens.functions.text import code_pseudonym, flag, product_family
 from coverlens.marts.policies import IS_CONCLUDED, has_ended
-from coverlens.operators.joins import lookup
+from coverlens.operators.joins import lookup, with_known_size
 from coverlens.settings import AS_OF
 
 HEALTH_CATEGORY = 1
@@ -22,12 +22,12 @@ def catalogue(products: DataFrame, product_groups: DataFrame) -> DataFrame:
 
 def name_map(products: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each product's lasting pseudonym beside the names its main product was booked under."""
-    booked_names = (
+    booked_names = with_known_size(
         ledger.where("main_product_name <> ''")
         .selectExpr("main_product_code", "main_product_name AS ledger_name")
         .distinct()
     )
-    return products.join(booked_names, "main_product_code", "left").selectExpr(
+    return lookup(products, booked_names, ["main_product_code"]).selectExpr(
         "product_code",
         "short_name",
         "main_product_code",

@@ -32,15 +32,16 @@ def number_contracts(ledger: DataFrame) -> DataFrame:
 def extend_register(folder: Folder, lines: DataFrame, load_no: int) -> DataFrame:
     """Number the contracts of a load that a stored register lacks, and return the register.
 
-    Earlier numbers never change. A load is stored whole or not at all, and only once.
+    Earlier numbers never change. The new ones are stored together or not at all, so a load can be
+    applied again, also after it has grown.
     """
     register = BatchTable(folder, _REGISTER_SCHEMA)
-    if not register.holds(load_no):
-        known = register.read()
-        last_ordinal = known.agg(F.max("ordinal")).first()[0] or 0
-        unseen = _contract_ids(lines).join(known, "contract_id", "left_anti")
-        added = _numbered(unseen, start=last_ordinal + 1)
-        register.append(load_no, added.withColumn("load_no", F.lit(load_no)))
+    known = register.read()
+    last_ordinal = known.agg(F.max("ordinal")).first()[0] or 0
+    unseen = _contract_ids(lines).join(known, "contract_id", "left_anti")
+    added = _numbered(unseen, start=last_ordinal + 1).withColumn("load_no", F.lit(load_no))
+    if not added.isEmpty():
+        register.append(max(register.batches(), default=0) + 1, added)
     return register.read()
 
 

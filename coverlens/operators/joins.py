@@ -70,10 +70,10 @@ def lookup(
         # rows. Unlike a row's position, both stay the same when a lost task is run again.
         content = salt_by or [name for name, kind in facts.dtypes if "map<" not in kind]
         hashed = ", ".join(["spark_partition_id()", *map(quoted, content)])
-        salt = f"pmod(xxhash64({hashed}), _slices) AS _salt"
+        salt = f"pmod(xxhash64({hashed}), _salts) AS _salt"
         facts = _salted(facts, on, hot_keys, salt)
         dimension = _salted(
-            dimension, list(keys.values()), hot_keys, "explode(sequence(0, _slices - 1)) AS _copy"
+            dimension, list(keys.values()), hot_keys, "explode(sequence(0, _salts - 1)) AS _copy"
         )
         conditions.append("_salt = _copy")
     joined = facts.join(dimension, F.expr(all_of(conditions)), how)
@@ -100,7 +100,7 @@ def _salted(df: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: str) ->
     columns = [quoted(name) for name in df.columns]
     return (
         df.join(F.broadcast(hot_keys), F.expr(same_key), "left")
-        .selectExpr(*columns, "coalesce(_hot_slices, 1) AS _slices")
+        .selectExpr(*columns, "coalesce(_hot_slices, 1) AS _salts")
         .selectExpr(*columns, salt)
     )
 

@@ -7,14 +7,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.functions.dates import utc_day
-from coverlens.functions.sql import literal, quoted
-from coverlens.marts import activity, exports, ledger, policies, products, pseudonyms
+from coverlens.functions.sql import exprs, literal, quoted
+from coverlens.marts import (
+    activity,
+    exports,
+    ledger,
+    policies,
+    products,
+    pseudonyms,
+    reconciliation,
+)
 from coverlens.operators.numbering import top_ranked
 from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
 from coverlens.sources.csv_files import LATIN1_CSV, as_latin1
 from coverlens.sources.storage import Folder, output_folder
 from coverlens.sources.tables import RawTables
+from coverlens.workspace import materialize
 
 __all__ = [
     "ledger_normalize",
@@ -30,6 +39,7 @@ __all__ = [
     "product_activity",
     "contract_features_export",
     "premium_extract",
+    "export_reconciliation",
     "product_export",
     "mart_refresh",
     "refresh_policy_snapshot",
@@ -144,16 +154,25 @@ def premium_extract(
     product_groups: Sequence[str] = HEALTH_GROUPS,
 ) -> DataFrame:
     """Export the pseudonymised premium lines of one main product, as Latin-1 CSV."""
-    refs, names = in_parallel(
-        spark,
-        [partial(job, spark, source_dir) for job in (contract_pseudonyms, product_pseudonyms)],
-    )
-    lines = exports.premium_table(
-        RawTables(spark, source_dir)["ledger"], refs, names, main_product, product_groups
-    )
+    booked = RawTables(spark, source_dir)["ledger"]
+    census = ledger.take_census(booked)
+    refs, names = in_parallel(spark, _numberings(census).values())
+    lines = exports.premium_table(booked, census, refs, names, main_product, product_groups)
     return LATIN1_CSV.publish(lines, output_folder(spark, output_dir) / PREMIUM_EXPORT)
 
 
+def _numberings(census: ledger.Census) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "contract_pseudonyms": partial(pseudonyms.number_contracts, census.contracts),
+        "product_pseudonyms": partial(pseudonyms.number_main_products, census.main_products),
+    }
+
+
+def export_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account for every contract and ledger line, and show what the export leaves out."""
+    return reconciliation.outcomes(RawTables(spark, source_dir))
+
+
 def product_export(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -190,16 +209,18 @@ def mart_refresh(
 
 def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> None:
     """Write the basic marts, then the two exports that are made from the written ones."""
-    source = (tables.spark, tables.source_dir)
+    source, census = (tables.spark, tables.source_dir), ledger.take_census(tables["ledger"])
+    master = policy_master(*source, as_of=as_of)
     basic = _write_all(
         folder,
         {
             "ledger_normalize": lambda: ledger_normalize(*source),
-            "contract_activity": lambda: contract_activity(*source, as_of=as_of),
-            "contract_pseudonyms": lambda: contract_pseudonyms(*source),
-            "product_pseudonyms": lambda: product_pseudonyms(*source),
-            "policy_master": lambda: policy_master(*source, as_of=as_of),
-            "product_name_map": lambda: product_name_map(*source),
+            "contract_activity": lambda: activity.roll_up(
+                tables["ledger"], master, as_of, line_counts=census.contracts
+            ),
+            **_numberings(census),
+            "policy_master": lambda: master,
+            "product_name_map": lambda: products.name_map(tables["products"], census.main_products),
             "product_activity": lambda: product_activity(*source, as_of=as_of),
             "tariff_matrix": lambda: tariff_matrix(*source),
             "tariff_definitions": lambda: tariff_definitions(*source),
@@ -216,7 +237,7 @@ def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> None:
                 exports.contract_table(basic["policy_master"], basic["contract_activity"], refs)
             ),
             "premium_extract": lambda: as_latin1(
-                exports.premium_table(tables["ledger"], refs, names)
+                exports.premium_table(tables["ledger"], census, refs, names)
             ),
         },
     )
@@ -252,12 +273,13 @@ def contract_pseudonyms_extend(
     """Keep contract pseudonyms stable between exports by numbering only the new contracts.
 
     The ledger counts as a series of loads, of which a further one starts on each booking day in
-    ``new_load_on``. Loads that the stored register has already taken are skipped, so a later
-    export adds the day on which its own lines begin.
+    ``new_load_on``. Run on a newer export, it numbers whatever the stored register lacks.
     """
     started = "".join(f" + int({utc_day('posted_at')} >= {literal(day)})" for day in new_load_on)
     lines = RawTables(spark, source_dir)["ledger"].selectExpr("*", f"1{started} AS load_no")
+    arrivals = materialize(lines.groupBy("contract_id").agg(*exprs("min(load_no) AS load_no")))
     folder = output_folder(spark, output_dir) / "contract_register"
     for load_no in range(1, len(new_load_on) + 2):
-        register = pseudonyms.extend_register(folder, lines.where(f"load_no <= {load_no}"), load_no)
+        arrived = arrivals.where(f"load_no = {load_no}")
+        register = pseudonyms.extend_register(folder, arrived, load_no)
     return register

@@ -43,6 +43,13 @@ def test_no_task_of_a_lookup_gets_a_whole_hot_key(spark, skewed, names):
     assert largest_share(lookup(skewed, names, ["key"], rows_per_slice=50)) < 1 / 6
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_key_that_arrives_in_one_partition_is_split_too(spark, names):
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    facts = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").repartition("key")
+    assert largest_share(lookup(facts, names, ["key"], rows_per_slice=50)) < 1 / 6
+
+
 def test_a_small_dimension_is_broadcast(skewed, names, capsys):
     lookup(skewed, names, ["key"]).explain()
     plan = capsys.readouterr().out

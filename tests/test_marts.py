@@ -9,7 +9,6 @@ from coverlens.marts import activity, exports, policies, products, pseudonyms
 from coverlens.marts.regions import with_contract_regions, with_sales_region
 from coverlens.plans import marts
 from coverlens.sources.csv_files import LATIN1_CSV
-from coverlens.sources.storage import read_table
 from coverlens.sources.tables import RawTables
 from tests.support import day, frame, raw, rows, write_source
 
@@ -144,6 +143,43 @@ def test_registered_pseudonyms_never_change(spark, folder):
     first = [(20, 1, 1, "p1"), (100, 1, 2, "p2")]
     assert load(1, [100, 20, 20, None]) == first
     assert load(2, [5, 20]) == load(2, [5, 20]) == load(3, [5]) == [(5, 2, 3, "p3"), *first]
+    assert load(2, [1, 5, 20]) == [(1, 2, 4, "p4"), (5, 2, 3, "p3"), *first]
+
+
+def test_a_newer_export_extends_the_register_with_default_arguments(spark, tmp_path, folder):
+    booked = [(8, "2022-05-01"), (6, "2023-02-01"), (7, "2022-12-31"), (5, "2023-08-01")]
+    ledger = [{"contract_id": id, "posted_at": at} for id, at in booked]
+    for name, lines in ("older", ledger[:2]), ("newer", ledger):
+        source = write_source(tmp_path / name, ledger=lines)
+        register = marts.contract_pseudonyms_extend(spark, source, folder.path)
+    assert rows(register, "ordinal", "contract_id") == [(1, 8), (2, 6), (3, 7), (4, 5)]
+
+
+def test_each_contract_is_reconciled_by_the_first_rule_that_keeps_it_out(spark, tmp_path):
+    faults = {
+        "unsigned": {"sign_date": None, "cancel_date": "2018-01-01"},
+        "cancelled": {"cancel_date": "2018-01-01", "start_date": None},
+        "early": {"start_date": None},
+        "no_person": {"insured_id": None},
+        "group": {"insured_id": "T"},
+        "no_address": {"holder_id": "nowhere"},
+        "exported": {},
+    }
+    ledger = [line(no, "2020-01-01", 10) for no in (*range(7), 99, None)]
+    source = write_source(
+        tmp_path,
+        policies=[policy(no, **fields) for no, fields in enumerate([*faults.values(), {}])],
+        persons=[{"person_id": "K", "group_code": 0}, {"person_id": "T", "group_code": 1}],
+        person_groups=enumerate(["Students", "Testers"]),
+        holder_addresses=[("K", None), ("K", None)],
+        ledger=[*ledger, line(6, "2016-01-01", 5), line(6, "2020-01-01", 3, "S")],
+    )
+    assert {row[1]: row[2:] for row in rows(marts.export_reconciliation(spark, source))} == {
+        **dict.fromkeys([*faults, "unknown"], (1, 1, 10, 0, 0)),
+        "no_contract": (0, 1, 10, 0, 0),
+        "no_lines": (1, 0, 0, 0, 0),
+        "exported": (1, 3, 15, 3, 10),
+    }
 
 
 def test_merging_a_snapshot_inserts_updates_and_deletes(spark, folder):
@@ -156,7 +192,8 @@ def test_merging_a_snapshot_inserts_updates_and_deletes(spark, folder):
     assert merge(old) == ["inserted"] * 3
     assert merge(new) == ["deleted", "unchanged", "updated", "inserted"]
     assert merge(new) == ["unchanged"] * 3
-    assert rows(read_table(folder)) == rows(new) and folder.numbers("version") == [1, 2]
+    assert rows(spark.read.parquet(folder.path)) == rows(new)
+    assert folder.history.numbers("version") == [1]
 
 
 def test_a_later_refresh_updates_just_the_contracts_that_were_running(spark, tiny, folder):
@@ -165,12 +202,22 @@ def test_a_later_refresh_updates_just_the_contracts_that_were_running(spark, tin
     assert set(rows(changes, "was_active", "change_kind")) == {(0, "unchanged"), (1, "updated")}
 
 
-def test_a_rerun_replaces_an_export_as_a_whole(spark, tiny, folder):
-    everything = marts.premium_extract(spark, tiny, folder.path)
-    narrowed = marts.premium_extract(spark, tiny, folder.path, product_groups=["102"])
-    current = LATIN1_CSV.read(folder / marts.PREMIUM_EXPORT, exports.PREMIUM_SCHEMA)
-    assert rows(current) == rows(narrowed) == rows(everything.where("product_group = '102'"))
-    assert current.count() < everything.count()
+@pytest.mark.parametrize(
+    ("job", "export", "narrowing"),
+    [
+        (marts.premium_extract, marts.PREMIUM_EXPORT, {"product_groups": ["102"]}),
+        (marts.contract_features_export, marts.CONTRACT_EXPORT, {"as_of": date(2022, 1, 1)}),
+    ],
+)
+def test_a_rerun_replaces_an_export_for_any_reader(spark, tiny, folder, job, export, narrowing):
+    first = rows(job(spark, tiny, folder.path))
+    second = job(spark, tiny, folder.path, **narrowing)
+    with pytest.raises(Exception, match="stopped"):
+        LATIN1_CSV.publish(second.where("raise_error('stopped') IS NULL"), folder / export)
+    plain = spark.read.csv((folder / export).path, header=True, multiLine=True, escape='"')
+    assert rows(second) == rows(job(spark, tiny, **narrowing)) != first
+    assert plain.columns == second.columns
+    assert rows(plain, "contract_ref") == rows(second, "contract_ref")
 
 
 def test_a_stopped_refresh_publishes_nothing_and_a_rerun_everything(

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from coverlens.plans.catalogue import JOBS
+from coverlens.session import configured
+from coverlens.workspace import materialize
 
 # Jobs that are one lazy plan, with the ledger columns they may read and the shuffles they may make.
 BUDGETS = {
@@ -41,3 +43,44 @@ def test_the_choice_of_lines_reaches_the_parquet_scan(spark, tiny, capsys):
     (pushed,) = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
     for condition in ("EqualTo(line_kind,P)", "In(product_group", "LessThan(period_start"):
         assert condition in pushed
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every table that is written, including the intermediate ones."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return writer_of(df)
+
+    monkeypatch.setattr(frame_type, "write", property(recorded))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("premium_extract", 2),
+        ("contract_features_export", 2),
+        ("contract_pseudonyms_extend", 1),
+        ("export_reconciliation", 1),
+        ("mart_refresh", 4),
+    ],
+)
+def test_without_broadcasts_the_ledger_is_still_read_sparingly(
+    spark, tiny, written_plans, name, scans
+):
+    materialize(JOBS[name](spark, tiny))
+    assert "".join(written_plans).count("/ledger.parquet") == scans
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_roll_up_shuffles_the_lines_once_and_then_only_their_sums(spark, tiny, written_plans):
+    materialize(JOBS["contract_activity"](spark, tiny))
+    above_ledger = written_plans[-1].partition("/ledger.parquet")[0]
+    sums, lines = re.findall(r"Exchange hashpartitioning.*\n.*", above_ledger)
+    assert "partial_sum" in sums and "_salt" in lines
