@@ -118,7 +118,7 @@ def unit_root_tests(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(
             *exprs(
-                "int(count(*)) AS months",
+                "int(count(premium)) AS months",
                 f"{in_month_order('change', 'change IS NOT NULL')} AS changes",
             )
         )

@@ -8,10 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlens.forecast.seasonal import LAGS, expected, with_differences
-from coverlens.forecast.series import SEASON, ForecastSetup, in_month_order
+from coverlens.forecast.seasonal import LAGS, WARM_UP, differenced, expected
+from coverlens.forecast.series import SEASON, ForecastSetup, in_month_order, longest_runs
 from coverlens.functions.numbers import normal_tail
-from coverlens.functions.sql import exprs, over, quoted
+from coverlens.functions.sql import exprs, literal, over, quoted
+from coverlens.operators.reshape import append_rows
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,6 +21,9 @@ _ESTIMATES = ("ar", "ar_error", "seasonal_ar", "seasonal_ar_error", "sigma2", "l
 _PARAMETERS = 3
 _THIRD = "round(n / 3)"
 
+# The shortest run that leaves more residuals than the model has parameters.
+MIN_MONTHS = WARM_UP + _PARAMETERS + 1
+
 # The search covers the stationary coefficients with a grid, then narrows it around the best point.
 _STATIONARY_LIMIT = 0.9999
 _GRID_POINTS = 41
@@ -30,15 +34,28 @@ _CURVATURE_STEP = 5e-5
 def model_summaries(
     monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup = ForecastSetup()
 ) -> DataFrame:
-    """Fit each unbroken series' training months by their exact Gaussian likelihood.
+    """Fit each series' longest run of training ``months`` by its exact Gaussian likelihood.
 
     A row gives both coefficients with standard errors and p-values, the noise variance, the
     information criteria, and three tests of the one-step residuals: Ljung-Box for correlation at
     lag 1, Jarque-Bera for normality, and the variance of the last third over that of the first.
-    A series that differencing explains completely has no noise to estimate, and its figures
-    are null.
+    The figures are null, with a ``reason``, if the run is too short or differencing explains it
+    completely.
     """
+    runs = longest_runs(monthly.where(f"premium_month < {literal(setup.split_date)}"), keys)
+    found = append_rows(
+        [
+            monthly.selectExpr(*map(quoted, keys), "0 AS months"),
+            runs.select(*keys, "months"),
+            _fitted(runs.where(f"months >= {MIN_MONTHS}"), keys),
+        ]
+    )
+    figures = (f"max({name}) AS {name}" for name in found.columns if name not in keys)
+    reason = f"CASE WHEN months < {MIN_MONTHS} THEN 'too short' WHEN ar IS NULL THEN 'no noise' END"
+    return found.groupBy(*keys).agg(*exprs(*figures)).selectExpr("*", f"{reason} AS reason")
+
 
+def _fitted(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     @F.pandas_udf(", ".join(f"{name} double" for name in _ESTIMATES))
     def fitted(sums: pd.Series, counts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_maximum_likelihood, sums, counts), columns=_ESTIMATES)
@@ -51,8 +68,8 @@ def model_summaries(
     in_order = over(keys, "premium_month")
     distances = sorted({abs(i - j) for i, j in product(LAGS, LAGS)})
     models = (
-        with_differences(monthly, keys, setup)
-        .where("trains AND w IS NOT NULL")
+        runs.selectExpr("*", f"{differenced(lambda lag: f'lag(premium, {lag}) {in_order}')} AS w")
+        .where("w IS NOT NULL")
         .selectExpr(
             "*",
             f"row_number() {in_order} AS t",

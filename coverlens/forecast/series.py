@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from coverlens.functions.dates import calendar_months, month_number, month_start
 from coverlens.functions.sql import all_present, exprs, literal, over, quoted
-from coverlens.operators.reshape import melt
 from coverlens.session import shuffle_partitions
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
 
@@ -126,7 +125,10 @@ def with_features(
 
 
 def transformed(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series under the ``transform`` 'none', 'difference' and, if it is positive, 'log'."""
+    """Each series under the ``transform`` 'none', 'difference' and 'log'.
+
+    The first difference is null, and so are all logarithms of a series that is not positive.
+    """
     variants = monthly.selectExpr(
         *map(quoted, keys),
         "premium_month",
@@ -134,8 +136,20 @@ def transformed(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"double(premium - lag(premium) {over(keys, 'premium_month')}) AS difference",
         f"if(min(premium) {over(keys)} > 0, ln(premium), NULL) AS log",
     )
-    stacked = melt(variants, ["none", "difference", "log"], keep=[*keys, "premium_month"])
-    return stacked.withColumnsRenamed({"column_name": "transform", "value": "premium"})
+    return variants.unpivot([*map(quoted, keys), "premium_month"], None, "transform", "premium")
+
+
+def longest_runs(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' longest run of consecutive months, the latest among equals, with ``months``."""
+    run = f"{month_number('premium_month')} - {time_index(keys)} AS _run"
+    return (
+        spread(monthly, keys)
+        .selectExpr("*", run)
+        .selectExpr("*", f"int(count(*) {over([*keys, '_run'])}) AS months")
+        .selectExpr("*", f"max(struct(months, _run)) {over(keys)} AS _longest")
+        .where("_run = _longest._run")
+        .drop("_run", "_longest")
+    )
 
 
 def _obstacle(setup: ForecastSetup, window: str = "") -> str:

@@ -6,10 +6,10 @@ values they have seen, so each series' straight trend is taken out and added bac
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
-from typing import NamedTuple
+from itertools import batched, count, product
+from typing import NamedTuple, Self
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -24,24 +24,42 @@ from coverlens.operators.splitting import IS_TRAIN
 from coverlens.session import in_parallel
 from coverlens.workspace import materialize
 
+GROVE_TREES = 100
+# MLlib adds the number of the partition to a seed, so those of two groves must lie far apart.
+_SEED_STEP = 1_000_003
+
 
 @dataclass(frozen=True)
 class ForestSetting:
-    """A random forest of regression trees; a ``max_depth`` of None is unlimited."""
+    """A random forest of regression trees; a ``max_depth`` of None is unlimited.
+
+    An unlimited tree has about as many nodes as it has rows, and the forest must fit one process
+    however many series there are. Each such tree therefore draws its own ``rows_per_deep_tree``
+    rows at most, where a tree of limited depth draws as many as there are.
+    """
 
     trees: int = 100
     max_depth: int | None = 5
     min_leaf_rows: int = 1
     features_per_split: str = "all"
+    rows_per_deep_tree: int = 500
     seed: int = 1
 
-    def estimator(self) -> RandomForestRegressor:
-        """The MLlib estimator with these settings."""
+    def parts(self) -> list[Self]:
+        """The forest as groves, which are fitted side by side and shared with smaller forests."""
+        sizes = map(len, batched(range(self.trees), GROVE_TREES))
+        seeds = count(self.seed, _SEED_STEP)
+        return [replace(self, trees=size, seed=seed) for size, seed in zip(sizes, seeds)]
+
+    def estimator(self, rows: int) -> RandomForestRegressor:
+        """The MLlib estimator with these settings, for about ``rows`` training rows."""
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth or UNLIMITED_DEPTH,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.features_per_split,
+            subsamplingRate=1.0 if self.max_depth else min(self.rows_per_deep_tree / rows, 1.0),
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -56,7 +74,11 @@ class BoostedSetting:
     row_share: float = 0.8
     seed: int = 1
 
-    def estimator(self) -> GBTRegressor:
+    def parts(self) -> list[Self]:
+        """Boosted trees depend on each other, and so are fitted as one."""
+        return [self]
+
+    def estimator(self, rows: int) -> GBTRegressor:
         """The MLlib estimator with these settings."""
         return GBTRegressor(
             lossType="squared",
@@ -68,18 +90,19 @@ class BoostedSetting:
         )
 
 
-# A deep or large forest costs many times more in every refit, so the short grid is the default.
-FULL_FOREST_GRID = tuple(
-    ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2))
-)
-SHORT_FOREST_GRID = (ForestSetting(min_leaf_rows=1), ForestSetting(min_leaf_rows=2))
+FOREST_GRID = tuple(ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2)))
+
+type Setting = ForestSetting | BoostedSetting
+
+# The fitted parts of a model, each with its share of the trees.
+type Ensemble = list[tuple[Model, float]]
 
 
 class TreeForecast(NamedTuple):
     """A forecast table with the setting and the features of the model that made it."""
 
     table: DataFrame
-    setting: ForestSetting | BoostedSetting
+    setting: Setting
     features: list[str]
 
 
@@ -120,28 +143,41 @@ class _Pool:
         return scaled.select("*", feature_vector([f"_{name}" for name in features]))
 
     def fit(
-        self, setting: ForestSetting | BoostedSetting, features: Sequence[str], where: str = "true"
-    ) -> Model:
-        """Fit a model to the training months that satisfy ``where``."""
-        return setting.estimator().fit(self._inputs(self.train.where(where), features))
-
-    def validation_error(self, setting: ForestSetting) -> float:
-        """The mean squared error on the last training months, when fitted to the earlier ones."""
-        setup = self.setup
+        self, settings: Sequence[Setting], features: Sequence[str], where: str = "true"
+    ) -> list[Ensemble]:
+        """Fit models to the training months that satisfy ``where``, and each common part once."""
+        rows = self._inputs(self.train.where(where), features)
+        parts = list(dict.fromkeys(part for setting in settings for part in setting.parts()))
+        fits = [partial(part.estimator(self.train_rows).fit, rows) for part in parts]
+        models = dict(zip(parts, in_parallel(rows.sparkSession, fits), strict=True))
+        return [[(models[part], part.trees / s.trees) for part in s.parts()] for s in settings]
+
+    def _predict(self, model: Ensemble, scaled: DataFrame, features: Sequence[str]) -> DataFrame:
+        rows = self._inputs(scaled, features).selectExpr("*", "0D AS _mean")
+        for part, share in model:
+            added = f"_mean + {literal(share)} * prediction AS _mean"
+            rows = part.transform(rows).selectExpr("* EXCEPT (_mean, prediction)", added)
+        return rows
+
+    def validation_errors(self, grid: Sequence[ForestSetting]) -> list[float]:
+        """The mean squared errors on the last training months, when fitted to the earlier ones."""
+        setup, features = self.setup, self.setup.feature_names
         months = min(SEASON, (setup.min_train_months - len(setup.lags)) // 2)
         held_out = f"premium_month >= add_months({literal(setup.split_date)}, {-months})"
-        model = self.fit(setting, setup.feature_names, f"NOT {held_out}")
-        predictions = model.transform(self._inputs(self.train.where(held_out), setup.feature_names))
-        return predictions.selectExpr("coalesce(avg(pow(label - prediction, 2)), 0)").first()[0]
 
-    def forecast(self, model: Model | None, features: Sequence[str]) -> DataFrame:
-        """The forecast table in the series' own units; without a model there are no rows."""
+        def error(model: Ensemble) -> float:
+            predictions = self._predict(model, self.train.where(held_out), features)
+            return predictions.selectExpr("coalesce(avg(pow(label - _mean, 2)), 0)").first()[0]
+
+        models = self.fit(grid, features, f"NOT {held_out}")
+        return in_parallel(self.train.sparkSession, [partial(error, model) for model in models])
+
+    def forecast(self, model: Ensemble, features: Sequence[str]) -> DataFrame:
+        """The forecast table in the series' own units."""
 
         def predict(rows: DataFrame) -> DataFrame:
-            if model is None:
-                return rows.selectExpr("*", f"{_trend()} AS predicted")
-            predictions = model.transform(self._inputs(self._scaled(rows), features))
-            predicted = f"{_trend()} + scale * prediction AS predicted"
+            predictions = self._predict(model, self._scaled(rows), features)
+            predicted = f"{_trend()} + scale * _mean AS predicted"
             return predictions.selectExpr(*map(quoted, rows.columns), predicted)
 
         return forecast_table(self.rows, self.keys, self.setup, predict)
@@ -155,7 +191,7 @@ def boosted_forecast(
 ) -> TreeForecast:
     """Forecast every unbroken series with boosted trees."""
     pool, features = _Pool(monthly, keys, setup), setup.feature_names
-    model = pool.fit(setting, features) if pool.train_rows else None
+    model = pool.fit([setting], features)[0] if pool.train_rows else []
     return TreeForecast(pool.forecast(model, features), setting, features)
 
 
@@ -163,7 +199,7 @@ def forest_forecast(
     monthly: DataFrame,
     keys: Sequence[str],
     setup: ForecastSetup = ForecastSetup(),
-    grid: Sequence[ForestSetting] = SHORT_FOREST_GRID,
+    grid: Sequence[ForestSetting] = FOREST_GRID,
 ) -> TreeForecast:
     """Forecast every unbroken series with the forest of ``grid`` that validates best.
 
@@ -172,14 +208,14 @@ def forest_forecast(
     """
     pool, features = _Pool(monthly, keys, setup), setup.feature_names
     if not pool.train_rows:
-        return TreeForecast(pool.forecast(None, features), grid[0], features)
+        return TreeForecast(pool.forecast([], features), grid[0], features)
     setting = grid[0]
     if len(grid) > 1:
-        trials = [partial(pool.validation_error, candidate) for candidate in grid]
-        errors = in_parallel(monthly.sparkSession, trials)
+        errors = pool.validation_errors(grid)
         setting = grid[errors.index(min(errors))]
-    model = pool.fit(setting, features)
+    (model,) = pool.fit([setting], features)
     for _ in range(len(features) - len(features) // 2):
-        del features[model.featureImportances.toArray().argmin()]
-        model = pool.fit(setting, features)
+        importances = sum(share * part.featureImportances.toArray() for part, share in model)
+        del features[importances.argmin()]
+        (model,) = pool.fit([setting], features)
     return TreeForecast(pool.forecast(model, features), setting, features)

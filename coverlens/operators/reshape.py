@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType
 
 from coverlens.functions.sql import literal_array, quoted
 
@@ -20,6 +20,14 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     return cells.where("value IS NOT NULL")
 
 
+def measure_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of ``measure`` and ``value``, null or not, per numeric cell outside the ``key``."""
+    kept = [quoted(name) for name in df.columns if name in key]
+    measures = (quoted(name) for name in columns_of(df, NumericType) if name not in key)
+    numbers = df.selectExpr(*kept, *(f"double({name}) AS {name}" for name in measures))
+    return numbers.unpivot(kept, None, "measure", "value")
+
+
 def append_rows(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null on its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -12,6 +12,7 @@ from coverlens.forecast import diagnostics, likelihood, linear, recursion, seaso
 from coverlens.forecast.series import ForecastSetup
 from coverlens.forecast.trees import BoostedSetting, ForestSetting, TreeForecast
 from coverlens.functions.sql import literal
+from coverlens.operators.reshape import append_rows, measure_rows
 from coverlens.plans.reporting import publish_report
 from coverlens.plans.sales import zone_premium_levels
 from coverlens.sales.lines import health_lines
@@ -34,6 +35,7 @@ __all__ = [
     "trend_regression",
     "expanding_backtest",
     "seasonal_model_summary",
+    "main_product_diagnostics",
     "premium_forecast_linear",
     "premium_forecast_seasonal",
     "premium_forecast_forest",
@@ -123,9 +125,35 @@ def seasonal_model_summary(
     zone: str | None = None,
     setup: ForecastSetup = ForecastSetup(),
 ) -> DataFrame:
-    """Give every unbroken series the maximum-likelihood summary of its seasonal model."""
-    monthly = monthly_premium(spark, source_dir, zone=zone, cut_off=setup.cut_off)
-    return likelihood.model_summaries(monthly, SERIES, setup)
+    """Give every series the maximum-likelihood summary of its seasonal model."""
+    return likelihood.model_summaries(_stored_series(spark, source_dir, zone, setup), SERIES, setup)
+
+
+def main_product_diagnostics(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    zone_name: str | None = None,
+    setup: ForecastSetup = ForecastSetup(),
+) -> DataFrame:
+    """Examine each main product's premium, overall and per zone, with all five diagnostics.
+
+    A row is one ``measure`` of one ``diagnostic``. ``zone_name`` narrows the report to 'all' zones
+    together, to an old zone such as 'M1/2', or to a unified zone such as 'CAN'.
+    """
+    levels = zone_premium_levels(spark, source_dir, cut_off=setup.cut_off)
+    chosen = levels.where(f"zone_name = {literal(zone_name)}") if zone_name else levels
+    inputs = materialize(chosen), ZONE_SERIES
+    results = {
+        "stationarity_screen": diagnostics.unit_root_tests(*inputs),
+        "autocorrelation": diagnostics.autocorrelations(*inputs),
+        "partial_autocorrelation": diagnostics.partial_autocorrelations(*inputs),
+        "seasonal_decomposition": diagnostics.decompose(*inputs),
+        "seasonal_model_summary": likelihood.model_summaries(*inputs, setup),
+    }
+    key = [*ZONE_SERIES, "diagnostic", "lag_no", "premium_month", "model"]
+    named = (df.selectExpr("*", f"{literal(name)} AS diagnostic") for name, df in results.items())
+    return append_rows(measure_rows(df, key) for df in named).select(*key, "measure", "value")
 
 
 def _stored_series(
@@ -200,12 +228,9 @@ def premium_forecast_forest(
     *,
     zone: str | None = None,
     setup: ForecastSetup = ForecastSetup(),
-    grid: Sequence[ForestSetting] = trees.SHORT_FOREST_GRID,
+    grid: Sequence[ForestSetting] = trees.FOREST_GRID,
 ) -> DataFrame:
-    """Forecast every unbroken series with a tuned random forest on its most useful features.
-
-    ``trees.FULL_FOREST_GRID`` also tries larger and deeper forests, at many times the cost.
-    """
+    """Forecast every unbroken series with a tuned random forest on its most useful features."""
     monthly = _stored_series(spark, source_dir, zone, setup)
     forest = trees.forest_forecast(monthly, SERIES, setup, grid)
     kept = f"{literal(','.join(sorted(forest.features)))} AS kept_features"
@@ -263,7 +288,7 @@ def forecast_comparison(
     *,
     zone: str | None = None,
     setup: ForecastSetup = ForecastSetup(),
-    grid: Sequence[ForestSetting] = trees.SHORT_FOREST_GRID,
+    grid: Sequence[ForestSetting] = trees.FOREST_GRID,
     setting: BoostedSetting = BoostedSetting(),
 ) -> DataFrame:
     """Score the linear, forest and boosted forecasts side by side and pick each series' best."""

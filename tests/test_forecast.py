@@ -189,7 +189,44 @@ def test_the_likelihood_is_the_exact_one_and_is_at_its_maximum(spark):
     assert fit.seasonal_ar_error == pytest.approx(np.sqrt((1 - 0.4**2) / fit.observations), rel=0.1)
     assert fit.ar_p < 1e-6 and min(fit.ljung_box_p, fit.jarque_bera_p) > 0.01
     assert 0.7 < fit.variance_ratio < 1.4 and fit.variance_ratio_p > 0.01
-    assert set(summaries["flat"][2:]) == {None}
+    assert set(summaries["flat"][3:]) == {None, "no noise"}
+
+
+def test_every_series_gets_a_summary_from_its_longest_run_or_a_reason(spark):
+    run = seasonal_series(np.random.default_rng(4), 50, 0.3, 0.2).round(2).tolist()
+    table = monthly(
+        spark,
+        whole=[*run, *[1] * 12],
+        broken=[9, None, *run, None, 5, *[None] * 20],
+        short=run[:41],
+        new=[1, 2],
+    )
+    summaries = likelihood.model_summaries(table, KEYS)
+    broken, new, short, whole = rows(summaries, "name", "months", "reason", "ar", "aic")
+    assert broken[1:] == whole[1:] and whole[1:3] == (50, None)
+    assert (new[1:], short[1:]) == ((0, "too short", None, None), (29, "too short", None, None))
+
+
+def test_a_series_without_logarithms_or_differences_still_has_three_tests(spark):
+    table = monthly(spark, negative=[*range(30), -1], single=[5])
+    tested = diagnostics.unit_root_tests(series.transformed(table, KEYS), ["name", "transform"])
+    assert [row[2] for row in rows(tested)] == [30, 0, 31, 0, 1, 1]
+
+
+def test_main_products_get_all_five_diagnostics(spark, tiny):
+    given = by_series(stated("zone_premium_levels", tiny), ZONE_SERIES)
+    report = forecasting.main_product_diagnostics(spark, tiny).toPandas()
+    assert not report.duplicated(list(report.columns[:-1])).any()
+    assert report.diagnostic.nunique() == 5
+    screens = report.query("diagnostic == 'stationarity_screen'").groupby(list(ZONE_SERIES))
+    assert screens.size().to_dict() == dict.fromkeys(given, 4)
+    own = report.query("main_product_code == 'G007' and zone_name == 'all'").sort_values("lag_no")
+    premiums = given["G007", "all", "all"].premium
+    values = own.groupby("measure").value.agg(list)
+    assert values["pacf"] == pytest.approx(by_hand.partial_autocorrelations(premiums))
+    assert values["statistic"] == pytest.approx([by_hand.dickey_fuller(premiums)[1]])
+    one_zone = forecasting.main_product_diagnostics(spark, tiny, zone_name="M1/1")
+    assert one_zone.count() == (report.zone_name == "M1/1").sum() > 0
 
 
 def test_unit_root_tests_agree_with_exact_arithmetic(spark, small, given):
@@ -282,6 +319,15 @@ def test_the_forest_is_tuned_and_keeps_half_of_the_features(spark, small, folder
     assert np.isfinite(forecast.predicted).all() and beats_the_training_mean(forecast)
 
 
+def test_by_default_a_deep_forest_is_chosen_where_only_it_can_learn_the_pattern(spark):
+    """Each month decides the next in a cycle of 48, which is too many for 32 leaves."""
+    cycle = np.random.default_rng(0).permutation(48)
+    table = monthly(spark, **{f"s{no}": np.tile(np.roll(cycle, 12 * no), 8) for no in range(4)})
+    forest = trees.forest_forecast(table, KEYS, ForecastSetup(lag_count=1, features="lags"))
+    assert len(trees.FOREST_GRID) == 8
+    assert forest.setting.max_depth is None and forest.features == ["lag1"]
+
+
 def test_boosted_trees_forecast_one_zone_over_any_horizon(spark, small):
     setup = ForecastSetup(lag_count=2, horizon=3, split_year=2021)
     forecast = forecasting.premium_forecast_boosted(
