@@ -18,9 +18,9 @@ from coverlens.plans.loading import country_list_load
 from coverlens.plans.reporting import publish_report
 from coverlens.sales import adjustments, cancellations, monthly, overview, response, size_classes
 from coverlens.sales.lines import health_lines, premium_lines, prepare, with_tariff_in_force
-from coverlens.settings import AS_OF, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
+from coverlens.settings import AS_OF, HEALTH_GROUPS, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
 from coverlens.sources.adjustments import parse_adjustments
-from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV
+from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV, CsvFormat
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 
@@ -60,8 +60,11 @@ def _premium_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return premium_lines(RawTables(spark, source_dir)["ledger"])
 
 
-def _overview_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health_lines(RawTables(spark, source_dir)["ledger"]).selectExpr(
+def _overview_lines(
+    spark: SparkSession, source_dir: str, product_groups: Sequence[str] | None = HEALTH_GROUPS
+) -> DataFrame:
+    ledger = RawTables(spark, source_dir)["ledger"]
+    return health_lines(ledger, product_groups=product_groups).selectExpr(
         "*",
         f"{POLICY_AGE_AT_PREMIUM} AS policy_age_at_premium",
         "net_amount AS premium",
@@ -103,9 +106,17 @@ def sales_overview(
     return breakdowns(_overview_lines(spark, source_dir), groupings, aggregates)
 
 
-def premium_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show each main product's premium and contracts by the regions of origin and of stay."""
-    lines, countries = _overview_lines(spark, source_dir), country_list_load(spark, source_dir)
+def premium_by_region(
+    spark: SparkSession, source_dir: str, *, product_groups: Sequence[str] | None = None
+) -> DataFrame:
+    """Show each main product's premium and contracts by the regions of origin and of stay.
+
+    The premium lines of all product groups count, unless some ``product_groups`` are named.
+    """
+    countries = country_list_load(spark, source_dir)
+    lines = _overview_lines(spark, source_dir, product_groups).select(
+        "main_product_code", "nationality", "country_code", *OVERVIEW_AGGREGATES
+    )
     lines = with_sales_region(lines, countries, "nationality", "origin")
     lines = with_sales_region(lines, countries, "country_code", "stay")
     placed = lines.fillna(UNKNOWN_COUNTRY, ["origin", "stay"])
@@ -175,7 +186,10 @@ def adjustment_before_after(spark: SparkSession, source_dir: str, *, months: int
 def adjustment_response(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, warning_months: int = 3
 ) -> DataFrame:
-    """Estimate what each price adjustment adds after departures, apart from growth and season."""
+    """Estimate what each price adjustment adds after departures, apart from growth and season.
+
+    The row without a product and a date is the total, which is far more certain than its parts.
+    """
     tables = RawTables(spark, source_dir)
     return response.net_effect(
         premium_lines(tables["ledger"]),
@@ -225,7 +239,7 @@ def sales_class_knn(
     monthly_sales_table(spark, source_dir, output.path)
     sales = SEMICOLON_CSV.read(output / SALES_TABLE, monthly.SALES_TABLE_SCHEMA)
     if feature_csv:
-        supplied = SEMICOLON_CSV.read(Folder(spark, feature_csv), size_classes.FEATURE_SCHEMA)
+        supplied = CsvFormat(";").read(Folder(spark, feature_csv), size_classes.FEATURE_SCHEMA)
         publish_table(_votes(sales, neighbours, supplied), output / "supplied_months")
     columns = [*monthly.SERIES_MONTH, "metric", "k", "actual", "predicted"]
     votes = publish_table(_votes(sales, neighbours).select(*columns), output / "sales_class_knn")

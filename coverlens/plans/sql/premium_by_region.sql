@@ -5,5 +5,5 @@ SELECT main_product_code, coalesce(o.region, 'XX') AS origin, coalesce(s.region,
 FROM premium_lines l
 LEFT JOIN ledger_country_regions o ON o.country_code = l.nationality
 LEFT JOIN ledger_country_regions s ON s.country_code = l.country_code
-WHERE is_health AND main_product_code IS NOT NULL
+WHERE main_product_code IS NOT NULL
 GROUP BY ALL

@@ -26,15 +26,15 @@ def health_lines(
     before: date | None = None,
     model_zone: str | None = None,
     zone: str | None = None,
-    product_groups: Sequence[str] = HEALTH_GROUPS,
+    product_groups: Sequence[str] | None = HEALTH_GROUPS,
     zones: Mapping[str, str] = UNIFIED_ZONES,
 ) -> DataFrame:
     """The premium lines of health cover, with ``model_zone`` and ``zone_united``.
 
     They can be narrowed to periods ``before`` a day, to a zone of one model such as 'M1/2', and
-    to a unified ``zone``.
+    to a unified ``zone``. With ``product_groups`` None, fees and all other groups count too.
     """
-    conditions = [is_in("product_group", product_groups)]
+    conditions = [] if product_groups is None else [is_in("product_group", product_groups)]
     if before:
         conditions.append(f"period_start < {literal(before)}")
     if model_zone:

@@ -8,8 +8,11 @@ So the year after is instead compared with itself at the old prices:
 * ``excess_notices`` are the termination notices around the adjustment beyond those expected. The
   expectation is the product's notice rate in months far from any adjustment, times the season's
   factor over all products, times the contracts then running (indirect standardisation).
-* ``lost_premium`` is what those extra leavers would have paid at the old prices, and ``net_gain``
-  is what remains. ``net_gain_error`` is its standard error, taking notices as a Poisson count.
+* ``lost_share`` is the excess per contract that stayed. A handful of contracts says little about
+  it, so each adjustment's own figure is blended with that of all adjustments, by its size
+  (credibility weighting; Buhlmann, 1967).
+* ``lost_premium`` is what the extra leavers would have paid at the old prices, and ``net_gain`` is
+  what remains. ``net_gain_error`` is its standard error, taking notices as a Poisson count.
 """
 
 from datetime import date
@@ -21,10 +24,14 @@ from coverlens.functions.numbers import money_total, ratio, ratio_or_zero
 from coverlens.functions.sql import exprs, literal, over
 from coverlens.marts.policies import IS_CONCLUDED
 from coverlens.operators.joins import lookup
+from coverlens.operators.reshape import append_rows
 from coverlens.sales.adjustments import ADJUSTMENT, priced_cells
 from coverlens.settings import AS_OF
 from coverlens.workspace import materialize
 
+# A product's notice rate is taken to differ from the usual only as its notices outnumber these.
+_USUAL_NOTICES = 10
+
 
 def net_effect(
     lines: DataFrame,
@@ -34,11 +41,16 @@ def net_effect(
     as_of: date = AS_OF,
     warning_months: int = 3,
     effect_months: int = 12,
+    pool_weight: int = 200,
 ) -> DataFrame:
-    """One row per product and adjustment under which premium has been billed.
+    """One row per product and adjustment under which premium has been billed, and their total.
 
     Customers hear of an adjustment ``warning_months`` ahead and may react until its own month
     ends. Its effect is followed for ``effect_months``, or until ``as_of`` or the next adjustment.
+    An adjustment of ``pool_weight`` contracts is trusted as much as the pool.
+
+    The estimates are null where no contract was running or no income would have remained at the
+    old prices. The total, which has no product and no date, covers the other rows.
     """
     events = adjustments.select(*ADJUSTMENT).distinct()
     since = calendar_months("adjustment_date", "month")
@@ -71,14 +83,50 @@ def net_effect(
             )
         )
     )
-    old_premium_each = ratio_or_zero("billed - gross_gain", "contracts")
-    return gains.join(reactions, list(ADJUSTMENT), "left").fillna(0).selectExpr(
+    observed = gains.join(reactions, list(ADJUSTMENT), "left")
+    return _estimates(
+        materialize(observed.selectExpr("*", "notices - expected_notices AS excess_notices")),
+        pool_weight,
+    )
+
+
+def _estimates(observed: DataFrame, pool_weight: int) -> DataFrame:
+    """Turn excess notices into lost premium, and add the total."""
+    is_estimable = "contracts > 0 AND billed > 0 AND billed > gross_gain"
+    old_income, variance = "(billed - gross_gain)", "greatest(notices, expected_notices)"
+    pool = observed.where(is_estimable).selectExpr(
+        "sum(excess_notices) / sum(contracts)",
+        f"greatest(sum({variance}), 1) / sum(contracts)",
+        "sum(contracts)",
+    )
+    pooled_share, variance_each, contracts = map(literal, pool.first())
+    blended = f"(excess_notices + {pool_weight} * {pooled_share}) / (contracts + {pool_weight})"
+    pool_variance = f"{pool_weight} * {variance_each} * (1 + {pool_weight} / {contracts})"
+    error = f"sqrt({variance} + {pool_variance}) / (contracts + {pool_weight})"
+    rows = observed.selectExpr(
         "*",
-        "notices - expected_notices AS excess_notices",
-        f"excess_notices * {old_premium_each} AS lost_premium",
+        f"if({is_estimable} AND {blended} > -1, {blended}, NULL) AS lost_share",
+        f"lost_share * {old_income} AS lost_premium",
+        f"nvl2(lost_share, {error} * {old_income}, NULL) AS net_gain_error",
+    )
+    shares = ("price_change", "lost_share", "net_gain_error")
+    added = (name for name in rows.columns if name not in (*ADJUSTMENT, *shares, "billed"))
+    total = (
+        rows.where("lost_share IS NOT NULL")
+        .selectExpr(f"{money_total('billed')} AS billed", *(f"sum({n}) AS {n}" for n in added))
+        .where("contracts IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"gross_gain / {old_income} AS price_change",
+            f"lost_premium / {old_income} AS lost_share",
+            f"sqrt({variance_each} / {contracts}) * {old_income} AS net_gain_error",
+        )
+    )
+    return append_rows([rows, total]).selectExpr(
+        "* EXCEPT (net_gain_error)",
         "gross_gain - lost_premium AS net_gain",
-        f"sqrt(greatest(notices, expected_notices)) * abs({old_premium_each}) AS net_gain_error",
-        f"{ratio('net_gain', 'billed - net_gain')} AS income_change",
+        "net_gain_error",
+        "net_gain / (billed - net_gain) AS income_change",
     )
 
 
@@ -127,10 +175,11 @@ def _with_expected_notices(months: DataFrame, events: DataFrame, reacting: str)
     seasons = quiet.groupBy("season").agg(
         *exprs(f"{ratio('sum(notices)', 'sum(running)')} AS season_rate")
     )
+    factor = f"(sum(notices) + {_USUAL_NOTICES}) / (sum(running * season_rate) + {_USUAL_NOTICES})"
     products = (
         lookup(quiet, seasons, ["season"])
         .groupBy("product_code")
-        .agg(*exprs(f"{ratio('sum(notices)', 'sum(running * season_rate)')} AS product_factor"))
+        .agg(*exprs(f"{factor} AS product_factor"))
     )
     rated = lookup(months, seasons, ["season"]).join(products, "product_code", "left")
     return rated.selectExpr(

@@ -160,23 +160,46 @@ def portfolio(product, extra_notices):
 def test_the_response_is_close_to_the_true_gain_despite_growth_and_season(spark, extra_notices):
     contracts, booked = portfolio("raised", extra_notices)
     unchanged_contracts, unchanged = portfolio("unchanged", 0)
-    (effect,) = response.net_effect(
+    effect, total = response.net_effect(
         lines(spark, booked + unchanged),
         raw(spark, "policies", contracts + unchanged_contracts),
         price_file(spark, "raised;;;1;0;;;01.01.2020;100;110"),
         as_of=date(2020, 12, 31),
     ).collect()
+    assert (total.product_code, total.net_gain) == (None, pytest.approx(effect.net_gain))
     income, would_have_been = (sum(m["net_amount"] for m in b[-12:]) for b in (booked, unchanged))
     assert (effect.price_change, effect.billed) == (pytest.approx(0.1), income)
     assert effect.gross_gain == pytest.approx(income / 11)
     assert effect.income_change == pytest.approx(income / would_have_been - 1, abs=0.015)
 
 
-def test_the_response_is_finite_on_awkward_tables(spark, awkward):
-    effects = sales.adjustment_response(spark, awkward).toPandas()
-    assert len(effects) > 100 and not effects.duplicated(["product_code", "adjustment_date"]).any()
-    assert np.allclose(effects.net_gain, effects.gross_gain - effects.lost_premium)
-    assert effects.excess_notices.sum() > 0 and effects.gross_gain.sum() > 0
+def test_a_tiny_product_follows_the_pool_and_one_without_contracts_has_no_estimate(spark):
+    contracts, booked = portfolio("raised", 0.05)
+    stays = {"product_code": "tiny", "start_date": "2018-01-01", "sign_date": "2018-01-01"}
+    contracts += [stays, stays | {"notice_date": "2019-12-01"}]
+    names = ("ghost", "raised", "tiny")
+    booked += [{"product_code": n, "period_start": "2020-02-01", "net_amount": 110} for n in names]
+    effects = response.net_effect(
+        lines(spark, booked),
+        raw(spark, "policies", contracts),
+        price_file(spark, *(f"{name};;;1;0;;;01.01.2020;100;110" for name in names)),
+        as_of=date(2020, 12, 31),
+    )
+    total, ghost, raised, tiny = effects.orderBy("product_code").collect()
+    assert (ghost.gross_gain, ghost.net_gain, ghost.net_gain_error) == (10, None, None)
+    assert raised.lost_share < tiny.lost_share < raised.lost_share + 0.01
+    assert total.net_gain == pytest.approx(raised.net_gain + tiny.net_gain)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "medium"])
+def test_the_response_has_no_impossible_value(spark, request, tables):
+    effects = sales.adjustment_response(spark, request.getfixturevalue(tables)).toPandas()
+    assert not effects.duplicated(["product_code", "adjustment_date"]).any()
+    known = effects.dropna(subset="net_gain").astype({"billed": float})
+    assert len(known) > 100 and np.allclose(known.net_gain, known.gross_gain - known.lost_premium)
+    assert (known.net_gain.abs() < known.billed).all() and (known.lost_premium < known.billed).all()
+    assert (known.net_gain_error > 0).all() and (known.income_change * known.net_gain >= 0).all()
+    assert known.excess_notices.sum() > 0 and known.gross_gain.sum() > 0
 
 
 @pytest.fixture(scope="module")
