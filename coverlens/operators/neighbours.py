@@ -4,6 +4,9 @@ Space is cut into cells with similar numbers of candidates. A query first search
 which tells it how far away its k-th neighbour can be at most. It then visits just the cells that
 lie within that distance. Both passes are equi-joins on the cell, after Lu et al. (2012),
 "Efficient processing of k nearest neighbor joins using MapReduce".
+
+The number of cells is bounded, as their outlines are broadcast. Where that leaves them crowded,
+tasks cut them further into *shards*, whose outlines stay in a table and are used in the same way.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql.types import StructType
 from coverlens.functions.sql import exprs, over, quoted
 from coverlens.operators.arrays import as_matrix
 from coverlens.operators.cells import enclose, locate, plan_cuts, within_reach
+from coverlens.operators.joins import count_keys, lookup
 from coverlens.session import ship_with_tasks, shuffle_partitions
 from coverlens.workspace import materialize
 
@@ -28,7 +32,7 @@ ship_with_tasks(__name__)
 ROWS_PER_CELL = 1_000
 
 # The cells are planned on a sample and broadcast, and this bounds both. The sample only divides
-# the work, and never decides which neighbours are found.
+# the work, and never decides which neighbours are found. No task cuts more rows into shards either.
 MAX_SAMPLE_ROWS = 500_000
 SAMPLES_PER_CELL = 16
 
@@ -40,7 +44,8 @@ _DISTANCES_AT_ONCE = 250_000
 TIE_DECIMALS = 6
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
-_BLOCK = ["_cell", "_shard", "_slice"]
+_SHARD = ["_cell", "_shard"]
+_BLOCK = [*_SHARD, "_slice"]
 
 
 def nearest_neighbours(
@@ -68,7 +73,7 @@ def nearest_neighbours(
     useful = candidates.selectExpr("*", copy_no).where(f"_copy_no <= {k}").drop("_copy_no")
     cells = _Cells(materialize(useful), candidate_key, k, rows_per_cell, rows_per_block)
     visits = _plan_visits(cells, queries, query_key, slack)
-    found = _search(cells, visits, query_key)
+    found = _search(cells, cells.to_shards(visits, f"_radius / {slack}"), query_key)
     nearest_first = f"rint(distance * 1e{TIE_DECIMALS}), {quoted(candidate_key)}"
     ranked = found.selectExpr("*", f"row_number() {over([query_key], nearest_first)} AS position")
     return ranked.where(f"position <= {k}")
@@ -82,19 +87,26 @@ class _Cells:
     ):
         self.key, self.k, self.rows_per_block = key, k, rows_per_block
         per_cell = max(SAMPLES_PER_CELL, 2 * k)
-        sample_rows = min(ceil(candidates.count() / rows_per_cell) * per_cell, MAX_SAMPLE_ROWS)
-        drawn = candidates.orderBy(F.xxhash64(key), key).limit(sample_rows).select("point")
-        sample = as_matrix(drawn.toArrow()["point"])
+        share = min(per_cell / rows_per_cell, MAX_SAMPLE_ROWS / max(candidates.count(), 1))
+        drawn = candidates.where(f"pmod(xxhash64({quoted(key)}), 1L << 40) < {share * 2**40}D")
+        sample = as_matrix(drawn.select(key, "point").toArrow().sort_by(key)["point"])
         self._cuts = candidates.sparkSession.sparkContext.broadcast(plan_cuts(sample, per_cell, k))
 
-        self.candidates = self.place(candidates)
-        low, high = (
-            f"array({', '.join(f'{bound}(point[{axis}])' for axis in range(sample.shape[1]))})"
+        placed = self.place(candidates)
+        axes = range(sample.shape[1] or sum(len(row.point) for row in placed.take(1)))
+        corners = (
+            f"CAST(array({', '.join(f'{bound}(point[{axis}])' for axis in axes)}) AS array<double>)"
             for bound in ("min", "max")
         )
-        extents = self.candidates.groupBy("_cell").agg(*exprs("count(*)", low, high)).collect()
-        self.sizes = {cell: size for cell, size, _, _ in extents}
+        outline = exprs("count(*) AS size", *map("{} AS {}".format, corners, ("low", "high")))
+        extents = placed.groupBy("_cell").agg(*outline).collect()
         self.boxes = enclose((cell, low, high) for cell, _, low, high in extents)
+        crowded = {cell: size for cell, size, _, _ in extents if size > rows_per_block}
+        self.candidates = _sharded(placed, key, crowded, min(rows_per_cell, rows_per_block), k)
+        shards = self.candidates.groupBy(*_SHARD).agg(*outline).groupBy("_cell")
+        self._shards = materialize(
+            shards.agg(*exprs("collect_list(struct(_shard AS no, low, high)) AS _shards"))
+        )
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` with the ``_cell`` that their point lies in."""
@@ -106,39 +118,37 @@ class _Cells:
 
         return materialize(rows.withColumn("_cell", own_cell("point")))
 
+    def to_shards(self, visits: DataFrame, reach: str) -> DataFrame:
+        """Send each visitor of a cell on to its nearest shard, and to all within ``reach``."""
+        outside = "greatest(shard.low[axis] - x, x - shard.high[axis], 0D)"
+        gap = f"aggregate(transform(point, (x, axis) -> {outside}), 0D, (a, b) -> hypot(a, b))"
+        each = f"struct(if(size(_shards) = 1, 0D, {gap}) AS gap, shard.no AS no)"
+        nearest_first = f"sort_array(transform(_shards, shard -> {each}))"
+        chosen = f"filter({nearest_first}, (shard, place) -> place = 0 OR shard.gap <= {reach})"
+        return lookup(visits, self._shards, ["_cell"], "inner").selectExpr(
+            "* EXCEPT (_shards)", f"explode_outer({chosen}.no) AS _shard"
+        )
+
     def meet(
         self,
         visits: DataFrame,
         visitor_key: str,
         work: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
-        *,
-        every_shard: bool,
     ) -> DataFrame:
-        """Run ``work`` on the visitors and the candidates of each cell, in blocks.
+        """Run ``work`` on the visitors and the candidates of each shard, in blocks.
 
-        A crowded cell's visitors are cut into slices and its candidates into shards, so that no
-        block is large whatever the skew.
+        The visitors of a busy shard are cut into slices, so no block is large whatever the skew.
         """
-        spark = visits.sparkSession
-        pieces = [
-            (cell, ceil(visitors / self.rows_per_block), ceil(size / self.rows_per_block))
-            for cell, visitors in visits.groupBy("_cell").count().collect()
-            if (size := self.sizes.get(cell))
-        ]
-        table = pa.table(list(np.array(pieces, np.int32).reshape(-1, 3).T), ["a", "b", "c"])
-        layout = F.broadcast(spark.createDataFrame(table).toDF("_cell", "_slices", "_shards"))
-        asking = visits.join(layout, "_cell").selectExpr(
-            "* EXCEPT (_slices, _shards)",
-            f"int(pmod(xxhash64({quoted(visitor_key)}), _slices)) AS _slice",
-            f"explode(sequence(0, {'_shards - 1' if every_shard else 0})) AS _shard",
+        spark, most = visits.sparkSession, self.rows_per_block
+        counts = materialize(count_keys(visits, _SHARD))
+        visited = counts.selectExpr(*_SHARD, f"int(ceil(count / {most})) AS _slices")
+        asking = lookup(visits, visited, _SHARD, "inner", key_counts=counts).selectExpr(
+            "* EXCEPT (_slices)", f"int(pmod(xxhash64({quoted(visitor_key)}), _slices)) AS _slice"
         )
-        offered = self.candidates.join(layout, "_cell").selectExpr(
-            "* EXCEPT (_slices, _shards)",
-            f"int(pmod(xxhash64({quoted(self.key)}), _shards)) AS _shard",
-            "explode(sequence(0, _slices - 1)) AS _slice",
+        offered = lookup(self.candidates, visited, _SHARD, "inner").selectExpr(
+            "* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice"
         )
-        offered = offered if every_shard else offered.where("_shard = 0")
         # Blocks are few bytes but much arithmetic, so their partitions must not be merged by size.
         left, right = (
             side.repartition(shuffle_partitions(spark), *_BLOCK).groupBy(*_BLOCK)
@@ -147,6 +157,32 @@ class _Cells:
         return left.cogroup(right).applyInArrow(work, schema)
 
 
+def _sharded(placed: DataFrame, key: str, crowded: dict[int, int], rows: int, k: int) -> DataFrame:
+    """Add ``_shard``, cutting the ``crowded`` cells, given with their sizes, to about ``rows``."""
+    if not crowded:
+        return placed.selectExpr("*", "0L AS _shard")
+
+    def cut(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by(key)
+        points = as_matrix(lot["point"])
+        _, leaf, sizes = np.unique(
+            locate(plan_cuts(points, rows, k), points), return_inverse=True, return_counts=True
+        )
+        # Points that no cut separates are dealt out in turn.
+        pieces = np.maximum(sizes // max(rows, k), 1)
+        turn = leaf.argsort(kind="stable").argsort() % pieces[leaf]
+        shards = (lot["_lot"][0].as_py() << 32) + (pieces.cumsum() - pieces)[leaf] + turn
+        return lot.drop_columns("_lot").append_column("_shard", pa.array(shards))
+
+    lots = [(cell, ceil(size / MAX_SAMPLE_ROWS)) for cell, size in crowded.items()]
+    lots = F.broadcast(placed.sparkSession.createDataFrame(lots, "_cell int, _lots bigint"))
+    roomy = placed.join(lots, "_cell", "left_anti").selectExpr("*", "0L AS _shard")
+    dealt = placed.join(lots, "_cell").selectExpr(
+        "* EXCEPT (_lots)", f"pmod(hash({quoted(key)}), _lots) AS _lot"
+    )
+    return materialize(roomy.union(dealt.groupBy("_cell", "_lot").applyInArrow(cut, roomy.schema)))
+
+
 def _plan_visits(cells: _Cells, queries: DataFrame, key: str, slack: float) -> DataFrame:
     """One row per query and cell that may hold a neighbour, with the ``_radius`` to search."""
     boxes, k = queries.sparkSession.sparkContext.broadcast(cells.boxes), cells.k
@@ -169,7 +205,8 @@ def _plan_visits(cells: _Cells, queries: DataFrame, key: str, slack: float) -> D
         return planned.append_column("_cells", tours)
 
     schema = StructType([*queries.schema, *StructType.fromDDL("_radius double, _cells array<int>")])
-    planned = materialize(cells.meet(cells.place(queries), key, plan, schema, every_shard=False))
+    at_home = cells.to_shards(cells.place(queries), reach="-1")
+    planned = materialize(cells.meet(at_home, key, plan, schema))
     return planned.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
 
 
@@ -177,7 +214,7 @@ def _search(cells: _Cells, visits: DataFrame, key: str) -> DataFrame:
     """From each visited block, the at most k nearest candidates within the query's radius."""
     candidate_key, k = cells.key, cells.k
     own, theirs = (
-        [field for field in side.schema if field.name not in ("point", "_cell", "_radius")]
+        [field for field in side.schema if field.name not in ("point", *_SHARD, "_radius")]
         for side in (visits, cells.candidates)
     )
     own_names, their_names = [field.name for field in own], [field.name for field in theirs]
@@ -193,7 +230,7 @@ def _search(cells: _Cells, visits: DataFrame, key: str) -> DataFrame:
         )
 
     schema = StructType([*own, *theirs, *StructType.fromDDL("distance double")])
-    return cells.meet(visits, key, search, schema, every_shard=True)
+    return cells.meet(visits, key, search, schema)
 
 
 def _closest(

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from coverlens.churn.features import FEATURES
-from coverlens.operators import cells
+from coverlens.operators import cells, neighbours
 from coverlens.operators.neighbours import nearest_neighbours
 from coverlens.operators.voting import vote_in_groups
 from coverlens.plans import similarity
@@ -57,6 +57,18 @@ def test_the_join_is_exact_with_ties_copies_and_far_queries(
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_shards_stay_small_and_few_are_visited_when_the_cells_run_out(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 600)
+    queries, candidates = np.split(np.random.default_rng(0).random((12_050, 2)), [50])
+    layout = neighbours._Cells(points(spark, "candidate", candidates), "candidate", 2, 20, 20)
+    sizes = rows(layout.candidates.groupBy("_cell", "_shard").count(), "count")
+    visits = neighbours._plan_visits(layout, points(spark, "query", queries), "query", 1.0)
+    assert len(layout.boxes) < 200 and sizes[-1][0] <= 20
+    assert layout.to_shards(visits, "_radius").count() < 3 * len(queries)
+    found = search(spark, queries, candidates, 2, rows_per_cell=20, rows_per_block=20)
+    assert [row[:3] for row in found] == [row[:3] for row in search_by_hand(queries, candidates, 2)]
+
+
 @pytest.mark.parametrize(("queries", "candidates"), [(2, 3), (2, 0), (0, 3)])
 def test_with_fewer_candidates_than_neighbours_all_are_returned(spark, queries, candidates):
     found = search(spark, np.eye(3)[:queries], np.eye(3)[:candidates], k=5)
@@ -116,20 +128,20 @@ def similar_by_hand(source_dir):
 
 
 def test_contracts_are_classified_by_their_true_neighbours(spark, awkward):
-    labels, neighbours = similar_by_hand(awkward)
-    votes = {ref: sum(labels[key] for key, _ in near) for ref, near in neighbours.items()}
+    labels, nearest = similar_by_hand(awkward)
+    votes = {ref: sum(labels[key] for key, _ in near) for ref, near in nearest.items()}
     assert rows(similarity.churn_knn(spark, awkward)) == [
         (ref, labels[ref], votes[ref], int(votes[ref] > 2), near[0][0], pytest.approx(near[0][1]))
-        for ref, near in sorted(neighbours.items())
+        for ref, near in sorted(nearest.items())
     ]
 
 
 def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, medium):
-    labels, neighbours = similar_by_hand(medium)
+    labels, nearest = similar_by_hand(medium)
     found = similarity.nearest_neighbours_approx(spark, medium).toPandas()
     by_contract = found.sort_values("position").groupby("contract_ref")
-    assert by_contract.neighbour_ref.nunique().to_dict() == dict.fromkeys(neighbours, 5)
+    assert by_contract.neighbour_ref.nunique().to_dict() == dict.fromkeys(nearest, 5)
     assert by_contract.distance.is_monotonic_increasing.all()
     assert found.neighbour_label.tolist() == labels[found.neighbour_ref].tolist()
-    fifth = found.contract_ref.map(lambda ref: neighbours[ref][-1][1])
+    fifth = found.contract_ref.map(lambda ref: nearest[ref][-1][1])
     assert (found.distance <= fifth + 1e-6).mean() > 0.95
