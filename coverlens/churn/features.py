@@ -1,6 +1,6 @@
 """The model inputs of cleaned contracts: label, split, encoding and scaling."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coverlens.functions.insurance import terminated_for
-from coverlens.functions.sql import assign, quoted
+from coverlens.functions.sql import assign, double_array, quoted
 from coverlens.operators.encoding import FrequencyEncoder, OneHotEncoder
 from coverlens.operators.reshape import columns_of
 from coverlens.operators.scaling import Scaler
@@ -23,9 +23,20 @@ CHURN_RATES = {"churn_rate": "terminated", "ds_churn_rate": "ds_terminated"}
 COUNTRIES = ("nationality", "holder_country")
 REGIONS = ("nation_region", "holder_region")
 SUBREGIONS = ("nation_subregion", "holder_subregion")
+RARE_PLACES = dict.fromkeys((*COUNTRIES, *REGIONS, *SUBREGIONS), UNKNOWN_COUNTRY)
 ENCODERS = {"frequency": FrequencyEncoder, "one_hot": OneHotEncoder}
 
-# End dates, the active flag and the termination reason give the outcome away and are left out.
+# These define the label or give it away, and are never features.
+GIVEAWAYS = (
+    *TARGETS,
+    "termination_reason",
+    "notice_date",
+    "active",
+    "eff_end_date",
+    "end_year",
+    "end_month",
+)
+
 MEASURES = (
     "expatriate",
     "additional_insurance",
@@ -53,6 +64,23 @@ FEATURES = ("product_code", "main_product_code", *COUNTRIES, *MEASURES)
 # With a column per level, the coarser categories keep the table narrow.
 ONE_HOT_CATEGORIES = ("main_product_code", *REGIONS)
 
+PRODUCT_ATTRIBUTES = (
+    "product_category",
+    "is_health",
+    "group_code",
+    "own_claims_handling",
+    "own_premium_handling",
+    "max_policy_duration",
+    "max_renewal_duration",
+    "max_renewals",
+    "min_age",
+    "max_age",
+    "max_sign_age",
+)
+
+# Learns how to scale some columns of training rows, as ``Scaler.standard`` does.
+type Scaling = Callable[[DataFrame, Sequence[str]], Scaler]
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -60,7 +88,7 @@ class Experiment:
 
     ``reasons`` define the target ``ds_terminated``. Text features go through the ``encoder``
     'frequency' or 'one_hot'. ``split_by`` names a date column whose latest contracts are held
-    out; without it they are drawn at random.
+    out; without it they are drawn at random. Without ``scale``, features keep their own units.
     """
 
     target: str = "terminated"
@@ -70,14 +98,15 @@ class Experiment:
     split_by: str | None = None
     test_share: float = TEST_SHARE
     seed: int = SEED
+    scale: bool = True
 
     def __post_init__(self) -> None:
         if self.target not in TARGETS:
             raise ValueError(f"Unknown target {self.target!r}; choose one of {TARGETS}.")
         if self.encoder not in ENCODERS:
             raise ValueError(f"Unknown encoder {self.encoder!r}; choose one of {tuple(ENCODERS)}.")
-        if leaks := {*TARGETS, "termination_reason"} & set(self.features):
-            raise ValueError(f"{sorted(leaks)} define the label and cannot be features.")
+        if leaks := set(GIVEAWAYS) & set(self.features):
+            raise ValueError(f"{sorted(leaks)} define the label or give it away.")
 
     def labelled(self, contracts: DataFrame) -> DataFrame:
         """Add ``split`` and ``label`` to cleaned contracts. The result is a stored table."""
@@ -92,31 +121,50 @@ class Experiment:
 
 def fit_one_hot(contracts: DataFrame, columns: Sequence[str] = ONE_HOT_CATEGORIES) -> OneHotEncoder:
     """Learn 0/1 columns for categories. Rare countries and regions count as unknown."""
-    places = (name for name in columns if name in (*COUNTRIES, *REGIONS, *SUBREGIONS))
-    return OneHotEncoder.fit(contracts, columns, fold_into=dict.fromkeys(places, UNKNOWN_COUNTRY))
+    return OneHotEncoder.fit(contracts, columns, fold_into=RARE_PLACES)
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """An encoder for the text features, followed by min-max scaling of all features."""
+    """An encoder for the text features, followed by the scaling of all features."""
 
     encoder: FrequencyEncoder | OneHotEncoder
     scaler: Scaler
 
     @classmethod
-    def fit(cls, train: DataFrame, experiment: Experiment = Experiment()) -> Self:
-        """Learn both steps from training rows."""
+    def fit(
+        cls,
+        train: DataFrame,
+        experiment: Experiment = Experiment(),
+        *,
+        scaling: Scaling = Scaler.min_max,
+        levels_in: DataFrame | None = None,
+    ) -> Self:
+        """Learn both steps from training rows, or the categories from the rows ``levels_in``."""
         inputs = train.selectExpr(*map(quoted, experiment.features))
         fit_encoder = fit_one_hot if experiment.encoder == "one_hot" else FrequencyEncoder.fit
-        encoder = fit_encoder(inputs, columns_of(inputs, StringType))
+        encoder = fit_encoder(levels_in or inputs, columns_of(inputs, StringType))
         encoded = encoder.transform(inputs)
-        return cls(encoder, Scaler.min_max(encoded, encoded.columns))
+        fit_scaler = scaling if experiment.scale else Scaler.unscaled
+        return cls(encoder, fit_scaler(encoded, encoded.columns))
 
     @property
     def features(self) -> tuple[str, ...]:
         """The encoded columns, in the order that models take them."""
         return tuple(self.scaler.scales)
 
+    @property
+    def feature_names(self) -> tuple[str, ...]:
+        """The :attr:`features` as a reader should see them, exact to the case of a level."""
+        exact = self.encoder.exact_names() if isinstance(self.encoder, OneHotEncoder) else {}
+        return tuple(exact.get(name, name) for name in self.features)
+
+    def with_raw_values(self, contracts: DataFrame, *, fill_nulls: bool = False) -> DataFrame:
+        """:meth:`transform`, keeping the features before scaling as the array ``raw_values``."""
+        raw = f"{double_array(self.features)} AS raw_values"
+        encoded = self.encoder.transform(contracts).selectExpr("*", raw)
+        return self.scaler.transform(encoded, fill_nulls=fill_nulls)
+
     def transform(
         self, contracts: DataFrame, *, drop_unseen: Sequence[str] = (), fill_nulls: bool = False
     ) -> DataFrame:

@@ -1,7 +1,10 @@
 """The kinds of churn classifier, each described by its settings."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from coverlens.operators.ensembles import GBTClassifier, RandomForestClassifier
@@ -76,7 +79,26 @@ class Tree:
         )
 
 
-type Learner = Boosted | Forest | Tree | SupportVector
+@dataclass(frozen=True)
+class Custom:
+    """A caller's own MLlib classifier or pipeline, with ``params`` set on its last stage.
+
+    It must learn from ``features`` and ``label``, and give a ``probability``.
+    """
+
+    classifier: Estimator | None = None
+    params: Mapping[str, Any] = field(default_factory=dict)
+
+    features = staticmethod(feature_vector)
+
+    def estimator(self, rows: int) -> Estimator:
+        """A copy of the classifier with these settings."""
+        is_pipeline = isinstance(self.classifier, Pipeline)
+        last = self.classifier.getStages()[-1] if is_pipeline else self.classifier
+        return self.classifier.copy({last.getParam(n): value for n, value in self.params.items()})
+
+
+type Learner = Boosted | Forest | Tree | SupportVector | Custom
 
 LEARNERS = {"boosted": Boosted, "forest": Forest, "tree": Tree, "svm": SupportVector}
 
@@ -88,6 +110,21 @@ def learner_of(kind: str, **settings) -> Learner:
     return LEARNERS[kind](**settings)
 
 
-def kind_of(learner: Learner) -> str:
-    """The name under which :func:`learner_of` knows the learner."""
-    return next(kind for kind, settings in LEARNERS.items() if isinstance(learner, settings))
+def with_settings(learner: Learner, settings: Mapping[str, Any]) -> Learner:
+    """The learner with some of its settings changed."""
+    if isinstance(learner, Custom):
+        return replace(learner, params={**learner.params, **settings})
+    return replace(learner, **settings)
+
+
+def describe(learner: Learner) -> dict[str, Any]:
+    """The learner's ``kind`` and ``settings`` as plain values; a caller's own has no kind."""
+    if isinstance(learner, Custom):
+        return {"kind": None, "settings": dict(learner.params)}
+    kind = next(kind for kind, settings in LEARNERS.items() if isinstance(learner, settings))
+    return {"kind": kind, "settings": asdict(learner)}
+
+
+def described(kind: str | None, settings: Mapping[str, Any]) -> Learner:
+    """The learner of a description. A caller's own can then score, but not be fitted again."""
+    return learner_of(kind, **settings) if kind else Custom(params=settings)

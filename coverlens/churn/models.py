@@ -5,23 +5,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from time import perf_counter
 from typing import Any, Self
+from warnings import warn
 
-from pyspark.ml import Model, classification
+from pyspark.ml import Model, PipelineModel, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlens.churn.features import KEY, Experiment, FeatureEncoding
-from coverlens.churn.learners import Boosted, Learner, kind_of, learner_of
+from coverlens.churn.features import KEY, Experiment, FeatureEncoding, Scaling
+from coverlens.churn.learners import Boosted, Learner, describe, described
 from coverlens.functions.sql import literal, quoted
 from coverlens.functions.text import flag
 from coverlens.operators.fitting import binary_label, laid_out_for_fitting
+from coverlens.operators.scaling import Scaler
 from coverlens.operators.splitting import IS_TRAIN
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.sources.storage import Folder
 from coverlens.workspace import materialize
 
 
+class NotConverged(RuntimeWarning):
+    """A solver used up its iterations."""
+
+
 @dataclass(frozen=True)
 class Study:
     """Cleaned contracts, split and encoded once for any number of models.
@@ -41,10 +47,22 @@ class Study:
         experiment: Experiment = Experiment(),
         *,
         drop_unseen: Sequence[str] = (),
+        scaling: Scaling = Scaler.min_max,
     ) -> Self:
         """Split the contracts, learn the encoding from the training rows, and apply it to all."""
         contracts = experiment.labelled(cleaned)
-        encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment)
+        encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment, scaling=scaling)
+        return cls.of(contracts, experiment, encoding, drop_unseen)
+
+    @classmethod
+    def of(
+        cls,
+        contracts: DataFrame,
+        experiment: Experiment,
+        encoding: FeatureEncoding,
+        drop_unseen: Sequence[str] = (),
+    ) -> Self:
+        """Apply an encoding to contracts that already have their ``split`` and ``label``."""
         encoded = encoding.transform(contracts, drop_unseen=drop_unseen, fill_nulls=True)
         return cls(experiment, encoding, contracts, materialize(encoded))
 
@@ -72,6 +90,10 @@ class Study:
         )
         fitted = learner.estimator(row_count).fit(inputs)
         record = {"train_rows": row_count, "fit_seconds": round(perf_counter() - started, 3)}
+        if isinstance(learner, SupportVector):
+            record["converged"] = fitted.summary().totalIterations < learner.max_iterations
+            if not record["converged"]:
+                warn(f"{learner} stopped before it converged.", NotConverged, stacklevel=2)
         return ChurnModel(self.experiment, self.encoding, learner, fitted, record)
 
 
@@ -138,8 +160,7 @@ class ModelStore:
             model.encoding.save(staged / "encoding")
             (staged / "model.json").write_json(
                 {
-                    "kind": kind_of(model.learner),
-                    "settings": asdict(model.learner),
+                    **describe(model.learner),
                     "experiment": asdict(model.experiment),
                     "classifier": type(model.fitted).__name__,
                     "record": dict(model.record),
@@ -155,10 +176,11 @@ class ModelStore:
             raise LookupError(f"No model named {name!r} in {self.folder.path}. Stored: {known}.")
         version = (self.folder / name).current()
         about = (version / "model.json").read_json()
+        model_class = getattr(classification, about["classifier"], PipelineModel)
         return ChurnModel(
             Experiment(**about["experiment"]),
             FeatureEncoding.load(version / "encoding"),
-            learner_of(about["kind"], **about["settings"]),
-            getattr(classification, about["classifier"]).load((version / "classifier").path),
+            described(about["kind"], about["settings"]),
+            model_class.load((version / "classifier").path),
             about["record"],
         )

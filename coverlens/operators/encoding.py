@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
+from itertools import chain
 from math import ceil
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coverlens.functions.sql import all_of, exprs, is_in, literal, quoted
 from coverlens.functions.text import flag
-from coverlens.operators.joins import count_keys, lookup
+from coverlens.operators.joins import count_keys, lookup, with_known_size
 from coverlens.sources.storage import Folder
 from coverlens.workspace import materialize
 
@@ -19,13 +20,36 @@ _SHARES_SCHEMA = "_column string, _level string, _share double"
 
 # Every level becomes a column, so fitting refuses a category with more than this many.
 MAX_ONE_HOT_COLUMNS = 5_000
+RARE_SHARE = 0.001
 
 
-def _level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per column and level, in one pass. Null is a level."""
-    as_text = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
-    cells = as_text.unpivot([], list(map(quoted, columns)), "_column", "_level")
-    return cells.groupBy("_column", "_level").count()
+def _level_counts(df: DataFrame, columns: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Rows, and the sums of some columns, per column and level in one pass. Null is a level."""
+    kept = list(map(quoted, summed))
+    as_text = df.selectExpr(*kept, *(f"string({quoted(n)}) AS {quoted(n)}" for n in columns))
+    cells = as_text.unpivot(kept, list(map(quoted, columns)), "_column", "_level")
+    sums = (f"sum({name}) AS {name}" for name in kept)
+    return cells.groupBy("_column", "_level").agg(*exprs("count(*) AS count", *sums))
+
+
+def level_totals(
+    df: DataFrame, columns: Sequence[str], summed: Sequence[str], fold_into: Mapping[str, str]
+) -> DataFrame:
+    """The ``count`` and the sums behind each ``feature`` that :class:`OneHotEncoder` would make.
+
+    Per ``_column``, the rows of its base level and those without a value have a null feature.
+    """
+    counts = materialize(_level_counts(df, columns, summed))
+    overall = counts.groupBy("_column").agg(*exprs("min(_level) AS _base", "sum(count) AS _rows"))
+    pairs = ", ".join(map(literal, chain(*fold_into.items())))
+    catch_all = f"CAST(map({pairs}) AS map<string, string>)[_column]"
+    is_rare = f"_level <> _base AND count < {RARE_SHARE}BD * _rows"
+    level = f"nullif(coalesce(if({is_rare}, {catch_all}, NULL), _level), _base)"
+    return (
+        lookup(counts, with_known_size(overall), ["_column"])
+        .groupBy(*exprs("_column", f"concat(_column, '_', {level}) AS feature"))
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in map(quoted, ["count", *summed]))))
+    )
 
 
 @dataclass(frozen=True)
@@ -108,7 +132,7 @@ class OneHotEncoder:
         columns: Sequence[str],
         *,
         fold_into: Mapping[str, str] | None = None,
-        rare_share: float = 0.001,
+        rare_share: float = RARE_SHARE,
     ) -> Self:
         """Learn the levels of ``columns``.
 
@@ -153,21 +177,27 @@ class OneHotEncoder:
             for level in levels.encoded
         }
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the categories by their 0/1 columns.
+    def exact_names(self) -> dict[str, str]:
+        """The name of each 0/1 column in a table, and the one that it stands for.
 
         Spark ignores case in names, so one that differs from an earlier one only in case gets
         trailing underscores.
         """
-        kept = [name for name in df.columns if name not in self.levels]
-        taken, indicators = set(), []
-        for name, expression in self.indicators().items():
+        names, taken = {}, set()
+        for name in self.indicators():
             unique = name
             while unique.lower() in taken:
                 unique += "_"
             taken.add(unique.lower())
-            indicators.append(F.expr(expression).alias(unique))
-        return df.select(*map(quoted, kept), *indicators)
+            names[unique] = name
+        return names
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace the categories by their 0/1 columns."""
+        kept = [name for name in df.columns if name not in self.levels]
+        indicators = self.indicators()
+        added = (F.expr(indicators[name]).alias(own) for own, name in self.exact_names().items())
+        return df.select(*map(quoted, kept), *added)
 
     def _encoded_level(self, column: str) -> str:
         levels, value = self.levels[column], f"string({quoted(column)})"

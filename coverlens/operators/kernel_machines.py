@@ -17,10 +17,11 @@ from coverlens.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# The solver stops when no margin moves by more than the tolerance between two checks.
+# The solver stops when no margin moves by more than the tolerance between two checks. If
+# that never happens, the job fails rather than use its weights.
 _TOLERANCE = 0.01
 _STEPS_PER_CHECK = 15
-_MOST_CHECKS = 100
+_MOST_CHECKS = 100_000
 _OVER_RELAXATION = 1.7
 
 
@@ -124,5 +125,5 @@ def _dual_weights(gram: np.ndarray, sides: np.ndarray, cost: float) -> np.ndarra
             excess = proposal - bounded
         previous, margins = margins, cost * gram @ free
         if np.abs(margins - previous).max(initial=0) < _TOLERANCE:
-            break
-    return cost * free
+            return cost * free
+    raise ArithmeticError(f"The solver did not converge at cost {cost}; try a lower one.")

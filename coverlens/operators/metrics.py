@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coverlens.functions.numbers import ratio_or_zero
+from coverlens.functions.numbers import ratio, ratio_or_zero
 from coverlens.functions.sql import exprs, literal, over, quoted
+from coverlens.operators.numbering import running_totals
 
 # Scores of label 1, in terms of the four counts that ``binary_counts`` gives.
 BINARY_SCORES = {
@@ -117,6 +118,17 @@ def accuracy(
     )
 
 
+def roc_auc(df: DataFrame, score: str, actual: str = "label") -> float | None:
+    """The chance that a row of label 1 outscores one of label 0, ties counting half.
+
+    It is exact, and None unless both labels occur.
+    """
+    counts = exprs(*(f"count_if({quoted(actual)} = {label}) AS own{label}" for label in (0, 1)))
+    by_score = running_totals(df.groupBy(score).agg(*counts), [score], {"up_to": "own0"})
+    wins = "sum(own1 * (up_to - own0 / 2))"
+    return by_score.selectExpr(ratio(wins, "double(sum(own1)) * sum(own0)")).first()[0]
+
+
 def rmse(actual: str, predicted: str, where: str = "true") -> str:
     """Aggregate: the root of the mean squared error of the rows that satisfy ``where``."""
     return f"sqrt(avg(pow(double({actual}) - {predicted}, 2)) FILTER (WHERE {where}))"

@@ -1,13 +1,13 @@
 """Numbering and ranking of rows without gathering a table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlens.functions.sql import over, quoted
+from coverlens.functions.sql import exprs, over, quoted
 from coverlens.session import shuffle_partitions
 from coverlens.workspace import materialize
 
@@ -53,6 +53,22 @@ def number_rows(df: DataFrame, order: Order, name: str, *, start: int = 1) -> Nu
     return Numbered(ranges.selectExpr("* EXCEPT (_range, _place)", number), sum(sizes.values()))
 
 
+def running_totals(df: DataFrame, order: Order, counts: Mapping[str, str]) -> DataFrame:
+    """Add, under each name, the sum of a whole-number expression up to the row in ``order``."""
+    ranges = sorted_ranges(df, order)
+    sums = exprs(*(f"coalesce(sum({count}), 0) AS {quoted(n)}" for n, count in counts.items()))
+    per_range = {row["_range"]: row for row in ranges.groupBy("_range").agg(*sums).collect()}
+
+    def total(name: str) -> str:
+        earlier = range(max(per_range, default=0))
+        own = (per_range[index][name] if index in per_range else 0 for index in earlier)
+        before = ", ".join(f"{first}L" for first in accumulate(own, initial=0))
+        within = f"sum({counts[name]}) {over(['_range'], '_place')}"
+        return f"array({before})[_range] + {within} AS {quoted(name)}"
+
+    return ranges.selectExpr("* EXCEPT (_range, _place)", *map(total, counts))
+
+
 def top_ranked(df: DataFrame, order: Order, count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows in ``order``, led by their position from 1.
 

@@ -38,6 +38,12 @@ class Scaler:
         """Fit a scaler that gives the training values mean 0 and population deviation 1."""
         return cls._fit(train, columns, lambda x: (f"avg({x})", f"stddev_pop({x})"))
 
+    @classmethod
+    def unscaled(cls, train: DataFrame, columns: Sequence[str]) -> Self:
+        """Fit a scaler that keeps each column's own unit, and only knows how to fill its gaps."""
+        scales = cls.min_max(train, columns).scales
+        return cls({name: Scale(0.0, 1.0, scale.mean or 0.0) for name, scale in scales.items()})
+
     @classmethod
     def _fit(
         cls, train: DataFrame, columns: Sequence[str], rule: Callable[[str], tuple[str, str]]

@@ -33,14 +33,15 @@ class SupportVector:
     """Settings of a support-vector classifier.
 
     The kernel 'poly' is exactly ``(gamma x.y)^3``. The kernel 'rbf', ``exp(-gamma |x - y|^2)``,
-    is approximated by ``waves`` random Fourier features (Rahimi and Recht, 2007).
+    is approximated by ``waves`` random Fourier features (Rahimi and Recht, 2007). The solver runs
+    until it has converged; ``max_iterations`` only guards against one that never does.
     """
 
     kernel: str = "linear"
     cost: float = 1.0
     gamma: float = 0.1
     waves: int = 100
-    max_iterations: int = 20
+    max_iterations: int = 2_000
     seed: int = SEED
 
     def __post_init__(self) -> None:

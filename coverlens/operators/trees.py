@@ -1,6 +1,6 @@
 """Looking inside MLlib's fitted tree classifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,13 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     RandomForestClassificationModel,
 )
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.functions.sql import double_array
+from coverlens.functions.sql import double_array, literal, quoted
 from coverlens.operators.arrays import as_arrays, as_matrix
 from coverlens.session import ship_with_tasks
-from coverlens.workspace import scratch_path
+from coverlens.workspace import Scratch
 
 ship_with_tasks(__name__)
 
@@ -24,46 +24,87 @@ TreeModel = (
 )
 
 
-def nodes_of(spark: SparkSession, model: TreeModel) -> list[list[Row]]:
-    """The nodes of each tree, by their ``id``; the root is 0, and a leaf's children are -1.
-
-    They are read from the saved model, the only public source of splits and row counts.
-    """
-    path = scratch_path(spark, "trees")
+def _stored_nodes(spark: SparkSession, model: TreeModel, scratch: Scratch) -> DataFrame:
+    """The nodes of the saved model, which is the only public source of splits and row counts."""
+    path = scratch.path()
     model.save(path)
     stored = spark.read.parquet(f"{path}/data")
     if isinstance(model, DecisionTreeClassificationModel):
-        nodes = stored.selectExpr("0 AS treeID", "*").collect()
-    else:
-        nodes = stored.select("treeID", "nodeData.*").collect()
+        return stored.selectExpr("0 AS treeID", "*")
+    return stored.select("treeID", "nodeData.*")
+
+
+def nodes_of(spark: SparkSession, model: TreeModel) -> list[list[Row]]:
+    """The nodes of each tree, by their ``id``; the root is 0, and a leaf's children are -1."""
+    with Scratch(spark) as scratch:
+        nodes = _stored_nodes(spark, model, scratch).collect()
     trees: dict[int, list[Row]] = {}
     for node in sorted(nodes, key=lambda node: (node.treeID, node.id)):
         trees.setdefault(node.treeID, []).append(node)
     return list(trees.values())
 
 
-def predictions_by_depth(
-    spark: SparkSession, tree: DecisionTreeClassificationModel, columns: Sequence[str], depth: int
+def leaf_rule(
+    spark: SparkSession, tree: DecisionTreeClassificationModel, names: Mapping[str, str]
+) -> str:
+    """An expression for the conditions that lead a row to its leaf, as text joined by ' AND '.
+
+    ``names`` maps the tree's columns, in their order, to what the text calls them.
+    """
+    nodes, columns = nodes_of(spark, tree)[0], list(names)
+
+    def below(node: Row, conditions: list[str]) -> str:
+        if node.leftChild < 0:
+            return literal(" AND ".join(conditions))
+        column, limit = columns[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
+        number = np.format_float_positional(limit, trim="-")
+        left, right = (
+            below(nodes[child], [*conditions, f"{names[column]} {sign} {number}"])
+            for child, sign in ((node.leftChild, "<="), (node.rightChild, ">"))
+        )
+        return f"if({quoted(column)} <= {literal(limit)}, {left}, {right})"
+
+    return below(nodes[0], [])
+
+
+def probabilities_of_parts(
+    spark: SparkSession, model: TreeModel, columns: Sequence[str], parts: Sequence[tuple[int, int]]
 ) -> Column:
-    """An array of what the tree would predict if it had stopped at depth 0, 1, ... ``depth``.
+    """An array of the probabilities of label 1 under smaller versions of the model.
 
-    A tree is grown level by level, so the deepest one contains all shallower ones.
+    A part is a number of trees and a depth. Trees are added one by one and grown level by level,
+    so one fit contains all smaller ones. Only boosted trees cannot be cut to a lower depth, as
+    each depends on all of those before it.
     """
-    nodes = nodes_of(spark, tree)[0]
-    predictions = np.array([node.prediction for node in nodes], np.int32)
-    features = np.array([node.split.featureIndex for node in nodes])
-    thresholds = np.array([sum(node.split.leftCategoriesOrThreshold) for node in nodes])
-    children = np.array(
-        [(n.leftChild, n.rightChild) if n.leftChild >= 0 else (n.id, n.id) for n in nodes]
-    )
-
-    @F.arrow_udf("array<int>")
-    def along_path(rows: pa.Array) -> pa.Array:
-        values = as_matrix(rows)
-        path = [np.zeros(len(values), int)]
-        for _ in range(depth):
-            goes_right = values[np.arange(len(values)), features[path[-1]]] > thresholds[path[-1]]
-            path.append(children[path[-1], goes_right.astype(int)])
-        return as_arrays(predictions[np.column_stack(path)])
-
-    return along_path(F.expr(double_array(columns)))
+    is_boosted = isinstance(model, GBTClassificationModel)
+    weights = model.treeWeights if is_boosted else None
+    share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
+    with Scratch(spark) as scratch:
+        nodes = _stored_nodes(spark, model, scratch).selectExpr(
+            "treeID",
+            "id",
+            f"{'prediction' if is_boosted else share} AS value",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "if(leftChild < 0, id, leftChild) AS left",
+            "if(leftChild < 0, id, rightChild) AS right",
+        )
+        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    shared = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns[1:]])
+
+    @F.arrow_udf("array<double>")
+    def of_parts(rows: pa.Array) -> pa.Array:
+        ids, values, features, thresholds, lefts, rights = shared.value
+        x, (counts, depths) = as_matrix(rows), np.array(parts).T
+        sums = np.zeros((len(parts), len(x)))
+        for tree, root in enumerate(np.flatnonzero(ids == 0)):
+            path = [np.full(len(x), root)]
+            while len(path) <= depths.max() and (lefts[at := path[-1]] != ids[at]).any():
+                goes_left = x[np.arange(len(x)), features[at]] <= thresholds[at]
+                path.append(root + np.where(goes_left, lefts[at], rights[at]))
+            reached = values[np.array(path)[np.minimum(depths, len(path) - 1)]]
+            sums += ((tree < counts) * (weights[tree] if weights else 1))[:, None] * reached
+        # MLlib's boosted margin is half the log-odds.
+        return as_arrays((1 + np.tanh(sums.T)) / 2 if weights else sums.T / counts)
+
+    return of_parts(F.expr(double_array(columns)))

@@ -6,39 +6,56 @@ from datetime import date
 from functools import partial
 from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlens.churn import risk, tuning
-from coverlens.churn.features import COUNTRIES, KEY, TARGETS, Experiment
-from coverlens.churn.learners import LEARNERS, Boosted, Forest, Tree, learner_of
+from coverlens.churn import backtest, risk, tuning
+from coverlens.churn.features import COUNTRIES, KEY, TARGETS, Experiment, Scaling
+from coverlens.churn.learners import LEARNERS, Boosted, Custom, Forest, Tree, learner_of
 from coverlens.churn.models import ChurnModel, ModelStore, Study
-from coverlens.functions.sql import exprs, is_in, literal, quoted
+from coverlens.functions.sql import exprs, is_in, literal, over, quoted
 from coverlens.operators import metrics
+from coverlens.operators.joins import lookup
+from coverlens.operators.reshape import append_rows
+from coverlens.operators.scaling import Scale, Scaler
 from coverlens.operators.splitting import IS_TEST
 from coverlens.operators.support_vectors import SupportVector
-from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts, contracts_for
+from coverlens.plans.marts import BACKTEST_DAYS
+from coverlens.plans.preparation import (
+    BY_START_DATE,
+    ONE_HOT,
+    cleaned_contracts,
+    contracts_for,
+    one_hot_encoding,
+)
 from coverlens.plans.reporting import publish_report
-from coverlens.session import in_parallel
+from coverlens.session import in_parallel, shuffle_partitions
 from coverlens.settings import AS_OF
 from coverlens.sources.storage import Folder, output_folder, publish_table
+from coverlens.sources.tables import RawTables
+from coverlens.workspace import materialize
 
 __all__ = [
     "churn_boosted",
     "churn_forest",
     "churn_tree",
+    "churn_tree_rules",
     "churn_svm",
+    "churn_backtest_scores",
     "churn_grid_search",
+    "churn_ensemble_search",
     "churn_model_comparison",
     "resampling_sweep",
     "top_risk_contracts",
     "risk_explanations",
     "tree_attributions",
+    "churn_model_attributions",
     "global_importance",
     "select_top_features",
     "premium_at_risk",
 ]
 
-TREE_DEPTHS = {"max_depth": tuple(range(2, 20))}
+ENSEMBLE_GRIDS = {kind: tuning.GRIDS[kind] for kind in ("boosted", "forest")}
 
 _RANKING = ("risk_rank", KEY, "probability")
 
@@ -59,7 +76,11 @@ def _scores(study: Study, model: ChurnModel) -> DataFrame:
 
 
 def _keep(study: Study, model: ChurnModel, output: Folder, name: str | None) -> DataFrame:
-    """The model's scores. Given a name, both are stored and the model's quality is reported."""
+    """The model's scores. Given a name, both are stored and the model's quality is reported.
+
+    Ended contracts are easy to recognise and flatter the overall figures, so those of the running
+    test contracts, which are the ones that a user acts on, are reported as well.
+    """
     if name is None:
         return _scores(study, model)
     scores, _ = in_parallel(
@@ -70,12 +91,18 @@ def _keep(study: Study, model: ChurnModel, output: Folder, name: str | None) ->
         ],
     )
     sizes = exprs("count(*) AS contracts", "avg(label) AS churn_rate")
+    held_out = scores.where(IS_TEST)
+    running = materialize(held_out.join(study.contracts.where("active = 1"), KEY, "left_semi"))
+    groups = {"test": held_out, "active_test": running}
+    areas = [partial(metrics.roc_auc, rows, scores.columns[-1]) for rows in groups.values()]
     publish_report(
         output,
         name,
         splits=scores.groupBy("split").agg(*sizes),
         classes=metrics.class_scores(scores, ["split"], actual="label"),
         confusion=metrics.binary_counts(scores, ["split"]),
+        active_classes=metrics.class_scores(running, actual="label"),
+        roc_auc=dict(zip(groups, in_parallel(output.spark, areas), strict=True)),
     )
     return scores
 
@@ -93,6 +120,12 @@ def _model_to_use(
     if stored_model is None:
         study = _study(spark, source_dir, Experiment(), as_of=as_of)
         return study, study.fit(learner)
+    return _stored(spark, source_dir, output_dir, stored_model, as_of=as_of)
+
+
+def _stored(
+    spark: SparkSession, source_dir: str, output_dir: str | None, stored_model: str, *, as_of: date
+) -> tuple[Study, ChurnModel]:
     model = model_store(output_folder(spark, output_dir)).load(stored_model)
     if isinstance(model.learner, SupportVector):
         raise ValueError(f"{stored_model!r} gives neither probabilities nor explanations.")
@@ -143,14 +176,36 @@ def churn_tree(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Score every cleaned contract with one decision tree, and report its rules and features."""
-    study, output = _study(
-        spark, source_dir, experiment, as_of=as_of
-    ), output_folder(spark, output_dir)
-    model = study.fit(learner)
+    study = _study(spark, source_dir, experiment, as_of=as_of)
+    model, output = study.fit(learner), output_folder(spark, output_dir)
     publish_report(output, "tree_structure", importances=model.importances(), rules=model.rules())
     return _keep(study, model, output, name)
 
 
+def churn_tree_rules(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: str = "terminated",
+    learner: Tree = Tree(),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Sort contracts into churn segments that plain rules describe in real units.
+
+    A missing value counts as 0. The report lists each rule with its figures in both splits.
+    """
+    experiment = replace(ONE_HOT, target=target, scale=False)
+    contracts, encoding = one_hot_encoding(spark, source_dir, experiment, as_of=as_of)
+    as_given = Scaler(dict.fromkeys(encoding.features, Scale(offset=0.0, divisor=1.0, mean=0.0)))
+    study = Study.of(contracts, experiment, replace(encoding, scaler=as_given))
+    ruled, rules = risk.segments(study, learner)
+    publish_report(output_folder(spark, output_dir), "churn_tree_rules", rules=rules)
+    return lookup(ruled, rules, ["rule"]).selectExpr(
+        *ruled.columns, "train_contracts AS leaf_contracts", "train_churn_rate AS p_churn"
+    )
+
+
 def churn_svm(
     spark: SparkSession,
     source_dir: str,
@@ -166,6 +221,20 @@ def churn_svm(
     return _keep(study, study.fit(learner), output_folder(spark, output_dir), name)
 
 
+def churn_backtest_scores(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    days: Sequence[date] = BACKTEST_DAYS,
+    learner: Boosted = Boosted(),
+) -> DataFrame:
+    """Learn from the earlier ``days``, rank the contracts running on the last, and check the ranks.
+
+    Unlike a random split, this shows what a risk list is worth: it uses only what was known then.
+    """
+    return backtest.ranked(backtest.scores(RawTables(spark, source_dir), days, learner))
+
+
 def churn_grid_search(
     spark: SparkSession,
     source_dir: str,
@@ -173,7 +242,7 @@ def churn_grid_search(
     *,
     name: str = "churn_grid_search",
     kind: str = "tree",
-    grid: Mapping[str, Sequence[Any]] = TREE_DEPTHS,
+    grid: Mapping[str, Sequence[Any]] | None = None,
     folds: int = 3,
     score: str = "f1",
     experiment: Experiment = Experiment(),
@@ -182,17 +251,54 @@ def churn_grid_search(
 ) -> DataFrame:
     """Tune a churn model by cross-validation, and store the best with its settings and scores.
 
-    With ``load``, the stored result of that name is shown instead of searching again.
+    Without a ``grid``, the usual one for the ``kind`` of model is searched. With ``load``, the
+    stored result of that name is shown instead of searching again.
     """
     store = model_store(output_folder(spark, output_dir))
     if load:
         return tuning.search_table(spark, store.load(name))
     study = _study(spark, source_dir, experiment, as_of=as_of)
-    model = tuning.grid_search(study, learner_of(kind), grid, folds, score)
+    model = tuning.grid_search(study, learner_of(kind), grid or tuning.GRIDS[kind], folds, score)
     store.save(name, model)
     return tuning.search_table(spark, model)
 
 
+def churn_ensemble_search(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    name: str = "best",
+    grids: Mapping[str, tuning.Grid] = ENSEMBLE_GRIDS,
+    wider: bool = False,
+    folds: int = 3,
+    score: str | tuning.Score = "f1",
+    own_models: Mapping[str, Estimator] | None = None,
+    scaling: Scaling = Scaler.min_max,
+    experiment: Experiment = Experiment(),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Tune the boosted and the forest model on the same folds, and name the winner.
+
+    The best of each kind is stored as ``<name>_<kind>``. ``wider`` also tries learning rates,
+    weights of churners and features per split. A grid may be for one of the caller's
+    ``own_models``, and then names its parameters. ``scaling`` and ``score`` can be one's own too.
+    """
+    contracts = contracts_for(spark, source_dir, experiment, as_of=as_of)
+    study = Study.prepare(contracts, experiment, scaling=scaling)
+    store = model_store(output_folder(spark, output_dir))
+
+    def search(kind: str) -> ChurnModel:
+        learner = Custom(own_models[kind]) if kind in (own_models or {}) else learner_of(kind)
+        further = tuning.WIDER.get(kind, {}) if wider else {}
+        model = tuning.grid_search(study, learner, {**grids[kind], **further}, folds, score)
+        store.save(f"{name}_{kind}", model)
+        return model
+
+    models = in_parallel(spark, [partial(search, kind) for kind in grids])
+    return tuning.contest_table(spark, dict(zip(grids, models, strict=True)))
+
+
 def churn_model_comparison(
     spark: SparkSession,
     source_dir: str,
@@ -301,13 +407,47 @@ def tree_attributions(
     study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
     if not isinstance(model.learner, Boosted):
         raise ValueError(
-            f"{stored_model!r} is not a boosted model, so it has no log-odds to share."
+            f"{stored_model!r} has no log-odds to share; churn_model_attributions explains it."
         )
     scored = model.predict(study.encoded).selectExpr("*", "ln(p_churn) - ln(p_stay) AS log_odds")
     attributed = risk.attributions(model, scored)
     return attributed.select(KEY, "feature", "contribution", "base_value", "log_odds")
 
 
+def churn_model_attributions(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    stored_model: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Explain every contract's forest and tree probability by its features, beside their values.
+
+    A ``stored_model`` is explained instead of those two; if it is boosted, in log-odds. The report
+    ranks each model's features by their mean absolute contribution.
+    """
+    if stored_model:
+        study, model = _stored(spark, source_dir, output_dir, stored_model, as_of=as_of)
+        models = {stored_model: model}
+    else:
+        study, kinds = _study(spark, source_dir, Experiment(), as_of=as_of), ("forest", "tree")
+        fitted = in_parallel(spark, [partial(study.fit, learner_of(kind)) for kind in kinds])
+        models = dict(zip(kinds, fitted, strict=True))
+    shown = (KEY, "feature", "split", "feature_value", "contribution", "base_value", "p_churn")
+    contracts = study.contracts.repartition(shuffle_partitions(spark), KEY)
+    explained = append_rows(
+        risk.explained(model, contracts).selectExpr(f"{literal(name)} AS model", *shown)
+        for name, model in models.items()
+    )
+    output = output_folder(spark, output_dir)
+    stored = publish_table(explained, output / "churn_model_attributions")
+    means = stored.groupBy("model", "feature").agg(*exprs("avg(abs(contribution)) AS importance"))
+    position = f"row_number() {over(['model'], 'importance DESC, feature')} AS position"
+    publish_report(output, "churn_model_attributions", ranking=means.selectExpr("*", position))
+    return stored
+
+
 def global_importance(
     spark: SparkSession,
     source_dir: str,

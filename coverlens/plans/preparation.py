@@ -1,6 +1,7 @@
 """Jobs that clean, encode, split and resample contracts for churn modelling."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,6 +13,9 @@ from coverlens.churn.features import (
     CHURN_RATES,
     COUNTRIES,
     KEY,
+    MEASURES,
+    ONE_HOT_CATEGORIES,
+    PRODUCT_ATTRIBUTES,
     REGIONS,
     SUBREGIONS,
     TARGETS,
@@ -20,7 +24,7 @@ from coverlens.churn.features import (
     fit_one_hot,
 )
 from coverlens.functions.insurance import terminated_for
-from coverlens.functions.sql import quoted
+from coverlens.functions.sql import double_array, literal_array, quoted
 from coverlens.marts import exports
 from coverlens.marts.policies import TERMINATED
 from coverlens.marts.regions import with_contract_regions
@@ -44,6 +48,7 @@ __all__ = [
     "cleaning_audit",
     "contracts_with_products",
     "churn_training_set",
+    "churn_one_hot_training_set",
     "one_hot_encode",
     "standard_scale",
     "split_distribution",
@@ -53,6 +58,9 @@ __all__ = [
 ]
 
 BY_START_DATE = Experiment(split_by="start_date")
+ONE_HOT = replace(
+    BY_START_DATE, features=(*MEASURES, *PRODUCT_ATTRIBUTES, *ONE_HOT_CATEGORIES), encoder="one_hot"
+)
 
 # Every option at its other value. A drop list may name columns that do not exist.
 WITHOUT_ESTIMATES = CleaningOptions(
@@ -117,10 +125,14 @@ def clean_export(
     *,
     output_name: str = "contracts_cleaned",
     options: CleaningOptions = CleaningOptions(),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Clean the contract CSV of an export folder, writing the result and an audit beside it."""
-    folder = Folder(spark, export_dir)
-    export = LATIN1_CSV.read(folder / marts.CONTRACT_EXPORT, exports.CONTRACT_SCHEMA)
+    """Clean the contract CSV of an export folder, writing the result and an audit beside it.
+
+    If no field holds ``line_breaks``, saying so lets many tasks read one large file.
+    """
+    folder, dialect = Folder(spark, export_dir), replace(LATIN1_CSV, line_breaks=line_breaks)
+    export = dialect.read(folder / marts.CONTRACT_EXPORT, exports.CONTRACT_SCHEMA)
     screened = cleaning.screen(materialize(export), options)
     steps = [
         partial(UTF8_CSV.publish, cleaning.cleaned(screened, options), folder / output_name),
@@ -208,6 +220,48 @@ def churn_training_set(
     return encoded.selectExpr(KEY, "split", "label", "active", *map(quoted, encoding.features))
 
 
+def one_hot_encoding(
+    spark: SparkSession, source_dir: str, experiment: Experiment, *, as_of: date = AS_OF
+) -> tuple[DataFrame, FeatureEncoding]:
+    """The labelled contracts, and an encoding that has a column for the levels of all of them."""
+    contracts = experiment.labelled(contracts_for(spark, source_dir, experiment, as_of=as_of))
+    train = contracts.where(IS_TRAIN)
+    return contracts, FeatureEncoding.fit(train, experiment, levels_in=contracts)
+
+
+def churn_one_hot_training_set(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    experiment: Experiment = ONE_HOT,
+    product_attributes: bool = True,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Split, one-hot encode and scale the contracts with their product attributes.
+
+    The columns depend on the data, so the result has one row per contract and feature. The model
+    input, with one row per contract, is published together with the encoding for new contracts.
+    """
+    if not product_attributes:
+        own = [name for name in experiment.features if name not in PRODUCT_ATTRIBUTES]
+        experiment = replace(experiment, features=own)
+    contracts, encoding = one_hot_encoding(spark, source_dir, experiment, as_of=as_of)
+    row, output = [KEY, "split", "label", "active"], output_folder(spark, output_dir)
+    columns = [*row, "raw_values", *map(quoted, encoding.features)]
+    encoded = materialize(encoding.with_raw_values(contracts).select(*columns))
+    (output / "one_hot_encoding").publish(encoding.save)
+    publish_table(encoded.drop("raw_values"), output / "one_hot_training_set")
+    each = f"posexplode({double_array(encoding.features)}) AS (no, scaled_value)"
+    return encoded.selectExpr(*row, "raw_values", each).selectExpr(
+        KEY,
+        f"{literal_array(encoding.feature_names)}[no] AS feature",
+        *row[1:],
+        "raw_values[no] AS raw_value",
+        "scaled_value",
+    )
+
+
 def one_hot_encode(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """The churn jobs from raw tables to results, sharing one stored model."""
 
+import shutil
 from dataclasses import asdict, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from coverlens.churn.features import FEATURES, KEY, ONE_HOT_CATEGORIES, Experiment, FeatureEncoding
@@ -11,7 +14,7 @@ from coverlens.operators.encoding import OneHotEncoder
 from coverlens.plans import modelling, preparation
 from coverlens.plans.reporting import read_report
 from coverlens.sources.storage import Folder, read_table
-from tests.support import roc_auc, rows, stated
+from tests.support import database, roc_auc, rows, stated
 
 LEARNER = Boosted(trees=6)
 
@@ -52,6 +55,11 @@ def test_every_cleaned_contract_is_scored_and_the_quality_is_reported(scores, cl
     confusion = read_report(output, "churn_boosted", "confusion").where("split = 'test'").first()
     assert confusion.true_pos == (test.label & test.predicted).sum()
     assert read_report(output, "churn_boosted", "classes").count() == 10
+    running = test[cleaned.active[test.index] == 1]
+    assert read_report(output, "churn_boosted", "roc_auc") == {
+        "test": pytest.approx(roc_auc(test.label, test.p_churn)),
+        "active_test": pytest.approx(roc_auc(running.label, running.p_churn)),
+    }
 
 
 def test_training_again_gives_the_same_risk_list(spark, awkward, folder, scores, cleaned):
@@ -140,7 +148,7 @@ def test_a_model_can_use_one_hot_regions_and_product_attributes(spark, awkward,
 
 
 def test_the_comparison_counts_the_hits_of_the_same_boosted_model(spark, awkward, folder, scores):
-    settings = {"boosted": asdict(LEARNER), "forest": {"trees": 3}, "svm": {"max_iterations": 2}}
+    settings = {"boosted": asdict(LEARNER), "forest": {"trees": 3}}
     results = modelling.churn_model_comparison(spark, awkward, folder.path, settings=settings)
     hits = results.toPandas().set_index(["target", "model", "split"]).true_pos
     test = scores[scores.split == "test"]
@@ -194,3 +202,84 @@ def test_the_one_hot_table_is_ready_for_a_model(spark, awkward, folder):
     assert set(named.dummy_columns) == {count}
     ones = wide.toPandas().set_index(KEY).iloc[:, -count:].sum(axis=1)
     assert ones.to_dict() == named.filter(like="_hot").notna().sum(axis=1).to_dict()
+
+
+def test_the_one_hot_training_set_can_go_without_scaling_and_products(spark, tiny, folder):
+    experiment = replace(preparation.ONE_HOT, scale=False, split_by=None)
+    cells = preparation.churn_one_hot_training_set(
+        spark, tiny, folder.path, experiment=experiment, product_attributes=False
+    )
+    wide = read_table(folder / "one_hot_training_set")
+    assert cells.where("raw_value IS DISTINCT FROM scaled_value OR feature = 'max_age'").isEmpty()
+    assert tuple(wide.columns[4:]) == FeatureEncoding.load(folder / "one_hot_encoding").features
+    assert cells.count() == wide.count() * len(wide.columns[4:])
+
+
+def test_every_contract_meets_its_own_rule_and_no_other(spark, awkward, folder):
+    cells = stated("churn_one_hot_training_set", awkward).to_pandas()
+    values = cells.pivot(index=KEY, columns="feature", values="raw_value").fillna(0)
+    ruled = modelling.churn_tree_rules(spark, awkward, folder.path).toPandas()
+    for rule, members in ruled.groupby("rule"):
+        conditions = [condition.rsplit(" ", 2) for condition in rule.split(" AND ")]
+        met = [(values[name] > float(limit)) == (sign == ">") for name, sign, limit in conditions]
+        trained = members.label[members.split == "train"]
+        assert len(met) <= 7 and set(values.index[np.all(met, axis=0)]) == set(members[KEY])
+        assert set(members.leaf_contracts) == {len(trained)}
+        assert np.allclose(members.p_churn, trained.mean())
+    assert read_report(folder, "churn_tree_rules", "rules").count() == ruled.rule.nunique() > 10
+
+
+def test_forest_and_tree_are_explained_beside_the_unscaled_values(spark, awkward, folder, cleaned):
+    explained = modelling.churn_model_attributions(spark, awkward, folder.path).toPandas()
+    each = explained.groupby(["model", KEY])
+    assert len(explained) == 2 * len(cleaned) * len(FEATURES)
+    assert np.allclose(each.base_value.first() + each.contribution.sum(), each.p_churn.first())
+    tree = explained[explained.model == "tree"]
+    values = tree.pivot(index=KEY, columns="feature", values="feature_value")
+    trained = cleaned.nationality[tree[tree.split == "train"][KEY].unique()]
+    shares = cleaned.nationality.map(trained.value_counts(normalize=True)).fillna(0)
+    assert np.allclose(values.nationality, shares)
+    assert np.allclose(values.insured_age, cleaned.insured_age, equal_nan=True)
+    assert read_report(folder, "churn_model_attributions", "ranking").count() == 2 * len(FEATURES)
+
+
+def test_a_stored_model_is_explained_beside_the_values_too(with_stored_model, scores):
+    explained = with_stored_model(modelling.churn_model_attributions)
+    assert np.allclose(explained.groupby(KEY).p_churn.first(), scores.p_churn)
+
+
+def test_the_ensemble_search_stores_each_best_and_names_one_winner(spark, tiny, folder):
+    grids = {
+        "boosted": {"trees": [1, 3], "max_depth": [1, 2]},
+        "forest": {"trees": [2, 4], "max_depth": [1, None]},
+    }
+    table = modelling.churn_ensemble_search(spark, tiny, folder.path, grids=grids).toPandas()
+    assert list(table.columns[:6]) == ["model", "trees", "max_depth", "cv_f1", "best", "winner"]
+    assert list(table.index[table.best]) == list(table.groupby("model").cv_f1.idxmax())
+    assert len(table) == 8 and list(table.index[table.winner]) == [table.cv_f1.idxmax()]
+    assert table.test_f1.notna().equals(table.best)
+    assert modelling.model_store(folder).names() == ["best_boosted", "best_forest"]
+
+
+def test_the_backtest_ranks_by_what_was_known_on_the_day(spark, small, tmp_path):
+    ranked = modelling.churn_backtest_scores(spark, small, learner=LEARNER).toPandas()
+    ranked = ranked.sort_values(["p_churn", "contract_id"], ascending=[False, True])
+    history = stated("contract_history_backtest", small).to_pandas()
+    labels = history[history.as_of == history.as_of.max()].set_index("contract_id")
+    assert ranked.set_index("contract_id").label.to_dict() == labels.terminated_next_year.to_dict()
+    assert list(ranked.risk_rank) == list(range(1, len(ranked) + 1))
+    assert np.allclose(ranked.lift, ranked.label.expanding().mean() / ranked.label.mean())
+    assert np.allclose(ranked.auc, roc_auc(ranked.label, ranked.p_churn))
+
+    # Everything that happened after the day is rewritten, with made-up values.
+    rewrites = {
+        "ledger": "if(posted_at >= '2022-07-01 00:00Z', 7, net_amount) AS net_amount",
+        "policies": "if(notice_date >= '2022-07-01', NULL, notice_date) AS notice_date",
+    }
+    later = shutil.copytree(small, tmp_path / "later", copy_function=shutil.copyfile)
+    for table, change in rewrites.items():
+        changed = pa.table(database(small).sql(f"SELECT * REPLACE ({change}) FROM {table}"))
+        pq.write_table(changed, later / f"{table}.parquet")
+    again = modelling.churn_backtest_scores(spark, str(later), learner=LEARNER)
+    assert rows(again, "contract_id", "p_churn") == sorted(zip(ranked.contract_id, ranked.p_churn))
+    assert set(rows(again, "label", "lift", "auc")) == {(0, None, None)}

@@ -5,14 +5,18 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from coverlens.churn import risk, tuning
 from coverlens.churn.features import KEY, TARGETS, Experiment
-from coverlens.churn.learners import Boosted, Forest, Tree, learner_of
-from coverlens.churn.models import ModelStore, Study
+from coverlens.churn.learners import Boosted, Custom, Forest, Tree, learner_of
+from coverlens.churn.models import ModelStore, NotConverged, Study
 from coverlens.functions.sql import assign
+from coverlens.operators.metrics import accuracy
+from coverlens.operators.scaling import Scaler
 from coverlens.operators.support_vectors import SupportVector
-from coverlens.operators.trees import nodes_of
+from coverlens.operators.trees import nodes_of, probabilities_of_parts
 from coverlens.session import in_parallel
 from tests import by_hand
 from tests.support import frame, roc_auc, rows
@@ -23,9 +27,9 @@ LEARNERS = {
     "boosted": Boosted(trees=5),
     "forest": Forest(trees=6, max_depth=4, features_per_split="all"),
     "tree": Tree(max_depth=6),
-    "svm": SupportVector(max_iterations=10),
-    "rbf": SupportVector("rbf", gamma=1.0, max_iterations=10),
-    "poly": SupportVector("poly", gamma=1.0, max_iterations=10),
+    "svm": SupportVector(),
+    "rbf": SupportVector("rbf", gamma=1.0),
+    "poly": SupportVector("poly", gamma=1.0),
 }
 
 
@@ -124,9 +128,21 @@ def test_a_tree_scores_by_the_share_of_churners_in_its_leaf(study, models):
     assert "insured_age <=" in models["tree"].rules()[0]
 
 
+def test_support_vector_fits_converge_and_one_that_does_not_says_so(study, models):
+    assert all(models[name].record["converged"] for name in ("svm", "rbf", "poly"))
+    with pytest.warns(NotConverged):
+        assert not study.fit(SupportVector(max_iterations=2)).record["converged"]
+
+
+def test_without_scaling_a_tree_speaks_in_years(contracts):
+    tree = Study.prepare(contracts, replace(EXPERIMENT, scale=False)).fit(Tree(max_depth=1))
+    assert 37 < float(tree.rules()[0].strip(" If(insured_age<=)")) < 42
+
+
 def test_bad_settings_are_refused():
-    with pytest.raises(ValueError, match="define the label"):
-        Experiment(features=["insured_age", "terminated"])
+    for giveaway in ("terminated", "active", "end_year", "end_month"):
+        with pytest.raises(ValueError, match="define the label"):
+            Experiment(features=["insured_age", giveaway])
     with pytest.raises(ValueError, match="boosted"):
         learner_of("network")
     with pytest.raises(ValueError, match="rbf"):
@@ -224,6 +240,34 @@ def test_cutting_one_deep_tree_scores_like_fitting_every_depth(spark, study):
     assert [row[4] is not None for row in table] == [row[2] for row in table]
 
 
+def test_the_parts_of_an_ensemble_score_like_models_of_their_own(spark, study, models):
+    def gap(whole, part, own):
+        chances = probabilities_of_parts(spark, whole.fitted, study.encoding.features, [part])
+        both = own.predict(study.encoded).withColumn("chances", chances)
+        return both.selectExpr("max(abs(chances[0] - p_churn))").first()[0]
+
+    assert gap(models["boosted"], (2, 3), study.fit(Boosted(trees=2))) < 1e-12
+    assert gap(models["forest"], (6, 4), models["forest"]) < 1e-12
+    assert gap(models["forest"], (3, 4), models["forest"]) > 0.01
+    assert gap(models["forest"], (6, 1), models["forest"]) > 0.01
+
+
+@pytest.mark.parametrize("as_evaluator", [True, False])
+def test_a_callers_own_model_scaler_and_score_can_be_searched(contracts, folder, as_evaluator):
+    def hit_rate(predictions):
+        return accuracy(predictions, actual="label").first().accuracy
+
+    score = BinaryClassificationEvaluator() if as_evaluator else hit_rate
+    study = Study.prepare(contracts, EXPERIMENT, scaling=Scaler.standard)
+    learner = Custom(LogisticRegression(elasticNetParam=1.0))
+    best = tuning.grid_search(study, learner, {"regParam": [10.0, 0.01]}, folds=2, score=score)
+    assert best.learner.params == {"regParam": 0.01} and best.record["test_score"] > 0.7
+    assert study.train.selectExpr("min(insured_age)").first()[0] < -1
+    ModelStore(folder).save("own", best)
+    reloaded = ModelStore(folder).load("own")
+    assert outputs(reloaded.score(contracts)) == outputs(best.score(contracts))
+
+
 def test_models_are_compared_on_the_same_rows(study):
     learners = {name: LEARNERS[name] for name in ("tree", "svm")}
     results, seconds = tuning.compare(study, learners, TARGETS)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from coverlens.operators import kernel_machines
 from coverlens.operators.kernel_machines import KernelSetting, classify_in_groups
 from tests.support import frame, rows
 
@@ -69,3 +70,11 @@ def test_each_group_picks_its_own_kernel_without_seeing_test_labels(spark):
     blinded = table.selectExpr("* EXCEPT (label)", "if(split = 'test', NULL, label) AS label")
     again = classify_in_groups(blinded.repartition(5), grid, **ROLES)
     assert rows(again, "g", "no", "predicted") == rows(classified, "g", "no", "predicted")
+
+
+def test_a_solver_that_stops_early_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(kernel_machines, "_MOST_CHECKS", 1)
+    points = np.random.default_rng(2).normal(size=(40, 2))
+    table = frame(spark, SCHEMA, group("g", points, points[:, 0] > 0, 30))
+    with pytest.raises(Exception, match="did not converge"):
+        classify_in_groups(table, [KernelSetting("linear", 10, 0)], **ROLES).collect()
