@@ -1,39 +1,59 @@
 """Pearson correlations, each over the rows on which both of its columns have a value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.functions.sql import double_array, exprs, literal, literal_array, over, quoted
+from coverlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_SIDE = ("mean", "squares", "low", "high")
+_MOMENTS = "cell int, rows bigint, products double, " + ", ".join(
+    f"{name}_{side} double" for side in "ab" for name in _SIDE
+)
 
 
 def _pearson(x: str, y: str) -> str:
     """Aggregate: the coefficient, or null for a constant side, on which ``corr`` would fail."""
     varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return _if_defined(coefficient, varies)
+
+
+def _if_defined(coefficient: str, varies: str) -> str:
     return f"if({varies}, greatest(-1D, least(1D, {coefficient})), NULL)"
 
 
 def correlate_columns(df: DataFrame, columns: Sequence[str], strong: float = 0.9) -> DataFrame:
     """One row per two columns, marked ``strong`` when they are nearly redundant.
 
-    Tasks sum up their own rows, so the shuffle carries a few numbers per result row and task.
+    Matrix products give the moments of each batch of rows, and only those are shuffled.
     """
     names = sorted(columns)
-    left, right = zip(*combinations(range(len(names)), 2), strict=True)
-    first, second = f"{literal_array(left)}[cell]", f"{literal_array(right)}[cell]"
+    left, right = zip(*combinations(names, 2), strict=True)
+    numbers = df.selectExpr(*(f"double({quoted(name)})" for name in names))
+    cell = over(["cell"])
+    shifts = (
+        f"mean_{side} - sum(rows * mean_{side}) {cell} / sum(rows) {cell} AS shift_{side}"
+        for side in "ab"
+    )
+    spread_a, spread_b = map("sqrt(sum(squares_{0} + rows * pow(shift_{0}, 2)))".format, "ab")
+    coefficient = f"try_divide(sum(products + rows * shift_a * shift_b), {spread_a} * {spread_b})"
+    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
     return (
-        df.selectExpr(f"{double_array(names)} AS row")
-        .selectExpr("row", f"explode(sequence(0, {len(left) - 1})) AS cell")
-        .selectExpr("cell", f"row[{first}] AS x", f"row[{second}] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+        numbers.mapInArrow(_moments, _MOMENTS)
+        .selectExpr("*", *shifts)
         .groupBy("cell")
-        .agg(*exprs("count(*) AS rows", f"{_pearson('x', 'y')} AS correlation"))
+        .agg(*exprs("sum(rows) AS rows", f"{_if_defined(coefficient, varies)} AS correlation"))
         .join(df.sparkSession.range(len(left), numPartitions=1).toDF("cell"), "cell", "right")
         .selectExpr(
-            f"{literal_array(names)}[{first}] AS column_a",
-            f"{literal_array(names)}[{second}] AS column_b",
+            f"{literal_array(left)}[cell] AS column_a",
+            f"{literal_array(right)}[cell] AS column_b",
             "coalesce(rows, 0) AS rows",
             "correlation",
             f"coalesce(abs(correlation) > {literal(strong)}, false) AS strong",
@@ -41,28 +61,77 @@ def correlate_columns(df: DataFrame, columns: Sequence[str], strong: float = 0.9
     )
 
 
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and two columns, their centred moments over the rows that have both."""
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = ~np.isnan(values)
+        # Unlike the mean, the median stays near the rows that remain when outliers drop out.
+        centres = np.ma.median(np.ma.array(values, mask=~present), axis=1).filled(0)[:, None]
+        centred, counted = np.where(present, values - centres, 0), present.astype(float)
+        rows, sums = counted @ counted.T, centred @ counted.T
+        means = sums / np.maximum(rows, 1)
+        side = [centres + means, centred**2 @ counted.T - sums * means] + [
+            np.array([bound.reduce(values[:, own], axis=1, initial=np.nan) for own in present]).T
+            for bound in (np.fmin, np.fmax)
+        ]
+        a, b = np.triu_indices(len(values), 1)
+        figures = [rows.astype(np.int64), centred @ centred.T - sums * means.T, *side]
+        cells = [figure[a, b] for figure in figures] + [figure[b, a] for figure in side]
+        moments = pa.record_batch(
+            [np.arange(len(a), dtype=np.int32), *cells],
+            names=[field.split()[0] for field in _MOMENTS.split(",")],
+        )
+        yield moments.filter(rows[a, b] > 0)
+
+
 def correlate_with_targets(
-    df: DataFrame, features: Mapping[str, str], targets: Sequence[str], count: int = 20
+    df: DataFrame, columns: Sequence[str], targets: Sequence[str]
 ) -> DataFrame:
-    """For each target, the ``count`` features that correlate most with it, in either direction.
+    """The ``correlation`` of each column, as ``feature``, with each ``target``."""
+    by_target = {name: _pearson(f"nvl2({quoted(name)}, x, NULL)", quoted(name)) for name in targets}
+    return (
+        df.selectExpr(*map(quoted, targets), f"posexplode({double_array(columns)}) AS (no, x)")
+        .where("x IS NOT NULL")
+        .groupBy("no")
+        .agg(*exprs(f"{_per_target(by_target)} AS results"))
+        .selectExpr(f"{literal_array(columns)}[no] AS feature", "inline(results)")
+    )
+
 
-    ``features`` maps names to numeric expressions. Coefficients that agree to nine decimals are
-    ties, which go by name.
+def correlate_levels(levels: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """The same for the 0/1 column of every level, however many there are, without building one.
+
+    ``levels`` comes from ``encoding.level_totals`` with the sums of the 0/1 ``targets``.
     """
-    values = ", ".join(f"double({expression})" for expression in features.values())
-    by_target = ", ".join(
-        f"struct({literal(name)} AS target, "
-        f"{_pearson(f'if({quoted(name)} IS NULL, NULL, x)', quoted(name))} AS correlation)"
-        for name in targets
+    column = over(["_column"])
+    totals = (f"double(sum({quoted(n)}) {column}) AS {quoted(f'all_{n}')}" for n in targets)
+
+    def coefficient(name: str) -> str:
+        hits, all_hits = quoted(name), quoted(f"all_{name}")
+        spreads = f"sqrt(count * (rows - count) * {all_hits} * (rows - {all_hits}))"
+        return f"try_divide(rows * {hits} - count * {all_hits}, {spreads})"
+
+    return (
+        levels.selectExpr("*", f"double(sum(count) {column}) AS rows", *totals)
+        .where("feature IS NOT NULL")
+        .selectExpr("feature", f"inline({_per_target({n: coefficient(n) for n in targets})})")
     )
-    strongest = over(["target"], "round(abs(correlation), 9) DESC, feature")
+
+
+def _per_target(coefficients: dict[str, str]) -> str:
+    each = (f"struct({literal(name)} target, {c} correlation)" for name, c in coefficients.items())
+    return f"array({', '.join(each)})"
+
+
+def strongest(correlations: DataFrame, count: int = 20) -> DataFrame:
+    """For each target, the ``count`` features that correlate most with it, in either direction.
+
+    Coefficients that agree to nine decimals are ties, which go by name.
+    """
+    by_size = over(["target"], "round(abs(correlation), 9) DESC, feature")
     return (
-        df.selectExpr(*map(quoted, targets), f"posexplode(array({values})) AS (feature_no, x)")
-        .where("x IS NOT NULL")
-        .groupBy("feature_no")
-        .agg(*exprs(f"array({by_target}) AS results"))
-        .selectExpr(f"{literal_array(features)}[feature_no] AS feature", "inline(results)")
-        .where("correlation IS NOT NULL")
-        .selectExpr("target", f"row_number() {strongest} AS position", "feature", "correlation")
+        correlations.where("correlation IS NOT NULL")
+        .selectExpr("target", f"row_number() {by_size} AS position", "feature", "correlation")
         .where(f"position <= {count}")
     )

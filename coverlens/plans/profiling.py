@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DecimalType, NumericType
 
 from coverlens.churn import terminations
-from coverlens.churn.features import CHURN_RATES, COUNTRIES, TARGETS, fit_one_hot
+from coverlens.churn.features import (
+    CHURN_RATES,
+    COUNTRIES,
+    ONE_HOT_CATEGORIES,
+    RARE_PLACES,
+    TARGETS,
+)
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
-from coverlens.functions.sql import quoted
 from coverlens.marts.activity import roll_up
 from coverlens.operators import correlation, distributions, profiling, quantiles
+from coverlens.operators.encoding import level_totals
 from coverlens.operators.grouping import value_shares
 from coverlens.operators.reshape import columns_of
 from coverlens.plans.marts import contract_activity, policy_master
@@ -146,9 +152,11 @@ def target_correlation(
     """Rank the encoded contract features that correlate most with each churn target."""
     contracts = located_contracts(spark, source_dir, as_of=as_of)
     measures = columns_of(contracts, NumericType, BooleanType)
-    features = {name: quoted(name) for name in measures if name not in TARGETS}
-    features |= fit_one_hot(contracts).indicators()
-    return correlation.correlate_with_targets(contracts, features, TARGETS, count)
+    features = [name for name in measures if name not in TARGETS]
+    levels = level_totals(contracts, ONE_HOT_CATEGORIES, TARGETS, RARE_PLACES)
+    of_measures = correlation.correlate_with_targets(contracts, features, TARGETS)
+    of_levels = correlation.correlate_levels(levels, TARGETS)
+    return correlation.strongest(of_measures.unionByName(of_levels), count)
 
 
 def churn_rate_timeline(

@@ -5,8 +5,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coverlens.operators import date_columns, distributions, grouping, profiling, quantiles, reshape
+from coverlens.operators import (
+    correlation,
+    date_columns,
+    distributions,
+    grouping,
+    profiling,
+    quantiles,
+    reshape,
+)
 from coverlens.operators.correlation import correlate_columns, correlate_with_targets
+from coverlens.operators.encoding import level_totals
 from coverlens.plans.loading import infer_date_columns
 from tests.support import day, frame, rows, write_source
 
@@ -111,11 +120,29 @@ def test_each_correlation_uses_its_own_complete_rows(spark):
     assert found["a", "b"] == (3, pytest.approx(1), True)
     assert found["a", "constant"] == (4, None, False)
     assert found["a", "empty"] == (0, None, False)
-    features = {"z": "b", "minus": "-b", "constant": "constant"}
-    ranked = correlate_with_targets(table, features, ["a"])
+    features = table.selectExpr("a", "b AS z", "-b AS minus", "constant")
+    ranked = correlation.strongest(correlate_with_targets(features, features.columns[1:], ["a"]))
     assert rows(ranked, "position", "feature") == [(1, "minus"), (2, "z")]
 
 
+def test_correlations_survive_large_offsets_and_outliers_in_other_rows(spark):
+    noise = np.random.default_rng(0).normal(size=(2, 500))
+    a, b = 1e9 + noise[0], noise.sum(axis=0)
+    table = frame(spark, "a double, b double", [*zip(a, b, strict=True), (1e18, None)])
+    (found,) = rows(correlate_columns(table.repartition(7), table.columns), "correlation")
+    assert found == (pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-8),)
+
+
+def test_levels_are_correlated_beyond_the_number_that_could_be_columns(spark):
+    code = "if(id < 100, 'hit', string(id)) AS code"
+    table = spark.range(8000).selectExpr(code, "int(id < 200) AS target")
+    found = correlation.correlate_levels(level_totals(table, ["code"], ["target"], {}), ["target"])
+    expected = np.corrcoef(np.arange(8000) < 100, np.arange(8000) < 200)[0, 1]
+    assert found.count() == 7900
+    (best,) = rows(correlation.strongest(found, 1))
+    assert best == ("target", 1, "code_hit", pytest.approx(expected))
+
+
 def test_group_apply_drops_null_keys_and_takes_registered_aggregates(spark):
     @F.pandas_udf("double")
     def span(values: pd.Series) -> float:
