@@ -1,63 +1,26 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. A document can have a partner only if enough of its shingles occur elsewhere. One count over
-   all shingles rules out the others.
-2. Documents with equal sets become one *original* with a number of copies.
-3. The originals' shingles are inverted. Shingles that occur in exactly the same originals, as
-   those of a copied passage do, become one weighted list.
-4. Two partners share one of the shortest lists of each (the prefix filter). So an original joins
-   the *block* of each such list, which is named after the list's smallest document.
-5. Large blocks are cut into bounded chunks. A task indexes one chunk and runs a T-occurrence
-   search for each document of a second. It returns counts and a spanning forest, never the pairs.
+One count over all shingles rules out the documents that share too few with any others. Those with
+equal sets then become one *original* with a number of copies. A T-occurrence search finds the links
+between the originals (see :mod:`coverlens.llm.partners`), whose components are the classes.
 
 Shingles are compared by 64-bit hashes. Only a collision within two documents could change their
 similarity, so the risk does not grow with the corpus.
 """
 
-from dataclasses import dataclass
-from functools import partial
-from hashlib import blake2b
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coverlens.functions.sql import exprs
 from coverlens.llm.components import smallest_reachable
 from coverlens.llm.corpus import identified, with_findings
-from coverlens.llm.divide_skip import InvertedIndex
-from coverlens.llm.ragged import as_lists, bounds_of, by_slabs, owners, ranges, run_starts
-from coverlens.llm.repeats import Windows, covered, repeated_spans
-from coverlens.llm.words import LOWER_CASE, Words, rolling_hashes
+from coverlens.llm.partners import links_between
+from coverlens.llm.shingles import Similarity, shingle_sets
 from coverlens.operators.joins import lookup
-from coverlens.session import ship_with_tasks, shuffle_partitions
+from coverlens.operators.reshape import append_rows
 from coverlens.workspace import Scratch, materialize
 
-ship_with_tasks(__name__)
-
-ENTRIES_PER_CHUNK = 100_000
-
-_SET = "n_shingles bigint, digest binary, shingles array<bigint>"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``shingle_words`` words share ``percent`` of their union."""
-
-    shingle_words: int = 5
-    percent: int = 75
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("A shingle needs a word, and percent must be from 1 to 100.")
-
 
-def similarity_classes(
-    docs: DataFrame, rule: Similarity = Similarity(), entries_per_chunk: int = ENTRIES_PER_CHUNK
-) -> DataFrame:
+def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the documents
@@ -66,178 +29,35 @@ def similarity_classes(
     has none and links to nothing. A pair exactly on the threshold links.
 
     Rows without a ``doc_id`` are left out, rows that repeat one count as one document, and other
-    columns are ignored. An empty table gives an empty table. ``entries_per_chunk`` bounds the
-    index of a task and does not affect the result.
+    columns are ignored. An empty table gives an empty table.
     """
-    return _classes(identified(docs), rule, entries_per_chunk)
+    return _classes(identified(docs), rule)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`similarity_classes`."""
     docs = identified(docs)
-    surplus = _classes(docs, rule, ENTRIES_PER_CHUNK).where("doc_id != component_id")
-    return with_findings(docs, materialize(surplus.select("doc_id")), "left_anti").select("doc.*")
+    surplus = _classes(docs, rule).where("doc_id != component_id").select("doc_id")
+    return with_findings(docs, surplus, "left_anti").select("doc.*")
 
 
-def _classes(docs: DataFrame, rule: Similarity, entries_per_chunk: int) -> DataFrame:
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(rule.percent, tile)
-
+def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
-        sets = _shingle_sets(docs.select("doc_id", "text"), rule, scratch)
-        equals = scratch.table(
-            sets.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(*exprs("min(doc_id) AS original", "count(*) AS copies"))
+        sets = shingle_sets(docs.select("doc_id", "text"), rule, scratch)
+        suspects, loners = sets.where("digest IS NOT NULL"), sets.where("digest IS NULL")
+        firsts = suspects.groupBy("digest").agg(*exprs("min(doc_id) doc_id", "count(*) AS copies"))
+        originals = scratch.table(
+            suspects.join(firsts.drop("digest").hint("shuffle_hash"), "doc_id")
         )
-        firsts = equals.selectExpr("original AS doc_id", "copies")
-        profiles = _profiles(sets, firsts, rule, scratch)
-        tiles = _tiles(profiles, entries_per_chunk, scratch)
-        found = scratch.table(tiles.applyInArrow(search, "node bigint, peer bigint, links bigint"))
-        roots = smallest_reachable(found, scratch)
-        links = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-        outcomes = equals.join(links, F.expr("original = node"), "left").selectExpr(
-            "digest",
-            "coalesce(root, original) AS component_id",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+        links = links_between(originals, rule.percent, scratch)
+        own = originals.selectExpr("doc_id node", "digest", "doc_id root", "copies - 1 AS links")
+        outcomes = scratch.table(
+            append_rows([own, links, smallest_reachable(links, scratch)])
+            .groupBy("node")
+            .agg(*exprs("max(digest) digest", "min(root) AS component_id", "sum(links) AS n_links"))
+            .drop("node")
         )
-        sizes = sets.select("doc_id", "n_shingles", "digest")
-        suspects = lookup(sizes.where("digest IS NOT NULL"), scratch.table(outcomes), ["digest"])
-        loners = sizes.where("digest IS NULL").selectExpr("*", "doc_id", "0L")
-        return materialize(suspects.union(loners).drop("digest"))
-
-
-def _shingle_sets(texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """Each document's set size, with the set and its digest if it may have a partner."""
-    spans = repeated_spans(texts, partial(_as_windows, rule.shingle_words), 1, scratch)
-    shared = spans.selectExpr("doc_id", f"{covered('spans')} AS shared")
-    described = by_slabs(partial(_describe, rule), _SET, "string(doc.text)", "coalesce(shared, 0)")
-    return scratch.table(
-        with_findings(texts, shared)
-        .select(F.expr("bigint(doc_id) AS doc_id"), described.alias("set"))
-        .select("doc_id", "set.*")
-    )
-
-
-def _profiles(sets: DataFrame, firsts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """The inverted lists of each original, shortest first, and the ``blocks`` that it joins."""
-    originals = sets.where("digest IS NOT NULL").join(firsts.hint("shuffle_hash"), "doc_id")
-    postings = scratch.table(originals.select("doc_id", "shingles")).selectExpr(
-        "doc_id", "explode(shingles) AS shingle"
-    )
-    # Shingles with the same size, block and signature occur in the same documents.
-    list_of = exprs("count(*) AS size", "min(doc_id) AS block", "bit_xor(xxhash64(doc_id)) AS sign")
-    lists = scratch.table(postings.groupBy("shingle").agg(*list_of).where("size > 1"))
-    sizes = lists.selectExpr("shingle", "size AS count")
-    entries = (
-        lookup(postings, lists, ["shingle"], "inner", key_counts=sizes)
-        .groupBy("doc_id", "size", "block", "sign")
-        .agg(F.expr("count(*) AS weight"))
-        .groupBy("doc_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(size, sign, block, weight))) AS lists"),
-            F.expr("sum(weight) AS shared"),
-        )
-    )
-    # A list is in the prefix while it and the longer ones could still give a partner its overlap.
-    prefix = f"""aggregate(
-        lists, named_struct('left', shared, 'length', 0),
-        (prefix, list) -> named_struct(
-            'left', prefix.left - list.weight,
-            'length', prefix.length + int(100 * prefix.left >= {rule.percent} * n_shingles)))"""
-    return scratch.table(
-        entries.join(originals.select("doc_id", "n_shingles", "copies"), "doc_id")
-        .where(f"100 * shared >= {rule.percent} * n_shingles")
-        .selectExpr("*", f"array_distinct(slice(lists.block, 1, {prefix}.length)) AS blocks")
-    )
-
-
-def _tiles(profiles: DataFrame, entries_per_chunk: int, scratch: Scratch) -> GroupedData:
-    """Group the members of each block by pairs of its chunks, ``low`` and ``high``."""
-    members = profiles.selectExpr("doc_id", "size(lists) AS entries", "explode(blocks) AS block")
-    chunks = scratch.table(
-        members.groupBy("block")
-        .agg(*exprs("count(*) AS members", f"ceil(sum(entries) / {entries_per_chunk}) AS needed"))
-        .where("members > 1")
-        .selectExpr("block", "int(least(needed, members)) AS chunks")
-    )
-    seats = lookup(members.drop("entries"), chunks, ["block"], "inner")
-    tile = ["block", "low", "high"]
-    return (
-        seats.join(profiles.select("doc_id", "n_shingles", "copies", "lists"), "doc_id")
-        .selectExpr("*", "int(pmod(xxhash64(doc_id, block), chunks)) AS chunk")
-        .selectExpr("* EXCEPT (chunks)", "explode(sequence(0, chunks - 1)) AS other")
-        .selectExpr("* EXCEPT (other)", "least(chunk, other) low", "greatest(chunk, other) high")
-        .repartition(shuffle_partitions(profiles.sparkSession), *tile)
-        .groupBy(*tile)
-    )
-
-
-def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending, distinct shingle hashes of each text, and their bounds."""
-    words = Words.of(texts, LOWER_CASE)
-    widths = np.minimum(words.counts, width)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-    hashes = rolling_hashes(words.hashes(), starts, starts + np.repeat(widths, counts))
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    distinct = run_starts(hashes) | run_starts(owners(counts))
-    return hashes[distinct], bounds_of(distinct)[bounds]
-
-
-def _as_windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:
-    hashes, bounds = _shingles(width, texts)
-    sizes = np.diff(bounds)
-    routes, places = (hashes >> 32).astype(np.uint32), ranges(0, sizes).astype(np.int32)
-    return Windows(hashes, routes, np.repeat(doc_ids, sizes), places)
-
-
-def _describe(rule: Similarity, texts: pa.Array, shared: pa.Array) -> pa.Array:
-    hashes, bounds = _shingles(rule.shingle_words, texts)
-    sizes = np.diff(bounds)
-    suspect = (sizes > 0) & (100 * shared.to_numpy() >= rule.percent * sizes)
-    digests = [
-        blake2b(hashes[start:end], digest_size=16).digest() if wanted else None
-        for wanted, (start, end) in zip(suspect, pairwise(bounds), strict=True)
-    ]
-    kept = as_lists(hashes[np.repeat(suspect, sizes)].view(np.int64), bounds_of(sizes * suspect))
-    columns = {"n_shingles": sizes, "digest": pa.array(digests, pa.binary()), "shingles": kept}
-    return pa.record_batch(columns).to_struct_array()
-
-
-def _search_tile(percent: int, tile: pa.Table) -> pa.Table:
-    """Link the documents of two chunks, or those of one chunk among themselves.
-
-    A pair counts only in the block of the first list that it shares, so it is counted once.
-    """
-    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
-    tile = tile.take(np.lexsort((tile["n_shingles"].to_numpy(), tile["chunk"].to_numpy())))
-    doc_ids, sizes, copies = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
-    lengths = pc.list_value_length(tile["lists"]).to_numpy()
-    _, signs, blocks, weights = (c.to_numpy() for c in pc.list_flatten(tile["lists"]).flatten())
-    lists, bounds = np.unique_inverse(signs).inverse_indices, bounds_of(lengths)
-
-    indexed = int(np.count_nonzero(tile["chunk"].to_numpy() == low))
-    index = InvertedIndex(lists[: bounds[indexed]], owners(lengths[:indexed]), len(tile))
-    links, roots = np.zeros(len(tile), np.int64), doc_ids.copy()
-    for query in range(1 if low == high else indexed, len(tile)):
-        size, own = sizes[query], slice(bounds[query], bounds[query + 1])
-        partner_sizes = -(-percent * size // 100), 100 * size // percent + 1
-        among = range(*sizes[: min(query, indexed)].searchsorted(partner_sizes))
-        if not among:
-            continue
-        required = _required_overlap(percent, size, sizes[among.start])
-        for members, overlaps, firsts in index.search(lists[own], weights[own], required, among):
-            similar = overlaps >= _required_overlap(percent, size, sizes[members])
-            partners = members[similar & (blocks[own][firsts] == block)]
-            links[partners] += copies[query]
-            links[query] += copies[partners].sum()
-            joined = np.append(roots[partners], roots[query])
-            roots[np.isin(roots, joined, kind="sort")] = joined.min()
-    return pa.table({"node": doc_ids, "peer": roots, "links": links}).filter(links > 0)
-
-
-def _required_overlap(percent: int, size: int, other: np.ndarray | int) -> np.ndarray | int:
-    """The smallest intersection with which two sets of these sizes link."""
-    return -(-percent * (size + other) // (100 + percent))
+        copies = originals.select("digest", "copies")
+        classed = lookup(suspects.drop("shingles"), outcomes, ["digest"], key_counts=copies)
+        alone = loners.selectExpr("doc_id", "n_shingles", "doc_id component_id", "0L AS n_links")
+        return materialize(classed.drop("digest").unionByName(alone))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.llm.collisions import nearest_by_cosine
 from coverlens.llm.corpus import read
-from coverlens.llm.jaccard import Similarity, similarity_classes
+from coverlens.llm.jaccard import similarity_classes
 from coverlens.llm.lines import Boilerplate, remove_boilerplate_lines
 from coverlens.llm.packing import pack_documents
 from coverlens.llm.quality import QualityTraining, fit_quality
 from coverlens.llm.segment_bounds import top_inner_products
 from coverlens.llm.sentence_pieces import encode_texts
+from coverlens.llm.shingles import Similarity
 from coverlens.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from coverlens.llm.supervision import Holdout
 from coverlens.llm.tag_paths import extract_main_text

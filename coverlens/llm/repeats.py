@@ -28,7 +28,13 @@ ship_with_tasks(__name__)
 TEXT_BYTES_PER_BUCKET = 12 << 20
 WINDOWS_AT_ONCE = 1 << 20
 
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # What a task settles itself depends on the order of its rows. Should that differ when it is run
+    # again, Spark notices, and repeats the next stage as a whole instead of mixing the two runs.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 _PARCEL = "bucket int, size int, keys binary, doc_ids binary, places binary"
 _SPANS = "doc_id bigint, spans array<struct<start: int, end: int>>"
 
@@ -76,7 +82,7 @@ def repeated_spans(
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_merge, width), _SPANS)
     )
-    with configured(docs.sparkSession, _SMALL_BATCHES):
+    with configured(docs.sparkSession, _SETTINGS):
         return scratch.table(spans)
 
 

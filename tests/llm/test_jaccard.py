@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverlens.llm import jobs, sql
+from coverlens.llm import jobs, partners, sql
 from coverlens.llm.components import smallest_reachable
 from coverlens.llm.divide_skip import InvertedIndex
-from coverlens.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from coverlens.llm.jaccard import drop_near_duplicates, similarity_classes
+from coverlens.llm.shingles import Similarity
 from coverlens.workspace import Scratch
 from tests.llm.support import (
     classes_by_all_pairs,
@@ -59,9 +60,17 @@ def texts():
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_classes_and_links_equal_those_of_all_pairs_when_blocks_are_cut(spark, texts):
-    found = similarity_classes(documents(spark, texts), entries_per_chunk=300)
-    assert rows(found) == classes_by_all_pairs(texts)
+def test_classes_and_links_equal_those_of_all_pairs_when_blocks_are_cut(spark, texts, monkeypatch):
+    monkeypatch.setattr(partners, "ENTRIES_PER_CHUNK", 300)
+    monkeypatch.setattr(partners, "CORE_SIZE", 6)
+    assert rows(similarity_classes(documents(spark, texts))) == classes_by_all_pairs(texts)
+
+
+def test_pages_of_one_template_are_linked_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_search_tile", None)
+    page = f"concat('{' '.join(prose(40, 1))} ', id div 2) AS text"
+    found = similarity_classes(spark.range(30_000).selectExpr("id AS doc_id", page))
+    assert rows(found.drop("doc_id").distinct()) == [(37, 0, 29_999)]
 
 
 def test_shingle_length_and_threshold_can_be_chosen(spark, texts):
