@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlens.plans.catalogue import JOBS
 from coverlens.session import build_session
 from coverlens.sources.storage import Folder, publish_table
+from coverlens.workspace import release_tables
 
 
 def _parse(kind: Any, text: str) -> Any:
@@ -67,14 +68,15 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="coverlens", description="Run a job on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.set_defaults(job=job)
         command.add_argument("folder", help="the folder that the job reads")
         command.add_argument("--save", metavar="DIR", help="publish the result as a table in DIR")
         for option, (kind, default) in _options(job).items():
@@ -84,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that parsed arguments name."""
-    job, given, keywords = JOBS[arguments.job], vars(arguments), {}
+    job, given, keywords = arguments.job, vars(arguments), {}
     for setting in _settings(job):
         if is_dataclass(setting.default):
             changes = {f.name: given[f.name] for f in fields(setting.default) if f.name in given}
@@ -95,9 +97,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish_table(result, Folder(spark, arguments.save)) if arguments.save else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one job, show the first rows of its result, and clear its intermediate tables away."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coverlens").setLevel(logging.INFO)
-    run(build_session(), arguments).show(truncate=40)
+    spark = build_session()
+    try:
+        run(spark, arguments).show(truncate=40)
+    finally:
+        release_tables(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlens.session import configured
 
 _SETUP = threading.Lock()
+_RUN = uuid.uuid4().hex[:8]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -39,8 +40,11 @@ def _local_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/coverlens-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/coverlens-{spark.sparkContext.applicationId}-{_RUN}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,7 +52,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and the optimizer sees the table's true size.
     """
-    return _stored(df, scratch_path(df.sparkSession, "table"))
+    return _stored(df, scratch_path(df.sparkSession, "tables/table"))
+
+
+def release_tables(spark: SparkSession) -> None:
+    """Remove all that :func:`materialize` stored for this application, once no result needs it."""
+    _remove(spark, f"{_own_folder(spark)}/tables")
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own_path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -71,8 +85,7 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(self._spark, self._folder)
 
     def path(self) -> str:
         """A new path in the block's folder."""
