@@ -1,33 +1,33 @@
 """Finding the windows of words that occur more than once in a corpus.
 
-A corpus has about as many windows as words, and a shuffle row for each would be several times
-the size of the text. So windows travel in *parcels*: one row holds all that a task has for one
-bucket, at about nine bytes a window. One shuffle brings equal windows together and a second one
-returns the repeated ones to their documents.
+One shuffle brings equal windows together, and a second returns the repeated ones to their
+documents. A task sends a window only once however often it has met it in a lot, so a passage that
+fills a third of the corpus burdens no bucket.
 
-A task sends a window only once however often it has met it, so a passage that fills a third of
-the corpus burdens no bucket. The number of buckets follows the size of the corpus.
+If a window's route is independent of its key, two windows can be confused only within a bucket:
+for one window in about 10^13, at any scale.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
-from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coverlens.llm.parcels import PARCEL, Buckets, Windows, gathered
 from coverlens.llm.ragged import as_lists, run_starts, slabs
 from coverlens.session import configured, ship_with_tasks, shuffle_partitions
 from coverlens.workspace import Scratch
 
 ship_with_tasks(__name__)
 
-TEXT_BYTES_PER_BUCKET = 12 << 20
-WINDOWS_AT_ONCE = 1 << 20
+TEXT_BYTES_PER_BUCKET = 8 << 20
+BUCKETS_PER_TASK = 32
 
+_SPANS = "doc_id bigint, spans array<struct<start: int, end: int>>"
 _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # What a task settles itself depends on the order of its rows. Should that differ when it is run
@@ -35,55 +35,27 @@ _SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
-_PARCEL = "bucket int, size int, keys binary, doc_ids binary, places binary"
-_SPANS = "doc_id bigint, spans array<struct<start: int, end: int>>"
-
-
-class Windows(NamedTuple):
-    """Windows by their hash, their document and their place in it.
-
-    ``routes`` is a second hash that picks the bucket. If it is independent of the key, two
-    windows can be confused only within a bucket: for one window in about 10^13, at any scale.
-    """
-
-    keys: np.ndarray
-    routes: np.ndarray
-    doc_ids: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def together(cls, parts: Sequence[Self]) -> Self:
-        """Several lots of windows as one."""
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
 
-    def take(self, chosen: np.ndarray | slice) -> Self:
-        """Some of the windows."""
-        return type(self)(*(column[chosen] for column in self))
+WindowsOf = Callable[[np.ndarray, pa.Array], Windows]
 
 
 def repeated_spans(
-    docs: DataFrame,
-    windows_of: Callable[[np.ndarray, pa.Array], Windows],
-    width: int,
-    scratch: Scratch,
+    docs: DataFrame, windows_of: WindowsOf, width: int, scratch: Scratch
 ) -> DataFrame:
     """For each document with repeated windows, the maximal ``spans`` of places that they cover.
 
     ``windows_of`` takes ids and texts. A window covers ``width`` places from its own; spans are
     half-open and ascending. ``docs`` must have one row per ``doc_id``.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    spark, texts = docs.sparkSession, docs.selectExpr("bigint(doc_id) doc_id", "string(text) text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(ceil(size / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
-    spans = (
-        texts.mapInArrow(partial(_send, windows_of, buckets), _PARCEL)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_count, buckets), _PARCEL)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_merge, width), _SPANS)
-    )
-    with configured(docs.sparkSession, _SETTINGS):
-        return scratch.table(spans)
+    needed = size // TEXT_BYTES_PER_BUCKET + 1
+    tasks = max(ceil(needed / BUCKETS_PER_TASK), shuffle_partitions(spark))
+    buckets = Buckets(ceil(needed / tasks) * tasks, tasks)
+    sent = texts.mapInArrow(partial(_send, windows_of, buckets), PARCEL)
+    repeated = buckets.apply(sent, partial(_count, buckets), PARCEL)
+    with configured(spark, _SETTINGS):
+        return scratch.table(buckets.apply(repeated, partial(_merge, width), _SPANS))
 
 
 def covered(spans: str) -> str:
@@ -91,10 +63,13 @@ def covered(spans: str) -> str:
     return f"aggregate({spans}, 0L, (sum, span) -> sum + span.end - span.start)"
 
 
+def as_routes(hashes: np.ndarray) -> np.ndarray:
+    """The high bits of 64-bit hashes, as the routes of windows."""
+    return (hashes >> 33).astype(np.int32)
+
+
 def _send(
-    windows_of: Callable[[np.ndarray, pa.Array], Windows],
-    buckets: int,
-    batches: Iterator[pa.RecordBatch],
+    windows_of: WindowsOf, buckets: Buckets, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hash the windows of a partition, settling at once those that it repeats itself."""
     hashed = (
@@ -102,111 +77,44 @@ def _send(
         for batch in batches
         for slab in slabs(batch["text"])
     )
-    for windows in _gathered(hashed):
-        repeated, distinct = _fold(windows)
-        yield from _parcels_home(repeated, buckets)
-        yield from _parcels(distinct, distinct.routes % buckets, with_keys=True)
+    for windows in gathered(hashed):
+        for part in _fold(windows):
+            yield from buckets.parcels(part)
 
 
-def _count(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(buckets: Buckets, parts: Iterator[Windows]) -> Iterator[pa.RecordBatch]:
     """Find the repeats in one bucket, holding little more than its distinct windows."""
-    held, size, limit = [], 0, 4 * WINDOWS_AT_ONCE
-    for batch in batches:
-        yield batch.filter(batch["keys"].is_null())
-        for windows in _unpacked(batch.filter(batch["keys"].is_valid())):
-            held.append(windows)
-            size += len(windows.keys)
-            if size > limit:
-                repeated, distinct = _fold(Windows.together(held))
-                yield from _parcels_home(repeated, buckets)
-                held, size = [distinct], len(distinct.keys)
-                limit = max(limit, 2 * size)
-    if held:
-        yield from _parcels_home(_fold(Windows.together(held))[0], buckets)
-
-
-def _merge(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the repeated windows of a bucket's documents where they overlap or touch."""
-    parts = [windows for batch in batches for windows in _unpacked(batch)]
-    if not parts:
-        return
-    windows = Windows.together(parts)
-    _, _, doc_ids, places = windows.take(np.lexsort((windows.places, windows.doc_ids)))
-    opens = run_starts(doc_ids)
-    opens[1:] |= np.diff(places) > width
-    closes = np.roll(opens, -1)
-    spans = pa.StructArray.from_arrays([places[opens], places[closes] + width], ["start", "end"])
-    firsts = np.flatnonzero(run_starts(doc_ids[opens]))
-    yield pa.record_batch(
-        {"doc_id": doc_ids[opens][firsts], "spans": as_lists(spans, np.append(firsts, len(spans)))}
-    )
-
-
-def _gathered(parts: Iterable[Windows]) -> Iterator[Windows]:
-    held, size = [], 0
-    for windows in parts:
-        held.append(windows)
-        size += len(windows.keys)
-        if size >= WINDOWS_AT_ONCE:
-            yield Windows.together(held)
-            held, size = [], 0
-    if held:
-        yield Windows.together(held)
+    distinct = None
+    for windows in gathered(parts):
+        if windows.keys is not None:
+            seen = Windows.together([distinct, windows]) if distinct else windows
+            windows, distinct = _fold(seen)
+        yield from buckets.parcels(windows)
 
 
 def _fold(windows: Windows) -> tuple[Windows, Windows]:
-    """The windows newly found to be repeated, and one window of each key.
+    """The windows newly found to be repeated, routed to their documents, and one of each key.
 
     One that stands for reported repeats gets a negative place, so that it is not reported again.
     """
     shared = np.flatnonzero(pd.Series(windows.keys).duplicated(keep=False))
-    repeated = windows.take(shared[windows.places[shared] >= 0])
+    _, _, doc_ids, places = windows.take(shared[windows.places[shared] >= 0])
     first = np.ones(len(windows.keys), bool)
     first[shared] = ~pd.Series(windows.keys[shared]).duplicated()
     windows.places[shared] = -1
+    repeated = Windows(None, as_routes(pd.util.hash_array(doc_ids)), doc_ids, places)
     return repeated, windows.take(first)
 
 
-def _parcels_home(windows: Windows, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Parcels of repeated windows for the buckets of their documents; they carry no keys."""
-    return _parcels(windows, pd.util.hash_array(windows.doc_ids) % buckets, with_keys=False)
-
-
-def _parcels(windows: Windows, targets: np.ndarray, with_keys: bool) -> Iterator[pa.RecordBatch]:
-    if not len(targets):
-        return
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
-    cuts = np.flatnonzero(run_starts(targets[order]))
-    parts = [windows.take(chosen) for chosen in np.split(order, cuts[1:])]
+def _merge(width: int, parts: Iterator[Windows]) -> Iterator[pa.RecordBatch]:
+    """Join the repeated windows of a bucket's documents where they overlap or touch."""
+    windows = Windows.together(list(parts))
+    _, _, doc_ids, places = windows.take(np.lexsort((windows.places, windows.doc_ids)))
+    opens = run_starts(doc_ids)
+    opens[1:] |= np.diff(places) > width
+    closes = np.roll(opens, -1)
+    spans = pa.StructArray.from_arrays([places[opens], places[closes] + width], ["start", "end"])
+    firsts = np.flatnonzero(run_starts(doc_ids[opens]))
     yield pa.record_batch(
-        {
-            "bucket": targets[order[cuts]].astype(np.int32),
-            "size": pa.array([len(part.keys) for part in parts], pa.int32()),
-            "keys": pa.array([p.keys.tobytes() if with_keys else None for p in parts], pa.binary()),
-            "doc_ids": [_squeezed(part.doc_ids) for part in parts],
-            "places": [_squeezed(part.places) for part in parts],
-        }
+        {"doc_id": doc_ids[opens][firsts], "spans": as_lists(spans, np.append(firsts, len(spans)))}
     )
-
-
-def _unpacked(batch: pa.RecordBatch) -> Iterator[Windows]:
-    for parcel in batch.to_pylist():
-        size, keys = parcel["size"], parcel["keys"]
-        yield Windows(
-            np.frombuffer(keys, np.uint64) if keys else np.zeros(size, np.uint8),
-            np.zeros(size, np.uint8),
-            _restored(parcel["doc_ids"], size, np.dtype(np.int64)),
-            _restored(parcel["places"], size, np.dtype(np.int32)),
-        )
-
-
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """Nearly ascending numbers as their differences, compressed byte position by byte position."""
-    steps = np.ediff1d(numbers, to_begin=numbers[0])
-    planes = steps.view(np.uint8).reshape(len(steps), -1).T.tobytes()
-    return pa.compress(planes, "zstd", asbytes=True)
-
-
-def _restored(squeezed: bytes, size: int, kind: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(squeezed, size * kind.itemsize, "zstd"), np.uint8)
-    return planes.reshape(-1, size).T.copy().view(kind).cumsum(dtype=kind)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlens.llm.corpus import with_findings
+from coverlens.llm.parcels import Windows
 from coverlens.llm.ragged import as_lists, bounds_of, by_slabs, owners, ranges, run_starts
-from coverlens.llm.repeats import Windows, covered, repeated_spans
+from coverlens.llm.repeats import as_routes, covered, repeated_spans
 from coverlens.llm.words import LOWER_CASE, Words, rolling_hashes
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch
@@ -65,8 +66,8 @@ def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _as_windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:
     hashes, bounds = _shingles(width, texts)
     sizes = np.diff(bounds)
-    routes, places = (hashes >> 32).astype(np.uint32), ranges(0, sizes).astype(np.int32)
-    return Windows(hashes, routes, np.repeat(doc_ids, sizes), places)
+    places = ranges(0, sizes).astype(np.int32)
+    return Windows(hashes, as_routes(hashes), np.repeat(doc_ids, sizes), places)
 
 
 def _describe(rule: Similarity, texts: pa.Array, shared: pa.Array) -> pa.Array:

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.corpus import identified, remaining, rewritten, with_findings
+from coverlens.llm.parcels import Windows
 from coverlens.llm.ragged import as_binary, bounds_of, by_slabs, from_binary, owners, ranges
-from coverlens.llm.repeats import Windows, covered, repeated_spans
+from coverlens.llm.repeats import as_routes, covered, repeated_spans
 from coverlens.llm.words import Words, mixed, rolling_hashes
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch, materialize
@@ -67,7 +68,7 @@ def _windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:
     starts, symbols = ranges(words.bounds[:-1], counts), words.hashes()
     return Windows(
         keys=rolling_hashes(symbols, starts, starts + width),
-        routes=(rolling_hashes(mixed(symbols), starts, starts + width) >> 32).astype(np.uint32),
+        routes=as_routes(rolling_hashes(mixed(symbols), starts, starts + width)),
         doc_ids=np.repeat(doc_ids, counts),
         places=ranges(0, counts).astype(np.int32),
     )

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from coverlens.llm import jobs, repeats, sql
+from coverlens.llm import jobs, parcels, repeats, sql
 from coverlens.llm.substrings import remove_repeated_passages, repeated_passages
 from tests.llm.support import (
     WORD,
@@ -35,9 +35,10 @@ def test_text_outside_a_passage_keeps_its_white_space(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("width", [1, 6, 35])
-def test_the_kept_words_are_those_that_a_plain_count_keeps(spark, monkeypatch, width):
-    monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 50)
+@pytest.mark.parametrize(("width", "addresses"), [(1, 100), (6, 3), (35, 100)])
+def test_the_kept_words_are_those_that_a_plain_count_keeps(spark, monkeypatch, width, addresses):
+    monkeypatch.setattr(parcels, "MOST_ADDRESSES", addresses)
+    monkeypatch.setattr(parcels, "WINDOWS_AT_ONCE", 50)
     monkeypatch.setattr(repeats, "TEXT_BYTES_PER_BUCKET", 100_000)
     draw, common = random.Random(width), prose(40, 0)
     worded = [prose(draw.randrange(80), seed, vocabulary=5) for seed in range(100)]
