@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coverlens.functions.insurance import terminated_for
@@ -111,8 +110,7 @@ class Experiment:
     def labelled(self, contracts: DataFrame) -> DataFrame:
         """Add ``split`` and ``label`` to cleaned contracts. The result is a stored table."""
         if self.split_by:
-            order = [F.asc_nulls_last(self.split_by), KEY]
-            divided = split_in_order(contracts, order, self.test_share)
+            divided = split_in_order(contracts, [self.split_by, KEY], self.test_share)
         else:
             divided = split_at_random(contracts, [KEY], self.test_share, self.seed)
         targets = assign(divided, {"ds_terminated": terminated_for(self.reasons)})

@@ -9,10 +9,12 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coverlens.functions.sql import exprs, literal, literal_array, over, quoted
 from coverlens.operators.numbering import Order, number_rows
 from coverlens.settings import SEED, TEST_SHARE
+from coverlens.workspace import materialize
 
 SPLITS = ("train", "test")
 IS_TRAIN = "split = 'train'"
@@ -26,14 +28,20 @@ def random_order(key: Sequence[str], seed: int, purpose: str) -> list[Column]:
 
 
 def split_in_order(df: DataFrame, order: Order, test_share: float = TEST_SHARE) -> DataFrame:
-    """Add ``split``: 'test' for the last share of the rows, rounded up, and else 'train'."""
+    """Add ``split``: 'test' for the last share of the rows, rounded up, and else 'train'.
+
+    The ``order`` is ascending with nulls last, and must end in a unique key. Only it is sorted, to
+    find the last training row. The result is a stored table.
+    """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
-    rows, total = number_rows(df, order, "_position")
+    columns = (F.col(part) if isinstance(part, str) else part for part in order)
+    fields = (field for column in columns for field in (column.isNull(), column))
+    key = F.struct(*(field.alias(f"field{no}") for no, field in enumerate(fields)))
+    keys, total = number_rows(df.select(key.alias("key")), ["key"], "position")
     train_rows = total - ceil(Fraction(str(test_share)) * total)
-    return rows.selectExpr(
-        "* EXCEPT (_position)", f"if(_position <= {train_rows}, 'train', 'test') AS split"
-    )
+    last = keys.where(f"position = {train_rows}").select("key").scalar()
+    return materialize(df.withColumn("split", F.when(key <= last, "train").otherwise("test")))
 
 
 def split_at_random(

@@ -98,6 +98,13 @@ class Scratch:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint that keeps its partitions and row order."""
+    """Compute ``df`` once into a reliable checkpoint that keeps its partitions and row order.
+
+    Spark runs a plan before it writes the checkpoint, so the rows are cached in between.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
