@@ -21,7 +21,7 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style
     svg template textarea title video""".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav search".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# A name such as 'has-sidebar' says what comes with an element, not what the element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,7 +52,7 @@ class Element:
 
     ``path`` numbers its root-to-leaf tag path, in which a step is a tag with the words of its
     class. ``furniture`` counts the elements on that path that call themselves menus, adverts,
-    comments or the like.
+    comments or the like, and ``promising`` says whether one calls itself the article.
     """
 
     tag: str = ""
@@ -57,6 +60,7 @@ class Element:
     path: int = 0
     depth: int = 0
     furniture: int = 0
+    promising: bool = False
     unseen: bool = False
     first: int = 0
     end: int = 0
@@ -78,6 +82,10 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))]
+
+
 class _Reader(HTMLParser):
     """Keeps track of the open elements, forgiving missing and stray end tags as a browser does."""
 
@@ -124,18 +132,25 @@ class _Reader(HTMLParser):
             element.end = len(self.blocks)
 
     def _begin(self, tag: str, attrs: dict[str, str]) -> None:
-        parent, classes, unseen = self._container, (), self._open[-1].unseen or tag in _UNSEEN
-        is_furniture = tag in _FURNITURE and not (tag == "header" and self._open_tags["article"])
+        unseen, classes, names = self._open[-1].unseen or tag in _UNSEEN, [], {tag}
         if attrs and tag not in ("html", "body"):
-            classes = _NAME_WORD.findall(attrs.get("class", ""))
-            names = classes + _NAME_WORD.findall(f"{attrs.get('id', '')} {attrs.get('role', '')}")
-            is_furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
+            classes = _name_words(attrs.get("class", ""))
+            names.update(classes, _name_words(f"{attrs.get('id', '')} {attrs.get('role', '')}"))
             unseen |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         if tag in _BLOCK:
-            path = self._paths.setdefault((parent.path, tag, *classes), len(self._paths) + 1)
-            depth, furniture = parent.depth + 1, parent.furniture + is_furniture
-            element = Element(tag, parent, path, depth, furniture, unseen, len(self.blocks))
-            self._container = element
+            parent = self._container
+            is_page_header = tag == "header" and not parent.promising
+            is_furniture = tag in _FURNITURE or is_page_header or bool(names & _FURNITURE_WORDS)
+            self._container = element = Element(
+                tag,
+                parent,
+                path=self._paths.setdefault((parent.path, tag, *classes), len(self._paths) + 1),
+                depth=parent.depth + 1,
+                furniture=parent.furniture + is_furniture,
+                promising=parent.promising or bool(names & _ARTICLE_WORDS),
+                unseen=unseen,
+                first=len(self.blocks),
+            )
         else:
             element = Element(tag, unseen=unseen)
         self._open.append(element)

@@ -4,7 +4,7 @@ The blocks of an article share a few tag paths and are long and rich in punctuat
 it are short, linked, or scattered over many paths. For each page:
 
 1. Text length and punctuation are added up per path, in total and per block.
-2. The four ratios are fused into one score, which links and page furniture lower.
+2. The four ratios are fused into one score, which links lower and names weigh.
 3. Scores are smoothed over neighbouring blocks, more strongly between related paths.
 4. The paths above a threshold are content. So are the headings, lists and quotations that lie
    with them in the element that holds the article.
@@ -24,8 +24,9 @@ from coverlens.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _PUNCTUATION = ".,;:!?。，、；：！？"
-# Each element on a path that calls itself furniture multiplies its score by this.
-_FURNITURE_WEIGHT = 0.001
+# A path's score is multiplied by the first for each element that calls itself furniture, and by
+# the second if one calls itself the article.
+_FURNITURE_WEIGHT, _ARTICLE_WEIGHT = 0.001, 3.0
 # Gaussian weights of a block's first and second neighbours, relative to its own.
 _NEIGHBOUR_WEIGHTS = 0.61, 0.14
 # The element of the article holds at least this share of the text on the content paths.
@@ -60,7 +61,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     fused = _fused_ratios(blocks, paths)[paths]
     smoothed = (np.bincount(paths, _smoothed(fused, blocks)) / np.bincount(paths))[paths]
     best = blocks[fused.argmax()].element
-    if not fused.any() or _is_only_furniture(best):
+    if not fused.any() or _is_only_furniture(blocks, best):
         return ""
     eligible = np.array([block.element.furniture <= best.furniture for block in blocks])
     is_content = eligible & (fused > 0) & (smoothed >= threshold * smoothed[fused.argmax()])
@@ -69,15 +70,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 
 def _fused_ratios(blocks: Sequence[Block], paths: np.ndarray) -> np.ndarray:
-    """Per path: the geometric mean of its four ratios, lowered for links and furniture."""
+    """Per path: the geometric mean of its four ratios, weighted by its links and names."""
     count = np.bincount(paths)
     length = np.bincount(paths, [len(block.text) for block in blocks])
     link_shares = np.bincount(paths, [block.linked for block in blocks]) / length
     marks = 1 + np.bincount(paths, [sum(map(block.text.count, _PUNCTUATION)) for block in blocks])
     furniture = np.bincount(paths, [block.element.furniture for block in blocks]) / count
+    promising = np.bincount(paths, [block.element.promising for block in blocks]) / count
     ratios = length, length / count, marks, marks / count
     weights = (1 - link_shares) ** 2 * _FURNITURE_WEIGHT ** (furniture - furniture.min())
-    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * weights
+    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * weights * _ARTICLE_WEIGHT**promising
 
 
 def _smoothed(scores: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
@@ -101,15 +103,20 @@ def _steps_between(one: Element, other: Element) -> int:
     return steps
 
 
-def _is_only_furniture(element: Element) -> bool:
-    """Whether even the best text of a page lies in furniture, and not just in a wrapper."""
-    while element.parent and element.furniture:
-        if element.tag in ("aside", "dialog", "footer", "header", "menu", "nav"):
-            return True
-        if element.furniture > element.parent.furniture and element.end - element.first == 1:
-            return True
+def _is_only_furniture(blocks: Sequence[Block], best: Element) -> bool:
+    """Whether even the best text of a page lies in furniture, and not just in a wrapper.
+
+    A wrapper is a form around several blocks, or holds the main element or the main heading.
+    """
+    element = best
+    while element.furniture and element.furniture == element.parent.furniture:
+        if element.tag == "main":
+            return False
         element = element.parent
-    return False
+    inside = blocks[element.first : element.end]
+    has_heading = any(block.element.tag == "h1" for block in inside)
+    is_wrapper = len(inside) > 2 and (element.tag == "form" or has_heading)
+    return element.furniture > 0 and not is_wrapper
 
 
 def _article(blocks: Sequence[Block], is_content: np.ndarray) -> Iterator[int]:
@@ -130,15 +137,16 @@ def _holder(blocks: Sequence[Block], is_content: np.ndarray) -> Element:
     """What the page calls its article, or else the smallest element with most of the content."""
     running = bounds_of(is_content * [len(block.text) for block in blocks])
     ancestors = [blocks[running.searchsorted(running[-1] / 2) - 1].element]
-    while ancestors[-1].parent and ancestors[-1].tag != "article":
+    while ancestors[-1].parent and ancestors[-1].tag not in ("article", "main"):
         ancestors.append(ancestors[-1].parent)
-    if ancestors[-1].tag != "article":
-        for element in ancestors:
-            is_layout = element.tag == "td" or element.tag not in _PARTS
-            share = (running[element.end] - running[element.first]) / running[-1]
-            if is_layout and share >= _BULK:
-                return element
-    return ancestors[-1]
+    if ancestors[-1].tag == "article":
+        return ancestors[-1]
+    held = [running[element.end] - running[element.first] for element in ancestors]
+    return next(
+        element
+        for element, length in zip(ancestors, held, strict=True)
+        if length >= _BULK * held[-1] and (element.tag == "td" or element.tag not in _PARTS)
+    )
 
 
 def _box_of(element: Element) -> Element:

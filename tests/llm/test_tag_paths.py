@@ -91,6 +91,17 @@ SOUP = "<p> </p> <div> </div> <li> <td> <nav> <article> <h1> <svg> </b> x, yes.
             [ONE, TWO],
             id="unnamed insert",
         ),
+        pytest.param(
+            f'<ul>{LINKS}</ul><section id="comments">' + f"<article><p>{REMARK}</article>" * 4,
+            [],
+            id="comments without an article",
+        ),
+        pytest.param(
+            f'<div class="page-and-sidebar"><main><header><h1>Flood</h1></header><p>{ONE}</main>'
+            f'<div class="z1"><p>{REMARK}</div></div>',
+            ["Flood", ONE],
+            id="short main text beside a longer unnamed one",
+        ),
         pytest.param("just  text,\nno tags", ["just text, no tags"], id="plain text"),
     ],
 )
