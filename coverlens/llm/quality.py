@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coverlens.llm.corpus import identified, with_findings
+from coverlens.llm.corpus import identified
 from coverlens.llm.ragged import (
     as_lists,
     bounds_of,
@@ -25,7 +25,7 @@ from coverlens.llm.ragged import (
     run_starts,
     slabs,
 )
-from coverlens.llm.supervision import labelled_sample, usable_labels
+from coverlens.llm.supervision import labelled_sample, labelled_texts, usable_labels
 from coverlens.llm.words import Words, mixed
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch
@@ -103,7 +103,7 @@ def fit_quality(
     """
     docs = identified(docs.select("doc_id", "text"))
     labels, bits = usable_labels(labels, docs), training.hash_bits
-    counts = _class_counts(with_findings(docs, labels, "inner"), bits)
+    counts = _class_counts(labelled_texts(docs, labels), bits)
     features = by_slabs(partial(_indicator_lists, bits), "array<int>", "text").alias("features")
     sample = labelled_sample(docs, labels, training.sample_rows, training.sample_bytes)
     rows = sample.select("doc_id", "label", features).toArrow().sort_by("doc_id")
@@ -160,9 +160,7 @@ def fit_hinge(
 
 def _class_counts(labelled: DataFrame, bits: int) -> np.ndarray:
     """In how many documents of each class each feature occurs."""
-    partial_counts = labelled.selectExpr("string(doc.text) AS text", "label").mapInArrow(
-        partial(_count, bits), "stripe int, counts array<bigint>"
-    )
+    partial_counts = labelled.mapInArrow(partial(_count, bits), "stripe int, counts array<bigint>")
     with Scratch(labelled.sparkSession) as scratch:
         totals = partial_counts.groupBy("stripe").applyInArrow(_add_up, partial_counts.schema)
         stripes = scratch.table(totals).toArrow().sort_by("stripe")

@@ -5,9 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlens.functions.sql import quoted
+from coverlens.functions.sql import literal, quoted
+from coverlens.llm.corpus import with_findings
 from coverlens.workspace import materialize
 
+_SLOT = "int(pmod(xxhash64(bigint(doc_id)), 1 << 22)) AS slot"
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -39,6 +42,17 @@ def usable_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of all labelled documents.
+
+    Those are usually a small part of a corpus. So ids are hashed to a fixed number of slots, and
+    only the texts in a slot with a label are shuffled to meet the labels.
+    """
+    slots = F.broadcast(labels.selectExpr(_SLOT).distinct())
+    likely = docs.selectExpr("doc_id", "text", _SLOT).join(slots, "slot", "left_semi")
+    return with_findings(likely, labels, "inner").selectExpr("string(doc.text) AS text", "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of about ``rows`` documents and ``size`` bytes at most.
 
@@ -51,9 +65,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) ->
     drawn = labels.selectExpr("*", "pmod(xxhash64(doc_id), 1L << 40) / (1L << 40) AS draw").where(
         f"draw < if(label = 0, {shares[0]}, {shares[1]})"
     )
-    # The draw keeps about ``rows`` ids, which bounds the broadcasts and the window below.
-    texts = docs.selectExpr("doc_id", "string(text) AS text")
-    sized = texts.selectExpr("doc_id", "coalesce(octet_length(text), 0) AS size")
-    before = "sum(size) OVER (PARTITION BY label ORDER BY draw, doc_id) - size AS before"
-    fitting = sized.join(F.broadcast(drawn), "doc_id").selectExpr("doc_id", "label", before)
-    return texts.join(F.broadcast(fitting.where(f"before < {size // 2}").drop("before")), "doc_id")
+    # The draw keeps about ``rows`` ids, which bounds the broadcasts and what is gathered here.
+    texts = docs.selectExpr("doc_id", "string(text) AS text").join(F.broadcast(drawn), "doc_id")
+    sizes = texts.selectExpr("label", "draw", "coalesce(octet_length(text), 0L) AS size").toPandas()
+    sizes = sizes.sort_values("draw")
+    fitting = sizes[sizes.groupby("label")["size"].cumsum() - sizes["size"] < size // 2]
+    last = [literal(float(fitting.draw[fitting.label == label].max())) for label in (0, 1)]
+    return texts.where(f"draw <= if(label = 0, {last[0]}, {last[1]})").drop("draw")
