@@ -43,7 +43,7 @@ def test_a_model_of_earlier_years_ranks_the_next_year_well_above_chance(spark, m
 
 
 def test_all_forecasts_beat_the_training_mean(spark, small):
-    scores = forecasting.forecast_comparison(spark, small, zone="noCAN").where("phase = 'test'")
+    scores = forecasting.forecast_comparison(spark, small).where("phase = 'test'")
     months = stated("lag_features", small).to_pandas().astype({"premium": float})
     months = months.merge(scores.select(*SERIES).distinct().toPandas()).set_index(list(SERIES))
     means = months[months.split == "train"].premium.groupby(list(SERIES)).mean()
