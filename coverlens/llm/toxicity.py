@@ -131,16 +131,13 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         reading = Reading.of(texts, settings.window, settings.stride)
         labels = _without_copies(reading, labels)
-        texts, words = _distinct_pairs(owners(np.diff(reading.bounds)), reading.tokens)
-        known = np.flatnonzero(np.bincount(words[labels[texts] >= 0]) > 1)
+        word_counts, gram_counts = _texts_per_class(reading, labels)
+        known = np.flatnonzero(word_counts.sum(axis=0) > 1)
         word_vectors = np.zeros((len(known) + 1, settings.word_size), np.float32)
-        word_vectors[1:, 0] = _evidence(words, labels[texts], len(reading.hashes))[known]
-
-        grams, counts = reading.grams_of(words)
-        texts, grams = _distinct_pairs(np.repeat(texts, counts), grams)
+        word_vectors[1:, 0] = _evidence(word_counts)[known]
         gram_vectors = np.zeros((1 << _GRAM_BITS, settings.character_size), np.float32)
-        gram_vectors[:, 0] = _GRAM_WEIGHT * _evidence(grams, labels[texts], len(gram_vectors))
-
+        seen = gram_counts.any(axis=0)
+        gram_vectors[seen, 0] = _GRAM_WEIGHT * _evidence(gram_counts[:, seen])
         inputs = settings.word_size + settings.character_size
         network = initial(inputs, settings.hidden_size, random)
         model = cls(settings, pd.Index(reading.hashes[known]), word_vectors, gram_vectors, network)
@@ -277,15 +274,20 @@ def _without_copies(reading: Reading, labels: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _distinct_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | items)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _texts_per_class(reading: Reading, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts of each class each word occurs, and each n-gram."""
+    words, grams = (np.zeros((2, n), np.int32) for n in (len(reading.hashes), 1 << _GRAM_BITS))
+    for text in np.flatnonzero(labels >= 0):
+        tokens = reading.tokens[reading.bounds[text] : reading.bounds[text + 1]]
+        # An index that comes several times in one assignment is raised only once.
+        words[labels[text], tokens] += 1
+        grams[labels[text], reading.grams_of(tokens)[0]] += 1
+    return words, grams
 
 
-def _evidence(items: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _evidence(counts: np.ndarray) -> np.ndarray:
     """Each item's log-count ratio towards the toxic class, as far as chance cannot explain it."""
-    clean, toxic = (np.bincount(items[labels == label], minlength=size) for label in (0, 1))
+    clean, toxic = counts
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     surprise = sum(
         count * np.log(np.maximum(count, 1) / (np.maximum(clean + toxic, 1) * expected))
