@@ -1,6 +1,6 @@
 """Numbering and ranking of rows without gathering a table in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from coverlens.session import shuffle_partitions
 from coverlens.workspace import materialize
 
 type Order = Sequence[str | Column]
+type Store = Callable[[DataFrame], DataFrame]
 
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -26,12 +27,12 @@ class Numbered(NamedTuple):
     total: int
 
 
-def sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(df: DataFrame, order: Order, store: Store = materialize) -> DataFrame:
     """Sort ``df`` into consecutive ranges, adding ``_range`` and the ``_place`` within it.
 
     The result is stored, because Spark samples new range borders for every evaluation.
     """
-    return materialize(
+    return store(
         df.orderBy(*order).selectExpr(
             "*",
             "spark_partition_id() AS _range",
@@ -40,12 +41,15 @@ def sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def number_rows(df: DataFrame, order: Order, name: str, *, start: int = 1) -> Numbered:
+def number_rows(
+    df: DataFrame, order: Order, name: str, *, start: int = 1, store: Store = materialize
+) -> Numbered:
     """Number all rows consecutively in ``order``, which should end in a unique key.
 
-    A row's number is its place in its range plus the sizes of the ranges before it.
+    A row's number is its place in its range plus the sizes of the ranges before it. The sorted
+    rows are kept by ``store``.
     """
-    ranges = sorted_ranges(df, order)
+    ranges = sorted_ranges(df, order, store)
     sizes = dict(ranges.groupBy("_range").count().collect())
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
     firsts = ", ".join(f"{first}L" for first in accumulate(in_order, initial=start))
