@@ -10,6 +10,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -52,8 +53,8 @@ def rewritten(edited: DataFrame, *notes: str) -> DataFrame:
     """
     current = {"text": "text", "n_chars": "if(text <=> doc.text, doc.n_chars, length(text))"}
     names = [name for name in edited.schema["doc"].dataType.names if name.lower() not in notes]
-    columns = [f"{current.get(name, f'doc.{quoted(name)}')} AS {quoted(name)}" for name in names]
-    return edited.selectExpr(*columns, *notes)
+    values = (current.get(name.lower(), f"doc.{quoted(name)}") for name in names)
+    return edited.selectExpr(*map("{} AS {}".format, values, map(quoted, names)), *notes)
 
 
 def remaining(edited: DataFrame) -> DataFrame:

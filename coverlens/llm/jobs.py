@@ -7,10 +7,13 @@ from coverlens.llm.corpus import read
 from coverlens.llm.jaccard import similarity_classes
 from coverlens.llm.lines import Boilerplate, remove_boilerplate_lines
 from coverlens.llm.packing import pack_documents
+from coverlens.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs
+from coverlens.llm.prefix_trie import prefix_trie
 from coverlens.llm.quality import QualityTraining, fit_quality
 from coverlens.llm.segment_bounds import top_inner_products
 from coverlens.llm.sentence_pieces import encode_texts
 from coverlens.llm.shingles import Similarity
+from coverlens.llm.simhash import Nearness, simhash_classes
 from coverlens.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from coverlens.llm.supervision import Holdout
 from coverlens.llm.tag_paths import extract_main_text
@@ -28,6 +31,9 @@ __all__ = [
     "substring_dedup",
     "line_dedup",
     "page_texts",
+    "fingerprint_classes",
+    "conversation_trie",
+    "collapsed_runs",
 ]
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -137,6 +143,27 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def fingerprint_classes(
+    spark: SparkSession, source_dir: str, *, rule: Nearness = Nearness()
+) -> DataFrame:
+    """Give each document its SimHash fingerprint, in hexadecimal, and its class of near copies."""
+    classes = simhash_classes(read(spark, source_dir, "documents"), rule)
+    digits = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
+    return classes.selectExpr("doc_id", digits, "component_id")
+
+
+def conversation_trie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the beginnings that conversations share, with the words that sharing them saves."""
+    return prefix_trie(read(spark, source_dir, "conversations"))
+
+
+def collapsed_runs(
+    spark: SparkSession, source_dir: str, *, min_words: int = MIN_RUN_WORDS
+) -> DataFrame:
+    """Return every document with its periodic runs listed and cut down to one period each."""
+    return collapse_runs(read(spark, source_dir, "documents"), min_words)
+
+
 def _verdicts(scored: DataFrame, holdout: Holdout) -> DataFrame:
     held_out = f"{holdout.condition} AS held_out"
     return scored.selectExpr("doc_id", held_out, "score", "int(score >= 0.5) AS predicted")

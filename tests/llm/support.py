@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -74,3 +76,19 @@ def words_outside_repeats(texts: Mapping[int, str | None], width: int) -> dict[i
     repeated = (place for place, window in windows.items() if counts[window] > 1)
     covered = {(doc_id, start + step) for doc_id, start in repeated for step in range(width)}
     return {i: [w for at, w in enumerate(words[i]) if (i, at) not in covered] for i in words}
+
+
+def runs_by_every_period(words: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of the runs, from comparing the text with all of its shifts."""
+    symbols, smallest = np.unique_inverse(np.array(words, object)).inverse_indices, {}
+    for period in range(1, len(words) // 2 + 1):
+        equal = np.concatenate([[False], symbols[period:] == symbols[:-period], [False]])
+        for start, end in np.flatnonzero(np.diff(equal)).reshape(-1, 2).tolist():
+            if end - start + period >= max(min_length, 2 * period):
+                smallest.setdefault((start, end - start + period), period)
+    return sorted(((*place, period) for place, period in smallest.items()), key=itemgetter(0, 2))
+
+
+def outside_runs(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
