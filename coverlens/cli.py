@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.plans.catalogue import JOBS
 from coverlens.session import build_session
+from coverlens.sources.csv_files import UTF8_CSV
+from coverlens.sources.releases import NamedTables
 from coverlens.sources.storage import Folder, publish_table
 from coverlens.workspace import release_tables
 
@@ -79,6 +81,8 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder that the job reads")
         command.add_argument("--save", metavar="DIR", help="publish the result as a table in DIR")
+        command.add_argument("--save-as", metavar="NAME", help="keep versions there, under a name")
+        command.add_argument("--save-csv", action="store_true", help="as CSV instead of Parquet")
         for option, (kind, default) in _options(job).items():
             _add_option(command, option, kind, default)
     return parser
@@ -93,8 +97,17 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             keywords[setting.name] = replace(setting.default, **changes)
         elif setting.name in given:
             keywords[setting.name] = given[setting.name]
+    if not arguments.save and (arguments.save_as or arguments.save_csv):
+        raise ValueError("Name the folder to save in with --save.")
     result = job(spark, arguments.folder, **keywords)
-    return publish_table(result, Folder(spark, arguments.save)) if arguments.save else result
+    return _saved(result, Folder(spark, arguments.save), arguments) if arguments.save else result
+
+
+def _saved(result: DataFrame, folder: Folder, arguments: argparse.Namespace) -> DataFrame:
+    name, dialect = arguments.save_as, UTF8_CSV if arguments.save_csv else None
+    if name:
+        return NamedTables(folder, name).publish({name: result}, dialect)[name]
+    return dialect.publish(result, folder) if dialect else publish_table(result, folder)
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlens.functions.dates import utc_day
-from coverlens.functions.sql import exprs, literal, quoted
+from coverlens.functions.sql import exprs, literal
 from coverlens.marts import (
     activity,
     exports,
@@ -21,6 +21,7 @@ from coverlens.operators.numbering import top_ranked
 from coverlens.session import in_parallel
 from coverlens.settings import AS_OF, FOCUS_MAIN_PRODUCT, HEALTH_GROUPS
 from coverlens.sources.csv_files import LATIN1_CSV, as_latin1
+from coverlens.sources.releases import NamedTables
 from coverlens.sources.storage import Folder, output_folder
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
@@ -187,27 +188,20 @@ def mart_refresh(
 ) -> DataFrame:
     """Publish all twelve marts as tables that SQL can query by name, and count their rows.
 
-    The marts are stored together as one version, so a stopped run publishes nothing. Each then
-    gets a view in the session's current database, which a shared metastore shows to everyone.
+    The marts are stored together as one version, and their names in the session's current database
+    turn to it in one step. So a stopped run publishes nothing, and no query mixes two versions.
     """
     tables = RawTables(spark, source_dir)
     tables.require_declared_columns(MART_SOURCES)
-    version = (output_folder(spark, output_dir) / "marts").publish(
-        partial(_write_marts, tables, as_of)
+    named = NamedTables(output_folder(spark, output_dir) / "marts", "marts")
+    counts = (
+        mart.selectExpr(f"{literal(name)} mart", "count(*) row_count", f"{literal(as_of)} as_of")
+        for name, mart in named.release(partial(_write_marts, tables, as_of)).items()
     )
-
-    def expose(name: str) -> DataFrame:
-        stored = quoted((version / name).uri())
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{stored}")
-        return spark.table(name).selectExpr(
-            f"{literal(name)} AS mart", "count(*) AS row_count", f"{literal(as_of)} AS as_of"
-        )
-
-    counts = in_parallel(spark, [partial(expose, name) for name in version.names()])
     return reduce(DataFrame.unionByName, counts)
 
 
-def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> None:
+def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> dict[str, DataFrame]:
     """Write the basic marts, then the two exports that are made from the written ones."""
     source, census = (tables.spark, tables.source_dir), ledger.take_census(tables["ledger"])
     master = policy_master(*source, as_of=as_of)
@@ -230,7 +224,7 @@ def _write_marts(tables: RawTables, as_of: date, folder: Folder) -> None:
         },
     )
     refs, names = basic["contract_pseudonyms"], basic["product_pseudonyms"]
-    _write_all(
+    return basic | _write_all(
         folder,
         {
             "contract_features_export": lambda: as_latin1(

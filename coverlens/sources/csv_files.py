@@ -1,6 +1,7 @@
 """The CSV files that are exchanged with analysts."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
@@ -46,31 +47,39 @@ class CsvFormat:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def read_options(self) -> dict[str, str]:
+        """The options with which Spark's CSV source reads this dialect."""
+        options = {
+            **self._options(),
+            "multiLine": self.line_breaks,
+            "enforceSchema": False,
+            "enableDateTimeParsingFallback": False,
+            "nullValue": self.null_token or (_NO_NULL_TOKEN if self.keep_empty else ""),
+        }
+        return {name: str(value) for name, value in options.items()}
+
     def read(self, folder: Folder, schema: StructType | str) -> DataFrame:
         """Read a published export, or any file or folder of files in this dialect.
 
         A field that does not fit its type becomes null. A header that does not fit the schema
         is an error.
         """
-        reader = folder.spark.read.schema(schema).options(
-            **self._options(),
-            multiLine=self.line_breaks,
-            enforceSchema=False,
-            enableDateTimeParsingFallback=False,
-            nullValue=self.null_token or (_NO_NULL_TOKEN if self.keep_empty else ""),
-        )
+        reader = folder.spark.read.schema(schema).options(**self.read_options())
         return reader.csv(folder.current().path)
 
-    def publish(self, df: DataFrame, folder: Folder) -> DataFrame:
-        """Publish ``df`` as an export, in place of any earlier one, and return what it holds."""
-        writer = df.write.options(
+    def write(self, df: DataFrame, folder: Folder) -> None:
+        """Write ``df`` to a new folder."""
+        df.write.options(
             **self._options(),
             lineSep="\n",
             nullValue=self.null_token,
             emptyValue='""' if self.keep_empty else self.null_token,
             maxRecordsPerFile=ROWS_PER_FILE,
-        )
-        return self.read(folder.publish(lambda staged: writer.csv(staged.path)), df.schema)
+        ).csv(folder.path)
+
+    def publish(self, df: DataFrame, folder: Folder) -> DataFrame:
+        """Publish ``df`` as an export, in place of any earlier one, and return what it holds."""
+        return self.read(folder.publish(partial(self.write, df)), df.schema)
 
 
 LATIN1_CSV = CsvFormat(encoding="ISO-8859-1", keep_empty=False, line_breaks=True)

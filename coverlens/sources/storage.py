@@ -4,6 +4,7 @@ Everything is written aside and then renamed into place, so a published folder h
 current files and any reader can use it. Nothing is overwritten or deleted: what a rerun replaces
 is kept in ``_history`` beside the folder, for as long as the owner of that likes.
 Each table expects one writer at a time and a file system that renames folders atomically.
+Where that is not given, or readers must not see a gap, :mod:`coverlens.sources.releases` serves.
 """
 
 import json
@@ -88,7 +89,7 @@ class Folder:
             raise FileExistsError(f"{self.path} is not a published result, so it is not replaced.")
         staged = self._parent.staging()
         fill(staged)
-        self._file_system.create((staged / _PUBLISHED)._location).close()
+        (staged / _PUBLISHED).touch()
         if self.exists():
             number = max(self.history.numbers(VERSION), default=0) + 1
             self.history.adopt(f"{VERSION}={number}", self)
@@ -127,6 +128,10 @@ class Folder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path)
 
+    def touch(self) -> None:
+        """Create a new, empty file."""
+        self._file_system.create(self._location, False).close()
+
     def write_json(self, value: Any) -> None:
         """Store a small document, such as settings, as a new file."""
         stream = self._file_system.create(self._location, False)

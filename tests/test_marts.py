@@ -9,6 +9,7 @@ from coverlens.marts import activity, exports, policies, products, pseudonyms
 from coverlens.marts.regions import with_contract_regions, with_sales_region
 from coverlens.plans import marts
 from coverlens.sources.csv_files import LATIN1_CSV
+from coverlens.sources.releases import Releases
 from coverlens.sources.tables import RawTables
 from tests.support import day, frame, raw, rows, write_source
 
@@ -229,7 +230,7 @@ def test_a_stopped_refresh_publishes_nothing_and_a_rerun_everything(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(exports, "premium_table", stop)
         marts.mart_refresh(spark, tiny, folder.path)
-    assert not (folder / "marts").is_published()
+    assert not Releases(folder / "marts").versions()
 
     counts = dict(rows(marts.mart_refresh(spark, tiny, folder.path), "mart", "row_count"))
     assert len(counts) == 12
