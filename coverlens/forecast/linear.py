@@ -92,6 +92,15 @@ def regression_forecast(
     With ``intercept`` None, each series decides by cross-validation whether to have one.
     """
     features = setup.feature_names
+    rows = with_coefficients(model_rows(monthly, keys, setup), keys, features, intercept=intercept)
+    predicted = f"{linear_prediction(features)} AS predicted"
+    return forecast_table(materialize(rows), keys, setup, lambda df: df.selectExpr("*", predicted))
+
+
+def with_coefficients(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], *, intercept: bool | None
+) -> DataFrame:
+    """Add the ``coefficients`` of the regression through each group's training months."""
     width = len(features) + 1
 
     @F.pandas_udf("array<double>")
@@ -99,17 +108,17 @@ def regression_forecast(
         return tables.map(lambda cells: _coefficients(cells.reshape(-1, width), intercept))
 
     table = f"flatten({in_month_order(double_array([*features, 'premium']), IS_TRAIN)})"
-    rows = (
-        model_rows(monthly, keys, setup)
-        .groupBy(*keys)
+    return (
+        rows.groupBy(*by)
         .agg(*exprs(f"{table} AS training_table", "collect_list(struct(*)) AS months"))
         .select(fitted("training_table").alias("coefficients"), "months")
         .selectExpr("coefficients", "inline(months)")
     )
-    terms = " + ".join(f"coefficients[{i}] * {name}" for i, name in enumerate(["1", *features]))
-    return forecast_table(
-        materialize(rows), keys, setup, lambda df: df.selectExpr("*", f"{terms} AS predicted")
-    )
+
+
+def linear_prediction(features: Sequence[str]) -> str:
+    """An expression for the premium that a row's ``coefficients`` predict."""
+    return " + ".join(f"coefficients[{i}] * {name}" for i, name in enumerate(["1", *features]))
 
 
 def _coefficients(table: np.ndarray, intercept: bool | None) -> np.ndarray:

@@ -12,6 +12,7 @@ from coverlens.session import shuffle_partitions
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
 
 SEASON = 12
+SERIES_PER_POOL = 24
 FEATURE_SETS = ("calendar", "lags", "both")
 CALENDAR_PARTS = {
     "quarter_no": "quarter(premium_month)",
@@ -26,6 +27,7 @@ class ForecastSetup:
 
     Months before ``split_year`` train, those from then until ``cut_off`` test, and ``horizon``
     more are forecast. ``features`` is 'calendar', 'lags' or 'both'; the time index is always one.
+    At most ``series_per_pool`` series share a tree model; with 1, each has its own.
     """
 
     lag_count: int = 12
@@ -34,12 +36,13 @@ class ForecastSetup:
     features: str = "both"
     cut_off: date = SERIES_CUT_OFF
     min_train_months: int = 36
+    series_per_pool: int = SERIES_PER_POOL
 
     def __post_init__(self) -> None:
         if self.features not in FEATURE_SETS:
             raise ValueError(f"Unknown features {self.features!r}; choose one of {FEATURE_SETS}.")
-        if self.lag_count < 1 or self.horizon < 1:
-            raise ValueError("The lag count and the horizon must be at least 1.")
+        if min(self.lag_count, self.horizon, self.series_per_pool) < 1:
+            raise ValueError("The lag count, the pool size and the horizon must be at least 1.")
 
     @property
     def split_date(self) -> date:

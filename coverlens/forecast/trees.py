@@ -1,186 +1,36 @@
-"""Forecasts by tree ensembles that all series share.
-
-Each series is standardised by its own training months, so large and small ones teach the same
-model, and a single distributed fit serves any number of series. Trees cannot predict beyond the
-values they have seen, so each series' straight trend is taken out and added back afterwards.
-"""
+"""Forecasts by random forests and boosted trees, one model per pool of series."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched, count, product
-from typing import NamedTuple, Self
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from coverlens.forecast.linear import with_trend_line
-from coverlens.forecast.recursion import forecast_table
-from coverlens.forecast.series import SEASON, ForecastSetup, model_rows
-from coverlens.functions.sql import literal, over, quoted
-from coverlens.operators.ensembles import GBTRegressor, RandomForestRegressor
-from coverlens.operators.fitting import UNLIMITED_DEPTH, feature_vector, laid_out_for_fitting
-from coverlens.operators.splitting import IS_TRAIN
-from coverlens.session import in_parallel
-from coverlens.workspace import materialize
-
-GROVE_TREES = 100
-# MLlib adds the number of the partition to a seed, so those of two groves must lie far apart.
-_SEED_STEP = 1_000_003
-
-
-@dataclass(frozen=True)
-class ForestSetting:
-    """A random forest of regression trees; a ``max_depth`` of None is unlimited.
-
-    An unlimited tree has about as many nodes as it has rows, and the forest must fit one process
-    however many series there are. Each such tree therefore draws its own ``rows_per_deep_tree``
-    rows at most, where a tree of limited depth draws as many as there are.
-    """
-
-    trees: int = 100
-    max_depth: int | None = 5
-    min_leaf_rows: int = 1
-    features_per_split: str = "all"
-    rows_per_deep_tree: int = 500
-    seed: int = 1
-
-    def parts(self) -> list[Self]:
-        """The forest as groves, which are fitted side by side and shared with smaller forests."""
-        sizes = map(len, batched(range(self.trees), GROVE_TREES))
-        seeds = count(self.seed, _SEED_STEP)
-        return [replace(self, trees=size, seed=seed) for size, seed in zip(sizes, seeds)]
-
-    def estimator(self, rows: int) -> RandomForestRegressor:
-        """The MLlib estimator with these settings, for about ``rows`` training rows."""
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.max_depth or UNLIMITED_DEPTH,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=self.features_per_split,
-            subsamplingRate=1.0 if self.max_depth else min(self.rows_per_deep_tree / rows, 1.0),
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-
-
-@dataclass(frozen=True)
-class BoostedSetting:
-    """Gradient-boosted regression trees, each grown on a random ``row_share`` of the rows."""
-
-    trees: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    seed: int = 1
-
-    def parts(self) -> list[Self]:
-        """Boosted trees depend on each other, and so are fitted as one."""
-        return [self]
-
-    def estimator(self, rows: int) -> GBTRegressor:
-        """The MLlib estimator with these settings."""
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            seed=self.seed,
-        )
-
+from coverlens.forecast.ensembles import BoostedSetting, ForestSetting
+from coverlens.forecast.folds import rolling_origins
+from coverlens.forecast.pools import Pools, Setting
+from coverlens.forecast.series import ForecastSetup, model_rows
+from coverlens.functions.numbers import sum_in_any_order
+from coverlens.functions.sql import exprs
 
 FOREST_GRID = tuple(ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2)))
-
-type Setting = ForestSetting | BoostedSetting
-
-# The fitted parts of a model, each with its share of the trees.
-type Ensemble = list[tuple[Model, float]]
+TUNING_FOLDS = 3
 
 
 class TreeForecast(NamedTuple):
-    """A forecast table with the setting and the features of the model that made it."""
+    """A forecast table with the setting and the features of the models that made it."""
 
     table: DataFrame
     setting: Setting
     features: list[str]
 
 
-def _trend(months_back: int = 0) -> str:
-    return f"(intercept + slope * (time_index - {months_back}))"
-
-
-def _standardised(premium: str, months_back: int = 0) -> str:
-    return f"({premium} - {_trend(months_back)}) / scale"
-
-
-class _Pool:
-    """The standardised months of all unbroken series."""
-
-    def __init__(self, monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup):
-        self.keys, self.setup = keys, setup
-        deviation, low, high = (
-            f"{statistic}(if({IS_TRAIN}, double(premium), NULL)) {over(keys)}"
-            for statistic in ("stddev_pop", "min", "max")
-        )
-        self.rows = materialize(
-            with_trend_line(model_rows(monthly, keys, setup), keys).selectExpr(
-                "* EXCEPT (predicted)", f"if({low} < {high}, {deviation}, 1D) AS scale"
-            )
-        )
-        train = self.rows.where(IS_TRAIN)
-        self.train_rows = train.count()
-        labelled = self._scaled(train).selectExpr("*", f"{_standardised('premium')} AS label")
-        self.train = laid_out_for_fitting(labelled, [*keys, "premium_month"], self.train_rows)
-
-    def _scaled(self, rows: DataFrame) -> DataFrame:
-        lags = {lag: _standardised(lag, back) for back, lag in enumerate(self.setup.lags, start=1)}
-        inputs = (f"{lags.get(name, name)} AS _{name}" for name in self.setup.feature_names)
-        return rows.selectExpr("*", *inputs)
-
-    @staticmethod
-    def _inputs(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-        return scaled.select("*", feature_vector([f"_{name}" for name in features]))
-
-    def fit(
-        self, settings: Sequence[Setting], features: Sequence[str], where: str = "true"
-    ) -> list[Ensemble]:
-        """Fit models to the training months that satisfy ``where``, and each common part once."""
-        rows = self._inputs(self.train.where(where), features)
-        parts = list(dict.fromkeys(part for setting in settings for part in setting.parts()))
-        fits = [partial(part.estimator(self.train_rows).fit, rows) for part in parts]
-        models = dict(zip(parts, in_parallel(rows.sparkSession, fits), strict=True))
-        return [[(models[part], part.trees / s.trees) for part in s.parts()] for s in settings]
-
-    def _predict(self, model: Ensemble, scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-        rows = self._inputs(scaled, features).selectExpr("*", "0D AS _mean")
-        for part, share in model:
-            added = f"_mean + {literal(share)} * prediction AS _mean"
-            rows = part.transform(rows).selectExpr("* EXCEPT (_mean, prediction)", added)
-        return rows
-
-    def validation_errors(self, grid: Sequence[ForestSetting]) -> list[float]:
-        """The mean squared errors on the last training months, when fitted to the earlier ones."""
-        setup, features = self.setup, self.setup.feature_names
-        months = min(SEASON, (setup.min_train_months - len(setup.lags)) // 2)
-        held_out = f"premium_month >= add_months({literal(setup.split_date)}, {-months})"
-
-        def error(model: Ensemble) -> float:
-            predictions = self._predict(model, self.train.where(held_out), features)
-            return predictions.selectExpr("coalesce(avg(pow(label - _mean, 2)), 0)").first()[0]
-
-        models = self.fit(grid, features, f"NOT {held_out}")
-        return in_parallel(self.train.sparkSession, [partial(error, model) for model in models])
-
-    def forecast(self, model: Ensemble, features: Sequence[str]) -> DataFrame:
-        """The forecast table in the series' own units."""
-
-        def predict(rows: DataFrame) -> DataFrame:
-            predictions = self._predict(model, self._scaled(rows), features)
-            predicted = f"{_trend()} + scale * _mean AS predicted"
-            return predictions.selectExpr(*map(quoted, rows.columns), predicted)
-
-        return forecast_table(self.rows, self.keys, self.setup, predict)
+def tree_forecast(
+    monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup, setting: Setting
+) -> TreeForecast:
+    """Forecast every unbroken series with trees of one setting, on all features."""
+    pools, features = Pools(model_rows(monthly, keys, setup), keys, setup), setup.feature_names
+    return TreeForecast(pools.forecast(setting, features), setting, features)
 
 
 def boosted_forecast(
@@ -190,9 +40,17 @@ def boosted_forecast(
     setting: BoostedSetting = BoostedSetting(),
 ) -> TreeForecast:
     """Forecast every unbroken series with boosted trees."""
-    pool, features = _Pool(monthly, keys, setup), setup.feature_names
-    model = pool.fit([setting], features)[0] if pool.train_rows else []
-    return TreeForecast(pool.forecast(model, features), setting, features)
+    return tree_forecast(monthly, keys, setup, setting)
+
+
+def validation_errors(
+    rows: DataFrame, keys: Sequence[str], setup: ForecastSetup, grid: Sequence[Setting], folds: int
+) -> list[float]:
+    """Each setting's mean squared error from rolling origins, with all series weighing alike."""
+    pools = Pools(rolling_origins(rows, setup, folds), keys, setup, folds)
+    error = f"{sum_in_any_order('pow((premium - predicted) / scale, 2)')} / count(*)"
+    errors = dict(pools.predictions(grid).groupBy("setting").agg(*exprs(error)).collect())
+    return [errors.get(number, 0.0) for number in range(len(grid))]
 
 
 def forest_forecast(
@@ -200,22 +58,19 @@ def forest_forecast(
     keys: Sequence[str],
     setup: ForecastSetup = ForecastSetup(),
     grid: Sequence[ForestSetting] = FOREST_GRID,
+    folds: int = TUNING_FOLDS,
 ) -> TreeForecast:
     """Forecast every unbroken series with the forest of ``grid`` that validates best.
 
     Its least important feature is dropped and the forest refitted until half of the features
-    remain (recursive feature elimination; Guyon et al., 2002).
+    remain (recursive feature elimination; Guyon et al., 2002). All pools decide both together.
     """
-    pool, features = _Pool(monthly, keys, setup), setup.feature_names
-    if not pool.train_rows:
-        return TreeForecast(pool.forecast([], features), grid[0], features)
-    setting = grid[0]
-    if len(grid) > 1:
-        errors = pool.validation_errors(grid)
+    rows, features, setting = model_rows(monthly, keys, setup), setup.feature_names, grid[0]
+    pools = Pools(rows, keys, setup)
+    if pools.count and len(grid) > 1:
+        errors = validation_errors(rows, keys, setup, grid, folds)
         setting = grid[errors.index(min(errors))]
-    (model,) = pool.fit([setting], features)
-    for _ in range(len(features) - len(features) // 2):
-        importances = sum(share * part.featureImportances.toArray() for part, share in model)
-        del features[importances.argmin()]
-        (model,) = pool.fit([setting], features)
-    return TreeForecast(pool.forecast(model, features), setting, features)
+    while pools.count and len(features) > len(setup.feature_names) // 2:
+        importances = pools.importances(setting, features)
+        del features[importances.index(min(importances))]
+    return TreeForecast(pools.forecast(setting, features), setting, features)

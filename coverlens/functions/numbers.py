@@ -15,6 +15,11 @@ def money_total(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL})"
 
 
+def sum_in_any_order(value: str) -> str:
+    """Aggregate: a sum of doubles to twelve decimals that does not depend on the order of rows."""
+    return f"double(sum(CAST({value} AS decimal(38,12))))"
+
+
 def split_cents(amount: str) -> tuple[str, str]:
     """An amount as two whole numbers: its billions of cents, and the remaining cents.
 

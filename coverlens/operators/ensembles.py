@@ -5,7 +5,7 @@ ensemble that wraps each single tree, with hundreds of calls into the JVM, and c
 the fit. These estimators fit the very same models, but wrap the trees only on request.
 """
 
-from pyspark.ml import classification, regression
+from pyspark.ml import classification
 
 
 class _TreesOnRequest:
@@ -25,16 +25,6 @@ class GBTClassifier(classification.GBTClassifier):
     _create_model = GBTClassificationModel
 
 
-class GBTRegressionModel(_TreesOnRequest, regression.GBTRegressionModel):
-    """A fitted :class:`GBTRegressor`."""
-
-
-class GBTRegressor(regression.GBTRegressor):
-    """Gradient-boosted regression trees."""
-
-    _create_model = GBTRegressionModel
-
-
 class RandomForestClassificationModel(
     _TreesOnRequest, classification.RandomForestClassificationModel
 ):
@@ -45,13 +35,3 @@ class RandomForestClassifier(classification.RandomForestClassifier):
     """A random forest of classification trees."""
 
     _create_model = RandomForestClassificationModel
-
-
-class RandomForestRegressionModel(_TreesOnRequest, regression.RandomForestRegressionModel):
-    """A fitted :class:`RandomForestRegressor`."""
-
-
-class RandomForestRegressor(regression.RandomForestRegressor):
-    """A random forest of regression trees."""
-
-    _create_model = RandomForestRegressionModel

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from math import ceil, sqrt
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverlens.functions.sql import double_array
 from coverlens.workspace import checkpointed
@@ -20,9 +22,29 @@ UNLIMITED_DEPTH = 30
 
 
 def feature_vector(columns: Sequence[str]) -> Column:
-    """The columns as MLlib's ``features``. Declaring the size saves MLlib a look at the data."""
-    vector = array_to_vector(F.expr(double_array(columns)))
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(columns)}})
+    """The columns as MLlib's ``features``."""
+    return dense_vector(double_array(columns), len(columns))
+
+
+def dense_vector(values: str, size: int) -> Column:
+    """An array expression as MLlib's ``features``."""
+    return _as_features(array_to_vector(F.expr(values)), size)
+
+
+def sparse_vector(positions: str, values: str, size: int) -> Column:
+    """Arrays of ascending positions and their values as MLlib's ``features``; the rest is 0.
+
+    Spark has no function that builds a sparse vector, but its JSON parser does so inside the JVM.
+    """
+    fields = f"struct(0 AS type, {size} AS size, {positions} AS indices, {values} AS values)"
+    holder = StructType().add("vector", VectorUDT())
+    parsed = F.from_json(F.expr(f"to_json(struct({fields} AS vector))"), holder)
+    return _as_features(parsed["vector"], size)
+
+
+def _as_features(vector: Column, size: int) -> Column:
+    # Declaring the size saves MLlib a look at the data.
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": size}})
 
 
 def binary_label(expression: str) -> Column:

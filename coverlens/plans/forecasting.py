@@ -1,16 +1,31 @@
 """Jobs that examine and forecast the monthly premium of every product and zone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
 from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlens.forecast import diagnostics, likelihood, linear, recursion, seasonal, series, trees
+from coverlens.forecast import (
+    diagnostics,
+    likelihood,
+    linear,
+    planning,
+    recursion,
+    search,
+    seasonal,
+    series,
+    trees,
+)
+from coverlens.forecast.ensembles import BoostedSetting, ForestSetting
+from coverlens.forecast.planning import PlanSetup
+from coverlens.forecast.regressors import Forecaster
+from coverlens.forecast.search import SearchGrid
 from coverlens.forecast.series import ForecastSetup
-from coverlens.forecast.trees import BoostedSetting, ForestSetting, TreeForecast
+from coverlens.forecast.trees import TreeForecast
 from coverlens.functions.sql import literal
 from coverlens.operators.reshape import append_rows, measure_rows
 from coverlens.plans.reporting import publish_report
@@ -20,6 +35,7 @@ from coverlens.sales.monthly import SERIES, premium_series
 from coverlens.sales.overview import ZONE_SERIES
 from coverlens.session import in_parallel
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
+from coverlens.sources.releases import NamedTables, Releases
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
@@ -42,6 +58,8 @@ __all__ = [
     "premium_forecast_boosted",
     "main_product_forecast",
     "forecast_comparison",
+    "forecast_grid_search",
+    "premium_plan",
 ]
 
 SPLIT_DATE = date(SPLIT_YEAR, 1, 1)
@@ -229,10 +247,14 @@ def premium_forecast_forest(
     zone: str | None = None,
     setup: ForecastSetup = ForecastSetup(),
     grid: Sequence[ForestSetting] = trees.FOREST_GRID,
+    folds: int = trees.TUNING_FOLDS,
 ) -> DataFrame:
-    """Forecast every unbroken series with a tuned random forest on its most useful features."""
+    """Forecast every unbroken series with a tuned random forest on its most useful features.
+
+    The setting is chosen on ``folds`` rolling origins within the training months.
+    """
     monthly = _stored_series(spark, source_dir, zone, setup)
-    forest = trees.forest_forecast(monthly, SERIES, setup, grid)
+    forest = trees.forest_forecast(monthly, SERIES, setup, grid, folds)
     kept = f"{literal(','.join(sorted(forest.features)))} AS kept_features"
     return _publish(
         forest.table.selectExpr("*", kept),
@@ -260,24 +282,51 @@ def premium_forecast_boosted(
     return _publish(boosted.table, monthly, setup, output, "premium_forecast_boosted")
 
 
+def stored_forecasters(output: Folder, name: str) -> Releases:
+    """The versions of a caller's own forecast model in an output folder."""
+    if name in FORECASTERS:
+        raise ValueError(f"{name!r} is the name of a built-in model.")
+    return Releases(output / "forecasters" / name)
+
+
+def _own_forecast(
+    regressor: Estimator,
+    store: Releases,
+    monthly: DataFrame,
+    keys: Sequence[str],
+    setup: ForecastSetup,
+) -> DataFrame:
+    forecaster = Forecaster.fit(regressor, monthly, keys, setup)
+    store.commit(forecaster.save)
+    return forecaster.forecast(monthly, keys, setup)
+
+
 def main_product_forecast(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     *,
-    model: str = "linear",
+    model: str | Estimator = "linear",
+    name: str = "own",
     setup: ForecastSetup = ForecastSetup(),
 ) -> DataFrame:
     """Forecast the income of each main product, for all zones together and zone by zone.
 
     These totals include the products that are too small or too young for a forecast of their
-    own. ``model`` is 'linear', 'seasonal', 'forest' or 'boosted'.
+    own. ``model`` is 'linear', 'seasonal', 'forest' or 'boosted'. It can also be any MLlib
+    regressor or pipeline, which is fitted and stored as ``name``, or the name of a stored one.
     """
-    if model not in FORECASTERS:
-        raise ValueError(f"Unknown model {model!r}; choose one of {tuple(FORECASTERS)}.")
-    monthly = materialize(zone_premium_levels(spark, source_dir, cut_off=setup.cut_off))
-    forecast = FORECASTERS[model](monthly, ZONE_SERIES, setup)
     output = output_folder(spark, output_dir)
+    if isinstance(model, Estimator):
+        forecaster = partial(_own_forecast, model, stored_forecasters(output, name))
+    elif model in FORECASTERS:
+        forecaster = FORECASTERS[model]
+    elif versions := stored_forecasters(output, model).versions():
+        forecaster = Forecaster.load(versions[-1]).forecast
+    else:
+        raise ValueError(f"Unknown model {model!r}; choose a stored one or {tuple(FORECASTERS)}.")
+    monthly = materialize(zone_premium_levels(spark, source_dir, cut_off=setup.cut_off))
+    forecast = forecaster(monthly, ZONE_SERIES, setup)
     return _publish(forecast, monthly, setup, output, "main_product_forecast", ZONE_SERIES)
 
 
@@ -311,3 +360,89 @@ def forecast_comparison(
     }
     publish_report(output, "forecast_comparison", scores=scores, settings=settings)
     return scores
+
+
+def forecast_grid_search(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    zone: str | None = None,
+    setup: ForecastSetup = ForecastSetup(),
+    grid: SearchGrid = SearchGrid(),
+    folds: int = 5,
+    time_ordered: bool = False,
+) -> DataFrame:
+    """Cross-validate all linear, forest and boosted settings on each main product's premium.
+
+    A fold holds out one block of training months and is fitted on the rest or, if
+    ``time_ordered``, on the earlier months only. The report gives each series' best setting.
+    """
+    levels = zone_premium_levels(spark, source_dir, zone=zone, cut_off=setup.cut_off)
+    keys, output = ["main_product_code"], output_folder(spark, output_dir)
+    monthly = materialize(levels.where("zone_level = 'all'").drop("zone_level", "zone_name"))
+    scores = search.grid_scores(monthly, keys, setup, grid, folds, time_ordered=time_ordered)
+    stored = publish_table(scores, output / "forecast_grid_search")
+    publish_report(
+        output,
+        "forecast_grid_search",
+        best=stored.where("best").drop("best"),
+        skipped=series.skipped(monthly, keys, setup),
+    )
+    shown = "cv_mse", "best", "train_rmse", "test_rmse"
+    return stored.select(*keys, *search.SETTING_COLUMNS, *shown)
+
+
+def premium_plan(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = "premium_plan",
+    zone: str | None = None,
+    setup: PlanSetup = PlanSetup(),
+    settings: Mapping[str, Mapping[str, Any]] | None = None,
+    own_models: Mapping[str, Estimator] | None = None,
+) -> DataFrame:
+    """Plan next year's premium per main product and zone, by the best model of the past years.
+
+    The result has all models' forecasts of all years; the chosen ones of the planned year are
+    published under the name ``table``. ``settings`` changes those of 'linear', 'forest' or
+    'boosted'. ``own_models`` are MLlib regressors that compete too, stored as ``<name>_<year>``.
+    """
+    output = output_folder(spark, output_dir)
+    candidates = _plan_candidates(output, settings or {}, own_models or {})
+    monthly = materialize(zone_premium_levels(spark, source_dir, zone=zone, cut_off=setup.start))
+    contest = materialize(planning.contest(monthly, ZONE_SERIES, candidates, setup))
+    plan = contest.where(f"chosen AND premium_month >= {literal(setup.start)}")
+    NamedTables(output / table, table).publish({table: plan.drop("actual", "chosen")})
+    publish_report(
+        output,
+        "premium_plan",
+        scores=contest.select(*ZONE_SERIES, "model", "backtest_rmse", "chosen").distinct(),
+        skipped=planning.skipped(monthly, ZONE_SERIES, setup),
+    )
+    return contest
+
+
+def _plan_candidates(
+    output: Folder, settings: Mapping[str, Mapping[str, Any]], own_models: Mapping[str, Estimator]
+) -> dict[str, planning.Candidate]:
+    if unknown := set(settings) - {"linear", "forest", "boosted"}:
+        raise ValueError(f"There are no settings for {sorted(unknown)}.")
+    if taken := set(own_models) & set(FORECASTERS):
+        raise ValueError(f"{sorted(taken)} are names of built-in models.")
+    forest = ForestSetting(**{"max_depth": None, **settings.get("forest", {})})
+    boosted = BoostedSetting(**settings.get("boosted", {}))
+
+    def own(name: str, monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup) -> DataFrame:
+        store = stored_forecasters(output, f"{name}_{setup.split_year}")
+        return _own_forecast(own_models[name], store, monthly, keys, setup)
+
+    return {
+        "forest": lambda *inputs: trees.tree_forecast(*inputs, forest).table,
+        "boosted": lambda *inputs: trees.tree_forecast(*inputs, boosted).table,
+        "linear": partial(linear.regression_forecast, **settings.get("linear", {})),
+        "seasonal": seasonal.seasonal_forecast,
+        **{name: partial(own, name) for name in own_models},
+    }

@@ -119,9 +119,11 @@ def seasonal_log_likelihood(w: np.ndarray, ar: float, seasonal: float, variance:
     return -(spread + w @ np.linalg.solve(covariance, w)) / 2
 
 
-def nearest(point: Sequence[float], keys: Sequence, points: np.ndarray, k: int) -> list[tuple]:
+def nearest(
+    point: Sequence[float], keys: Sequence, points: np.ndarray, k: int, norm: float = 2
+) -> list[tuple]:
     """The key and distance of the k nearest of all points."""
-    distances = np.sqrt(((points - np.asarray(point)) ** 2).sum(axis=1))
+    distances = np.linalg.norm(points - np.asarray(point), norm, axis=1)
     ranked = sorted(zip(distances.round(6), keys, distances, strict=True))
     return [(key, distance) for _, key, distance in ranked[:k]]
 
@@ -136,3 +138,38 @@ def shapley_values(worth, players: int) -> list[float]:
         )
         for player in range(players)
     ]
+
+
+def trees_of(nodes: Sequence) -> list[list]:
+    """The rows of a node table, tree by tree and by their number."""
+    trees: dict[int, list] = {}
+    for node in sorted(nodes, key=lambda node: (node.tree, node.node)):
+        trees.setdefault(node.tree, []).append(node)
+    return list(trees.values())
+
+
+def expected_sum(trees: Sequence[Sequence], values: Sequence[float], present) -> float:
+    """The sum over trees that average their branches wherever a feature is not ``present``."""
+
+    def below(nodes, node):
+        if node.left < 0:
+            return node.value
+        children = [nodes[node.left], nodes[node.right]]
+        if node.feature in present:
+            children = [children[values[node.feature] > node.threshold]]
+        total = sum(child.rows * below(nodes, child) for child in children)
+        return total / sum(child.rows for child in children)
+
+    return sum(below(nodes, nodes[0]) for nodes in trees)
+
+
+def regression_tree(x: np.ndarray, y: np.ndarray, depth: float, min_split: int, min_leaf: int):
+    """The value that a tree gives each of its own rows, from trying every cut at every node."""
+    sides = [column <= limit for column in x.T for limit in np.unique(column)]
+    sides = [side for side in sides if min_leaf <= side.sum() <= len(y) - min_leaf]
+    fitted = np.full(len(y), y.mean())
+    if sides and depth > 0 and len(y) >= min_split:
+        left = min(sides, key=lambda s: y[s].var() * s.sum() + y[~s].var() * (~s).sum())
+        for half in left, ~left:
+            fitted[half] = regression_tree(x[half], y[half], depth - 1, min_split, min_leaf)
+    return fitted

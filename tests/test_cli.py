@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from coverlens import cli
-from coverlens.forecast.trees import ForestSetting
+from coverlens.forecast.ensembles import ForestSetting
 from coverlens.plans.catalogue import JOBS
 from coverlens.sources.storage import read_table
 from tests.support import rows

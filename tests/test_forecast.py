@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 
 from coverlens.forecast import diagnostics, likelihood, linear, seasonal, series, trees
+from coverlens.forecast.ensembles import BoostedSetting, ForestSetting
 from coverlens.forecast.series import ForecastSetup
-from coverlens.forecast.trees import BoostedSetting, ForestSetting
 from coverlens.plans import forecasting
 from coverlens.plans.reporting import read_report
 from coverlens.sales.monthly import SERIES
