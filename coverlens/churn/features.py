@@ -2,17 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Transformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType
 
 from coverlens.functions.insurance import terminated_for
-from coverlens.functions.sql import assign, double_array, quoted
-from coverlens.operators.encoding import FrequencyEncoder, OneHotEncoder
+from coverlens.functions.sql import assign, double_array, is_in, literal_array, quoted
+from coverlens.operators.encoding import FrequencyEncoder, OneHotEncoder, TooManyLevels
+from coverlens.operators.fitting import feature_vector, sparse_vector
+from coverlens.operators.joins import lookup
 from coverlens.operators.reshape import columns_of
-from coverlens.operators.scaling import Scaler
+from coverlens.operators.scaling import Scaler, StageScaler, load_scaler
 from coverlens.operators.splitting import split_at_random, split_in_order
+from coverlens.operators.vocabulary import HOT, Vocabulary
 from coverlens.settings import DS_REASONS, SEED, TEST_SHARE, UNKNOWN_COUNTRY
 from coverlens.sources.storage import Folder
 
@@ -23,7 +28,7 @@ COUNTRIES = ("nationality", "holder_country")
 REGIONS = ("nation_region", "holder_region")
 SUBREGIONS = ("nation_subregion", "holder_subregion")
 RARE_PLACES = dict.fromkeys((*COUNTRIES, *REGIONS, *SUBREGIONS), UNKNOWN_COUNTRY)
-ENCODERS = {"frequency": FrequencyEncoder, "one_hot": OneHotEncoder}
+ENCODERS = {"frequency": FrequencyEncoder, "one_hot": OneHotEncoder, "sparse": Vocabulary}
 
 # These define the label or give it away, and are never features.
 GIVEAWAYS = (
@@ -77,8 +82,9 @@ PRODUCT_ATTRIBUTES = (
     "max_sign_age",
 )
 
-# Learns how to scale some columns of training rows, as ``Scaler.standard`` does.
-type Scaling = Callable[[DataFrame, Sequence[str]], Scaler]
+# Learns how to scale some columns of training rows, as ``Scaler.standard`` does, or is
+# an MLlib stage for a ``StageScaler``.
+type Scaling = Callable[[DataFrame, Sequence[str]], Scaler] | Estimator | Transformer
 
 
 @dataclass(frozen=True)
@@ -86,8 +92,10 @@ class Experiment:
     """What is predicted, from which features, and which contracts are held out.
 
     ``reasons`` define the target ``ds_terminated``. Text features go through the ``encoder``
-    'frequency' or 'one_hot'. ``split_by`` names a date column whose latest contracts are held
-    out; without it they are drawn at random. Without ``scale``, features keep their own units.
+    'frequency', 'one_hot' or 'sparse'. The last gives the same 0/1 features without a column for
+    each, and 'one_hot' turns to it when the levels are many. ``split_by`` names a date column whose
+    latest contracts are held out; without it they are drawn at random. Without ``scale``, features
+    keep their own units.
     """
 
     target: str = "terminated"
@@ -113,21 +121,39 @@ class Experiment:
             divided = split_in_order(contracts, [self.split_by, KEY], self.test_share)
         else:
             divided = split_at_random(contracts, [KEY], self.test_share, self.seed)
-        targets = assign(divided, {"ds_terminated": terminated_for(self.reasons)})
+        return self.with_label(divided)
+
+    def with_label(self, contracts: DataFrame) -> DataFrame:
+        """Add the target to cleaned contracts as ``label``."""
+        targets = assign(contracts, {"ds_terminated": terminated_for(self.reasons)})
         return targets.selectExpr("*", f"{self.target} AS label")
 
 
-def fit_one_hot(contracts: DataFrame, columns: Sequence[str] = ONE_HOT_CATEGORIES) -> OneHotEncoder:
-    """Learn 0/1 columns for categories. Rare countries and regions count as unknown."""
-    return OneHotEncoder.fit(contracts, columns, fold_into=RARE_PLACES)
+def fit_one_hot(
+    contracts: DataFrame, columns: Sequence[str] = ONE_HOT_CATEGORIES, *, sparse: bool = False
+) -> OneHotEncoder | Vocabulary:
+    """Learn 0/1 features for categories. Rare countries and regions count as unknown.
+
+    They are named columns where that is practical, and else, or if ``sparse``, positions.
+    """
+    if sparse and columns:
+        return Vocabulary.fit(contracts, columns, fold_into=RARE_PLACES)
+    try:
+        return OneHotEncoder.fit(contracts, columns, fold_into=RARE_PLACES)
+    except TooManyLevels:
+        return fit_one_hot(contracts, columns, sparse=True)
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """An encoder for the text features, followed by the scaling of all features."""
+    """An encoder for the text features, followed by the scaling of all feature columns.
+
+    The features of a :class:`Vocabulary` are not columns. They stay 0 or 1, and follow the columns
+    in a model's vector.
+    """
 
-    encoder: FrequencyEncoder | OneHotEncoder
-    scaler: Scaler
+    encoder: FrequencyEncoder | OneHotEncoder | Vocabulary
+    scaler: Scaler | StageScaler
 
     @classmethod
     def fit(
@@ -140,16 +166,37 @@ class FeatureEncoding:
     ) -> Self:
         """Learn both steps from training rows, or the categories from the rows ``levels_in``."""
         inputs = train.selectExpr(*map(quoted, experiment.features))
-        fit_encoder = fit_one_hot if experiment.encoder == "one_hot" else FrequencyEncoder.fit
-        encoder = fit_encoder(levels_in or inputs, columns_of(inputs, StringType))
-        encoded = encoder.transform(inputs)
-        fit_scaler = scaling if experiment.scale else Scaler.unscaled
-        return cls(encoder, fit_scaler(encoded, encoded.columns))
+        categories = levels_in or inputs, columns_of(inputs, StringType)
+        if experiment.encoder == "frequency":
+            encoder = FrequencyEncoder.fit(*categories)
+        else:
+            encoder = fit_one_hot(*categories, sparse=experiment.encoder == "sparse")
+        if not experiment.scale:
+            scaling = Scaler.unscaled
+        elif isinstance(scaling, Estimator | Transformer):
+            scaling = partial(StageScaler.fit, scaling)
+        encoded = encoder.transform(inputs).drop(HOT)
+        return cls(encoder, scaling(encoded, encoded.columns))
+
+    @property
+    def is_sparse(self) -> bool:
+        """Whether the categories become positions instead of columns."""
+        return isinstance(self.encoder, Vocabulary)
 
     @property
     def features(self) -> tuple[str, ...]:
-        """The encoded columns, in the order that models take them."""
-        return tuple(self.scaler.scales)
+        """The encoded columns that are one feature each, in the order that models take them."""
+        return tuple(self.scaler.columns)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All encoded columns that models need."""
+        return (*self.features, HOT) if self.is_sparse else self.features
+
+    @property
+    def width(self) -> int:
+        """The number of all features."""
+        return len(self.features) + (self.encoder.size if self.is_sparse else 0)
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -157,6 +204,45 @@ class FeatureEncoding:
         exact = self.encoder.exact_names() if isinstance(self.encoder, OneHotEncoder) else {}
         return tuple(exact.get(name, name) for name in self.features)
 
+    def vector(self) -> Column:
+        """An encoded row as MLlib's ``features``."""
+        if not self.is_sparse:
+            return feature_vector(self.features)
+        first = len(self.features)
+        return sparse_vector(
+            f"concat({literal_array(range(first))}, transform({HOT}, place -> {first} + place))",
+            f"concat({double_array(self.features)}, array_repeat(1D, size({HOT})))",
+            self.width,
+        )
+
+    def value(self, number: str, values: str) -> str:
+        """An expression for the feature of a ``number``; ``values`` is the columns' array."""
+        if not self.is_sparse:
+            return f"{values}[{number}]"
+        first = len(self.features)
+        return f"if({number} < {first}, get({values}, {number}), {_is_hot(f'{number} - {first}')})"
+
+    def with_names(self, df: DataFrame) -> DataFrame:
+        """Add the name of each row's ``feature_no`` as ``feature``."""
+        name = f"get({literal_array(self.feature_names)}, feature_no)"
+        if not self.is_sparse:
+            return df.selectExpr("*", f"{name} AS feature")
+        named = lookup(df, self._levels(), ["feature_no"])
+        return named.selectExpr("* EXCEPT (feature)", f"coalesce({name}, feature) AS feature")
+
+    def describe(self, numbers: Sequence[int]) -> dict[int, tuple[str, str]]:
+        """The name and the expression of some features, by their numbers."""
+        columns = enumerate(zip(self.feature_names, map(quoted, self.features), strict=True))
+        found = {number: column for number, column in columns if number in numbers}
+        if self.is_sparse:
+            levels = self._levels().where(is_in("feature_no", numbers)).collect()
+            found |= {no: (name, _is_hot(str(no - len(self.features)))) for no, name in levels}
+        return found
+
+    def _levels(self) -> DataFrame:
+        number = f"position + {len(self.features)} AS feature_no"
+        return self.encoder.names().selectExpr(number, "feature")
+
     def with_raw_values(self, contracts: DataFrame, *, fill_nulls: bool = False) -> DataFrame:
         """:meth:`transform`, keeping the features before scaling as the array ``raw_values``."""
         raw = f"{double_array(self.features)} AS raw_values"
@@ -177,8 +263,13 @@ class FeatureEncoding:
         return self.scaler.transform(encoded, fill_nulls=fill_nulls)
 
     def restricted_to(self, features: Sequence[str]) -> Self:
-        """The same encoding, of which models take only some columns."""
-        return replace(self, scaler=Scaler({name: self.scaler.scales[name] for name in features}))
+        """The same encoding, of which models take only the named features."""
+        columns = dict(zip(self.feature_names, self.features, strict=True))
+        scaler = self.scaler.restricted_to([columns[name] for name in features if name in columns])
+        if not self.is_sparse:
+            return replace(self, scaler=scaler)
+        levels = self.encoder.names().where(is_in("feature", features)).collect()
+        return type(self)(self.encoder.restricted_to(sorted(no for no, _ in levels)), scaler)
 
     def save(self, folder: Folder) -> None:
         """Store the encoding in a new folder."""
@@ -190,4 +281,8 @@ class FeatureEncoding:
     def load(cls, folder: Folder) -> Self:
         """Read a stored encoding."""
         (kind,) = (name for name in folder.names() if name in ENCODERS)
-        return cls(ENCODERS[kind].load(folder / kind), Scaler.load(folder))
+        return cls(ENCODERS[kind].load(folder / kind), load_scaler(folder))
+
+
+def _is_hot(position: str) -> str:
+    return f"double(array_contains({HOT}, {position}))"

@@ -2,16 +2,24 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from itertools import batched
+from math import ceil
+from typing import Any, Self
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from coverlens.operators.ensembles import GBTClassifier, RandomForestClassifier
-from coverlens.operators.fitting import UNLIMITED_DEPTH, feature_vector
+from coverlens.operators.fitting import UNLIMITED_DEPTH
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.settings import SEED
 
+# One fit never makes more nodes than this, unless a single tree has more.
+NODES_PER_GROVE = 500_000
+
+# MLlib adds the number of the partition to a seed, so those of two groves must lie far apart.
+_SEED_STEP = 1_000_003
+
 
 @dataclass(frozen=True)
 class Boosted:
@@ -24,8 +32,6 @@ class Boosted:
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    features = staticmethod(feature_vector)
-
     def estimator(self, rows: int) -> GBTClassifier:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
@@ -47,7 +53,21 @@ class Forest:
     features_per_split: str = "sqrt"
     seed: int = SEED
 
-    features = staticmethod(feature_vector)
+    @property
+    def is_deep(self) -> bool:
+        """Whether, given enough rows, the forest outgrows what one fit may hold."""
+        return self.trees * self._full_tree > NODES_PER_GROVE
+
+    @property
+    def _full_tree(self) -> int:
+        return 2 ** (1 + (self.max_depth or UNLIMITED_DEPTH))
+
+    def groves(self, rows: int) -> list[Self]:
+        """Smaller forests that make up this one, and that stay within bounds on so many rows."""
+        most = max(1, NODES_PER_GROVE // min(self._full_tree, 2 * rows))
+        even = ceil(self.trees / ceil(self.trees / most))
+        sizes = enumerate(map(len, batched(range(self.trees), even)))
+        return [replace(self, trees=size, seed=self.seed + no * _SEED_STEP) for no, size in sizes]
 
     def estimator(self, rows: int) -> RandomForestClassifier:
         """The MLlib estimator with these settings."""
@@ -55,6 +75,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth or UNLIMITED_DEPTH,
             featureSubsetStrategy=self.features_per_split,
+            cacheNodeIds=self.is_deep,
             seed=self.seed,
         )
 
@@ -67,8 +88,6 @@ class Tree:
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    features = staticmethod(feature_vector)
-
     def estimator(self, rows: int) -> DecisionTreeClassifier:
         """The MLlib estimator with these settings."""
         return DecisionTreeClassifier(
@@ -89,8 +108,6 @@ class Custom:
     classifier: Estimator | None = None
     params: Mapping[str, Any] = field(default_factory=dict)
 
-    features = staticmethod(feature_vector)
-
     def estimator(self, rows: int) -> Estimator:
         """A copy of the classifier with these settings."""
         is_pipeline = isinstance(self.classifier, Pipeline)

@@ -3,23 +3,26 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from time import perf_counter
 from typing import Any, Self
 from warnings import warn
 
 from pyspark.ml import Model, PipelineModel, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.churn.features import KEY, Experiment, FeatureEncoding, Scaling
-from coverlens.churn.learners import Boosted, Learner, describe, described
+from coverlens.churn.learners import Boosted, Forest, Learner, describe, described
 from coverlens.functions.sql import literal, quoted
 from coverlens.functions.text import flag
 from coverlens.operators.fitting import binary_label, laid_out_for_fitting
 from coverlens.operators.scaling import Scaler
 from coverlens.operators.splitting import IS_TRAIN
 from coverlens.operators.support_vectors import SupportVector
+from coverlens.operators.trees import NodeTable
+from coverlens.sources.releases import Releases
 from coverlens.sources.storage import Folder
 from coverlens.workspace import materialize
 
@@ -82,13 +85,17 @@ class Study:
         key = [name for name in (KEY, "copy_no") if name in rows.columns]
         weight = learner.positive_weight if isinstance(learner, Boosted) else 1
         inputs = laid_out_for_fitting(
-            rows.selectExpr(*key, "label", *map(quoted, self.encoding.features)), key, row_count
+            rows.selectExpr(*key, "label", *map(quoted, self.encoding.columns)), key, row_count
         ).select(
-            learner.features(self.encoding.features),
+            _features(learner, self.encoding),
             binary_label("label"),
             F.expr(f"if(label = 1, {literal(float(weight))}, 1D) AS weight"),
         )
-        fitted = learner.estimator(row_count).fit(inputs)
+        if isinstance(learner, Forest) and learner.is_deep:
+            groves = [grove.estimator(row_count) for grove in learner.groves(row_count)]
+            fitted = NodeTable.grown(groves, inputs)
+        else:
+            fitted = learner.estimator(row_count).fit(inputs)
         record = {"train_rows": row_count, "fit_seconds": round(perf_counter() - started, 3)}
         if isinstance(learner, SupportVector):
             record["converged"] = fitted.summary().totalIterations < learner.max_iterations
@@ -97,19 +104,35 @@ class Study:
         return ChurnModel(self.experiment, self.encoding, learner, fitted, record)
 
 
+def _features(learner: Learner, encoding: FeatureEncoding) -> Column:
+    if not isinstance(learner, SupportVector) or learner.kernel == "linear":
+        return encoding.vector()
+    if encoding.is_sparse:
+        raise ValueError(f"The kernel {learner.kernel!r} needs features that are columns.")
+    return learner.features(encoding.features)
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """A fitted classifier with everything needed to score cleaned contracts.
 
-    ``record`` holds facts about its making, such as run time and scores.
+    A deep forest is ``fitted`` as a table. ``record`` holds facts about the model's making, such as
+    run time and scores.
     """
 
     experiment: Experiment
     encoding: FeatureEncoding
     learner: Learner
-    fitted: Model
+    fitted: Model | NodeTable
     record: Mapping[str, Any] = field(default_factory=dict)
 
+    @cached_property
+    def node_table(self) -> NodeTable:
+        """The nodes of a tree model."""
+        if isinstance(self.fitted, NodeTable):
+            return self.fitted
+        return NodeTable.of(SparkSession.active(), self.fitted)
+
     def encode(self, contracts: DataFrame) -> DataFrame:
         """Encode cleaned contracts. Unseen categories and gaps never lose a row."""
         return self.encoding.transform(contracts, fill_nulls=True)
@@ -120,43 +143,64 @@ class ChurnModel:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``predicted`` with ``p_stay`` and ``p_churn``, or with an SVM's ``margin``."""
-        inputs = encoded.select("*", self.learner.features(self.encoding.features))
+        inputs = encoded.select("*", _features(self.learner, self.encoding))
         if isinstance(self.learner, SupportVector):
             source, threshold, scores = "rawPrediction", 0, ["_scores[1] AS margin"]
         else:
             source, threshold = "probability", 0.5
             scores = ["_scores[0] AS p_stay", "_scores[1] AS p_churn"]
-        raw = self.fitted.transform(inputs).withColumn("_scores", vector_to_array(source))
+        if isinstance(self.fitted, NodeTable):
+            both = "array(1 - probabilities[0], probabilities[0]) AS _scores"
+            raw = self.fitted.with_probabilities(inputs).selectExpr("*", both)
+        else:
+            raw = self.fitted.transform(inputs).withColumn("_scores", vector_to_array(source))
         predicted = f"{flag(f'_scores[1] > {threshold}')} AS predicted"
         return raw.selectExpr(*map(quoted, encoded.columns), predicted, *scores)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the impurity that a tree model removes, largest first."""
-        shares = zip(self.encoding.features, self.fitted.featureImportances.toArray(), strict=True)
-        return {name: float(share) for name, share in sorted(shares, key=lambda s: -s[1])}
+        """Each feature's share of the impurity that a tree model removes, largest first.
+
+        Of a vocabulary's levels, only those are listed that the model uses.
+        """
+        if isinstance(self.fitted, NodeTable):
+            used = dict(self.fitted.importances().collect())
+        else:
+            used = {no: share for no, share in enumerate(self.fitted.featureImportances) if share}
+        shares = dict.fromkeys(range(len(self.encoding.features)), 0.0) | used
+        names = self.encoding.describe(list(shares))
+        largest_first = sorted(shares, key=lambda no: -shares[no])
+        return {names[no][0]: float(shares[no]) for no in largest_first}
 
     def rules(self) -> list[str]:
         """A tree model as indented if-else lines, with thresholds on the encoded scale."""
-        names = self.encoding.features
-        text = re.sub(r"feature (\d+)", lambda no: names[int(no[1])], self.fitted.toDebugString)
-        return text.splitlines()[1:]
+        if isinstance(self.fitted, NodeTable):
+            raise TypeError("A deep forest is too large to print; query its node table instead.")
+        numbered, text = re.compile(r"feature (\d+)"), self.fitted.toDebugString
+        names = self.encoding.describe(sorted(set(map(int, numbered.findall(text)))))
+        return numbered.sub(lambda no: names[int(no[1])][0], text).splitlines()[1:]
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Churn models by name. Saving under a used name makes a new version the current one."""
+    """Churn models by name. Saving under a used name makes a new version the current one.
+
+    No version is ever moved, so a model that was loaded goes on working while it is replaced.
+    """
 
     folder: Folder
 
     def names(self) -> list[str]:
         """The names of the completely stored models."""
-        return [name for name in self.folder.names() if (self.folder / name).is_published()]
+        return [name for name in self.folder.names() if Releases(self.folder / name).versions()]
 
     def save(self, name: str, model: ChurnModel) -> None:
         """Store a model with its encoding, settings and record, whole or not at all."""
 
         def fill(staged: Folder) -> None:
-            model.fitted.save((staged / "classifier").path)
+            if isinstance(model.fitted, NodeTable):
+                model.fitted.save(staged / "classifier")
+            else:
+                model.fitted.save((staged / "classifier").path)
             model.encoding.save(staged / "encoding")
             (staged / "model.json").write_json(
                 {
@@ -167,20 +211,24 @@ class ModelStore:
                 }
             )
 
-        (self.folder / name).publish(fill)
+        Releases(self.folder / name).commit(fill)
 
     def load(self, name: str) -> ChurnModel:
         """The current version of a stored model."""
-        if not (self.folder / name).is_published():
+        if not (versions := Releases(self.folder / name).versions()):
             known = ", ".join(self.names()) or "none"
             raise LookupError(f"No model named {name!r} in {self.folder.path}. Stored: {known}.")
-        version = (self.folder / name).current()
+        version = versions[-1]
         about = (version / "model.json").read_json()
-        model_class = getattr(classification, about["classifier"], PipelineModel)
+        if about["classifier"] == NodeTable.__name__:
+            fitted = NodeTable.load(version / "classifier")
+        else:
+            model_class = getattr(classification, about["classifier"], PipelineModel)
+            fitted = model_class.load((version / "classifier").path)
         return ChurnModel(
             Experiment(**about["experiment"]),
             FeatureEncoding.load(version / "encoding"),
             described(about["kind"], about["settings"]),
-            model_class.load((version / "classifier").path),
+            fitted,
             about["record"],
         )

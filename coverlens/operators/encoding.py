@@ -18,11 +18,15 @@ from coverlens.workspace import materialize
 
 _SHARES_SCHEMA = "_column string, _level string, _share double"
 
-# Every level becomes a column, so fitting refuses a category with more than this many.
-MAX_ONE_HOT_COLUMNS = 5_000
+# Plans get slow with more 0/1 columns than this. A ``Vocabulary`` takes any number of levels.
+MAX_ONE_HOT_COLUMNS = 500
 RARE_SHARE = 0.001
 
 
+class TooManyLevels(ValueError):
+    """The levels are too many to give each a column of its own."""
+
+
 def _level_counts(df: DataFrame, columns: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Rows, and the sums of some columns, per column and level in one pass. Null is a level."""
     kept = list(map(quoted, summed))
@@ -32,6 +36,23 @@ def _level_counts(df: DataFrame, columns: Sequence[str], summed: Sequence[str] =
     return cells.groupBy("_column", "_level").agg(*exprs("count(*) AS count", *sums))
 
 
+def folded_levels(
+    df: DataFrame,
+    columns: Sequence[str],
+    summed: Sequence[str],
+    fold_into: Mapping[str, str],
+    rare_share: float = RARE_SHARE,
+) -> DataFrame:
+    """Each level's counts and the level that it is ``_encoded`` as, null for the ``_base``."""
+    counts = materialize(_level_counts(df, columns, summed))
+    overall = counts.groupBy("_column").agg(*exprs("min(_level) AS _base", "sum(count) AS _rows"))
+    pairs = ", ".join(map(literal, chain(*fold_into.items())))
+    catch_all = f"CAST(map({pairs}) AS map<string, string>)[_column]"
+    is_rare = f"_level <> _base AND count < {rare_share}BD * _rows"
+    level = f"nullif(coalesce(if({is_rare}, {catch_all}, NULL), _level), _base) AS _encoded"
+    return lookup(counts, with_known_size(overall), ["_column"]).selectExpr("*", level)
+
+
 def level_totals(
     df: DataFrame, columns: Sequence[str], summed: Sequence[str], fold_into: Mapping[str, str]
 ) -> DataFrame:
@@ -39,15 +60,9 @@ def level_totals(
 
     Per ``_column``, the rows of its base level and those without a value have a null feature.
     """
-    counts = materialize(_level_counts(df, columns, summed))
-    overall = counts.groupBy("_column").agg(*exprs("min(_level) AS _base", "sum(count) AS _rows"))
-    pairs = ", ".join(map(literal, chain(*fold_into.items())))
-    catch_all = f"CAST(map({pairs}) AS map<string, string>)[_column]"
-    is_rare = f"_level <> _base AND count < {RARE_SHARE}BD * _rows"
-    level = f"nullif(coalesce(if({is_rare}, {catch_all}, NULL), _level), _base)"
     return (
-        lookup(counts, with_known_size(overall), ["_column"])
-        .groupBy(*exprs("_column", f"concat(_column, '_', {level}) AS feature"))
+        folded_levels(df, columns, summed, fold_into)
+        .groupBy(*exprs("_column", "concat(_column, '_', _encoded) AS feature"))
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in map(quoted, ["count", *summed]))))
     )
 
@@ -151,7 +166,9 @@ class OneHotEncoder:
             f"_level IS NOT NULL AND (count >= {fewest} OR NOT {is_in('_column', fold_into)})"
         ).take(MAX_ONE_HOT_COLUMNS + 1)
         if len(common) > MAX_ONE_HOT_COLUMNS:
-            raise ValueError(f"More than {MAX_ONE_HOT_COLUMNS} levels; use a FrequencyEncoder.")
+            raise TooManyLevels(
+                f"More than {MAX_ONE_HOT_COLUMNS} levels; use a Vocabulary or a FrequencyEncoder."
+            )
 
         levels = {name: Levels(None, [], None) for name in columns}
         for name, base, level_count, _ in summaries:
@@ -162,9 +179,18 @@ class OneHotEncoder:
             levels[name] = Levels(base, sorted(encoded), catch_all)
         return cls(levels)
 
-    def hot_column(self, column: str) -> str:
-        """An expression for the name of the 0/1 column that is 1 on a row; null if none is."""
-        return f"concat({literal(f'{column}_')}, {self._encoded_level(column)})"
+    @property
+    def size(self) -> int:
+        """The number of 0/1 columns."""
+        return sum(len(levels.encoded) for levels in self.levels.values())
+
+    def with_hot_names(self, df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """Add, under a name per category, the column that is 1 on a row; null if none is."""
+        hot = (
+            f"concat({literal(f'{column}_')}, {self._encoded_level(column)}) AS {quoted(name)}"
+            for column, name in names.items()
+        )
+        return df.selectExpr("*", *hot)
 
     def indicators(self) -> dict[str, str]:
         """The name and the expression of every 0/1 column."""

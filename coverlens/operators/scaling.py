@@ -1,12 +1,15 @@
 """Bringing numeric columns to a common scale, learned from training rows only."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from coverlens.functions.sql import assign, literal, quoted
+from coverlens.operators.fitting import dense_vector
 from coverlens.sources.storage import Folder
 
 
@@ -57,6 +60,15 @@ class Scaler:
         fitted = train.selectExpr(*map(scale, columns)).first()
         return cls({name: Scale(*values) for name, values in zip(columns, fitted, strict=True)})
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that are scaled."""
+        return tuple(self.scales)
+
+    def restricted_to(self, columns: Sequence[str]) -> Self:
+        """The scaler of just some columns."""
+        return type(self)({name: self.scales[name] for name in columns})
+
     def transform(self, df: DataFrame, *, fill_nulls: bool = False) -> DataFrame:
         """Scale the columns. With ``fill_nulls``, a gap is taken to be the training mean."""
 
@@ -81,3 +93,67 @@ class Scaler:
         """Read a stored scaler."""
         stored = (folder / "scales.json").read_json()
         return cls({name: Scale(**scale) for name, scale in stored.items()})
+
+
+@dataclass(frozen=True)
+class StageScaler:
+    """Scales columns by a caller's own MLlib stages, which need not be linear or column-wise.
+
+    The stages see all columns of ``means`` as one vector, with those training means in the gaps.
+    """
+
+    means: Mapping[str, float]
+    stages: PipelineModel
+    columns: Sequence[str]
+
+    @classmethod
+    def fit(cls, stage: Estimator | Transformer, train: DataFrame, columns: Sequence[str]) -> Self:
+        """Fit a stage that maps a vector to one of the same size, such as ``RobustScaler``.
+
+        A pipeline, or a stage without column parameters, must read ``features`` and add ``scaled``.
+        """
+        wiring = {"inputCol": "features", "outputCol": "scaled"}
+        wired = stage.copy({stage.getParam(n): to for n, to in wiring.items() if stage.hasParam(n)})
+        means = {name: scale.mean for name, scale in Scaler.unscaled(train, columns).scales.items()}
+        vectors = _with_vector(train, means)
+        stages = Pipeline(stages=[wired]).fit(vectors)
+        for row in stages.transform(vectors).select("scaled").take(1):
+            if len(row.scaled) != len(columns):
+                raise ValueError("A scaler must give one value for each feature that it is given.")
+        return cls(means, stages, list(columns))
+
+    def restricted_to(self, columns: Sequence[str]) -> Self:
+        """The scaler of just some columns. Its stages still read all that they were fitted on."""
+        return replace(self, columns=list(columns))
+
+    def transform(self, df: DataFrame, *, fill_nulls: bool = False) -> DataFrame:
+        """Scale the columns. With ``fill_nulls``, a gap is taken to be the training mean."""
+        values = {
+            name: f"if({fill_nulls} OR {quoted(name)} IS NOT NULL, scaled[{place}], NULL)"
+            for place, name in enumerate(self.means)
+            if name in self.columns
+        }
+        vectors = self.stages.transform(_with_vector(df, self.means))
+        arrays = vectors.withColumn("scaled", vector_to_array("scaled"))
+        return assign(arrays, values).select(*map(quoted, df.columns))
+
+    def save(self, folder: Folder) -> None:
+        """Store the scaler in a folder."""
+        self.stages.save((folder / "stages").path)
+        (folder / "stages.json").write_json({"means": self.means, "columns": self.columns})
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read a stored scaler."""
+        stages = PipelineModel.load((folder / "stages").path)
+        return cls(stages=stages, **(folder / "stages.json").read_json())
+
+
+def load_scaler(folder: Folder) -> Scaler | StageScaler:
+    """Read a stored scaler of either kind."""
+    return (StageScaler if (folder / "stages.json").exists() else Scaler).load(folder)
+
+
+def _with_vector(df: DataFrame, means: Mapping[str, float]) -> DataFrame:
+    filled = (f"coalesce(double({quoted(name)}), {literal(mean)})" for name, mean in means.items())
+    return df.select("*", dense_vector(f"array({', '.join(filled)})", len(means)))

@@ -1,21 +1,32 @@
-"""Looking inside MLlib's fitted tree classifiers."""
+"""Fitted tree classifiers as distributed tables of their nodes.
 
-from collections.abc import Mapping, Sequence
+A deep tree grows with its rows, and MLlib keeps a whole forest on the driver. So a deep forest
+is fitted in groves of bounded size, each on all rows. A grove is written out as soon as it is
+grown, and from then on the forest exists only as a table.
+"""
+
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassificationModel,
     RandomForestClassificationModel,
 )
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from coverlens.functions.sql import double_array, literal, quoted
-from coverlens.operators.arrays import as_arrays, as_matrix
-from coverlens.session import ship_with_tasks
-from coverlens.workspace import Scratch
+from coverlens.functions.sql import exprs, literal, literal_array, over
+from coverlens.operators.shards import Part, with_sums_over_shards
+from coverlens.session import in_parallel, ship_with_tasks
+from coverlens.sources.storage import Folder
+from coverlens.workspace import Scratch, materialize
 
 ship_with_tasks(__name__)
 
@@ -23,88 +34,180 @@ TreeModel = (
     DecisionTreeClassificationModel | GBTClassificationModel | RandomForestClassificationModel
 )
 
+# Whole trees are dealt into shards of about this many nodes.
+NODES_PER_SHARD = 50_000
+
+# The driver holds at most this many groves, however many forests are being fitted.
+GROVES_AT_ONCE = 6
+_GROWING = threading.BoundedSemaphore(GROVES_AT_ONCE)
+
+
+@dataclass(frozen=True)
+class NodeTable:
+    """The ``size`` nodes of a number of ``trees``.
+
+    A row has its ``tree`` and ``node``, the training ``rows`` that reached it, their ``value``, and
+    the ``feature``, ``threshold`` and ``gain`` of its split. A root is node 0, and a leaf's
+    ``left`` and ``right`` are -1. Boosted trees add up to ``log_odds``; others average chances.
+    """
+
+    nodes: DataFrame
+    trees: int
+    size: int
+    log_odds: bool = False
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: TreeModel) -> Self:
+        """The nodes of one of MLlib's models."""
+        if not isinstance(model, TreeModel):
+            raise TypeError("Only tree models can be looked into.")
+        with Scratch(spark) as scratch:
+            nodes = _saved_nodes(spark, model, scratch.path())
+            return cls._stored(nodes, log_odds=isinstance(model, GBTClassificationModel))
+
+    @classmethod
+    def grown(cls, groves: Sequence[Estimator], rows: DataFrame) -> Self:
+        """Fit several of MLlib's random forests to the same rows, and join them into one."""
+        spark, sizes = rows.sparkSession, [grove.getNumTrees() for grove in groves]
+        with Scratch(spark) as scratch:
+
+            def grow(number: int) -> str:
+                with _GROWING:
+                    nodes = _saved_nodes(spark, groves[number].fit(rows), scratch.path())
+                renumbered, path = f"tree + {sum(sizes[:number])} AS tree", scratch.path()
+                nodes.selectExpr(renumbered, "* EXCEPT (tree)").write.parquet(path)
+                return path
+
+            paths = in_parallel(spark, [partial(grow, number) for number in range(len(groves))])
+            return cls._stored(spark.read.parquet(*paths), log_odds=False)
+
+    @classmethod
+    def _stored(cls, nodes: DataFrame, *, log_odds: bool) -> Self:
+        stored = materialize(nodes)
+        return cls(stored, *stored.selectExpr("max(tree) + 1", "count(*)").first(), log_odds)
+
+    @property
+    def shards(self) -> int:
+        """The number of shards that :meth:`sharded` makes."""
+        return min(self.trees, ceil(self.size / NODES_PER_SHARD))
+
+    def sharded(self) -> DataFrame:
+        """The nodes with the ``shard`` of their tree."""
+        return self.nodes.selectExpr("* EXCEPT (gain)", f"tree % {self.shards} AS shard")
+
+    def with_probabilities(
+        self, rows: DataFrame, cuts: Sequence[tuple[int, int | None]] | None = None
+    ) -> DataFrame:
+        """Add to rows with ``features`` the array ``probabilities`` of label 1, one per cut.
+
+        A cut is a number of trees and a depth, by default the whole model. Trees are added one by
+        one and grown level by level, so one fit contains all smaller ones. Only boosted trees
+        cannot be cut to a lower depth, as each depends on all of those before it.
+        """
+        cuts = cuts or [(self.trees, None)]
+        walk = partial(_walk, [(trees, depth or self.size) for trees, depth in cuts])
+        chance = "1 / (1 + exp(-_totals[{0}]))" if self.log_odds else "least(_totals[{0}] / {1}, 1)"
+        chances = (chance.format(no, trees) for no, (trees, _) in enumerate(cuts))
+        return with_sums_over_shards(rows, self.sharded(), self.shards, walk, "_totals").selectExpr(
+            "* EXCEPT (_totals)", f"array({', '.join(chances)}) AS probabilities"
+        )
+
+    def importances(self) -> DataFrame:
+        """Each used ``feature_no`` with its mean ``share`` of the impurity that a tree removes."""
+        return (
+            self.nodes.where("left >= 0")
+            .groupBy("tree", "feature")
+            .agg(*exprs("sum(gain * rows) AS gain"))
+            .selectExpr("feature", f"try_divide(gain, sum(gain) {over(['tree'])}) AS own")
+            .groupBy(*exprs("feature AS feature_no"))
+            .agg(*exprs(f"sum(own) / {self.trees} AS share"))
+        )
+
+    def save(self, folder: Folder) -> None:
+        """Store the table in a new folder."""
+        self.nodes.write.parquet((folder / "nodes").path)
+        about = {"trees": self.trees, "size": self.size, "log_odds": self.log_odds}
+        (folder / "trees.json").write_json(about)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Open a stored table; its nodes stay where they are."""
+        nodes = folder.spark.read.parquet((folder / "nodes").path)
+        return cls(nodes, **(folder / "trees.json").read_json())
 
-def _stored_nodes(spark: SparkSession, model: TreeModel, scratch: Scratch) -> DataFrame:
+
+def _saved_nodes(spark: SparkSession, model: TreeModel, path: str) -> DataFrame:
     """The nodes of the saved model, which is the only public source of splits and row counts."""
-    path = scratch.path()
     model.save(path)
     stored = spark.read.parquet(f"{path}/data")
     if isinstance(model, DecisionTreeClassificationModel):
-        return stored.selectExpr("0 AS treeID", "*")
-    return stored.select("treeID", "nodeData.*")
-
-
-def nodes_of(spark: SparkSession, model: TreeModel) -> list[list[Row]]:
-    """The nodes of each tree, by their ``id``; the root is 0, and a leaf's children are -1."""
-    with Scratch(spark) as scratch:
-        nodes = _stored_nodes(spark, model, scratch).collect()
-    trees: dict[int, list[Row]] = {}
-    for node in sorted(nodes, key=lambda node: (node.treeID, node.id)):
-        trees.setdefault(node.treeID, []).append(node)
-    return list(trees.values())
+        stored = stored.selectExpr("0 AS treeID", "struct(*) AS nodeData")
+    value = "impurityStats[1] / nullif(impurityStats[0] + impurityStats[1], 0)"
+    if isinstance(model, GBTClassificationModel):
+        # MLlib's boosted margin is half the log-odds.
+        value = f"2 * {literal_array(model.treeWeights)}[treeID] * prediction"
+    return stored.select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree",
+        "id AS node",
+        "rawCount AS rows",
+        f"coalesce({value}, 0) AS value",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "gain",
+        "leftChild AS left",
+        "rightChild AS right",
+    )
+
+
+def linked(shard: pa.Table) -> dict[str, np.ndarray]:
+    """The columns of some whole trees, with ``left`` and ``right`` as places in these columns."""
+    ordered = shard.sort_by([("tree", "ascending"), ("node", "ascending")])
+    nodes = {name: ordered[name].to_numpy() for name in ordered.column_names}
+    root = np.arange(len(ordered)) - nodes["node"]
+    for side in "left", "right":
+        nodes[side] = np.where(nodes[side] < 0, -1, root + nodes[side])
+    return nodes
+
+
+def _walk(cuts: Sequence[tuple[int, int]], shard: pa.Table) -> Part:
+    nodes = linked(shard)
+    used, feature = np.unique(nodes["feature"], return_inverse=True)
+    roots, left, right = np.flatnonzero(nodes["node"] == 0), nodes["left"], nodes["right"]
+
+    def totals(x: np.ndarray) -> np.ndarray:
+        row, sums = np.arange(x.shape[1]), np.zeros((len(cuts), x.shape[1]))
+        at, level = roots[:, None].repeat(len(row), axis=1), 0
+        for number, (trees, depth) in sorted(enumerate(cuts), key=lambda cut: cut[1][1]):
+            while level < depth and (splits := left[at] >= 0).any():
+                child = np.where(x[feature[at], row] <= nodes["threshold"][at], left[at], right[at])
+                at, level = np.where(splits, child, at), level + 1
+            sums[number] = nodes["value"][at[nodes["tree"][roots] < trees]].sum(axis=0)
+        return sums
+
+    return Part(used, np.arange(len(cuts)), totals)
 
 
 def leaf_rule(
-    spark: SparkSession, tree: DecisionTreeClassificationModel, names: Mapping[str, str]
+    tree: NodeTable, describe: Callable[[Sequence[int]], Mapping[int, tuple[str, str]]]
 ) -> str:
     """An expression for the conditions that lead a row to its leaf, as text joined by ' AND '.
 
-    ``names`` maps the tree's columns, in their order, to what the text calls them.
+    ``describe`` gives the name and the expression of some features, by their numbers.
     """
-    nodes, columns = nodes_of(spark, tree)[0], list(names)
+    if tree.trees > 1 or tree.size > NODES_PER_SHARD:
+        raise ValueError("Only a single tree of a readable size can be put into words.")
+    nodes = sorted(tree.nodes.collect(), key=lambda node: node.node)
+    features = describe(sorted({node.feature for node in nodes if node.left >= 0}))
 
     def below(node: Row, conditions: list[str]) -> str:
-        if node.leftChild < 0:
+        if node.left < 0:
             return literal(" AND ".join(conditions))
-        column, limit = columns[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-        number = np.format_float_positional(limit, trim="-")
+        name, value = features[node.feature]
+        number = np.format_float_positional(node.threshold, trim="-")
         left, right = (
-            below(nodes[child], [*conditions, f"{names[column]} {sign} {number}"])
-            for child, sign in ((node.leftChild, "<="), (node.rightChild, ">"))
+            below(nodes[child], [*conditions, f"{name} {sign} {number}"])
+            for child, sign in ((node.left, "<="), (node.right, ">"))
         )
-        return f"if({quoted(column)} <= {literal(limit)}, {left}, {right})"
+        return f"if({value} <= {literal(node.threshold)}, {left}, {right})"
 
     return below(nodes[0], [])
-
-
-def probabilities_of_parts(
-    spark: SparkSession, model: TreeModel, columns: Sequence[str], parts: Sequence[tuple[int, int]]
-) -> Column:
-    """An array of the probabilities of label 1 under smaller versions of the model.
-
-    A part is a number of trees and a depth. Trees are added one by one and grown level by level,
-    so one fit contains all smaller ones. Only boosted trees cannot be cut to a lower depth, as
-    each depends on all of those before it.
-    """
-    is_boosted = isinstance(model, GBTClassificationModel)
-    weights = model.treeWeights if is_boosted else None
-    share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
-    with Scratch(spark) as scratch:
-        nodes = _stored_nodes(spark, model, scratch).selectExpr(
-            "treeID",
-            "id",
-            f"{'prediction' if is_boosted else share} AS value",
-            "greatest(split.featureIndex, 0) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "if(leftChild < 0, id, leftChild) AS left",
-            "if(leftChild < 0, id, rightChild) AS right",
-        )
-        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    shared = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns[1:]])
-
-    @F.arrow_udf("array<double>")
-    def of_parts(rows: pa.Array) -> pa.Array:
-        ids, values, features, thresholds, lefts, rights = shared.value
-        x, (counts, depths) = as_matrix(rows), np.array(parts).T
-        sums = np.zeros((len(parts), len(x)))
-        for tree, root in enumerate(np.flatnonzero(ids == 0)):
-            path = [np.full(len(x), root)]
-            while len(path) <= depths.max() and (lefts[at := path[-1]] != ids[at]).any():
-                goes_left = x[np.arange(len(x)), features[at]] <= thresholds[at]
-                path.append(root + np.where(goes_left, lefts[at], rights[at]))
-            reached = values[np.array(path)[np.minimum(depths, len(path) - 1)]]
-            sums += ((tree < counts) * (weights[tree] if weights else 1))[:, None] * reached
-        # MLlib's boosted margin is half the log-odds.
-        return as_arrays((1 + np.tanh(sums.T)) / 2 if weights else sums.T / counts)
-
-    return of_parts(F.expr(double_array(columns)))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlens.churn import backtest, risk, tuning
+from coverlens.churn import backtest, risk, tuning, worklist
 from coverlens.churn.features import COUNTRIES, KEY, TARGETS, Experiment, Scaling
 from coverlens.churn.learners import LEARNERS, Boosted, Custom, Forest, Tree, learner_of
 from coverlens.churn.models import ChurnModel, ModelStore, Study
@@ -31,6 +31,7 @@ from coverlens.plans.preparation import (
 from coverlens.plans.reporting import publish_report
 from coverlens.session import in_parallel, shuffle_partitions
 from coverlens.settings import AS_OF
+from coverlens.sources.releases import NamedTables
 from coverlens.sources.storage import Folder, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
@@ -53,6 +54,7 @@ __all__ = [
     "global_importance",
     "select_top_features",
     "premium_at_risk",
+    "retention_worklist",
 ]
 
 ENSEMBLE_GRIDS = {kind: tuning.GRIDS[kind] for kind in ("boosted", "forest")}
@@ -480,15 +482,13 @@ def select_top_features(
         spark, source_dir, output_dir, stored_model, learner, as_of=as_of
     )
     reduced = risk.keep_top_features(study, full_model, count)
-    kept, row = reduced.encoding.features, [KEY, "split", "label"]
-    publish_table(
-        reduced.encoded.select(*row, *map(quoted, kept)),
+    kept, row = reduced.experiment.features, [KEY, "split", "label"]
+    narrow = publish_table(
+        reduced.encoded.select(*row, *map(quoted, reduced.encoding.columns)),
         output_folder(spark, output_dir) / "reduced_training_set",
     )
-    with_full = full_model.predict(study.encoded).selectExpr(
-        *row, *map(quoted, kept), "p_churn AS p_full"
-    )
-    with_both = reduced.fit(full_model.learner).predict(with_full)
+    full_scores = full_model.predict(study.encoded).selectExpr(KEY, "p_churn AS p_full")
+    with_both = reduced.fit(full_model.learner).predict(narrow).join(full_scores, KEY)
     return with_both.selectExpr(
         *row, f"{literal(','.join(kept))} AS kept_features", "p_full", "p_churn AS p_reduced"
     )
@@ -506,3 +506,42 @@ def premium_at_risk(
     """Show how much yearly premium each main product stands to lose to terminations."""
     study, model = _model_to_use(spark, source_dir, output_dir, stored_model, learner, as_of=as_of)
     return risk.income_at_risk(model, study.contracts)
+
+
+def retention_worklist(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    name: str = "retention",
+    experiment: Experiment = Experiment(),
+    learner: Forest = Forest(max_depth=None),
+    folds: int = 3,
+    scaling: Scaling = Scaler.min_max,
+    stored_model: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Rank all running contracts by their risk under a forest that never saw them, with reasons.
+
+    The list and all contributions are published together, as the tables ``<name>_worklist`` and
+    ``<name>_contributions``, and the forests are stored as ``<name>_fold<n>``. A ``stored_model``,
+    such as 'best_forest', can score instead. Contracts then have no fold, the area under the curve
+    is that of the model's test rows, and its training rows look safer than they are.
+    """
+    output = output_folder(spark, output_dir)
+    if stored_model:
+        study, model = _stored(spark, source_dir, output_dir, stored_model, as_of=as_of)
+        if not isinstance(model.learner, Forest | Tree):
+            raise ValueError(f"The features of {stored_model!r} do not add up to a probability.")
+        scorers = [worklist.Scorer(None, model, study.contracts)]
+    else:
+        contracts = materialize(contracts_for(spark, source_dir, experiment, as_of=as_of))
+        scorers = worklist.cross_fitted(contracts, experiment, learner, folds, scaling)
+        save = model_store(output).save
+        in_parallel(spark, [partial(save, f"{name}_fold{s.fold}", s.model) for s in scorers])
+    explained = worklist.contributions(scorers)
+    tables = {
+        f"{name}_worklist": worklist.ranked(explained),
+        f"{name}_contributions": explained.drop("premium_active_year", "fold_auc"),
+    }
+    return NamedTables(output / name, name).publish(tables)[f"{name}_worklist"]

@@ -24,7 +24,7 @@ from coverlens.churn.features import (
     fit_one_hot,
 )
 from coverlens.functions.insurance import terminated_for
-from coverlens.functions.sql import double_array, literal_array, quoted
+from coverlens.functions.sql import double_array, quoted
 from coverlens.marts import exports
 from coverlens.marts.policies import TERMINATED
 from coverlens.marts.regions import with_contract_regions
@@ -217,7 +217,7 @@ def churn_training_set(
     encoding = FeatureEncoding.fit(contracts.where(IS_TRAIN), experiment)
     (output_folder(spark, output_dir) / "feature_encoding").publish(encoding.save)
     encoded = encoding.transform(contracts, drop_unseen=COUNTRIES if drop_unseen_countries else ())
-    return encoded.selectExpr(KEY, "split", "label", "active", *map(quoted, encoding.features))
+    return encoded.selectExpr(KEY, "split", "label", "active", *map(quoted, encoding.columns))
 
 
 def one_hot_encoding(
@@ -248,18 +248,21 @@ def churn_one_hot_training_set(
         experiment = replace(experiment, features=own)
     contracts, encoding = one_hot_encoding(spark, source_dir, experiment, as_of=as_of)
     row, output = [KEY, "split", "label", "active"], output_folder(spark, output_dir)
-    columns = [*row, "raw_values", *map(quoted, encoding.features)]
+    columns = [*row, "raw_values", *map(quoted, encoding.columns)]
     encoded = materialize(encoding.with_raw_values(contracts).select(*columns))
     (output / "one_hot_encoding").publish(encoding.save)
     publish_table(encoded.drop("raw_values"), output / "one_hot_training_set")
-    each = f"posexplode({double_array(encoding.features)}) AS (no, scaled_value)"
-    return encoded.selectExpr(*row, "raw_values", each).selectExpr(
-        KEY,
-        f"{literal_array(encoding.feature_names)}[no] AS feature",
-        *row[1:],
-        "raw_values[no] AS raw_value",
-        "scaled_value",
+    each = encoded.selectExpr(
+        "*",
+        f"{double_array(encoding.features)} AS scaled_values",
+        f"explode(sequence(0, {encoding.width - 1})) AS feature_no",
     )
+    values = (
+        f"{encoding.value('feature_no', f'{kind}_values')} AS {kind}_value"
+        for kind in ("raw", "scaled")
+    )
+    named = encoding.with_names(each.selectExpr(*row, "feature_no", *values))
+    return named.select(KEY, "feature", *row[1:], "raw_value", "scaled_value")
 
 
 def one_hot_encode(
@@ -267,7 +270,8 @@ def one_hot_encode(
 ) -> DataFrame:
     """Encode main product and both regions as 0/1 columns, and name the ones that are 1.
 
-    The wide table is published as model input, with the levels for encoding new contracts.
+    The wide table is published as model input, with the levels for encoding new contracts. Where
+    the levels are too many for a column each, it lists the positions of a contract's ones.
     """
     contracts = located_contracts(spark, source_dir, as_of=as_of)
     encoder = fit_one_hot(contracts)
@@ -275,13 +279,9 @@ def one_hot_encode(
     (output / "one_hot_levels").publish(encoder.save)
     unencoded = ["product_code", "termination_reason", *COUNTRIES, *SUBREGIONS]
     publish_table(encoder.transform(contracts.drop(*unencoded)), output / "one_hot_contracts")
-    return contracts.selectExpr(
-        KEY,
-        f"{encoder.hot_column('main_product_code')} AS main_product_hot",
-        f"{encoder.hot_column('nation_region')} AS nation_region_hot",
-        f"{encoder.hot_column('holder_region')} AS holder_region_hot",
-        f"{len(encoder.indicators())} AS dummy_columns",
-    )
+    hot = {name: f"{name.removesuffix('_code')}_hot" for name in ONE_HOT_CATEGORIES}
+    named = encoder.with_hot_names(contracts, hot)
+    return named.selectExpr(KEY, *hot.values(), f"{encoder.size} AS dummy_columns")
 
 
 def standard_scale(

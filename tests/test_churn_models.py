@@ -16,7 +16,6 @@ from coverlens.functions.sql import assign
 from coverlens.operators.metrics import accuracy
 from coverlens.operators.scaling import Scaler
 from coverlens.operators.support_vectors import SupportVector
-from coverlens.operators.trees import nodes_of, probabilities_of_parts
 from coverlens.session import in_parallel
 from tests import by_hand
 from tests.support import frame, roc_auc, rows
@@ -178,28 +177,13 @@ def test_contributions_are_computed_once_and_without_a_shuffle(study, models, ca
 
 def test_contributions_are_the_shapley_values(spark, study, models):
     model = models["boosted"]
-    trees = list(zip(nodes_of(spark, model.fitted), model.fitted.treeWeights, strict=True))
-
-    def expectation(nodes, node, values, present):
-        if node.leftChild < 0:
-            return node.prediction
-        children, feature = [nodes[node.leftChild], nodes[node.rightChild]], node.split.featureIndex
-        if feature in present:
-            children = [children[values[feature] > node.split.leftCategoriesOrThreshold[0]]]
-        outcomes = [expectation(nodes, child, values, present) for child in children]
-        return np.average(outcomes, weights=[child.rawCount for child in children])
-
-    def log_odds(values, present):
-        return sum(
-            2 * weight * expectation(nodes, nodes[0], values, present) for nodes, weight in trees
-        )
-
+    trees = by_hand.trees_of(model.node_table.nodes.collect())
     few = "contract_ref IN ('p0', 'p1', 'p4')"
     alone = risk.attributions(model, study.encoded.where(few))
     among_all = risk.attributions(model, study.encoded).toPandas().query(few.replace("IN", "in"))
-    assert trees[0][0][0].rawCount == 1200
+    assert trees[0][0].rows == 1200
     for row in [*alone.toPandas().itertuples(), *among_all.itertuples()]:
-        worth = partial(log_odds, [getattr(row, name) for name in FEATURES])
+        worth = partial(by_hand.expected_sum, trees, [getattr(row, name) for name in FEATURES])
         expected = by_hand.shapley_values(worth, len(FEATURES))[FEATURES.index(row.feature)]
         assert row.contribution == pytest.approx(expected, abs=1e-12)
 
@@ -242,9 +226,9 @@ def test_cutting_one_deep_tree_scores_like_fitting_every_depth(spark, study):
 
 def test_the_parts_of_an_ensemble_score_like_models_of_their_own(spark, study, models):
     def gap(whole, part, own):
-        chances = probabilities_of_parts(spark, whole.fitted, study.encoding.features, [part])
-        both = own.predict(study.encoded).withColumn("chances", chances)
-        return both.selectExpr("max(abs(chances[0] - p_churn))").first()[0]
+        scored = own.predict(study.encoded).select("*", study.encoding.vector())
+        both = whole.node_table.with_probabilities(scored, [part])
+        return both.selectExpr("max(abs(probabilities[0] - p_churn))").first()[0]
 
     assert gap(models["boosted"], (2, 3), study.fit(Boosted(trees=2))) < 1e-12
     assert gap(models["forest"], (6, 4), models["forest"]) < 1e-12
