@@ -69,14 +69,17 @@ def enclose(cells: Iterable[tuple[int, Sequence[float], Sequence[float]]]) -> Bo
 
 
 def within_reach(
-    boxes: Boxes, points: np.ndarray, reach: np.ndarray
+    boxes: Boxes, points: np.ndarray, reach: np.ndarray, norm: float = 2
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the rows of those points that its box is within ``reach`` of."""
+    """Each cell with the rows of those points that its box is within ``reach`` of.
+
+    Under any ``norm``, the nearest spot of a box is the point clipped to it axis by axis.
+    """
     pending = [(1, np.arange(len(points)))]
     while pending:
         node, rows = pending.pop()
         gaps = points[rows] - np.clip(points[rows], *boxes[node])
-        rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= reach[rows] ** 2]
+        rows = rows[np.linalg.norm(gaps, norm, axis=1) <= reach[rows]]
         if len(rows) and 2 * node in boxes:
             pending += [(2 * node, rows), (2 * node + 1, rows)]
         elif len(rows):

@@ -11,8 +11,9 @@ tasks cut them further into *shards*, whose outlines stay in a table and are use
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverlens.functions.sql import exprs, over, quoted
+from coverlens.functions.sql import exprs, literal, over, quoted
 from coverlens.operators.arrays import as_matrix
 from coverlens.operators.cells import enclose, locate, plan_cuts, within_reach
 from coverlens.operators.joins import count_keys, lookup
+from coverlens.operators.reshape import append_rows
 from coverlens.session import ship_with_tasks, shuffle_partitions
 from coverlens.workspace import materialize
 
@@ -48,6 +50,21 @@ _SHARD = ["_cell", "_shard"]
 _BLOCK = [*_SHARD, "_slice"]
 
 
+class Metric(NamedTuple):
+    """A distance: the order of its ``norm``, and the SQL that adds one axis ``b`` to it, ``a``."""
+
+    norm: float
+    step: str
+
+
+METRICS: Mapping[str, Metric] = {
+    "chebyshev": Metric(np.inf, "greatest(a, b)"),
+    "manhattan": Metric(1, "a + b"),
+    "minkowski": Metric(2, "hypot(a, b)"),
+}
+EUCLIDEAN = METRICS["minkowski"]
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -55,6 +72,7 @@ def nearest_neighbours(
     *,
     query_key: str,
     candidate_key: str,
+    metric: str = "minkowski",
     slack: float = 1.0,
     rows_per_cell: int = ROWS_PER_CELL,
     rows_per_block: int = ROWS_PER_BLOCK,
@@ -62,21 +80,59 @@ def nearest_neighbours(
     """Each query with its ``k`` nearest candidates, their ``distance`` and ``position`` from 1.
 
     Both tables have a unique key and ``point``, an array of finite doubles; their other columns
-    must differ in name and are carried along. Distance is Euclidean. With ``slack`` 1 the result
-    is exact. A greater one skips more cells, and a neighbour is then at most that many times as
-    far away as the true one.
+    must differ in name and are carried along. The ``metric`` is 'chebyshev', 'manhattan' or
+    'minkowski', which is Euclidean. With ``slack`` 1 the result is exact. A greater one skips more
+    cells, and a neighbour is then at most that many times as far away as the true one.
     """
+    _check(k, [metric], slack)
+    cells = _index(candidates, candidate_key, k, rows_per_cell, rows_per_block)
+    return _nearest(cells, queries, query_key, METRICS[metric], slack)
+
+
+def neighbours_within(points: DataFrame, k: int, *, key: str, metrics: Sequence[str]) -> DataFrame:
+    """Each row's ``k`` nearest among all the others, under each ``metric``.
+
+    ``neighbours`` has their keys and distances, the nearest first; a lone row has none. All metrics
+    share one layout of cells.
+    """
+    _check(k, metrics)
+    own = materialize(points.select(quoted(key), "point"))
+    candidates = own.toDF("neighbour", "point")
+    cells = _index(candidates, "neighbour", k + 1, ROWS_PER_CELL, ROWS_PER_BLOCK)
+    other = f"if(neighbour = {quoted(key)}, NULL, struct(position, neighbour, distance))"
+    others = f"slice(sort_array(collect_list({other})), 1, {k}) AS neighbours"
+    return append_rows(
+        _nearest(cells, own, key, METRICS[metric], 1.0)
+        .groupBy(quoted(key))
+        .agg(*exprs(f"{literal(metric)} AS metric", others))
+        for metric in dict.fromkeys(metrics)
+    )
+
+
+def _check(k: int, metrics: Sequence[str], slack: float = 1.0) -> None:
     if k < 1 or slack < 1:
         raise ValueError("Both k and the slack must be at least 1.")
+    if not metrics or set(metrics) - set(METRICS):
+        raise ValueError(f"Unknown metrics {list(metrics)}; choose among {tuple(METRICS)}.")
+
+
+def _index(
+    candidates: DataFrame, key: str, k: int, rows_per_cell: int, rows_per_block: int
+) -> _Cells:
     # Of any number of identical candidates, only the first k can ever be neighbours.
-    copy_no = f"row_number() {over(['point'], quoted(candidate_key))} AS _copy_no"
+    copy_no = f"row_number() {over(['point'], quoted(key))} AS _copy_no"
     useful = candidates.selectExpr("*", copy_no).where(f"_copy_no <= {k}").drop("_copy_no")
-    cells = _Cells(materialize(useful), candidate_key, k, rows_per_cell, rows_per_block)
-    visits = _plan_visits(cells, queries, query_key, slack)
-    found = _search(cells, cells.to_shards(visits, f"_radius / {slack}"), query_key)
-    nearest_first = f"rint(distance * 1e{TIE_DECIMALS}), {quoted(candidate_key)}"
-    ranked = found.selectExpr("*", f"row_number() {over([query_key], nearest_first)} AS position")
-    return ranked.where(f"position <= {k}")
+    return _Cells(materialize(useful), key, k, rows_per_cell, rows_per_block)
+
+
+def _nearest(
+    cells: _Cells, queries: DataFrame, key: str, metric: Metric, slack: float
+) -> DataFrame:
+    visits = _plan_visits(cells, queries, key, slack, metric)
+    found = _search(cells, cells.to_shards(visits, f"_radius / {slack}", metric), key, metric.norm)
+    nearest_first = f"rint(distance * 1e{TIE_DECIMALS}), {quoted(cells.key)}"
+    ranked = found.selectExpr("*", f"row_number() {over([key], nearest_first)} AS position")
+    return ranked.where(f"position <= {cells.k}")
 
 
 class _Cells:
@@ -118,10 +174,10 @@ class _Cells:
 
         return materialize(rows.withColumn("_cell", own_cell("point")))
 
-    def to_shards(self, visits: DataFrame, reach: str) -> DataFrame:
+    def to_shards(self, visits: DataFrame, reach: str, metric: Metric = EUCLIDEAN) -> DataFrame:
         """Send each visitor of a cell on to its nearest shard, and to all within ``reach``."""
         outside = "greatest(shard.low[axis] - x, x - shard.high[axis], 0D)"
-        gap = f"aggregate(transform(point, (x, axis) -> {outside}), 0D, (a, b) -> hypot(a, b))"
+        gap = f"aggregate(transform(point, (x, axis) -> {outside}), 0D, (a, b) -> {metric.step})"
         each = f"struct(if(size(_shards) = 1, 0D, {gap}) AS gap, shard.no AS no)"
         nearest_first = f"sort_array(transform(_shards, shard -> {each}))"
         chosen = f"filter({nearest_first}, (shard, place) -> place = 0 OR shard.gap <= {reach})"
@@ -183,7 +239,9 @@ def _sharded(placed: DataFrame, key: str, crowded: dict[int, int], rows: int, k:
     return materialize(roomy.union(dealt.groupBy("_cell", "_lot").applyInArrow(cut, roomy.schema)))
 
 
-def _plan_visits(cells: _Cells, queries: DataFrame, key: str, slack: float) -> DataFrame:
+def _plan_visits(
+    cells: _Cells, queries: DataFrame, key: str, slack: float, metric: Metric = EUCLIDEAN
+) -> DataFrame:
     """One row per query and cell that may hold a neighbour, with the ``_radius`` to search."""
     boxes, k = queries.sparkSession.sparkContext.broadcast(cells.boxes), cells.k
 
@@ -191,11 +249,11 @@ def _plan_visits(cells: _Cells, queries: DataFrame, key: str, slack: float) -> D
         points, home = as_matrix(asking["point"]), asking["_cell"].to_numpy()
         radius = np.full(len(points), np.inf)
         if len(offered) >= k:
-            distances = _closest(points, as_matrix(offered["point"]), k)[2]
+            distances = _closest(points, as_matrix(offered["point"]), k, metric.norm)[2]
             radius = distances.reshape(-1, k).max(axis=1) + _TIE_MARGIN
         visits = [(np.arange(len(points)), home)] + [
             (rows, np.full(len(rows), cell, np.int32))
-            for cell, rows in within_reach(boxes.value, points, radius / slack)
+            for cell, rows in within_reach(boxes.value, points, radius / slack, metric.norm)
             if cell != home[0]
         ]
         visitor, visited = map(np.concatenate, zip(*visits, strict=True))
@@ -205,12 +263,12 @@ def _plan_visits(cells: _Cells, queries: DataFrame, key: str, slack: float) -> D
         return planned.append_column("_cells", tours)
 
     schema = StructType([*queries.schema, *StructType.fromDDL("_radius double, _cells array<int>")])
-    at_home = cells.to_shards(cells.place(queries), reach="-1")
+    at_home = cells.to_shards(cells.place(queries), "-1", metric)
     planned = materialize(cells.meet(at_home, key, plan, schema))
     return planned.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
 
 
-def _search(cells: _Cells, visits: DataFrame, key: str) -> DataFrame:
+def _search(cells: _Cells, visits: DataFrame, key: str, norm: float) -> DataFrame:
     """From each visited block, the at most k nearest candidates within the query's radius."""
     candidate_key, k = cells.key, cells.k
     own, theirs = (
@@ -221,7 +279,8 @@ def _search(cells: _Cells, visits: DataFrame, key: str) -> DataFrame:
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by(candidate_key)
-        asker, offer, distance = _closest(*(as_matrix(t["point"]) for t in (asking, offered)), k)
+        points = (as_matrix(side["point"]) for side in (asking, offered))
+        asker, offer, distance = _closest(*points, k, norm)
         near = distance <= asking["_radius"].to_numpy()[asker]
         return pa.table(
             {name: asking[name].take(asker[near]) for name in own_names}
@@ -234,27 +293,41 @@ def _search(cells: _Cells, visits: DataFrame, key: str) -> DataFrame:
 
 
 def _closest(
-    queries: np.ndarray, points: np.ndarray, k: int
+    queries: np.ndarray, points: np.ndarray, k: int, norm: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, point rows and distances of each query's k closest points, ties to the first.
-
-    A matrix product shortlists the points, and only the shortlist is measured precisely.
-    """
+    """Query rows, point rows and distances of each query's k closest points, ties to the first."""
     if not len(queries) or not len(points):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
-    norms, last = (points**2).sum(axis=1), min(k, len(points)) - 1
-    step, found = _DISTANCES_AT_ONCE // len(points) + 1, []
+    last, step, found = min(k, len(points)) - 1, _DISTANCES_AT_ONCE // len(points) + 1, []
     for start in range(0, len(queries), step):
         chunk = queries[start : start + step]
-        own_norms = (chunk**2).sum(axis=1)
-        rough = (-2 * chunk) @ points.T
-        rough += norms
-        noise = 1e-12 * (own_norms + norms.max())
-        kth = np.sqrt(np.abs(np.partition(rough, last, axis=1)[:, last] + own_norms) + noise)
-        asker, offer = np.nonzero(rough <= ((kth + _TIE_MARGIN) ** 2 + noise - own_norms)[:, None])
-        distance = np.linalg.norm(chunk[asker] - points[offer], axis=1)
+        if norm == 2:
+            asker, offer = _shortlist_by_products(chunk, points, last).nonzero()
+        else:
+            asker, offer = _shortlist_by_axes(chunk, points, last, norm).nonzero()
+        distance = np.linalg.norm(chunk[asker] - points[offer], norm, axis=1)
         order = np.lexsort((offer, distance.round(TIE_DECIMALS), asker))
         best = order[np.arange(len(asker)) - np.searchsorted(asker, asker) < k]
         found.append((asker[best] + start, offer[best], distance[best]))
     askers, offers, distances = map(np.concatenate, zip(*found, strict=True))
     return askers, offers, distances
+
+
+def _shortlist_by_products(queries: np.ndarray, points: np.ndarray, last: int) -> np.ndarray:
+    """The points that a matrix product, for all its rounding, cannot rule out."""
+    norms, own_norms = (points**2).sum(axis=1), (queries**2).sum(axis=1)
+    rough = (-2 * queries) @ points.T
+    rough += norms
+    noise = 1e-12 * (own_norms + norms.max())
+    kth = np.sqrt(np.abs(np.partition(rough, last, axis=1)[:, last] + own_norms) + noise)
+    return rough <= ((kth + _TIE_MARGIN) ** 2 + noise - own_norms)[:, None]
+
+
+def _shortlist_by_axes(
+    queries: np.ndarray, points: np.ndarray, last: int, norm: float
+) -> np.ndarray:
+    """The points that are at most a tie away from the last wanted one, by sum or by maximum."""
+    distances, combine = np.zeros((len(queries), len(points))), np.add if norm == 1 else np.maximum
+    for own, theirs in zip(queries.T, points.T.copy(), strict=True):
+        combine(distances, np.abs(own[:, None] - theirs), out=distances)
+    return distances <= np.partition(distances, last, axis=1)[:, last, None] + _TIE_MARGIN

@@ -1,19 +1,28 @@
-"""Jobs that find, for each recent contract, the most similar earlier ones."""
+"""Jobs that find the most similar other contracts of each contract."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverlens.churn.features import COUNTRIES, FEATURES, KEY, FeatureEncoding
-from coverlens.functions.sql import exprs, over
+from coverlens.functions.sql import exprs, over, quoted
 from coverlens.functions.text import flag
-from coverlens.operators.neighbours import nearest_neighbours
+from coverlens.operators.neighbours import (
+    METRICS,
+    TIE_DECIMALS,
+    nearest_neighbours,
+    neighbours_within,
+)
+from coverlens.operators.numbering import number_rows
+from coverlens.operators.scaling import Scaler
 from coverlens.operators.splitting import IS_TEST, IS_TRAIN
-from coverlens.plans.preparation import BY_START_DATE, cleaned_contracts
+from coverlens.plans.preparation import BY_START_DATE, SCALED_MEASURES, cleaned_contracts
 from coverlens.settings import AS_OF
 from coverlens.workspace import materialize
 
-__all__ = ["churn_knn", "nearest_neighbours_approx"]
+__all__ = ["churn_knn", "nearest_neighbours_approx", "unusual_contracts"]
 
 
 def _similar_contracts(
@@ -71,3 +80,33 @@ def nearest_neighbours_approx(
         "distance",
         "neighbour_label",
     )
+
+
+def unusual_contracts(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    k: int = 5,
+    metrics: Sequence[str] = tuple(METRICS),
+    features: Sequence[str] = SCALED_MEASURES,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Rank all cleaned contracts by the distance to the k-th most similar other one.
+
+    This finds odd combinations of values that are each ordinary, which limits on single columns
+    miss. Features are standardised by the earlier contracts, and a gap counts as their mean.
+    """
+    contracts = BY_START_DATE.labelled(cleaned_contracts(spark, source_dir, as_of=as_of))
+    scaled = Scaler.standard(contracts.where(IS_TRAIN), features).transform(contracts)
+    coordinates = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in features)
+    points = scaled.selectExpr(KEY, f"array({coordinates}) AS point")
+    listed = neighbours_within(points, k, key=KEY, metrics=metrics).selectExpr(
+        KEY,
+        "metric",
+        "nullif(array_join(neighbours.neighbour, ','), '') AS neighbour_refs",
+        "try_element_at(neighbours, -1).distance AS distance",
+    )
+    farthest_first = ["metric", F.expr(f"-rint(distance * 1e{TIE_DECIMALS})"), KEY]
+    ranked, total = number_rows(materialize(listed), farthest_first, "_no", start=0)
+    per_metric = max(total // len(set(metrics)), 1)
+    return ranked.selectExpr("* EXCEPT (_no)", f"_no % {per_metric} + 1 AS unusual_rank")

@@ -29,12 +29,14 @@ def search(spark, queries, candidates, k, **options):
     return rows(found, "query", "position", "candidate", "distance")
 
 
-def search_by_hand(queries, candidates, k):
+def search_by_hand(queries, candidates, k, norm=2):
     keys = [f"p{no}" for no in range(len(candidates))]
     return sorted(
         (f"p{no}", position, key, distance)
         for no, query in enumerate(queries)
-        for position, (key, distance) in enumerate(by_hand.nearest(query, keys, candidates, k), 1)
+        for position, (key, distance) in enumerate(
+            by_hand.nearest(query, keys, candidates, k, norm), 1
+        )
     )
 
 
@@ -57,6 +59,26 @@ def test_the_join_is_exact_with_ties_copies_and_far_queries(
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+@pytest.mark.parametrize(("metric", "norm"), [("chebyshev", np.inf), ("manhattan", 1)])
+def test_the_other_distances_are_exact_across_cells_and_shards(spark, metric, norm):
+    random = np.random.default_rng(0)
+    candidates = random.integers(0, 6, (900, 4)) / 5
+    queries = np.vstack([random.integers(0, 11, (150, 4)) / 10, random.normal(0, 30, (10, 4))])
+    candidates[::3] = queries[::3] = 0.4
+    sizes = {"rows_per_cell": 100, "rows_per_block": 60}
+    found = search(spark, queries, candidates, 4, metric=metric, **sizes)
+    assert found == [pytest.approx(row) for row in search_by_hand(queries, candidates, 4, norm)]
+
+
+@pytest.mark.parametrize("count", [1, 5])
+def test_no_row_is_its_own_neighbour_even_among_copies(spark, count):
+    same = points(spark, "key", np.ones((count, 2)))
+    found = neighbours.neighbours_within(same, 2, key="key", metrics=["manhattan"])
+    keys = [f"p{no}" for no in range(count)]
+    expected = {key: [other for other in keys if other != key][:2] for key in keys}
+    assert dict(found.select("key", "neighbours.neighbour").collect()) == expected
+
+
 def test_shards_stay_small_and_few_are_visited_when_the_cells_run_out(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 600)
     queries, candidates = np.split(np.random.default_rng(0).random((12_050, 2)), [50])
