@@ -17,6 +17,7 @@ from coverlens.plans import marts
 from coverlens.plans.loading import country_list_load
 from coverlens.plans.reporting import publish_report
 from coverlens.sales import adjustments, cancellations, monthly, overview, response, size_classes
+from coverlens.sales.bridge import year_on_year
 from coverlens.sales.lines import health_lines, premium_lines, prepare, with_tariff_in_force
 from coverlens.settings import AS_OF, HEALTH_GROUPS, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
 from coverlens.sources.adjustments import parse_adjustments
@@ -29,6 +30,7 @@ __all__ = [
     "sales_overview",
     "premium_by_region",
     "zone_premium_levels",
+    "premium_bridge",
     "monthly_contracts_approx",
     "amount_quartiles_approx",
     "cancelled_premium_rank",
@@ -137,6 +139,14 @@ def zone_premium_levels(
     return overview.by_zone_level(lines)
 
 
+def premium_bridge(
+    spark: SparkSession, source_dir: str, *, cut_off: date = SERIES_CUT_OFF
+) -> DataFrame:
+    """Explain each main product's change of monthly premium against the year before, by cause."""
+    tables = RawTables(spark, source_dir)
+    return year_on_year(health_lines(tables["ledger"], before=cut_off), tables["policies"], cut_off)
+
+
 def monthly_contracts_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct paying contracts per main product by month, by year and overall."""
     return overview.estimate_paying_contracts(_premium_lines(spark, source_dir))

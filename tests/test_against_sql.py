@@ -30,6 +30,7 @@ def test_on_tables_with_nulls_repeats_and_odd_values(spark, awkward, name):
         "churn_training_set",
         "sales_lines_prepare",
         "adjustment_impact",
+        "premium_bridge",
         "describe_numeric",
         "status_drilldown",
         "termination_reasons",
@@ -52,6 +53,8 @@ def test_without_broadcasts_and_in_another_time_zone(spark, tiny, name):
         "split_distribution",
         "status_drilldown",
         "knn_sweep",
+        "premium_bridge",
+        "unusual_contracts",
         "stream_contract_totals",
     ],
 )
