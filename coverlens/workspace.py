@@ -5,6 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from coverlens.session import configured
 _SETUP = threading.Lock()
 _RUN = uuid.uuid4().hex[:8]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TRANSIENT: ContextVar["Scratch | None"] = ContextVar("transient", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +56,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and the optimizer sees the table's true size.
     """
-    return _stored(df, scratch_path(df.sparkSession, "tables/table"))
+    scratch = _TRANSIENT.get()
+    return _stored(df, scratch.path() if scratch else scratch_path(df.sparkSession, "tables/table"))
+
+
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block what this thread has materialized inside it."""
+    with Scratch(spark) as scratch:
+        before = _TRANSIENT.set(scratch)
+        try:
+            yield
+        finally:
+            _TRANSIENT.reset(before)
 
 
 def release_tables(spark: SparkSession) -> None:
