@@ -23,6 +23,8 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form menu nav search".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The id of such an element is made from its title, for links to point at.
+_ANCHORED = HEADINGS | {"p", "section"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -51,15 +53,16 @@ class Element:
     """An element that holds the blocks ``first`` up to ``end``.
 
     ``path`` numbers its root-to-leaf tag path, in which a step is a tag with the words of its
-    class. ``furniture`` counts the elements on that path that call themselves menus, adverts,
-    comments or the like, and ``promising`` says whether one calls itself the article.
+    class. ``furniture`` is an element whose tag marks a menu, a footer or the like, and ``suspect``
+    one that is merely named so. ``promising`` is set on and below one named like an article.
     """
 
     tag: str = ""
     parent: "Element | None" = None
     path: int = 0
     depth: int = 0
-    furniture: int = 0
+    furniture: bool = False
+    suspect: bool = False
     promising: bool = False
     unseen: bool = False
     first: int = 0
@@ -135,18 +138,20 @@ class _Reader(HTMLParser):
         unseen, classes, names = self._open[-1].unseen or tag in _UNSEEN, [], {tag}
         if attrs and tag not in ("html", "body"):
             classes = _name_words(attrs.get("class", ""))
-            names.update(classes, _name_words(f"{attrs.get('id', '')} {attrs.get('role', '')}"))
+            own_id = set(_name_words(attrs.get("id", "")))
+            is_anchor = tag in _ANCHORED and not own_id <= _FURNITURE_WORDS
+            names.update(classes, _name_words(attrs.get("role", "")), () if is_anchor else own_id)
             unseen |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         if tag in _BLOCK:
             parent = self._container
             is_page_header = tag == "header" and not parent.promising
-            is_furniture = tag in _FURNITURE or is_page_header or bool(names & _FURNITURE_WORDS)
             self._container = element = Element(
                 tag,
                 parent,
                 path=self._paths.setdefault((parent.path, tag, *classes), len(self._paths) + 1),
                 depth=parent.depth + 1,
-                furniture=parent.furniture + is_furniture,
+                furniture=tag in _FURNITURE or is_page_header,
+                suspect=bool((names - {tag}) & _FURNITURE_WORDS),
                 promising=parent.promising or bool(names & _ARTICLE_WORDS),
                 unseen=unseen,
                 first=len(self.blocks),

@@ -4,7 +4,7 @@ The blocks of an article share a few tag paths and are long and rich in punctuat
 it are short, linked, or scattered over many paths. For each page:
 
 1. Text length and punctuation are added up per path, in total and per block.
-2. The four ratios are fused into one score, which links lower and names weigh.
+2. The four ratios are fused into one score, which links lower and the page's layout weighs.
 3. Scores are smoothed over neighbouring blocks, more strongly between related paths.
 4. The paths above a threshold are content. So are the headings, lists and quotations that lie
    with them in the element that holds the article.
@@ -12,21 +12,20 @@ it are short, linked, or scattered over many paths. For each page:
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.page_blocks import HEADINGS, Block, Element, read_blocks
+from coverlens.llm.page_layout import Layout
 from coverlens.llm.ragged import bounds_of, by_slabs
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PUNCTUATION = ".,;:!?。，、；：！？"
-# A path's score is multiplied by the first for each element that calls itself furniture, and by
-# the second if one calls itself the article.
-_FURNITURE_WEIGHT, _ARTICLE_WEIGHT = 0.001, 3.0
 # Gaussian weights of a block's first and second neighbours, relative to its own.
 _NEIGHBOUR_WEIGHTS = 0.61, 0.14
 # The element of the article holds at least this share of the text on the content paths.
@@ -42,7 +41,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     A path is content if its smoothed score reaches the share ``threshold`` of the best one. A page
     that is null, empty or without an article has an empty text. Broken or cut-off markup is read
     as far as it goes. Every row is handled on its own, repeated or not, and nothing is shuffled.
-    Other columns are passed through, except an earlier ``text``.
+    Other columns are passed through, except an earlier ``text``. A very long page is read whole.
+    Of two paths with the same score the earlier leads, and the other is content too.
     """
     text = by_slabs(partial(_extract, threshold), "string", "make_valid_utf8(string(html))")
     return pages.withColumn("text", text).drop("html")
@@ -57,29 +57,38 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     blocks = read_blocks(html)
     if not blocks:
         return ""
-    paths = np.unique_inverse([block.element.path for block in blocks]).inverse_indices
-    fused = _fused_ratios(blocks, paths)[paths]
+    layout = Layout(blocks)
+    standings = [layout.standings[block.element] for block in blocks]
+    numbers: dict[tuple, int] = {}
+    keys = ((block.element.path, layout.prior(block.element)) for block in blocks)
+    paths = np.array([numbers.setdefault(key, len(numbers)) for key in keys])
+    fused = (_fused_ratios(blocks, paths) * [prior for _, prior in numbers])[paths]
     smoothed = (np.bincount(paths, _smoothed(fused, blocks)) / np.bincount(paths))[paths]
-    best = blocks[fused.argmax()].element
-    if not fused.any() or _is_only_furniture(blocks, best):
+    best = standings[fused.argmax()]
+    has_article = layout.headline or layout.landmarks
+    if not fused.any() or ((best.furniture or best.doubted or best.repeated) and not has_article):
         return ""
-    eligible = np.array([block.element.furniture <= best.furniture for block in blocks])
+    eligible = np.array(
+        [own.furniture <= best.furniture and own.replies in (0, best.replies) for own in standings]
+    )
     is_content = eligible & (fused > 0) & (smoothed >= threshold * smoothed[fused.argmax()])
-    kept = (at for at in _article(blocks, is_content) if eligible[at])
-    return "\n".join(blocks[at].text for at in kept)
+    if best.landmark:
+        is_content[: best.landmark.first] = is_content[best.landmark.end :] = False
+    # A doubted element is part of the article if the ratios find content in it.
+    trusted = {None, *(standings[at].doubted for at in np.flatnonzero(is_content))}
+    eligible &= [own.doubted in trusted for own in standings]
+    kept = [at for at in _article(blocks, is_content) if eligible[at]]
+    return "\n".join(blocks[at].text for at in _without_idle_headings(blocks, kept))
 
 
 def _fused_ratios(blocks: Sequence[Block], paths: np.ndarray) -> np.ndarray:
-    """Per path: the geometric mean of its four ratios, weighted by its links and names."""
+    """Per path: the geometric mean of its four ratios, lowered by its links."""
     count = np.bincount(paths)
     length = np.bincount(paths, [len(block.text) for block in blocks])
     link_shares = np.bincount(paths, [block.linked for block in blocks]) / length
     marks = 1 + np.bincount(paths, [sum(map(block.text.count, _PUNCTUATION)) for block in blocks])
-    furniture = np.bincount(paths, [block.element.furniture for block in blocks]) / count
-    promising = np.bincount(paths, [block.element.promising for block in blocks]) / count
     ratios = length, length / count, marks, marks / count
-    weights = (1 - link_shares) ** 2 * _FURNITURE_WEIGHT ** (furniture - furniture.min())
-    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * weights * _ARTICLE_WEIGHT**promising
+    return np.prod(ratios, axis=0) ** (1 / len(ratios)) * (1 - link_shares) ** 2
 
 
 def _smoothed(scores: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
@@ -103,20 +112,17 @@ def _steps_between(one: Element, other: Element) -> int:
     return steps
 
 
-def _is_only_furniture(blocks: Sequence[Block], best: Element) -> bool:
-    """Whether even the best text of a page lies in furniture, and not just in a wrapper.
-
-    A wrapper is a form around several blocks, or holds the main element or the main heading.
-    """
-    element = best
-    while element.furniture and element.furniture == element.parent.furniture:
-        if element.tag == "main":
-            return False
-        element = element.parent
-    inside = blocks[element.first : element.end]
-    has_heading = any(block.element.tag == "h1" for block in inside)
-    is_wrapper = len(inside) > 2 and (element.tag == "form" or has_heading)
-    return element.furniture > 0 and not is_wrapper
+def _without_idle_headings(blocks: Sequence[Block], kept: Sequence[int]) -> Iterator[int]:
+    """Leave out a subheading if all that stands under it was left out, as a list of links is."""
+    stays = set(kept)
+    for at in kept:
+        text, linked, element = blocks[at]
+        if element.tag in HEADINGS and element.tag != "h1":
+            following = range(at + 1, element.parent.end)
+            under = set(takewhile(lambda to: blocks[to].element.tag not in HEADINGS, following))
+            if not under & stays and (under or 2 * linked > len(text)):
+                continue
+        yield at
 
 
 def _article(blocks: Sequence[Block], is_content: np.ndarray) -> Iterator[int]:
@@ -129,7 +135,7 @@ def _article(blocks: Sequence[Block], is_content: np.ndarray) -> Iterator[int]:
     for at in range(holder.first, holder.end):
         text, linked, element = blocks[at]
         belongs = element.tag in _SET_APART or _box_of(element) in boxes
-        if is_content[at] or element.tag == "h1" or (belongs and 2 * linked <= len(text)):
+        if is_content[at] or element.tag in HEADINGS or (belongs and 2 * linked <= len(text)):
             yield at
 
 

@@ -18,6 +18,7 @@ TWO = "Nobody was hurt. The miller, who has seen it all before, moved his sacks
 THREE = "By noon, the water had gone down again, leaving mud, branches and one puzzled duck behind."
 REMARK = "I was there, too, and I must say, in all my years, I never saw so much water. Never!"
 STORY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+REPLY = f"<div><p>{REMARK} {REMARK}</p></div>"
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport"))
 SOUP = "<p> </p> <div> </div> <li> <td> <nav> <article> <h1> <svg> </b> x, yes. < > <![ <!-- <? &#"
 
@@ -102,6 +103,60 @@ SOUP = "<p> </p> <div> </div> <li> <td> <nav> <article> <h1> <svg> </b> x, yes.
             ["Flood", ONE],
             id="short main text beside a longer unnamed one",
         ),
+        pytest.param(
+            f'<div class="content-sidebar-wrap"><main><article>{STORY}</article></main></div>'
+            "<div>© 2020 The Daily Mill. All rights reserved.</div>",
+            [ONE, TWO, THREE],
+            id="wrapper named after the sidebar",
+        ),
+        pytest.param(
+            f'<article class="post comments-open"><h2>Flood</h2>{STORY}</article>'
+            "<div>Imprint</div>",
+            ["Flood", ONE, TWO, THREE],
+            id="article named after its comments",
+        ),
+        pytest.param(
+            f"<div>Skip to content</div><form><article>{STORY}</article></form>",
+            [ONE, TWO, THREE],
+            id="page-wide form",
+        ),
+        pytest.param(
+            f'<article><h1>Flood</h1><div class="builder-widget-container">{STORY}</div></article>',
+            ["Flood", ONE, TWO, THREE],
+            id="body in a widget",
+        ),
+        pytest.param(
+            f'<article><p>{ONE}</p></article><div class="responses">{REPLY * 8}</div>',
+            [ONE],
+            id="replies under an unknown name",
+        ),
+        pytest.param(
+            f"<div><h1>Flood</h1><p>{ONE}</p></div><div>{REPLY * 12}</div>",
+            ["Flood", ONE],
+            id="unnamed replies",
+        ),
+        pytest.param(
+            f"<div>{STORY}</div>" + f"<div><div>Kim, 3 May</div><p>{REMARK}</p></div>" * 12,
+            [ONE, TWO, THREE],
+            id="signed replies on the article's own path",
+        ),
+        pytest.param(
+            f'<article>{STORY}<section id="social-impact"><h2>Impact</h2><p>Little.</p></section>'
+            '<h2 id="related-work"><a href="#related-work">Earlier floods</a></h2><p>Two.</p>'
+            f'<section id="related-posts"><h2>Read on</h2><ul>{LINKS}</ul></section></article>',
+            [ONE, TWO, THREE, "Impact", "Little.", "Earlier floods", "Two."],
+            id="anchors made from titles",
+        ),
+        pytest.param(
+            "<div><h1>Flood</h1>" + STORY.replace("<p>", "<div><p>").replace("</p>", "</div>"),
+            ["Flood", ONE, TWO, THREE],
+            id="a box for each paragraph",
+        ),
+        pytest.param(
+            f'<div class="left"><p>{ONE}</p></div><div class="right"><p>{ONE.upper()}</p></div>',
+            [ONE, ONE.upper()],
+            id="two paths tie",
+        ),
         pytest.param("just  text,\nno tags", ["just text, no tags"], id="plain text"),
     ],
 )
@@ -144,3 +199,10 @@ def test_the_job_gives_the_article_element_of_every_page(spark, small):
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(jobs.page_texts(spark, small)) == sorted(expected)
+
+
+def test_the_ratios_find_the_article_without_any_telling_tag_or_name(small):
+    pages = pq.read_table(f"{small}/pages.parquet")["html"].to_pylist()
+    telling = re.compile(r'(?<=[</])(?:article|aside|nav|header|footer|div class="\w+")(?=>)')
+    same = [main_text(telling.sub("div", page)) == main_text(page) for page in pages]
+    assert sum(same) >= 0.98 * len(pages)
