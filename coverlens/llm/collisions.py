@@ -7,7 +7,7 @@ A vector is compared with the query once it has collided in enough arrays, and t
 when the radius reaches the last neighbour found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -16,7 +16,7 @@ from math import comb, erf, inf, sqrt
 import numpy as np
 from pyspark.sql import DataFrame
 
-from coverlens.llm.vectors import Tiling, Vectors, best_per_query, finite_vectors
+from coverlens.llm.vectors import Scored, Tiling, Vectors, best_per_query, finite_vectors
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,7 +70,7 @@ def nearest_by_cosine(
     queries, candidates = (
         finite_vectors(df).where("exists(vector, x -> x != 0)") for df in (queries, candidates)
     )
-    return best_per_query(queries, candidates, partial(verified, index, k), k, tiling)
+    return best_per_query(queries, candidates, partial(verified, index, k), k, tiling, "double")
 
 
 class _SortedProjections:
@@ -84,7 +84,7 @@ class _SortedProjections:
         projected = self._directions @ units.T
         order = projected.argsort(axis=1)
         self._values = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
-        self._places, self._size = order.ravel(), len(units)
+        self._places, self._size = order.astype(np.int32).ravel(), len(units)
 
     def centres(self, unit: np.ndarray) -> np.ndarray:
         """Where a vector lies in each array."""
@@ -104,13 +104,14 @@ class _SortedProjections:
 
 
 def verified(
-    settings: CollisionIndex, k: int, queries: Vectors, candidates: Vectors
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    settings: CollisionIndex, k: int, candidates: Vectors, blocks: Iterable[Vectors]
+) -> Iterator[Scored]:
     """For each query, the places of the candidates that collide often enough, and their cosines."""
     vectors, lengths = _with_lengths(candidates.matrix)
     arrays = _SortedProjections(vectors / lengths[:, None], settings)
     threshold = settings.threshold()
-    for query_id, query, length in zip(queries.ids, *_with_lengths(queries.matrix), strict=True):
+    queries = (row for ids, own in blocks for row in zip(ids, *_with_lengths(own), strict=True))
+    for query_id, query, length in queries:
         centres = arrays.centres(query / length)
         left = right = arrays.edges(centres, 0.0)
         collisions, waiting = np.zeros(len(vectors), np.int64), candidates.ids != query_id
@@ -128,7 +129,8 @@ def verified(
             if farthest <= radius:
                 break
             radius = min(radius * settings.growth, farthest)
-        yield places, cosines
+        order = places.argsort(kind="stable")
+        yield Scored(query_id, places[order], cosines[order])
 
 
 def _with_lengths(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

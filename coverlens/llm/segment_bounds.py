@@ -10,21 +10,26 @@ levels are scored in full. How many that is depends on the data: bounds are tigh
 clustered vectors and loose for noise. The result is exact either way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from math import floor
+from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from coverlens.llm.vectors import Tiling, Vectors, best_per_query, finite_vectors
+from coverlens.llm.vectors import Scored, Tiling, Vectors, best_per_query, finite_vectors
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Each level has segments a quarter as long as the one before, down to the finest length.
 _REFINEMENT, _FINEST = 4, 2
-# Bounds are rounded and scores are not, so bounds get this share of the largest score as slack.
+# Bounds are rounded and scores are not, so a bound gets this share of |q| |x| as slack.
 _SLACK = 1e-9
+# Doubles add whole numbers exactly up to the first size, and can square those up to the second.
+_EXACT, _SQUARABLE = 2.0**52, 1e100
+_PAIRS_AT_ONCE = 1 << 21
 
 
 def top_inner_products(
@@ -41,18 +46,12 @@ def top_inner_products(
     ``vec_id`` and the exact ``score``, with ties going to the smaller id. A query never finds its
     own id, nor a vector of another length.
 
-    Vectors that are null or empty, hold a null or non-finite component, or are longer than 2^31
-    once scaled (a score might not fit 64 bits) take no part. Nor do rows without an id; rows that
-    repeat one count once. An empty table gives no rows.
+    Vectors that are null or empty, or hold a null or non-finite component, take no part. Nor do
+    rows without an id; rows that repeat one count once. An empty table gives no rows. Vectors of
+    any size are scored exactly, and it is an error only if a returned score exceeds 64 bits.
     """
-    squared = f"aggregate(vector, 0D, (sum, x) -> sum + pow({scale} * x, 2))"
-    queries, candidates = (
-        finite_vectors(df)
-        .where(f"{squared} <= pow(2, 62)")
-        .selectExpr("vec_id", f"transform(vector, x -> floor({scale} * x)) AS vector")
-        for df in (queries, candidates)
-    )
-    return best_per_query(queries, candidates, partial(survivors, k), k, tiling)
+    sides = map(finite_vectors, (queries, candidates))
+    return best_per_query(*sides, partial(survivors, k, scale), k, tiling, "bigint")
 
 
 def segment_statistics(matrix: np.ndarray, length: int) -> np.ndarray:
@@ -68,27 +67,73 @@ def segment_statistics(matrix: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(lengths), np.sqrt(squares)])
 
 
+class _Whole:
+    """Vectors as whole numbers in doubles, with their lengths and statistics from coarse to fine.
+
+    One that is too large for that counts as infinitely long, so no bound ever applies to it.
+    """
+
+    def __init__(self, vectors: Vectors, scale: int) -> None:
+        self.ids, self._given, self._scale = *vectors, scale
+        fits = np.abs(self._given).max(axis=1) < _SQUARABLE / scale
+        self.matrix = np.floor(scale * np.where(fits[:, None], self._given, 0))
+        self.lengths = np.where(fits, np.linalg.norm(self.matrix, axis=1).clip(1), np.inf)
+        segments = _segment_lengths(self.matrix.shape[1])
+        self.levels = [segment_statistics(self.matrix, length) for length in segments]
+
+    def integers(self, row: int) -> list[int]:
+        """One vector in integers of unlimited size."""
+        scale, given = self._scale, self._given[row].tolist()
+        return [floor(scale * x) if abs(x) < _SQUARABLE else scale * int(x) for x in given]
+
+
 def survivors(
-    k: int, queries: Vectors, candidates: Vectors
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    k: int, scale: int, candidates: Vectors, blocks: Iterable[Vectors]
+) -> Iterator[Scored]:
     """For each query, the places of the candidates that no bound rules out, and their scores."""
-    vectors = candidates.matrix
-    levels = [
-        (segment_statistics(queries.matrix, length), segment_statistics(vectors, length))
-        for length in _segment_lengths(vectors.shape[1])
-    ]
-    slacks = _SLACK * np.linalg.norm(queries.matrix, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    for row, (query_id, query) in enumerate(zip(*queries, strict=True)):
-        alive, to_reach = np.flatnonzero(candidates.ids != query_id), -np.inf
-        for query_statistics, statistics in levels:
-            if len(alive) <= 4 * k:
-                break
-            bounds = np.einsum("ij,j->i", statistics.take(alive, axis=0), query_statistics[row])
-            # Any k real scores show what the best k reach; those with the highest bounds show most.
-            promising = alive[np.argpartition(bounds, -4 * k)[-4 * k :]]
-            to_reach = max(to_reach, np.sort(vectors[promising] @ query)[-k])
-            alive = alive[bounds + slacks[row] >= to_reach]
-        yield alive, vectors[alive] @ query
+    index, step = _Whole(candidates, scale), _PAIRS_AT_ONCE // len(candidates.ids) + 1
+    for ids, matrix in blocks:
+        for start in range(0, len(ids), step):
+            some = slice(start, start + step)
+            queries = _Whole(Vectors(ids[some], matrix[some]), scale)
+            places, alive = _unrefuted(k, queries, index)
+            products = queries.matrix @ index.matrix[places].T
+            for row, own in enumerate(alive):
+                scores = _exact(products[row, own], queries, row, index, places[own])
+                yield Scored(queries.ids[row], places[own], scores)
+
+
+def _unrefuted(k: int, queries: _Whole, index: _Whole) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates that some query still needs, and for each query which of them."""
+    places, alive = np.arange(len(index.ids)), queries.ids[:, None] != index.ids
+    to_reach, rows = np.full(len(alive), -np.inf), np.arange(len(alive))[:, None]
+    for asking, offered in zip(queries.levels, index.levels, strict=True):
+        if len(places) <= 4 * k:
+            break
+        slack = np.outer(_SLACK * queries.lengths, index.lengths[places])
+        bounds = np.where(alive, asking @ offered[places].T + slack, -np.inf)
+        # Any k real scores show what the best k reach; those with the highest bounds show most.
+        promising = np.argpartition(bounds, -4 * k, axis=1)[:, -4 * k :]
+        real = np.einsum("qd,qpd->qp", queries.matrix, index.matrix[places[promising]])
+        sure = np.where(alive[rows, promising], real - slack[rows, promising], -np.inf)
+        to_reach = np.maximum(to_reach, np.sort(sure, axis=1)[:, -k])
+        alive &= bounds >= to_reach[:, None]
+        if not (needed := alive.any(axis=0)).all():
+            places, alive = places[needed], alive[:, needed]
+    return places, alive
+
+
+def _exact(
+    products: np.ndarray, queries: _Whole, row: int, index: _Whole, places: np.ndarray
+) -> np.ndarray:
+    """A query's scores as integers, working out again those that doubles may have rounded."""
+    rounded = queries.lengths[row] * index.lengths[places] >= _EXACT
+    scores = np.where(rounded, 0, products).astype(np.int64)
+    if rounded.any():
+        scores, query = scores.astype(object), queries.integers(row)
+        for at in np.flatnonzero(rounded):
+            scores[at] = sum(map(mul, query, index.integers(places[at])))
+    return scores
 
 
 def _segment_lengths(width: int) -> list[int]:

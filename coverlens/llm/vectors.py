@@ -1,13 +1,16 @@
-"""Searching all vectors for a set of queries, one bounded tile at a time.
+"""Searching all vectors for a set of queries, one bounded shard at a time.
 
-Candidates are dealt into shards and queries into blocks, both by a hash of their ids, so that
-copies of one vector spread as evenly as any others. A task searches one shard for one block, and
-only the best few of each query and shard are shuffled on.
+Candidates are dealt into shards by a hash of their ids, so that copies of one vector spread as
+evenly as any others. A task receives a shard once, indexes it once, and lets the queries stream
+past the index in blocks. Only the best few of each query and shard are shuffled on.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, groupby, pairwise
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,19 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.corpus import identified
+from coverlens.llm.ragged import run_starts
 from coverlens.operators.arrays import as_matrix
-from coverlens.session import ship_with_tasks, shuffle_partitions
+from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _IS_FINITE = "size(vector) > 0 AND forall(vector, x -> abs(x) < double('infinity'))"
 
+# Whole scores travel as wide decimals, and any beyond this size as this. None such fits a result.
+_HUGE = 10**37
+_SCORE_TYPES = {"double": ("double", pa.float64()), "bigint": ("decimal(38,0)", pa.decimal128(38))}
+
 
 @dataclass(frozen=True)
 class Tiling:
     """About how many candidates and queries a task holds at a time."""
 
-    shard_rows: int = 16_384
+    shard_rows: int = 65_536
     block_rows: int = 4_096
 
 
@@ -44,8 +52,16 @@ class Vectors(NamedTuple):
         return cls(table["vec_id"].to_numpy(), as_matrix(table["vector"]))
 
 
-# Takes queries and candidates; gives, query by query, some candidates' places and exact scores.
-Search = Callable[[Vectors, Vectors], Iterable[tuple[np.ndarray, np.ndarray]]]
+class Scored(NamedTuple):
+    """The ascending places of some candidates, and their exact scores for one query."""
+
+    query_id: int
+    places: np.ndarray
+    scores: np.ndarray
+
+
+# Indexes candidates, and then answers any number of blocks of queries.
+Search = Callable[[Vectors, Iterable[Vectors]], Iterable[Scored]]
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
@@ -56,49 +72,75 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def best_per_query(
-    queries: DataFrame, candidates: DataFrame, search: Search, k: int, tiling: Tiling
+    queries: DataFrame, candidates: DataFrame, search: Search, k: int, tiling: Tiling, kind: str
 ) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Scores have the type of the components. Ties go to the smaller id. Only vectors of the same
-    length meet.
+    Scores are of the ``kind`` 'double' or 'bigint', and it is an error if one of these highest does
+    not fit it. Ties go to the smaller id. Only vectors of the same length meet.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    spark = queries.sparkSession
     shards = max(ceil(candidates.count() / tiling.shard_rows), 1)
-    to_keep_busy = ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = max(ceil(queries.count() / tiling.block_rows), to_keep_busy)
-    tasks = max(shuffle_partitions(spark), shards, blocks)
-
-    def dealt(vectors: DataFrame, own: str, parts: int, other: str, others: int):
-        return (
-            vectors.selectExpr("*", f"explode(sequence(0, {others - 1})) AS {other}")
-            .selectExpr("*", f"int(pmod(xxhash64(vec_id), {parts})) AS {own}", "size(vector) width")
-            .repartition(tasks, "width", "shard", "block")
-            .groupBy("width", "shard", "block")
-        )
+    # While there are fewer shards than cores, several tasks share the queries of one.
+    lanes = ceil(queries.sparkSession.sparkContext.defaultParallelism / shards)
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _best_in_tile(Vectors.of(block), Vectors.of(shard), search, k)
+    def dealt(vectors: DataFrame, copies: int, task: str, asks: bool) -> DataFrame:
+        return vectors.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy").selectExpr(
+            f"int({task}) AS task", "size(vector) AS width", f"{asks} AS asks", "vec_id", "vector"
+        )
 
-    score_type = candidates.schema["vector"].dataType.elementType.simpleString()
+    shard, lane = (f"pmod(xxhash64(vec_id), {parts})" for parts in (shards, lanes))
+    wide, arrow_type = _SCORE_TYPES[kind]
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    too_large = f"raise_error('A score of query ' || query_id || ' does not fit a {kind}.')"
     return (
-        dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(dealt(candidates, "shard", shards, "block", blocks))
-        .applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score_type}")
+        dealt(candidates, lanes, f"{shard} * {lanes} + copy", asks=False)
+        .union(dealt(queries, shards, f"copy * {lanes} + {lane}", asks=True))
+        .repartitionById(shards * lanes, "task")
+        .sortWithinPartitions("task", "width", "asks")
+        .mapInArrow(
+            partial(_answer, search, k, tiling.block_rows, arrow_type),
+            f"query_id bigint, vec_id bigint, score {wide}",
+        )
         .selectExpr("query_id", rank, "vec_id", "score")
         .where(f"rank <= {k}")
+        .selectExpr("* EXCEPT (score)", f"coalesce(try_cast(score AS {kind}), {too_large}) score")
     )
 
 
-def _best_in_tile(queries: Vectors, candidates: Vectors, search: Search, k: int) -> pa.Table:
-    found = [(queries.ids[:0], candidates.ids[:0], candidates.matrix.ravel()[:0])]
-    if len(queries.ids) and len(candidates.ids):
-        results = search(queries, candidates)
-        for query_id, (places, scores) in zip(queries.ids, results, strict=True):
-            best = np.lexsort((places, -scores))[:k]
-            found.append((np.full(len(best), query_id), candidates.ids[places[best]], scores[best]))
-    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+def _answer(
+    search: Search, k: int, block_rows: int, kind: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        candidates = None
+        for asks, own in groupby(runs, itemgetter(1)):
+            tables = map(itemgetter(2), own)
+            if not asks:
+                candidates = Vectors.of(pa.concat_tables(tables))
+            elif candidates:
+                blocks = (Vectors.of(b) for table in tables for b in table.to_batches(block_rows))
+                best = (_best(scored, candidates.ids, k) for scored in search(candidates, blocks))
+                for some in batched((row for rows in best for row in rows), block_rows):
+                    *ids, scores = zip(*some, strict=True)
+                    columns = [*map(pa.array, ids), pa.array(scores, kind)]
+                    yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.Table]]:
+    """Stretches of rows of one task and width that are all candidates or all queries."""
+    for batch in batches:
+        task, width, asks = (batch[name].to_numpy(False) for name in ("task", "width", "asks"))
+        starts = np.flatnonzero(run_starts(task) | run_starts(width) | run_starts(asks))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield (task[start], width[start]), asks[start], pa.table(batch)[start:end]
+
+
+def _best(scored: Scored, ids: np.ndarray, k: int) -> list[tuple]:
+    query_id, places, scores = scored
+    if len(scores) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        places, scores = places[high], scores[high]
+    best = np.argsort(-scores, kind="stable")[:k]
+    found = zip(ids[places[best]].tolist(), scores[best].tolist(), strict=True)
+    return [(int(query_id), vec_id, min(max(score, -_HUGE), _HUGE)) for vec_id, score in found]

@@ -72,7 +72,8 @@ def test_nested_runs_of_a_fibonacci_text_and_the_limits_of_a_run(spark):
     while len(longer) < 600:
         shorter, longer = longer, longer + shorter
     unit = prose(7, 1)
-    cases = [longer, ["x"] * 11, ["x"] * 12, unit[:6] * 2, unit + unit[:6], unit * 2, ["a", "A"] * 6]
+    cases = [longer, ["x"] * 11, ["x"] * 12, unit[:6] * 2, unit + unit[:6], unit * 2]
+    cases.append(["a", "A"] * 6)
     texts = dict(enumerate(map(" ".join, cases)))
     found = results(collapse_runs(documents(spark, texts)))
     for no, text in texts.items():

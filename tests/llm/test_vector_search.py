@@ -1,3 +1,4 @@
+from functools import partial
 from math import inf, nan
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from coverlens.llm import jobs, sql
 from coverlens.llm.collisions import CollisionIndex, nearest_by_cosine, verified
 from coverlens.llm.segment_bounds import segment_statistics, survivors, top_inner_products
-from coverlens.llm.vectors import Tiling, Vectors
+from coverlens.llm.vectors import Tiling, Vectors, best_per_query, finite_vectors
 from tests.llm.support import stated, with_clashing_columns
 from tests.support import assert_same_table, frame, rows
 
@@ -83,14 +84,36 @@ def test_both_searches_compare_few_clustered_vectors_in_full():
     clustered = draw.normal(size=(40, 64)).repeat(50, axis=0) + draw.normal(0, 0.1, (2000, 64))
     vectors = Vectors(np.arange(2000), np.floor(256 * clustered).astype(np.int64))
     queries = Vectors(vectors.ids[::100], vectors.matrix[::100])
-    for search in survivors(5, queries, vectors), verified(CollisionIndex(), 5, queries, vectors):
-        assert np.mean([len(places) for places, _ in search]) < 200
+    for search in partial(survivors, 5, 1), partial(verified, CollisionIndex(), 5):
+        assert np.mean([len(scored.places) for scored in search(vectors, [queries])]) < 200
+
+
+def test_each_candidate_is_shuffled_and_indexed_once_however_many_queries_there_are(spark, matrix):
+    vectors = finite_vectors(frame(spark, SCHEMA, enumerate(matrix.tolist())))
+    indexed = spark.sparkContext.accumulator(0)
+
+    def counting(candidates, blocks):
+        indexed.add(len(candidates.ids))
+        return survivors(5, 256, candidates, blocks)
+
+    tiling = Tiling(len(matrix) // spark.sparkContext.defaultParallelism, block_rows=50)
+    found = best_per_query(vectors, vectors, counting, 5, tiling, "bigint").collect()
+    assert len(found) == 5 * len(matrix) and indexed.value == len(matrix)
+
+
+def test_long_vectors_are_ranked_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    long = [[1.0, 0.0], [1e7, 0.0], [2.0**45 + 2**-7, 1.0], [-1e300, 0.0], [2**-8, 1e300]]
+    vectors = frame(spark, SCHEMA, enumerate(long))
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, k=3)
+    assert rows(found) == [(0, 1, 2, 2**61 + 512), (0, 2, 1, 655_360_000_000), (0, 3, 4, 256)]
+    with pytest.raises(Exception, match="query 0 does not fit"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, k=4).collect()
 
 
 def test_odd_vectors_have_defined_results(spark):
     vectors = with_clashing_columns(frame(spark, SCHEMA, ODD))
     queries = vectors.where("vec_id = 0 OR vec_id BETWEEN 6 AND 11 OR vec_id IS NULL")
-    assert rows(top_inner_products(queries, vectors)) == [
+    assert rows(top_inner_products(queries, vectors, k=4)) == [
         (0, 1, 2, 256 * 512),
         (0, 2, 3, 256 * 512),
         (0, 3, 5, 0),
