@@ -40,20 +40,21 @@ WindowsOf = Callable[[np.ndarray, pa.Array], Windows]
 
 
 def repeated_spans(
-    docs: DataFrame, windows_of: WindowsOf, width: int, scratch: Scratch
+    docs: DataFrame, windows_of: WindowsOf, width: int, scratch: Scratch, keep_first: bool = False
 ) -> DataFrame:
     """For each document with repeated windows, the maximal ``spans`` of places that they cover.
 
     ``windows_of`` takes ids and texts. A window covers ``width`` places from its own; spans are
-    half-open and ascending. ``docs`` must have one row per ``doc_id``.
+    half-open and ascending. ``docs`` must have one row per ``doc_id``. With ``keep_first``, the
+    earliest of equal windows in the document with the smallest id does not count as repeated.
     """
     spark, texts = docs.sparkSession, docs.selectExpr("bigint(doc_id) doc_id", "string(text) text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     needed = size // TEXT_BYTES_PER_BUCKET + 1
     tasks = max(ceil(needed / BUCKETS_PER_TASK), shuffle_partitions(spark))
     buckets = Buckets(ceil(needed / tasks) * tasks, tasks)
-    sent = texts.mapInArrow(partial(_send, windows_of, buckets), PARCEL)
-    repeated = buckets.apply(sent, partial(_count, buckets), PARCEL)
+    sent = texts.mapInArrow(partial(_send, windows_of, buckets, keep_first), PARCEL)
+    repeated = buckets.apply(sent, partial(_count, buckets, keep_first), PARCEL)
     with configured(spark, _SETTINGS):
         return scratch.table(buckets.apply(repeated, partial(_merge, width), _SPANS))
 
@@ -69,7 +70,7 @@ def as_routes(hashes: np.ndarray) -> np.ndarray:
 
 
 def _send(
-    windows_of: WindowsOf, buckets: Buckets, batches: Iterator[pa.RecordBatch]
+    windows_of: WindowsOf, buckets: Buckets, keep_first: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hash the windows of a partition, settling at once those that it repeats itself."""
     hashed = (
@@ -78,30 +79,37 @@ def _send(
         for slab in slabs(batch["text"])
     )
     for windows in gathered(hashed):
-        for part in _fold(windows):
+        for part in _fold(windows, keep_first):
             yield from buckets.parcels(part)
 
 
-def _count(buckets: Buckets, parts: Iterator[Windows]) -> Iterator[pa.RecordBatch]:
+def _count(
+    buckets: Buckets, keep_first: bool, parts: Iterator[Windows]
+) -> Iterator[pa.RecordBatch]:
     """Find the repeats in one bucket, holding little more than its distinct windows."""
     distinct = None
     for windows in gathered(parts):
         if windows.keys is not None:
             seen = Windows.together([distinct, windows]) if distinct else windows
-            windows, distinct = _fold(seen)
+            windows, distinct = _fold(seen, keep_first)
         yield from buckets.parcels(windows)
 
 
-def _fold(windows: Windows) -> tuple[Windows, Windows]:
+def _fold(windows: Windows, keep_first: bool) -> tuple[Windows, Windows]:
     """The windows newly found to be repeated, routed to their documents, and one of each key.
 
     One that stands for reported repeats gets a negative place, so that it is not reported again.
+    With ``keep_first`` the earliest stands for them, and is reported only if an earlier one comes.
     """
     shared = np.flatnonzero(pd.Series(windows.keys).duplicated(keep=False))
-    _, _, doc_ids, places = windows.take(shared[windows.places[shared] >= 0])
+    if keep_first:
+        shared = shared[np.lexsort((windows.places[shared], windows.doc_ids[shared]))]
     first = np.ones(len(windows.keys), bool)
     first[shared] = ~pd.Series(windows.keys[shared]).duplicated()
-    windows.places[shared] = -1
+    is_new = ~first[shared] if keep_first else windows.places[shared] >= 0
+    _, _, doc_ids, places = windows.take(shared[is_new])
+    if not keep_first:
+        windows.places[shared] = -1
     repeated = Windows(None, as_routes(pd.util.hash_array(doc_ids)), doc_ids, places)
     return repeated, windows.take(first)
 

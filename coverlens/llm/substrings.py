@@ -29,22 +29,24 @@ def repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = WINDOW_WORDS, *, report: bool = True
+    docs: DataFrame, width: int = WINDOW_WORDS, *, keep_first: bool = False, report: bool = True
 ) -> DataFrame:
     """Cut every occurrence of the :func:`repeated_passages` out of ``text``.
 
     Words are separated by ASCII white space and compared as written. A passage goes together with
-    the white space behind it, and all other text stays as it was.
+    the white space behind it, and all other text stays as it was. With ``keep_first``, its earliest
+    occurrence in the document with the smallest id stays, so that one copy survives.
 
     A ``report`` has every document, with ``n_words``, ``n_removed`` and ``removed_spans`` in place
     of any columns of those names. Otherwise no column is added, and documents that lose all their
     words are dropped.
 
     Null and empty texts stay as they are, with no words. Rows without a ``doc_id`` are left out,
-    and rows that repeat one count as one document. An empty table gives an empty table.
+    and rows that repeat one count as one document. An empty table gives an empty table. A very long
+    text is searched whole, in memory that grows with its words.
     """
     docs = identified(docs)
-    marked = with_findings(docs, _passages(docs, width))
+    marked = with_findings(docs, _passages(docs, width, keep_first))
     cut = by_slabs(_cut, "text string, n_words bigint", "string(doc.text)", "removed_spans")
     edited = (
         marked.selectExpr("doc", "coalesce(spans, array()) AS removed_spans")
@@ -55,11 +57,12 @@ def remove_repeated_passages(
     return rewritten(edited, *notes) if report else remaining(edited)
 
 
-def _passages(docs: DataFrame, width: int) -> DataFrame:
+def _passages(docs: DataFrame, width: int, keep_first: bool = False) -> DataFrame:
     if width < 1:
         raise ValueError("A window needs at least one word.")
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(repeated_spans(docs, partial(_windows, width), width, scratch))
+        spans = repeated_spans(docs, partial(_windows, width), width, scratch, keep_first)
+        return materialize(spans)
 
 
 def _windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:

@@ -1,6 +1,8 @@
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,7 +10,7 @@ import corpus_pipeline
 from coverlens.llm.corpus import SCHEMAS
 from coverlens.llm.jobs import BYTE_PAIR_FILE
 from coverlens.llm.vocabularies import vocabulary_file
-from coverlens.workspace import materialize
+from coverlens.workspace import materialize, shared_folder
 from tests.llm.support import prose, with_clashing_columns, write_corpus
 from tests.support import frame, rows
 
@@ -25,6 +27,8 @@ REPRINTED = dict.fromkeys(range(300, 312), text(300))
 NEAR_COPIES = {400: text(400), 401: text(400) + " again", 402: text(400).upper()}
 QUOTING = {doc_id: f"{text(500)} own{doc_id} {text(doc_id)}" for doc_id in (501, 502)}
 TEXTS = TOXIC | CLEAN | WITH_FOOTER | REPRINTED | NEAR_COPIES | QUOTING | {600: None, 601: ""}
+VERY_LONG = {700: text(700, 120_000)}
+TEXTS |= VERY_LONG
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +41,8 @@ def source(tmp_path_factory):
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark, source):
-    ids = defaultdict(list)
+    ids, shared = defaultdict(list), Path(shared_folder(spark))
+    before = set(shared.glob("**/*.parquet"))
     for doc_id, _, piece in rows(corpus_pipeline.run(spark, source), "doc_id", "start", "ids"):
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(str(vocabulary_file(BYTE_PAIR_FILE)))
@@ -45,8 +50,11 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
         CLEAN
         | {doc_id: text(doc_id) for doc_id in WITH_FOOTER}
         | {200: WITH_FOOTER[200], 300: text(300), 400: text(400), 600: "", 601: ""}
-        | {doc_id: f"own{doc_id} {text(doc_id)}" for doc_id in QUOTING}
+        | {501: QUOTING[501], 502: f"own502 {text(502)}"}
+        | VERY_LONG
     )
+    left = set(shared.glob("**/*.parquet")) - before
+    assert left and all("bucket" in pq.read_schema(file).names for file in left)
 
 
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, source):

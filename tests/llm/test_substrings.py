@@ -65,6 +65,14 @@ def test_without_a_report_the_columns_stay_and_emptied_documents_go(spark):
     assert remove_repeated_passages(docs, width=2).columns.count("n_removed") == 1
 
 
+def test_the_earliest_copy_can_be_kept_whatever_the_column_is_called(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "WINDOWS_AT_ONCE", 3)
+    texts = {doc_id: f"own{doc_id} a b c d" for doc_id in range(30, 1, -1)}
+    docs = documents(spark, texts | {1: "a b c x a b c"}).toDF("doc_id", "Text")
+    kept = dict(rows(remove_repeated_passages(docs, 3, keep_first=True, report=False)))
+    assert kept == {doc_id: f"own{doc_id} " for doc_id in texts} | {1: "a b c x ", 2: "own2 d"}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, {})).count() == 0
 
