@@ -4,7 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, whatever these are called. Null and empty
 texts pass through every stage unchanged and end up as a sequence of the end id alone. From the
 second stage on, rows without a ``doc_id`` are left out and rows that repeat one count once. An
-empty table stays empty.
+empty table stays empty. Every stage reads very long texts whole, and wherever one of several equal
+lines, passages or documents stays, it is that with the smallest ``doc_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from coverlens.llm.packing import pack_documents
 from coverlens.llm.substrings import remove_repeated_passages
 from coverlens.llm.toxicity import fit_toxicity
 from coverlens.llm.vocabularies import vocabulary_file
-from coverlens.workspace import Scratch
+from coverlens.workspace import Scratch, transient_tables
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur twice, and drop the documents that this empties."""
-    return remove_repeated_passages(docs, report=False)
+    """Cut each repeated passage down to one copy, and drop the documents that this empties."""
+    return remove_repeated_passages(docs, keep_first=True, report=False)
 
 
 def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            with transient_tables(spark):
+                docs = scratch.table(stage(spark, docs, sf_dir))
         # Packing stores its sequences itself, so they outlive the tables between the stages.
         return pack(spark, docs, sf_dir)
