@@ -45,11 +45,17 @@ class InvertedIndex:
         self._members = self._entries % size
 
     def search(
-        self, lists: np.ndarray, weights: np.ndarray, required: int, among: range
+        self,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        required: int,
+        among: range,
+        leading: np.ndarray | None = None,
     ) -> Iterator[Matches]:
         """The members ``among`` a range that occur at least ``required`` times on ``lists``.
 
-        The lists must come roughly from the shortest to the longest.
+        The lists must come roughly from the shortest to the longest. If some are marked as
+        ``leading``, only the members whose first list is one of those are probed and returned.
         """
         begins = self._entries.searchsorted(lists * self._size + among.start)
         ends = self._entries.searchsorted(lists * self._size + among.stop)
@@ -60,8 +66,12 @@ class InvertedIndex:
         skippable = required / (PROBE_COST * log2((ends - begins).max()) + 1)
         is_long = weight_from <= min(skippable, required - 1)
         short, long = used[~is_long], used[is_long]
+        leading = np.ones(len(lists), bool) if leading is None else leading
+        if not leading[short].any():
+            return
         postings = {number: self._members[begins[number] : ends[number]] for number in short}
-        for found in _merge(postings, weights, required - weights[long].sum()):
+        for merged in _merge(postings, weights, required - weights[long].sum()):
+            found = Matches(*(column[leading[merged.first_lists]] for column in merged))
             occurrences = found.occurrences + self._probe(lists[long], weights[long], found.members)
             enough = occurrences >= required
             yield Matches(found.members[enough], occurrences[enough], found.first_lists[enough])

@@ -153,7 +153,7 @@ def _search_tile(percent: int, tile: pa.Table) -> pa.Table:
 
     indexed = int(np.count_nonzero(tile["chunk"].to_numpy() == low))
     index = InvertedIndex(lists[: bounds[indexed]], owners(lengths[:indexed]), len(tile))
-    links, roots = np.zeros(len(tile), np.int64), doc_ids.copy()
+    links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for query in range(1 if low == high else indexed, len(tile)):
         size, own = sizes[query], slice(bounds[query], bounds[query + 1])
         partner_sizes = -(-percent * size // 100), 100 * size // percent + 1
@@ -161,15 +161,27 @@ def _search_tile(percent: int, tile: pa.Table) -> pa.Table:
         if not among:
             continue
         required = _required_overlap(percent, size, sizes[among.start])
-        for members, overlaps, firsts in index.search(lists[own], weights[own], required, among):
+        matches = index.search(lists[own], weights[own], required, among, blocks[own] == block)
+        for members, overlaps, _ in matches:
             similar = overlaps >= _required_overlap(percent, size, sizes[members])
             counted = has_clique[query] & has_clique[members] & (cliques[members] == cliques[query])
-            partners = members[similar & ~counted & (blocks[own][firsts] == block)]
+            partners = members[similar & ~counted]
             links[partners] += copies[query]
             links[query] += copies[partners].sum()
-            joined = np.append(roots[partners], roots[query])
-            roots[np.isin(roots, joined, kind="sort")] = joined.min()
-    return pa.table({"node": doc_ids, "peer": roots, "links": links}).filter(links > 0)
+            if len(partners):
+                joined = _roots(parents, np.append(partners, query))
+                parents[joined] = joined[doc_ids[joined].argmin()]
+    peers = doc_ids[_roots(parents, np.arange(len(tile)))]
+    return pa.table({"node": doc_ids, "peer": peers, "links": links}).filter(links > 0)
+
+
+def _roots(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The roots of some members of a union-find forest, to which they then point directly."""
+    roots = parents[members]
+    while (parents[roots] != roots).any():
+        roots = parents[roots]
+    parents[members] = roots
+    return roots
 
 
 def _required_overlap(percent: int, size: int, other: np.ndarray | int) -> np.ndarray | int:
