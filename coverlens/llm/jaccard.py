@@ -29,7 +29,8 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
     has none and links to nothing. A pair exactly on the threshold links.
 
     Rows without a ``doc_id`` are left out, rows that repeat one count as one document, and other
-    columns are ignored. An empty table gives an empty table.
+    columns are ignored. An empty table gives an empty table. A very long text is compared by all of
+    its shingles.
     """
     return _classes(identified(docs), rule)
 

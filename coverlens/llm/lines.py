@@ -63,7 +63,8 @@ def remove_boilerplate_lines(
     those names. Otherwise no column is added, and documents left with blank lines only are dropped.
 
     Null and empty texts stay as they are, with no lines. Rows without a ``doc_id`` are left out,
-    and rows that repeat one count as one document. An empty table gives an empty table.
+    and rows that repeat one count as one document. An empty table gives an empty table. A very long
+    text or line is hashed whole, and a line on exactly ``min_sites`` sites goes.
     """
     docs = identified(docs)
     with Scratch(docs.sparkSession) as scratch:

@@ -36,7 +36,8 @@ def encode_texts(docs: DataFrame, model_file: str | Path, *, verify: bool = Fals
     A null text has null ids and an empty one has none. A character without a piece becomes its
     bytes if the model has pieces for bytes, and else the unknown id. Every row is encoded on its
     own, repeated or not, and nothing is shuffled. With ``verify``, the same task decodes the ids
-    again, and ``round_trip`` says whether that gave the text back.
+    again, and ``round_trip`` says whether that gave the text back. A very long text is encoded
+    whole, into one array.
     """
     model = _shared(docs, model_file)
     added = {"ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})

@@ -248,7 +248,8 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1.
 
     Null, contradicting and other labels are ignored, and rows that repeat an id count once. Unless
-    both classes have a text with words, the model finds nothing toxic.
+    both classes have a text with words, the model finds nothing toxic. Of near copies with the same
+    label, only the first is learned from.
     """
     docs = identified(docs.select("doc_id", "text"))
     labels = usable_labels(labels, docs)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coverlens.llm import jobs, recurrent
+from coverlens.llm import jobs, quality, recurrent
 from coverlens.llm.corpus import read
 from coverlens.llm.quality import QualityTraining, fit_hinge, fit_quality
 from coverlens.llm.supervision import labelled_sample, usable_labels
@@ -57,6 +57,56 @@ def test_the_gradients_are_those_of_finite_differences():
     assert not to_inputs.swapaxes(1, 2)[~present].any()
 
 
+def test_scores_equal_those_of_a_plain_network_run_window_by_window(network):
+    texts, p = pa.array([insulting(7), "w1 w2"]), network.network
+    reading, expected = Reading.of(texts, 32, 24), [0, 0]
+
+    def states(words, way):
+        state = np.zeros(SHORT_TOXICITY.hidden_size)
+        for word in words:
+            given = np.split(p["input"][way] @ word + p["bias"][way, :, 0], 3)
+            recalled = np.split(p["recurrent"][way] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            yield (state := (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2]))
+
+    for text, start, length in zip(reading.texts, reading.starts, reading.lengths, strict=True):
+        words = network._embed(reading, reading.tokens[start : start + length])[0]
+        joint = np.hstack([list(states(words, 0)), list(states(words[::-1], 1))[::-1]])
+        logit = np.average(joint @ p["output"], weights=np.exp(joint @ p["context"]))
+        expected[text] = max(expected[text], 1 / (1 + np.exp(-logit - p["offset"][0])))
+    assert network.scores(texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_quality_ratios_and_scores_equal_a_plain_count(spark, texts):
+    labels = frame(spark, LABELS, [(i, i % 2) for i in texts])
+    model = fit_quality(documents(spark, texts), labels, SMALL_QUALITY)
+    held = np.zeros((len(texts), 1 << 14))
+    for doc_id, text in texts.items():
+        held[doc_id, quality._indicators(14, pa.array([text]))[0]] = 1
+    bad, good = held[::2].sum(axis=0), held[1::2].sum(axis=0)
+    unseen = 2 / (held.sum() + 2)
+    ratios = np.log((good / (good.sum() + 1) + unseen) / (bad / (bad.sum() + 1) + unseen))
+    assert model.ratios == pytest.approx(ratios, abs=1e-5)
+    scaled = held * ratios
+    margins = scaled @ model.weights / np.linalg.norm(scaled, axis=1) + model.bias
+    expected = 1 / (1 + np.exp(-3 * margins))
+    assert model.scores(pa.array(texts.values())) == pytest.approx(expected, abs=1e-5)
+
+
+def test_coordinate_descent_reaches_the_least_loss_on_a_grid_of_all_models():
+    draw = np.random.default_rng(0)
+    x = draw.normal(size=(30, 2)).astype(np.float32)
+    signs = np.sign(x @ [1, -2] + draw.normal(size=30))
+
+    def loss(models):
+        margins = signs * (models[:, :2] @ x.T + models[:, 2:])
+        return (models**2).sum(axis=1) / 2 + (1 - margins).clip(0).sum(axis=1)
+
+    fitted = np.append(*fit_hinge([(np.arange(2), row) for row in x], signs, width=2, cost=1))
+    every = np.mgrid[-3:3:61j, -3:3:61j, -3:3:61j].reshape(3, -1).T
+    assert loss(fitted[None])[0] <= 1.01 * loss(every).min()
+
+
 def test_windows_overlap_and_reach_the_last_word():
     reading = Reading.of(pa.array(["a, b!", None, "w " * 11]), window=4, stride=3)
     found = list(zip(reading.texts, reading.starts, reading.lengths, strict=True))
@@ -153,4 +203,5 @@ def test_the_jobs_are_accurate_on_held_out_documents(spark, medium, job, label):
     # Some junk is labelled toxic although none of its offensive words is left to tell.
     telling = scored.where("quality = 1" if label == "toxic" else "true")
     assert roc_auc(*zip(*rows(telling, label, "score"), strict=True)) > 0.99
+    assert roc_auc(*zip(*rows(scored, label, "score"), strict=True)) > 0.95
     assert predicted[actual == 1].mean() > 0.9 and predicted[actual == 0].mean() < 0.02

@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from coverlens.llm import jobs, sql
@@ -68,3 +71,15 @@ def test_the_job_equals_its_sql_and_runs_no_python(spark, small, capsys):
     cleaned.explain()
     assert "Python" not in capsys.readouterr().out
     assert_same_table(cleaned.toArrow(), stated(sql.LINE_DEDUP, small))
+
+
+def test_the_kept_lines_are_those_that_plain_sets_of_sites_keep(spark):
+    draw, sites = random.Random(0), defaultdict(set)
+    pages = [[f"line {draw.randrange(90)}" for _ in range(8)] for _ in range(120)]
+    pages.append(["x" * 1_000_000, *(f"line {no}" for no in range(20_000))])
+    for doc_id, lines in enumerate(pages):
+        for line in lines:
+            sites[line].add(doc_id % 40)
+    docs = frame(spark, SCHEMA, [(i, str(i % 40), "\n".join(own)) for i, own in enumerate(pages)])
+    kept = ["\n".join(line for line in own if len(sites[line]) < 10) for own in pages]
+    assert rows(remove_boilerplate_lines(docs), "doc_id", "text") == list(enumerate(kept))
