@@ -13,6 +13,10 @@ from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch exists several times over on its way to Python and back, all outside the heap.
+SMALL_BATCHES = {BATCH_BYTES: "4m"}
+
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 

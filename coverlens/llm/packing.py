@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 
 from coverlens.llm.byte_pairs import Encoder
 from coverlens.llm.corpus import identified
+from coverlens.llm.memory import BATCH_BYTES, releasing
 from coverlens.llm.ragged import as_binary, bounds_of, owners, slabs
 from coverlens.llm.vocabularies import TEXT_BYTES_AT_ONCE
 from coverlens.operators.joins import lookup
-from coverlens.session import ship_with_tasks
+from coverlens.session import configured, ship_with_tasks
 from coverlens.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -40,17 +41,19 @@ def pack_documents(
 
     A null or empty text is the end id alone, and bytes that are not UTF-8 are read as U+FFFD. Rows
     without a ``doc_id`` are left out, rows that repeat one count as one document, and other
-    columns are ignored. An empty table gives an empty table.
+    columns are ignored. An empty table gives an empty table. A very long text is encoded whole.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The length of a full sequence must be a power of two.")
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    pieces = materialize(
+    cut = (
         identified(docs)
         .selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
-        .mapInArrow(partial(_cut, tokenizer, max_length, end_id), _PIECE)
+        .mapInArrow(releasing(partial(_cut, tokenizer, max_length, end_id)), _PIECE)
         .selectExpr("*", "spark_partition_id() AS task")
     )
+    with configured(docs.sparkSession, {BATCH_BYTES: str(TEXT_BYTES_AT_ONCE // 2)}):
+        pieces = materialize(cut)
     lots = materialize(pieces.groupBy("bucket", "task").count())
     return lookup(pieces, _first_ids(lots), ["bucket", "task"], key_counts=lots).selectExpr(
         "first_id + place AS sequence_id",

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from coverlens.llm.memory import releasing
 from coverlens.llm.ragged import run_starts
 from coverlens.session import ship_with_tasks
 
@@ -101,7 +102,7 @@ class Buckets:
                 yield from work(map(_unpacked, own))
 
         dealt = parcels.repartitionById(self.tasks, "bucket").sortWithinPartitions("bucket")
-        return dealt.mapInArrow(each_bucket, schema)
+        return dealt.mapInArrow(releasing(each_bucket), schema)
 
 
 def _relay(parts: Iterator[Windows]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coverlens.llm.memory import release_memory
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -79,8 +80,11 @@ def by_slabs(
 ) -> Column:
     """Apply ``function`` to the :func:`slabs` of the expression ``text``, and of ``others``."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[slab] for column in columns)) for slab in slabs(columns[0]))
-        return pa.concat_arrays(list(parts))
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if others else (batch,)
+            parts = (function(*(column[slab] for column in columns)) for slab in slabs(columns[0]))
+            yield pa.concat_arrays(list(parts))
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(*map(F.expr, (text, *others)))

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coverlens.llm.memory import SMALL_BATCHES, releasing
 from coverlens.llm.parcels import PARCEL, Buckets, Windows, gathered
 from coverlens.llm.ragged import as_lists, run_starts, slabs
 from coverlens.session import configured, ship_with_tasks, shuffle_partitions
@@ -29,7 +30,7 @@ BUCKETS_PER_TASK = 32
 
 _SPANS = "doc_id bigint, spans array<struct<start: int, end: int>>"
 _SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **SMALL_BATCHES,
     # What a task settles itself depends on the order of its rows. Should that differ when it is run
     # again, Spark notices, and repeats the next stage as a whole instead of mixing the two runs.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
@@ -53,7 +54,7 @@ def repeated_spans(
     needed = size // TEXT_BYTES_PER_BUCKET + 1
     tasks = max(ceil(needed / BUCKETS_PER_TASK), shuffle_partitions(spark))
     buckets = Buckets(ceil(needed / tasks) * tasks, tasks)
-    sent = texts.mapInArrow(partial(_send, windows_of, buckets, keep_first), PARCEL)
+    sent = texts.mapInArrow(releasing(partial(_send, windows_of, buckets, keep_first)), PARCEL)
     repeated = buckets.apply(sent, partial(_count, buckets, keep_first), PARCEL)
     with configured(spark, _SETTINGS):
         return scratch.table(buckets.apply(repeated, partial(_merge, width), _SPANS))
