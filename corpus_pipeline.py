@@ -14,15 +14,24 @@ from coverlens.llm.corpus import read
 from coverlens.llm.jaccard import drop_near_duplicates
 from coverlens.llm.jobs import BYTE_PAIR_FILE, TOXICITY_HOLDOUT
 from coverlens.llm.lines import Boilerplate, remove_boilerplate_lines
+from coverlens.llm.memory import SMALL_BATCHES
 from coverlens.llm.packing import pack_documents
 from coverlens.llm.substrings import remove_repeated_passages
 from coverlens.llm.toxicity import fit_toxicity
 from coverlens.llm.vocabularies import vocabulary_file
+from coverlens.session import configured
 from coverlens.workspace import Scratch, transient_tables
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's rows are computed when its caller stores them, so the setting must outlast it."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the folder's labels finds toxic."""
+    _use_small_batches(spark)
     labels = TOXICITY_HOLDOUT.training_labels(read(spark, sf_dir, "labels"), "toxic")
     return fit_toxicity(read(spark, sf_dir, "documents"), labels).drop_toxic(docs)
 
@@ -37,11 +46,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each repeated passage down to one copy, and drop the documents that this empties."""
+    _use_small_batches(spark)
     return remove_repeated_passages(docs, keep_first=True, report=False)
 
 
@@ -63,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     *cleaning, (_, pack) = STAGES
     docs = read(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, configured(spark, SMALL_BATCHES):
         for _, stage in cleaning:
             with transient_tables(spark):
                 docs = scratch.table(stage(spark, docs, sf_dir))
