@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 from math import ceil
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 
@@ -13,7 +13,7 @@ from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-GROVE_TREES = 100
+GROVE_TREES = 50
 
 # The seeds of a forest's groves lie so far apart that forests of nearby seeds share none.
 _SEED_STEP = 1_000_003
@@ -35,6 +35,9 @@ class ForestSetting:
     min_split_rows: int = 2
     seed: int = 1
 
+    # On so many series of ten years, 500 unlimited trees take about 250 MB.
+    SERIES_PER_POOL: ClassVar[int] = 64
+
     def __post_init__(self) -> None:
         if min(self.trees, self.min_leaf_rows, self.min_split_rows - 1) < 1:
             raise ValueError("A forest needs a tree, a row per leaf and two rows per split.")
@@ -79,6 +82,9 @@ class BoostedSetting:
     row_share: float = 0.8
     seed: int = 1
 
+    # These trees do not grow with their rows, so only the time of a task limits the pool.
+    SERIES_PER_POOL: ClassVar[int] = 256
+
     def __post_init__(self) -> None:
         if self.trees < 1 or not 0 < self.row_share <= 1:
             raise ValueError("Boosting needs a tree, and a share of the rows above 0 and up to 1.")

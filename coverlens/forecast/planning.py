@@ -12,7 +12,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from coverlens.forecast.series import SEASON, SERIES_PER_POOL, ForecastSetup
+from coverlens.forecast.series import SEASON, ForecastSetup
 from coverlens.functions.dates import calendar_months
 from coverlens.functions.sql import exprs, literal, over, quoted
 from coverlens.operators.reshape import append_rows
@@ -37,7 +37,7 @@ class PlanSetup:
     lag_count: int = 12
     horizon: int = SEASON
     min_train_months: int = 36
-    series_per_pool: int = SERIES_PER_POOL
+    series_per_pool: int | None = None
 
     def __post_init__(self) -> None:
         if self.backtest_years < 1:

@@ -42,12 +42,19 @@ class Pools:
     order of their keys, such as the zones of one product, share a pool.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], setup: ForecastSetup, folds: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        setup: ForecastSetup,
+        folds: int = 0,
+        usual_size: int = ForestSetting.SERIES_PER_POOL,
+    ):
         self.keys, self.setup = keys, setup
         self._fits = folds + 1
         stored = materialize(rows if folds else rows.selectExpr("*", f"{REFIT} AS fold"))
         series, total = number_rows(stored.select(*keys).distinct(), keys, "series", start=0)
-        self.count = ceil(total / setup.series_per_pool)
+        self.count = ceil(total / (setup.series_per_pool or usual_size))
         scaled = self._with_future(scales.with_scales(stored, [*keys, "fold"]))
         self.rows = materialize(
             lookup(scaled, series, keys, match_nulls=True).selectExpr(

@@ -12,7 +12,6 @@ from coverlens.session import shuffle_partitions
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
 
 SEASON = 12
-SERIES_PER_POOL = 24
 FEATURE_SETS = ("calendar", "lags", "both")
 CALENDAR_PARTS = {
     "quarter_no": "quarter(premium_month)",
@@ -27,7 +26,8 @@ class ForecastSetup:
 
     Months before ``split_year`` train, those from then until ``cut_off`` test, and ``horizon``
     more are forecast. ``features`` is 'calendar', 'lags' or 'both'; the time index is always one.
-    At most ``series_per_pool`` series share a tree model; with 1, each has its own.
+    At most ``series_per_pool`` series share a tree model, by default as many as suit its kind.
+    Larger pools forecast better, and need more memory and time in one task.
     """
 
     lag_count: int = 12
@@ -36,12 +36,13 @@ class ForecastSetup:
     features: str = "both"
     cut_off: date = SERIES_CUT_OFF
     min_train_months: int = 36
-    series_per_pool: int = SERIES_PER_POOL
+    series_per_pool: int | None = None
 
     def __post_init__(self) -> None:
         if self.features not in FEATURE_SETS:
             raise ValueError(f"Unknown features {self.features!r}; choose one of {FEATURE_SETS}.")
-        if min(self.lag_count, self.horizon, self.series_per_pool) < 1:
+        sizes = self.lag_count, self.horizon, self.series_per_pool
+        if any(size is not None and size < 1 for size in sizes):
             raise ValueError("The lag count, the pool size and the horizon must be at least 1.")
 
     @property

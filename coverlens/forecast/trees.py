@@ -29,7 +29,8 @@ def tree_forecast(
     monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup, setting: Setting
 ) -> TreeForecast:
     """Forecast every unbroken series with trees of one setting, on all features."""
-    pools, features = Pools(model_rows(monthly, keys, setup), keys, setup), setup.feature_names
+    rows, features = model_rows(monthly, keys, setup), setup.feature_names
+    pools = Pools(rows, keys, setup, usual_size=setting.SERIES_PER_POOL)
     return TreeForecast(pools.forecast(setting, features), setting, features)
 
 
