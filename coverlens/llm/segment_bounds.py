@@ -29,7 +29,7 @@ _REFINEMENT, _FINEST = 4, 2
 _SLACK = 1e-9
 # Doubles add whole numbers exactly up to the first size, and can square those up to the second.
 _EXACT, _SQUARABLE = 2.0**52, 1e100
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def top_inner_products(
@@ -97,32 +97,37 @@ def survivors(
             some = slice(start, start + step)
             queries = _Whole(Vectors(ids[some], matrix[some]), scale)
             places, alive = _unrefuted(k, queries, index)
-            products = queries.matrix @ index.matrix[places].T
+            products = queries.matrix @ _rows(index.matrix, places).T
             for row, own in enumerate(alive):
                 scores = _exact(products[row, own], queries, row, index, places[own])
                 yield Scored(queries.ids[row], places[own], scores)
 
 
 def _unrefuted(k: int, queries: _Whole, index: _Whole) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates that some query still needs, and for each query which of them."""
+    """The places of the candidates still in play, and for each query which of them it needs."""
     places, alive = np.arange(len(index.ids)), queries.ids[:, None] != index.ids
     to_reach, rows = np.full(len(alive), -np.inf), np.arange(len(alive))[:, None]
     for asking, offered in zip(queries.levels, index.levels, strict=True):
         if len(places) <= 4 * k:
             break
         slack = np.outer(_SLACK * queries.lengths, index.lengths[places])
-        bounds = np.where(alive, asking @ offered[places].T + slack, -np.inf)
+        bounds = np.where(alive, asking @ _rows(offered, places).T + slack, -np.inf)
         # Any k real scores show what the best k reach; those with the highest bounds show most.
         promising = np.argpartition(bounds, -4 * k, axis=1)[:, -4 * k :]
         real = np.einsum("qd,qpd->qp", queries.matrix, index.matrix[places[promising]])
         sure = np.where(alive[rows, promising], real - slack[rows, promising], -np.inf)
         to_reach = np.maximum(to_reach, np.sort(sure, axis=1)[:, -k])
         alive &= bounds >= to_reach[:, None]
-        if not (needed := alive.any(axis=0)).all():
+        # Setting candidates aside takes a copy of the others, which pays only if few are left.
+        if (needed := alive.any(axis=0)).mean() < 0.5:
             places, alive = places[needed], alive[:, needed]
     return places, alive
 
 
+def _rows(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return matrix if len(places) == len(matrix) else matrix[places]
+
+
 def _exact(
     products: np.ndarray, queries: _Whole, row: int, index: _Whole, places: np.ndarray
 ) -> np.ndarray:

@@ -35,7 +35,7 @@ _SCORE_TYPES = {"double": ("double", pa.float64()), "bigint": ("decimal(38,0)",
 class Tiling:
     """About how many candidates and queries a task holds at a time."""
 
-    shard_rows: int = 65_536
+    shard_rows: int = 16_384
     block_rows: int = 4_096
 
 
@@ -81,23 +81,21 @@ def best_per_query(
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    shards = max(ceil(candidates.count() / tiling.shard_rows), 1)
-    # While there are fewer shards than cores, several tasks share the queries of one.
-    lanes = ceil(queries.sparkSession.sparkContext.defaultParallelism / shards)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    shards = max(ceil(candidates.count() / tiling.shard_rows), cores)
 
-    def dealt(vectors: DataFrame, copies: int, task: str, asks: bool) -> DataFrame:
-        return vectors.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy").selectExpr(
-            f"int({task}) AS task", "size(vector) AS width", f"{asks} AS asks", "vec_id", "vector"
+    def dealt(vectors: DataFrame, task: str, asks: bool) -> DataFrame:
+        return vectors.selectExpr(
+            f"{task} AS task", "size(vector) AS width", f"{asks} AS asks", "vec_id", "vector"
         )
 
-    shard, lane = (f"pmod(xxhash64(vec_id), {parts})" for parts in (shards, lanes))
     wide, arrow_type = _SCORE_TYPES[kind]
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     too_large = f"raise_error('A score of query ' || query_id || ' does not fit a {kind}.')"
     return (
-        dealt(candidates, lanes, f"{shard} * {lanes} + copy", asks=False)
-        .union(dealt(queries, shards, f"copy * {lanes} + {lane}", asks=True))
-        .repartitionById(shards * lanes, "task")
+        dealt(candidates, f"int(pmod(xxhash64(vec_id), {shards}))", asks=False)
+        .union(dealt(queries, f"explode(sequence(0, {shards - 1}))", asks=True))
+        .repartitionById(shards, "task")
         .sortWithinPartitions("task", "width", "asks")
         .mapInArrow(
             partial(_answer, search, k, tiling.block_rows, arrow_type),
