@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlens.session import configured
+from coverlens.session import configured, shuffle_partitions
+
+STORED_BYTES_PER_BUCKET = 128 << 20
 
 _SETUP = threading.Lock()
 _RUN = uuid.uuid4().hex[:8]
@@ -86,6 +89,14 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucket_count(stored: DataFrame) -> int:
+    """How many buckets suit a table that is read from files, and what is derived from it."""
+    spark = stored.sparkSession
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(ceil(size / STORED_BYTES_PER_BUCKET), shuffle_partitions(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 class Scratch:
     """Large intermediate tables that last only as long as a ``with`` block.
 
@@ -96,11 +107,14 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = scratch_path(spark, "scratch")
+        self._catalogued: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        for name in self._catalogued:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
         _remove(self._spark, self._folder)
 
     def path(self) -> str:
@@ -112,6 +126,18 @@ class Scratch:
         with configured(self._spark, _RELEASE_SHUFFLES):
             return _stored(df, self.path())
 
+    def bucketed(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """As :meth:`table`, but so that joins and aggregates on ``key`` need not move the rows.
+
+        Each task writes a file per bucket that it has rows of. So ``df`` should be partitioned by
+        ``key`` into as many parts, or stem from a table that is bucketed alike.
+        """
+        name = f"coverlens_scratch_{uuid.uuid4().hex}"
+        self._catalogued.append(name)
+        with configured(self._spark, _RELEASE_SHUFFLES):
+            df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=self.path())
+        return self._spark.table(name)
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint that keeps its partitions and row order.

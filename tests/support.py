@@ -1,9 +1,12 @@
 """Helpers that the tests share."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -111,3 +114,11 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     positive = np.asarray(labels) == 1
     ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle in the plan of ``df`` moves."""
+    with redirect_stdout(StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
