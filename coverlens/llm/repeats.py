@@ -37,7 +37,7 @@ _SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
-WindowsOf = Callable[[np.ndarray, pa.Array], Windows]
+WindowsOf = Callable[[np.ndarray, pa.Array], Iterator[Windows]]
 
 
 def repeated_spans(
@@ -75,9 +75,10 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """Hash the windows of a partition, settling at once those that it repeats itself."""
     hashed = (
-        windows_of(batch["doc_id"][slab].to_numpy(), batch["text"][slab])
+        windows
         for batch in batches
         for slab in slabs(batch["text"])
+        for windows in windows_of(batch["doc_id"][slab].to_numpy(), batch["text"][slab])
     )
     for windows in gathered(hashed):
         for part in _fold(windows, keep_first):

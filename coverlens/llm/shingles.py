@@ -1,5 +1,6 @@
 """The sets of word shingles by which documents are compared."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -14,7 +15,7 @@ from coverlens.llm.corpus import with_findings
 from coverlens.llm.parcels import Windows
 from coverlens.llm.ragged import as_lists, bounds_of, by_slabs, owners, ranges, run_starts
 from coverlens.llm.repeats import as_routes, covered, repeated_spans
-from coverlens.llm.words import LOWER_CASE, Words, rolling_hashes
+from coverlens.llm.words import LOWER_CASE, Piece, overlapping_pieces, rolling_hashes
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch
 
@@ -52,22 +53,32 @@ def shingle_sets(texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFr
 
 def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ascending, distinct shingle hashes of each text, and their bounds."""
-    words = Words.of(texts, LOWER_CASE)
-    widths = np.minimum(words.counts, width)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-    hashes = rolling_hashes(words.hashes(), starts, starts + np.repeat(widths, counts))
+    parts = [_of_piece(width, piece) for piece in overlapping_pieces(texts, width, LOWER_CASE)]
+    if len(parts) == 1:
+        return parts[0]
+    hashes = np.concatenate([own for own, _ in parts])
+    hashes.sort()
+    hashes = hashes[run_starts(hashes)]
+    return hashes, np.array([0, len(hashes)])
+
+
+def _of_piece(width: int, piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+    words = np.diff(piece.bounds)
+    widths = np.minimum(words, width)
+    counts = np.where(widths > 0, words - widths + 1, 0)
+    starts, bounds = ranges(piece.bounds[:-1], counts), bounds_of(counts)
+    hashes = rolling_hashes(piece.hashes, starts, starts + np.repeat(widths, counts))
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
     distinct = run_starts(hashes) | run_starts(owners(counts))
     return hashes[distinct], bounds_of(distinct)[bounds]
 
 
-def _as_windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:
+def _as_windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[Windows]:
     hashes, bounds = _shingles(width, texts)
     sizes = np.diff(bounds)
     places = ranges(0, sizes).astype(np.int32)
-    return Windows(hashes, as_routes(hashes), np.repeat(doc_ids, sizes), places)
+    yield Windows(hashes, as_routes(hashes), np.repeat(doc_ids, sizes), places)
 
 
 def _describe(rule: Similarity, texts: pa.Array, shared: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """Removing passages that occur more than once in a corpus."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +11,7 @@ from coverlens.llm.corpus import identified, remaining, rewritten, with_findings
 from coverlens.llm.parcels import Windows
 from coverlens.llm.ragged import as_binary, bounds_of, by_slabs, from_binary, owners, ranges
 from coverlens.llm.repeats import as_routes, covered, repeated_spans
-from coverlens.llm.words import Words, mixed, rolling_hashes
+from coverlens.llm.words import Words, mixed, overlapping_pieces, rolling_hashes
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch, materialize
 
@@ -43,7 +44,7 @@ def remove_repeated_passages(
 
     Null and empty texts stay as they are, with no words. Rows without a ``doc_id`` are left out,
     and rows that repeat one count as one document. An empty table gives an empty table. A very long
-    text is searched whole, in memory that grows with its words.
+    text is searched whole, in overlapping pieces.
     """
     docs = identified(docs)
     marked = with_findings(docs, _passages(docs, width, keep_first))
@@ -65,16 +66,16 @@ def _passages(docs: DataFrame, width: int, keep_first: bool = False) -> DataFram
         return materialize(spans)
 
 
-def _windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Windows:
-    words = Words.of(texts)
-    counts = np.maximum(words.counts - width + 1, 0)
-    starts, symbols = ranges(words.bounds[:-1], counts), words.hashes()
-    return Windows(
-        keys=rolling_hashes(symbols, starts, starts + width),
-        routes=as_routes(rolling_hashes(mixed(symbols), starts, starts + width)),
-        doc_ids=np.repeat(doc_ids, counts),
-        places=ranges(0, counts).astype(np.int32),
-    )
+def _windows(width: int, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[Windows]:
+    for symbols, bounds, first in overlapping_pieces(texts, width):
+        counts = np.maximum(np.diff(bounds) - width + 1, 0)
+        starts = ranges(bounds[:-1], counts)
+        yield Windows(
+            keys=rolling_hashes(symbols, starts, starts + width),
+            routes=as_routes(rolling_hashes(mixed(symbols), starts, starts + width)),
+            doc_ids=np.repeat(doc_ids, counts),
+            places=ranges(first, counts).astype(np.int32),
+        )
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -86,7 +87,9 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     starts = np.append(words.starts, len(words.data))
     begin, end = starts[first] - text - 1, np.minimum(starts[after] - text - 1, bounds[text + 1])
     lost_bytes = np.bincount(text, end - begin, len(texts)).astype(np.int64)
-    kept = as_binary(np.delete(data, ranges(begin, end - begin)), bounds - bounds_of(lost_bytes))
+    stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    kept = as_binary(data[stays], bounds - bounds_of(lost_bytes))
     present = pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False))
     return pa.StructArray.from_arrays(
         [kept.take(present).view(pa.string()), words.counts], ["text", "n_words"]

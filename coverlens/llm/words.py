@@ -1,12 +1,14 @@
 """Finding and hashing the words of many texts at once, straight from their UTF-8 bytes."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from coverlens.llm.ragged import bounds_of, from_binary, owners, ranges
+from coverlens.llm.ragged import SLAB_BYTES, as_binary, bounds_of, from_binary, owners, ranges
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -17,6 +19,8 @@ SPACE = 0x20
 AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWER_CASE = AS_WRITTEN.lower()
 
+_END_OF_WORD = re.compile(rb"\s|\Z")
+
 # The odd constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GOLDEN, _MIX_1, _MIX_2 = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -86,3 +90,35 @@ class Words:
         placed = mixed(rest + skipped.view(np.uint64) * _GOLDEN)
         sums[long] += np.add.reduceat(placed, bounds_of(further)[:-1])
         return mixed(sums + self.lengths.view(np.uint64))
+
+
+class Piece(NamedTuple):
+    """Word hashes and their bounds by text, beginning with each text's word number ``first``."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    first: int = 0
+
+
+def overlapping_pieces(
+    texts: pa.Array, width: int, alphabet: bytes = AS_WRITTEN, size: int = SLAB_BYTES
+) -> Iterator[Piece]:
+    """Hash the words of a slab so that each window of ``width`` words lies in exactly one piece.
+
+    Several texts are one piece. A single text is read about ``size`` bytes at a time, so the
+    temporary arrays do not grow with it. If it has no whole window, it too is one piece.
+    """
+    if len(texts) != 1:
+        words = Words.of(texts, alphabet)
+        yield Piece(words.hashes(), words.bounds)
+        return
+    data, hashes, first, start = from_binary(texts)[0], np.zeros(0, np.uint64), 0, 0
+    while start < len(data):
+        end = _END_OF_WORD.search(data, start + size).end()
+        part = as_binary(data[start:end], np.array([0, end - start]))
+        hashes, start = np.append(hashes, Words.of(part, alphabet).hashes()), end
+        if (windows := len(hashes) - width + 1) > 0:
+            yield Piece(hashes, np.array([0, len(hashes)]), first)
+            hashes, first = hashes[windows:], first + windows
+    if not first:
+        yield Piece(hashes, np.array([0, len(hashes)]))
