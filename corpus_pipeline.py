@@ -20,7 +20,7 @@ from coverlens.llm.substrings import remove_repeated_passages
 from coverlens.llm.toxicity import fit_toxicity
 from coverlens.llm.vocabularies import vocabulary_file
 from coverlens.session import configured
-from coverlens.workspace import Scratch, transient_tables
+from coverlens.workspace import Scratch, bucket_count, transient_tables
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -71,12 +71,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    *cleaning, (_, pack) = STAGES
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The texts are shuffled once, into buckets by ``doc_id``. Later stages send their findings to
+    those buckets and edit the texts where they lie.
+    """
+    (_, screen), *cleaning, (_, pack) = STAGES
     docs = read(spark, sf_dir, "documents")
+    buckets = bucket_count(docs)
     with Scratch(spark) as scratch, configured(spark, SMALL_BATCHES):
+        with transient_tables(spark):
+            dealt = screen(spark, docs, sf_dir).repartition(buckets, "doc_id")
+            docs = scratch.bucketed(dealt, "doc_id", buckets)
         for _, stage in cleaning:
             with transient_tables(spark):
-                docs = scratch.table(stage(spark, docs, sf_dir))
+                docs = scratch.bucketed(stage(spark, docs, sf_dir), "doc_id", buckets)
         # Packing stores its sequences itself, so they outlive the tables between the stages.
         return pack(spark, docs, sf_dir)

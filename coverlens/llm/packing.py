@@ -54,6 +54,7 @@ def pack_documents(
     )
     with configured(docs.sparkSession, {BATCH_BYTES: str(TEXT_BYTES_AT_ONCE // 2)}):
         pieces = materialize(cut)
+    tokenizer.destroy()
     lots = materialize(pieces.groupBy("bucket", "task").count())
     return lookup(pieces, _first_ids(lots), ["bucket", "task"], key_counts=lots).selectExpr(
         "first_id + place AS sequence_id",

@@ -7,12 +7,13 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from coverlens import workspace
 from coverlens.llm.corpus import SCHEMAS
 from coverlens.llm.jobs import BYTE_PAIR_FILE
 from coverlens.llm.vocabularies import vocabulary_file
-from coverlens.workspace import materialize, shared_folder
+from coverlens.workspace import Scratch, materialize, shared_folder
 from tests.llm.support import prose, with_clashing_columns, write_corpus
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_columns
 
 
 def text(seed, words=60):
@@ -57,6 +58,24 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     assert left and all("bucket" in pq.read_schema(file).names for file in left)
 
 
+def test_the_texts_are_shuffled_once(spark, source, monkeypatch):
+    moves_text, files, store, store_in_buckets = [], [], workspace._stored, Scratch.bucketed
+
+    def watched(df):
+        moves_text.append(bool({"text", "doc"} & shuffled_columns(df)))
+        return df
+
+    def bucketed(scratch, df, *layout):
+        table = store_in_buckets(scratch, watched(df), *layout)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(workspace, "_stored", lambda df, path: store(watched(df), path))
+    monkeypatch.setattr(Scratch, "bucketed", bucketed)
+    corpus_pipeline.run(spark, source)
+    assert sum(moves_text) == 1 and files == [8] * 4
+
+
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, source):
     odd = [{"doc_id": 1}, {"text": "w1"}, *[{"doc_id": 2, "text": "w1 w2"}] * 2]
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], odd))
