@@ -22,8 +22,7 @@ from coverlens.operators.scaling import Scaler
 from coverlens.operators.splitting import IS_TRAIN
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.operators.trees import NodeTable
-from coverlens.sources.releases import Releases
-from coverlens.sources.storage import Folder
+from coverlens.sources.storage import Folder, Releases
 from coverlens.workspace import materialize
 
 

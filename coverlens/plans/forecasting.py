@@ -35,8 +35,8 @@ from coverlens.sales.monthly import SERIES, premium_series
 from coverlens.sales.overview import ZONE_SERIES
 from coverlens.session import in_parallel
 from coverlens.settings import SERIES_CUT_OFF, SPLIT_YEAR
-from coverlens.sources.releases import NamedTables, Releases
-from coverlens.sources.storage import Folder, output_folder, publish_table
+from coverlens.sources.releases import NamedTables
+from coverlens.sources.storage import Folder, Releases, output_folder, publish_table
 from coverlens.sources.tables import RawTables
 from coverlens.workspace import materialize
 

@@ -3,8 +3,11 @@
 Everything is written aside and then renamed into place, so a published folder holds just the
 current files and any reader can use it. Nothing is overwritten or deleted: what a rerun replaces
 is kept in ``_history`` beside the folder, for as long as the owner of that likes.
-Each table expects one writer at a time and a file system that renames folders atomically.
-Where that is not given, or readers must not see a gap, :mod:`coverlens.sources.releases` serves.
+
+Flat object stores cannot rename a folder in one step. There each version stays where it was written
+and one empty file points to it, which also leaves readers no gap between two versions. The session
+setting ``PUBLISH_BY`` chooses either way on any file system, and :meth:`Folder.current` finds the
+result of both. Each table expects one writer at a time.
 """
 
 import json
@@ -20,6 +23,11 @@ from pyspark.sql.types import StructType
 from coverlens.workspace import scratch_path
 
 VERSION = "version"
+PUBLISH_BY = "spark.coverlens.publishBy"
+
+# The URI schemes of stores that rename a folder by copying its files one by one.
+_FLAT_STORES = frozenset("gs oss s3 s3a s3n wasb wasbs".split())
+_COMMITS = "commits"
 _PUBLISHED = "_PUBLISHED"
 _A_CENTURY = "36500d"
 
@@ -84,7 +92,31 @@ class Folder:
         return self.adopt(name, staged)
 
     def publish(self, fill: Callable[[Self], object]) -> Self:
-        """Replace what was published here, as a whole; ``fill`` writes the new content."""
+        """Replace what was published here, as a whole, and return where the new version lies.
+
+        ``fill`` writes its content. A folder that has pointers keeps them in any session.
+        """
+        if self._has_pointers():
+            return Releases(self).commit(fill)
+        if not self._wants_pointers():
+            return self._rename_into_place(fill)
+        if self.exists():
+            raise FileExistsError(f"{self.path} was not published by pointer; name a new folder.")
+        # This claims the folder, so that a rerun accepts what a stopped first run left in it.
+        (self / _COMMITS / _PUBLISHED).touch()
+        return Releases(self).commit(fill)
+
+    def _has_pointers(self) -> bool:
+        return not self.is_file() and (self / _COMMITS / _PUBLISHED).exists()
+
+    def _wants_pointers(self) -> bool:
+        is_flat = self._file_system.getUri().getScheme() in _FLAT_STORES
+        way = self.spark.conf.get(PUBLISH_BY, "pointer" if is_flat else "rename")
+        if way not in ("pointer", "rename"):
+            raise ValueError(f"{PUBLISH_BY} must be 'pointer' or 'rename', not {way!r}.")
+        return way == "pointer"
+
+    def _rename_into_place(self, fill: Callable[[Self], object]) -> Self:
         if self.exists() and not self._is_marked():
             raise FileExistsError(f"{self.path} is not a published result, so it is not replaced.")
         staged = self._parent.staging()
@@ -103,10 +135,14 @@ class Folder:
 
     def is_published(self) -> bool:
         """Whether a complete version can be read."""
+        if self._has_pointers():
+            return bool(Releases(self).versions())
         return self._is_marked() or bool(self.history.numbers(VERSION))
 
     def current(self) -> Self:
-        """The location itself or, if a job stopped while replacing it, its last version."""
+        """Where the latest whole version lies, also if a job stopped while replacing it."""
+        if self._has_pointers():
+            return Releases(self).current()
         if self.exists():
             return self
         if versions := self.history.numbers(VERSION):
@@ -149,6 +185,30 @@ class Folder:
             stream.close()
 
 
+@dataclass(frozen=True)
+class Releases:
+    """The committed versions of whatever is kept in a folder."""
+
+    folder: Folder
+
+    def versions(self) -> list[Folder]:
+        """The locations of all committed versions, the oldest first."""
+        return [self.folder / name.partition("-")[2] for name in (self.folder / _COMMITS).names()]
+
+    def current(self) -> Folder:
+        """The location of the latest version."""
+        if versions := self.versions():
+            return versions[-1]
+        raise FileNotFoundError(f"Nothing has been committed in {self.folder.path}.")
+
+    def commit(self, fill: Callable[[Folder], object]) -> Folder:
+        """Add a version, whole or not at all; ``fill`` writes its content."""
+        name = f"v{uuid.uuid4().hex[:16]}"
+        fill(self.folder / name)
+        (self.folder / _COMMITS / f"{len(self.versions()) + 1:010d}-{name}").touch()
+        return self.folder / name
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     return Folder(spark, output_dir or scratch_path(spark, "output"))
@@ -156,8 +216,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 def publish_table(df: DataFrame, folder: Folder) -> DataFrame:
     """Publish ``df`` as a Parquet table and return the stored rows."""
-    folder.publish(lambda staged: df.write.parquet(staged.path))
-    return folder.spark.read.schema(df.schema).parquet(folder.path)
+    version = folder.publish(lambda staged: df.write.parquet(staged.path))
+    return folder.spark.read.schema(df.schema).parquet(version.path)
 
 
 def read_table(folder: Folder) -> DataFrame:

@@ -9,7 +9,7 @@ from coverlens.marts import activity, exports, policies, products, pseudonyms
 from coverlens.marts.regions import with_contract_regions, with_sales_region
 from coverlens.plans import marts
 from coverlens.sources.csv_files import LATIN1_CSV
-from coverlens.sources.releases import Releases
+from coverlens.sources.storage import Releases
 from coverlens.sources.tables import RawTables
 from tests.support import day, frame, raw, rows, write_source
 

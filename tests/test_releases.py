@@ -6,8 +6,8 @@ import pytest
 
 from coverlens import cli
 from coverlens.sources.csv_files import SEMICOLON_CSV
-from coverlens.sources.releases import NamedTables, Releases
-from coverlens.sources.storage import Folder
+from coverlens.sources.releases import NamedTables
+from coverlens.sources.storage import Folder, Releases
 from tests.support import frame, rows
 
 BOTH = "SELECT version, count(*) FROM (TABLE heads UNION ALL TABLE tails) GROUP BY version"
