@@ -102,11 +102,13 @@ def _in_order(turns: DataFrame, scratch: Scratch) -> Numbered:
         "turn",
         *(f"coalesce(string({name}), '') AS {name}" for name in ("role", "text")),
     )
-    is_tied = turns.groupBy("conv_id", "turn").count().where("count > 1").count() > 0
-    order = ["conv_id", "turn", *(("role", "text") if is_tied else ())]
+    order = ["conv_id", "turn"]
     digest = F.expr("unhex(sha2(concat(octet_length(role), ':', role, text), 256)) AS digest")
     words = by_slabs(lambda texts: pa.array(Words.of(texts).counts), "bigint", "text")
     digests = scratch.table(turns.select(*order, digest, words.alias("words")))
+    if digests.groupBy(*order).count().where("count > 1").count():
+        order += ["role", "text"]
+        digests = scratch.table(turns.select(*order, digest, words.alias("words")))
     placed, total = number_rows(digests, order, "position", store=scratch.table)
     return Numbered(placed.select("conv_id", "position", "digest", "words"), total)
 
