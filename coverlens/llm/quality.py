@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame
 
 from coverlens.llm.corpus import identified
 from coverlens.llm.ragged import (
+    SLAB_BYTES,
     as_lists,
     bounds_of,
     by_slabs,
+    from_binary,
     from_lists,
     owners,
     run_starts,
     slabs,
 )
 from coverlens.llm.supervision import labelled_sample, labelled_texts, usable_labels
-from coverlens.llm.words import Words, mixed
+from coverlens.llm.words import Words, mixed, stretches
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch
 
@@ -74,7 +76,8 @@ class QualityModel:
         """Add ``score``, from 0 to 1 and higher for label 1, replacing a column of that name.
 
         Only ``text`` is read, all of it, and a null text is scored as an empty one. Every row is
-        scored on its own, repeated or not, and nothing is shuffled.
+        scored on its own, repeated or not, and nothing is shuffled. A very long text is read a
+        stretch at a time.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 
@@ -192,24 +195,52 @@ def _indicator_lists(bits: int, texts: pa.Array) -> pa.Array:
     return as_lists(features, bounds_of(np.bincount(text)))
 
 
-def _indicators(bits: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _indicators(
+    bits: int, texts: pa.Array, size: int = SLAB_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and the text that each belongs to.
 
     One feature is the order of magnitude of the word count, so even an empty text has one.
     """
-    words = Words.of(texts)
-    hashes, text = words.hashes(), owners(words.counts).astype(np.uint64) << bits
-    sizes = np.log2(words.counts + 1).astype(np.uint64)
-    keys = [np.arange(len(texts), dtype=np.uint64) << bits | mixed(~sizes) >> (64 - bits)]
+    if len(texts) == 1:
+        grams, counts = _grams_by_stretches(bits, from_binary(texts)[0], size)
+    else:
+        words = Words.of(texts)
+        grams, counts = _grams(bits, words), words.counts
+    magnitudes = mixed(~np.log2(counts + 1).astype(np.uint64)) >> (64 - bits)
+    keys = np.append(grams, np.arange(len(texts), dtype=np.uint64) << bits | magnitudes)
+    keys.sort()
+    keys = keys[run_starts(keys)].view(np.int64)
+    return (keys & ((1 << bits) - 1)).astype(np.int32), keys >> bits
+
+
+def _grams(bits: int, words: Words, first: int = 0) -> np.ndarray:
+    """The n-grams from the word ``first`` on, each as the number of its text and its feature."""
+    hashes, keys = words.hashes(), []
+    text = owners(words.counts)[first:].astype(np.uint64) << bits
     for symbols, order in (hashes, _WORD_ORDER), (_shapes(words, hashes), _SHAPE_ORDER):
-        grams = symbols
+        grams = symbols[first:]
         keys.append(text | grams >> (64 - bits))
         for reach in range(1, order):
-            grams = mixed(3 * grams[:-1] + symbols[reach:])
+            grams = mixed(3 * grams[:-1] + symbols[first + reach :])
             keys.append((text[reach:] | grams >> (64 - bits))[text[reach:] == text[:-reach]])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[run_starts(keys)].view(np.int64)
-    return (keys & ((1 << bits) - 1)).astype(np.int32), keys >> bits
+    return np.concatenate(keys)
+
+
+def _grams_by_stretches(bits: int, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram features of one text, and its word count.
+
+    A stretch begins with the last words before it. The first of these only lends the second its
+    shape, unless it opens the text.
+    """
+    present, carried, count = np.zeros(1 << bits, bool), [], 0
+    for stretch in stretches(text, size):
+        continued = b" ".join([*carried, stretch])
+        words = Words.of(pa.array([continued]))
+        present[_grams(bits, words, first=int(count > len(carried)))] = True
+        count += words.counts[0] - len(carried)
+        carried = continued.rsplit(maxsplit=_SHAPE_ORDER)[-_SHAPE_ORDER:]
+    return np.flatnonzero(present).astype(np.uint64), np.array([count])
 
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:

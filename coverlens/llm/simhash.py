@@ -5,9 +5,10 @@ that differ in few bits. Texts are read once and never shuffled. Documents with
 then count as one, and :mod:`coverlens.llm.bk_trees` links the distinct fingerprints.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from coverlens.functions.sql import exprs
 from coverlens.llm.bk_trees import BITS, TREE_SIZE, links_within
 from coverlens.llm.components import smallest_reachable
 from coverlens.llm.corpus import identified
-from coverlens.llm.ragged import by_slabs
+from coverlens.llm.ragged import SLAB_BYTES, by_slabs
+from coverlens.llm.words import stretches
 from coverlens.operators.joins import lookup
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch, materialize
@@ -50,7 +52,7 @@ def fingerprint(rule: Nearness = Nearness()) -> Column:
 
     Words are separated by ASCII white space, and A to Z are read in lower case. A repeated shingle
     votes each time, and a tied bit is 0. A text shorter than a shingle is one shingle. A null
-    text, or one without words, gets 0. A very long text is read whole and counted in lots.
+    text, or one without words, gets 0. A very long text is read whole, a stretch at a time.
     """
     return by_slabs(partial(_fingerprints, rule), "bigint", "binary(coalesce(string(text), ''))")
 
@@ -85,12 +87,22 @@ def simhash_classes(
         )
 
 
-def _fingerprints(rule: Nearness, texts: pa.Array) -> pa.Array:
+def _shingles(text: bytes, width: int, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """For each stretch of a text, the shingles that end in it."""
+    words, count = [], 0
+    for stretch in stretches(text, size):
+        new = stretch.lower().split()
+        words, count = words[max(len(words) - width + 1, 0) :] + new, count + len(new)
+        yield zip(*(islice(words, by, None) for by in range(width)))
+    if 0 < count < width:
+        yield [words]
+
+
+def _fingerprints(rule: Nearness, texts: pa.Array, size: int = SLAB_BYTES) -> pa.Array:
     leads = np.zeros((len(texts), BITS), np.int64)
     for lead, text in zip(leads, texts, strict=True):
-        words = text.as_py().lower().split()
-        shifted = (islice(words, by, None) for by in range(min(rule.shingle_words, len(words))))
-        hashes = map(xxh64_digest, map(b" ".join, zip(*shifted)), repeat(rule.seed))
+        shingles = chain.from_iterable(_shingles(text.as_py(), rule.shingle_words, size))
+        hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(rule.seed))
         while lot := b"".join(islice(hashes, _VOTES_AT_ONCE)):
             votes = np.unpackbits(np.frombuffer(lot, np.uint8)).reshape(-1, BITS)
             lead += 2 * votes.sum(axis=0, dtype=np.int16) - len(votes)

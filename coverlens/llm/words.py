@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from coverlens.llm.ragged import SLAB_BYTES, as_binary, bounds_of, from_binary, owners, ranges
+from coverlens.llm.ragged import SLAB_BYTES, bounds_of, from_binary, owners, ranges
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,6 +92,15 @@ class Words:
         return mixed(sums + self.lengths.view(np.uint64))
 
 
+def stretches(text: bytes | np.ndarray, size: int = SLAB_BYTES) -> Iterator[bytes]:
+    """Cut the bytes of a text at the first white space after every ``size`` of them."""
+    start = 0
+    while start < len(text):
+        end = _END_OF_WORD.search(text, start + size).end()
+        yield bytes(text[start:end])
+        start = end
+
+
 class Piece(NamedTuple):
     """Word hashes and their bounds by text, beginning with each text's word number ``first``."""
 
@@ -112,11 +121,9 @@ def overlapping_pieces(
         words = Words.of(texts, alphabet)
         yield Piece(words.hashes(), words.bounds)
         return
-    data, hashes, first, start = from_binary(texts)[0], np.zeros(0, np.uint64), 0, 0
-    while start < len(data):
-        end = _END_OF_WORD.search(data, start + size).end()
-        part = as_binary(data[start:end], np.array([0, end - start]))
-        hashes, start = np.append(hashes, Words.of(part, alphabet).hashes()), end
+    hashes, first = np.zeros(0, np.uint64), 0
+    for stretch in stretches(from_binary(texts)[0], size):
+        hashes = np.append(hashes, Words.of(pa.array([stretch]), alphabet).hashes())
         if (windows := len(hashes) - width + 1) > 0:
             yield Piece(hashes, np.array([0, len(hashes)]), first)
             hashes, first = hashes[windows:], first + windows

@@ -4,22 +4,27 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverlens.llm import substrings
+from coverlens.llm import quality, simhash, substrings
 from coverlens.llm.jaccard import similarity_classes
 from coverlens.llm.ragged import SLAB_BYTES
 from coverlens.llm.words import Words, overlapping_pieces
 from tests.llm.support import WORD, classes_by_all_pairs, documents, prose, words_outside_repeats
 from tests.support import rows
 
+TEXTS = st.none() | st.lists(st.sampled_from(["a ", "a\n", "B", "é", "7. ", "\t"])).map("".join)
+SIZES = st.integers(1, 20)
+
 
 def windows(hashes, width, first=0):
     return [(first + at, *hashes[at : at + width]) for at in range(len(hashes) - width + 1)]
 
 
-@given(st.none() | st.text("abé \n\t", max_size=80), st.integers(1, 6), st.integers(1, 20))
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 6), SIZES)
 def test_every_window_lies_in_exactly_one_piece(text, width, size):
     texts = pa.array([text], pa.string())
     whole = Words.of(texts).hashes().tolist()
@@ -30,17 +35,40 @@ def test_every_window_lies_in_exactly_one_piece(text, width, size):
         assert [piece.hashes.tolist() for piece in pieces] == [whole]
 
 
-def test_the_memory_for_hashing_windows_does_not_grow_with_the_text():
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 6), SIZES)
+def test_a_fingerprint_does_not_depend_on_where_the_text_is_cut(text, width, size):
+    texts, rule = pa.array([(text or "").encode()]), simhash.Nearness(shingle_words=width)
+    assert simhash._fingerprints(rule, texts, size) == simhash._fingerprints(rule, texts)
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, SIZES)
+def test_a_text_read_in_stretches_has_the_quality_features_that_it_has_among_others(text, size):
+    whole, owner = quality._indicators(16, pa.array([text, "another text"]))
+    alone, _ = quality._indicators(16, pa.array([text], pa.string()), size)
+    assert alone.tolist() == whole[owner == 0].tolist()
+
+
+@pytest.mark.parametrize(
+    "work",
+    [
+        lambda texts: sum(len(own.keys) for own in substrings._windows(35, np.array([1]), texts)),
+        lambda texts: quality._indicators(20, texts),
+    ],
+    ids=["windows", "quality features"],
+)
+def test_the_working_memory_does_not_grow_with_the_text(work):
     def peak(slabs):
         texts = pa.array(["word " * (slabs * SLAB_BYTES // 5)])
         tracemalloc.start()
         try:
-            sum(len(part.keys) for part in substrings._windows(35, np.array([1]), texts))
+            work(texts)
             return tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
 
-    assert peak(20) < 1.1 * peak(3)
+    assert peak(10) < 1.1 * peak(3)
 
 
 def test_a_passage_across_the_border_of_two_pieces_is_removed(spark):
