@@ -2,8 +2,7 @@
 
 One forest for all series would grow with their number, as an unlimited tree has about as many
 nodes as rows. A pool has a bounded number of series, and the calendar bounds their length. So
-every tree sees all rows of its pool, no model leaves its task, and more series just mean more
-tasks.
+every tree sees all rows of its pool, and more series just mean more tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,6 +31,12 @@ ship_with_tasks(__name__)
 # The fold of the final fit, which takes all training months.
 REFIT = 0
 
+# On so many series of ten years, a grove of unlimited trees takes about 100 MB.
+SERIES_PER_POOL = 256
+
+# A model of more nodes than this is not kept whole in one task.
+NODES_PER_TASK = 3_000_000
+
 type Setting = ForestSetting | BoostedSetting
 
 
@@ -42,26 +47,21 @@ class Pools:
     order of their keys, such as the zones of one product, share a pool.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        setup: ForecastSetup,
-        folds: int = 0,
-        usual_size: int = ForestSetting.SERIES_PER_POOL,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], setup: ForecastSetup, folds: int = 0):
         self.keys, self.setup = keys, setup
         self._fits = folds + 1
         stored = materialize(rows if folds else rows.selectExpr("*", f"{REFIT} AS fold"))
         series, total = number_rows(stored.select(*keys).distinct(), keys, "series", start=0)
-        self.count = ceil(total / (setup.series_per_pool or usual_size))
+        self.count = ceil(total / (setup.series_per_pool or SERIES_PER_POOL))
+        pool = f"series * {self.count} div {max(total, 1)} AS pool"
+        self.members = series.selectExpr(*map(quoted, keys), pool)
         scaled = self._with_future(scales.with_scales(stored, [*keys, "fold"]))
         self.rows = materialize(
             lookup(scaled, series, keys, match_nulls=True).selectExpr(
                 *self._month,
                 "series",
                 "ahead",
-                f"series * {self.count} div {max(total, 1)} AS pool",
+                pool,
                 f"{IS_TRAIN} AS trains",
                 f"{scales.inputs(setup)} AS inputs",
                 f"{scales.standardised('premium')} AS label",
@@ -142,10 +142,32 @@ class Pools:
         totals = dict(gains.groupBy("feature").agg(*exprs(sum_in_any_order("gain"))).collect())
         return [totals.get(feature, 0.0) for feature in features]
 
+    def grown(self, setting: Setting, features: Sequence[str]) -> DataFrame:
+        """The models of all pools, a few trees to a row: their ``roots`` and packed ``nodes``."""
+        parts, used = setting.parts(), self._positions(features)
+
+        def grow(rows: pa.Table, part: int) -> pa.Table:
+            (x, y, trains), pool = _arrays(rows), rows["pool"][0].as_py()
+            fitted = parts[part].fit(x[trains][:, used], y[trains])
+            return pa.Table.from_pylist(
+                [{"pool": pool, "roots": trees.count, "nodes": trees.packed()} for trees in fitted]
+            )
+
+        return self._run(len(parts), grow, ["pool"], "roots bigint, nodes binary")
+
+    def fits_a_task(self, setting: Setting) -> bool:
+        """Whether the model of the largest pool is sure to stay within ``NODES_PER_TASK``."""
+        full_tree = 2 ** (1 + (setting.max_depth or np.inf))
+        if setting.trees * full_tree <= NODES_PER_TASK:
+            return True
+        sizes = self.rows.where("trains").groupBy("pool").count()
+        return sizes.where(f"2 * count * {setting.trees} > {NODES_PER_TASK}").isEmpty()
+
     def forecast(self, setting: Setting, features: Sequence[str]) -> DataFrame:
         """Actual and predicted premium of the phases 'train', 'test' and 'future'.
 
-        Known months are predicted from actual lags, and future ones from earlier predictions.
+        Known months are predicted from actual lags, and future ones from earlier predictions. One
+        task does all that for a pool, so this is for a model that :meth:`fits_a_task`.
         """
         month, used, lags = self._month, self._positions(features), self._positions(self.setup.lags)
 

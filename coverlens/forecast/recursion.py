@@ -19,16 +19,54 @@ def forecast_table(
     """Actual and predicted premium of the phases 'train', 'test' and 'future' on one time axis.
 
     Known months are predicted from actual lags. Each series' last month is then rolled forward,
-    with earlier predictions as its lags. That is a chain of projections, without any shuffle.
+    with earlier predictions as its lags.
     """
     series = list(map(quoted, keys))
     known = predict(rows).selectExpr(
         *series, "premium_month", "split AS phase", "premium AS actual", "predicted"
     )
+    future = _rolled_forward(rows.where(f"premium_month = {setup.last_month}"), setup, predict)
+    return append_rows(
+        [known, future.selectExpr(*series, "premium_month", "'future' AS phase", "predicted")]
+    )
+
 
+def replayed_forecasts(
+    rows: DataFrame, keys: Sequence[str], setup: ForecastSetup, predict: Predictor
+) -> DataFrame:
+    """What would have been forecast for each test month from 1 to ``horizon`` ``months_ahead``.
+
+    A forecast knows the premium up to its ``origin_month``, which is the last training month or
+    a later one. All origins are rolled forward together.
+    """
+    series = list(map(quoted, keys))
+    first = f"add_months({literal(setup.split_date)}, -1)"
+    origins = rows.where(f"premium_month >= {first}").selectExpr(
+        "*",
+        "premium_month AS origin_month",
+        "collect_list(premium) "
+        f"{over(keys, 'premium_month', f'ROWS BETWEEN 1 FOLLOWING AND {setup.horizon} FOLLOWING')}"
+        " AS outcomes",
+    )
+    return (
+        _rolled_forward(origins.where("size(outcomes) > 0"), setup, predict)
+        .where("months_ahead <= size(outcomes)")
+        .selectExpr(
+            *series,
+            "origin_month",
+            "months_ahead",
+            "premium_month",
+            "outcomes[months_ahead - 1] AS actual",
+            "predicted",
+        )
+    )
+
+
+def _rolled_forward(origins: DataFrame, setup: ForecastSetup, predict: Predictor) -> DataFrame:
+    """The months of the horizon after each row. Only projections lie between the predictions."""
     moving = {"premium_month", "premium", "split", *setup.feature_names}
-    fixed = [quoted(name) for name in rows.columns if name not in moving]
-    state = rows.where(f"premium_month = {setup.last_month}").selectExpr(
+    fixed = [quoted(name) for name in origins.columns if name not in moving]
+    state = origins.selectExpr(
         *fixed,
         "add_months(premium_month, 1) AS premium_month",
         "time_index + 1 AS time_index",
@@ -46,15 +84,14 @@ def forecast_table(
             "time_index + 1 AS time_index",
             "concat(array(predicted), newest_first) AS newest_first",
         )
-    future = state.selectExpr(
+    return state.selectExpr(
         "*", f"posexplode(slice(newest_first, 1, {setup.horizon})) AS (back, predicted)"
     ).selectExpr(
-        *series,
+        *fixed,
         "add_months(premium_month, -1 - back) AS premium_month",
-        "'future' AS phase",
+        f"{setup.horizon} - back AS months_ahead",
         "predicted",
     )
-    return append_rows([known, future])
 
 
 def scores(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:

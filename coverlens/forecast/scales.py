@@ -39,7 +39,8 @@ def in_money(value: str) -> str:
     return f"{_trend()} + scale * {value}"
 
 
-def inputs(setup: ForecastSetup) -> str:
-    """The features of a month as one array, with the lags on the common scale."""
+def inputs(setup: ForecastSetup, features: Sequence[str] | None = None) -> str:
+    """Some or all features of a month as one array, with the lags on the common scale."""
     lags = {lag: standardised(lag, back) for back, lag in enumerate(setup.lags, start=1)}
-    return f"array({', '.join(lags.get(n, f'double({n})') for n in setup.feature_names)})"
+    values = (lags.get(name, f"double({name})") for name in features or setup.feature_names)
+    return f"array({', '.join(values)})"

@@ -26,8 +26,8 @@ class ForecastSetup:
 
     Months before ``split_year`` train, those from then until ``cut_off`` test, and ``horizon``
     more are forecast. ``features`` is 'calendar', 'lags' or 'both'; the time index is always one.
-    At most ``series_per_pool`` series share a tree model, by default as many as suit its kind.
-    Larger pools forecast better, and need more memory and time in one task.
+    At most ``series_per_pool`` series share a tree model, by default 256. Larger pools forecast
+    better, and need more memory and time in one task.
     """
 
     lag_count: int = 12

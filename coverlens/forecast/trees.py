@@ -10,8 +10,11 @@ from coverlens.forecast.ensembles import BoostedSetting, ForestSetting
 from coverlens.forecast.folds import rolling_origins
 from coverlens.forecast.pools import Pools, Setting
 from coverlens.forecast.series import ForecastSetup, model_rows
+from coverlens.forecast.stored_trees import StoredTrees
 from coverlens.functions.numbers import sum_in_any_order
 from coverlens.functions.sql import exprs
+from coverlens.sources.storage import Releases
+from coverlens.workspace import materialize
 
 FOREST_GRID = tuple(ForestSetting(*values) for values in product((100, 500), (5, None), (1, 2)))
 TUNING_FOLDS = 3
@@ -26,12 +29,37 @@ class TreeForecast(NamedTuple):
 
 
 def tree_forecast(
-    monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup, setting: Setting
+    monthly: DataFrame,
+    keys: Sequence[str],
+    setup: ForecastSetup,
+    setting: Setting,
+    store: Releases | None = None,
+) -> TreeForecast:
+    """Forecast every unbroken series with trees of one setting, on all features.
+
+    The trees become a new version in ``store``, if one is given.
+    """
+    pools = Pools(model_rows(monthly, keys, setup), keys, setup)
+    return _final_forecast(monthly, pools, setting, setup.feature_names, store)
+
+
+def _final_forecast(
+    monthly: DataFrame, pools: Pools, setting: Setting, features: list[str], store: Releases | None
+) -> TreeForecast:
+    if store is None and pools.fits_a_task(setting):
+        return TreeForecast(pools.forecast(setting, features), setting, features)
+    model = StoredTrees.fit(pools, setting, features)
+    if store:
+        store.commit(model.save)
+    return stored_forecast(monthly, pools.keys, pools.setup, model)
+
+
+def stored_forecast(
+    monthly: DataFrame, keys: Sequence[str], setup: ForecastSetup, model: StoredTrees
 ) -> TreeForecast:
-    """Forecast every unbroken series with trees of one setting, on all features."""
-    rows, features = model_rows(monthly, keys, setup), setup.feature_names
-    pools = Pools(rows, keys, setup, usual_size=setting.SERIES_PER_POOL)
-    return TreeForecast(pools.forecast(setting, features), setting, features)
+    """Forecast every unbroken series with trees that are already grown."""
+    table = materialize(model.forecast(monthly, keys, setup))
+    return TreeForecast(table, model.setting, list(model.features))
 
 
 def boosted_forecast(
@@ -60,11 +88,13 @@ def forest_forecast(
     setup: ForecastSetup = ForecastSetup(),
     grid: Sequence[ForestSetting] = FOREST_GRID,
     folds: int = TUNING_FOLDS,
+    store: Releases | None = None,
 ) -> TreeForecast:
     """Forecast every unbroken series with the forest of ``grid`` that validates best.
 
     Its least important feature is dropped and the forest refitted until half of the features
     remain (recursive feature elimination; Guyon et al., 2002). All pools decide both together.
+    The final forest becomes a new version in ``store``, if one is given.
     """
     rows, features, setting = model_rows(monthly, keys, setup), setup.feature_names, grid[0]
     pools = Pools(rows, keys, setup)
@@ -74,4 +104,4 @@ def forest_forecast(
     while pools.count and len(features) > len(setup.feature_names) // 2:
         importances = pools.importances(setting, features)
         del features[importances.index(min(importances))]
-    return TreeForecast(pools.forecast(setting, features), setting, features)
+    return _final_forecast(monthly, pools, setting, features, store)

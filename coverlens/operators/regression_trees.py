@@ -4,7 +4,8 @@ MLlib fits one model per call, stops at depth 30 and has no minimum split size.
 thousands of small models, one per group of rows, grows them here inside its tasks instead.
 """
 
-from typing import NamedTuple
+from collections.abc import Buffer
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -15,6 +16,17 @@ ship_with_tasks(__name__)
 # Labels become whole numbers up to this size. Their sums are then exact, and so are all ties.
 _LABEL_STEPS = 2**30
 
+# How the arrays of nodes are stored, one after the other. The widest lead, so that all are aligned.
+_STORED_AS = {
+    "value": "<f8",
+    "threshold": "<f8",
+    "gain": "<f4",
+    "rows": "<i4",
+    "left": "<i4",
+    "right": "<i4",
+    "feature": "<i2",
+}
+
 
 class Limits(NamedTuple):
     """Where a tree stops growing. A row counts as often as it was drawn."""
@@ -36,6 +48,17 @@ class Trees(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
+    def packed(self) -> bytes:
+        """The nodes as the value of a binary column."""
+        return b"".join(getattr(self, name).astype(kind) for name, kind in _STORED_AS.items())
+
+    @classmethod
+    def unpacked(cls, count: int, nodes: Buffer) -> Self:
+        """The ``count`` trees of :meth:`packed` nodes, without copying those."""
+        size = memoryview(nodes).nbytes // np.dtype(list(_STORED_AS.items())).itemsize
+        (arrays,) = np.frombuffer(nodes, [(*stored, (size,)) for stored in _STORED_AS.items()])
+        return cls(count, **{name: arrays[name] for name in _STORED_AS})
+
 
 def grow(
     x: np.ndarray, y: np.ndarray, samples: np.ndarray, ranks: np.ndarray, limits: Limits
@@ -117,10 +140,13 @@ def _best_splits(
 
 def summed_values(trees: Trees, x: np.ndarray, limits: Limits = Limits()) -> np.ndarray:
     """Per row, the sum of the trees' predictions, had they stopped at this depth or split size."""
-    at, depth = np.arange(trees.count)[:, None].repeat(len(x), axis=1), 0
+    at, depth = np.arange(trees.count).repeat(len(x)), 0
     splits = (trees.left >= 0) & (trees.rows >= limits.min_split_rows)
-    while depth < limits.max_depth and (moves := splits[at]).any():
-        goes_left = x[np.arange(len(x)), trees.feature[at]] <= trees.threshold[at]
-        at = np.where(moves, np.where(goes_left, trees.left[at], trees.right[at]), at)
-        depth += 1
-    return trees.value[at].sum(axis=0)
+    # Unlimited trees are far deeper than their average leaf, so only the unfinished walks go on.
+    moving = np.flatnonzero(splits[at])
+    while depth < limits.max_depth and len(moving):
+        node = at[moving]
+        goes_left = x[moving % len(x), trees.feature[node]] <= trees.threshold[node]
+        at[moving] = node = np.where(goes_left, trees.left[node], trees.right[node])
+        moving, depth = moving[splits[node]], depth + 1
+    return trees.value[at].reshape(trees.count, len(x)).sum(axis=0)

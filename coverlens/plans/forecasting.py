@@ -22,11 +22,14 @@ from coverlens.forecast import (
 )
 from coverlens.forecast.ensembles import BoostedSetting, ForestSetting
 from coverlens.forecast.planning import PlanSetup
+from coverlens.forecast.pools import Pools
 from coverlens.forecast.regressors import Forecaster
 from coverlens.forecast.search import SearchGrid
 from coverlens.forecast.series import ForecastSetup
+from coverlens.forecast.stored_trees import StoredTrees
 from coverlens.forecast.trees import TreeForecast
 from coverlens.functions.sql import literal
+from coverlens.operators.metrics import regression_scores
 from coverlens.operators.reshape import append_rows, measure_rows
 from coverlens.plans.reporting import publish_report
 from coverlens.plans.sales import zone_premium_levels
@@ -58,6 +61,7 @@ __all__ = [
     "premium_forecast_boosted",
     "main_product_forecast",
     "forecast_comparison",
+    "forecast_horizon_errors",
     "forecast_grid_search",
     "premium_plan",
 ]
@@ -248,19 +252,27 @@ def premium_forecast_forest(
     setup: ForecastSetup = ForecastSetup(),
     grid: Sequence[ForestSetting] = trees.FOREST_GRID,
     folds: int = trees.TUNING_FOLDS,
+    name: str | None = None,
+    stored_model: str | None = None,
 ) -> DataFrame:
     """Forecast every unbroken series with a tuned random forest on its most useful features.
 
-    The setting is chosen on ``folds`` rolling origins within the training months.
+    The setting is chosen on ``folds`` rolling origins within the training months. The forest is
+    stored if it has a ``name``. As a ``stored_model`` it forecasts from newer months without a fit.
     """
+    output = output_folder(spark, output_dir)
     monthly = _stored_series(spark, source_dir, zone, setup)
-    forest = trees.forest_forecast(monthly, SERIES, setup, grid, folds)
+    if stored_model:
+        forest = trees.stored_forecast(monthly, SERIES, setup, _stored_trees(output, stored_model))
+    else:
+        store = stored_forecasters(output, name) if name else None
+        forest = trees.forest_forecast(monthly, SERIES, setup, grid, folds, store)
     kept = f"{literal(','.join(sorted(forest.features)))} AS kept_features"
     return _publish(
         forest.table.selectExpr("*", kept),
         monthly,
         setup,
-        output_folder(spark, output_dir),
+        output,
         "premium_forecast_forest",
         setting=_chosen(forest),
     )
@@ -274,21 +286,37 @@ def premium_forecast_boosted(
     zone: str | None = None,
     setup: ForecastSetup = ForecastSetup(),
     setting: BoostedSetting = BoostedSetting(),
+    name: str | None = None,
+    stored_model: str | None = None,
 ) -> DataFrame:
-    """Forecast every unbroken series with boosted trees."""
-    monthly = _stored_series(spark, source_dir, zone, setup)
-    boosted = trees.boosted_forecast(monthly, SERIES, setup, setting)
+    """Forecast every unbroken series with boosted trees.
+
+    They are stored if they have a ``name``, and a ``stored_model`` is used without a fit.
+    """
     output = output_folder(spark, output_dir)
+    monthly = _stored_series(spark, source_dir, zone, setup)
+    if stored_model:
+        boosted = trees.stored_forecast(monthly, SERIES, setup, _stored_trees(output, stored_model))
+    else:
+        store = stored_forecasters(output, name) if name else None
+        boosted = trees.tree_forecast(monthly, SERIES, setup, setting, store)
     return _publish(boosted.table, monthly, setup, output, "premium_forecast_boosted")
 
 
 def stored_forecasters(output: Folder, name: str) -> Releases:
-    """The versions of a caller's own forecast model in an output folder."""
+    """The versions of a named forecast model in an output folder."""
     if name in FORECASTERS:
         raise ValueError(f"{name!r} is the name of a built-in model.")
     return Releases(output / "forecasters" / name)
 
 
+def _stored_trees(output: Folder, name: str) -> StoredTrees:
+    version = stored_forecasters(output, name).current()
+    if not StoredTrees.is_in(version):
+        raise ValueError(f"The stored model {name!r} is neither a forest nor boosted trees.")
+    return StoredTrees.load(version)
+
+
 def _own_forecast(
     regressor: Estimator,
     store: Releases,
@@ -322,7 +350,8 @@ def main_product_forecast(
     elif model in FORECASTERS:
         forecaster = FORECASTERS[model]
     elif versions := stored_forecasters(output, model).versions():
-        forecaster = Forecaster.load(versions[-1]).forecast
+        kind = StoredTrees if StoredTrees.is_in(versions[-1]) else Forecaster
+        forecaster = kind.load(versions[-1]).forecast
     else:
         raise ValueError(f"Unknown model {model!r}; choose a stored one or {tuple(FORECASTERS)}.")
     monthly = materialize(zone_premium_levels(spark, source_dir, cut_off=setup.cut_off))
@@ -362,6 +391,40 @@ def forecast_comparison(
     return scores
 
 
+def forecast_horizon_errors(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    zone: str | None = None,
+    setup: ForecastSetup = ForecastSetup(),
+    forest: ForestSetting = ForestSetting(max_depth=None),
+    stored_model: str | None = None,
+) -> DataFrame:
+    """Replay a tree forecast from every test month, to show how its error grows with the horizon.
+
+    Test scores look just one month ahead, whereas a forecast builds on its own predictions. Here
+    one ``forest`` of the training months, or a ``stored_model``, forecasts the whole horizon from
+    each later month. The report scores each number of months ahead, overall and by series.
+    """
+    output = output_folder(spark, output_dir)
+    monthly = _stored_series(spark, source_dir, zone, setup)
+    if stored_model:
+        model = _stored_trees(output, stored_model)
+    else:
+        pools = Pools(series.model_rows(monthly, SERIES, setup), SERIES, setup)
+        model = StoredTrees.fit(pools, forest, setup.feature_names)
+    replay = publish_table(model.replay(monthly, SERIES, setup), output / "forecast_horizon_errors")
+    publish_report(
+        output,
+        "forecast_horizon_errors",
+        overall=regression_scores(replay, ["months_ahead"]),
+        scores=regression_scores(replay, [*SERIES, "months_ahead"]),
+        skipped=series.skipped(monthly, SERIES, setup),
+    )
+    return replay
+
+
 def forecast_grid_search(
     spark: SparkSession,
     source_dir: str,
