@@ -1,4 +1,8 @@
-"""Jobs that keep tables current as records arrive. The same output folder resumes one."""
+"""Jobs that keep tables current as records arrive. The same output folder resumes one.
+
+With ``table``, SQL finds the result under that name. It turns to the new rows when a run has stored
+all that has arrived, so a query by name never sees part of a run.
+"""
 
 from datetime import date
 
@@ -30,10 +34,13 @@ def stream_ledger_ingest(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Store arriving ledger lines exactly once, set unusable ones aside, and sum up the store."""
     store = LedgerStore(output_folder(spark, output_dir) / "ledger_store")
     store.load(RawTables(spark, source_dir).stream("ledger", files_per_batch))
+    if table:
+        store.expose(table)
     return store.summary()
 
 
@@ -43,12 +50,13 @@ def stream_contract_totals(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    table: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Keep each contract's premium and claim totals current as ledger lines arrive."""
     ledger = RawTables(spark, source_dir).stream("ledger", files_per_batch)
     folder = output_folder(spark, output_dir) / "contract_totals"
-    return keep_current(contract_totals(ledger, as_of), ["contract_id"], folder)
+    return keep_current(contract_totals(ledger, as_of), ["contract_id"], folder, table)
 
 
 def stream_monthly_premium(
@@ -57,11 +65,12 @@ def stream_monthly_premium(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Keep the monthly premium series current, showing how much was booked late."""
     lines = health_lines(RawTables(spark, source_dir).stream("ledger", files_per_batch))
     folder = output_folder(spark, output_dir) / "monthly_premium"
-    return keep_current(premium_series_with_lateness(lines), SERIES_MONTH, folder)
+    return keep_current(premium_series_with_lateness(lines), SERIES_MONTH, folder, table)
 
 
 def score_new_contracts(
@@ -71,6 +80,7 @@ def score_new_contracts(
     *,
     stored_model: str = "churn_boosted",
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Score the cleaned contracts that arrive as Parquet files, with a model of the output folder.
 
@@ -86,4 +96,4 @@ def score_new_contracts(
         return scored.selectExpr(KEY, "active", label, "predicted", risk)
 
     arrivals = Folder(spark, arrivals_dir).stream(CLEANED_SCHEMA, files_per_batch)
-    return append_transformed(arrivals, score, output / "new_contract_scores" / stored_model)
+    return append_transformed(arrivals, score, output / "new_contract_scores" / stored_model, table)

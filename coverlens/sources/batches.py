@@ -1,57 +1,135 @@
 """Parquet tables that grow by numbered batches and ignore a batch they have already taken.
 
-That makes them exactly-once sinks for streams and for loads that are run again after a stop.
+That makes them exactly-once sinks for streams and for loads that are run again after a stop. A
+batch is written aside and then renamed into the table. Where folders cannot be renamed, it stays
+where it was written, and the name of one empty file points to it.
 """
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from coverlens.functions.sql import over
+from coverlens.functions.sql import literal, over, quoted
+from coverlens.sources.releases import define_view
 from coverlens.sources.storage import Folder
 
 BATCH = "batch"
 
+_POINTERS = "_pointers"
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one partition per batch; any Parquet reader can query it."""
+    """An append-only table with one partition per batch.
+
+    Any Parquet reader can query one that is made by renaming. Either kind can be given a name in
+    the catalog with :meth:`expose`.
+    """
 
     folder: Folder
     schema: StructType | str
 
+    def locations(self) -> dict[int, Folder]:
+        """Where each stored batch lies, by ascending number."""
+        paths = {batch: f"{BATCH}={batch}" for batch in self.folder.numbers(BATCH)}
+        for name in (self.folder / _POINTERS).names():
+            batch, _, path = name.partition("-")
+            paths.setdefault(int(batch), unquote(path))
+        return {batch: self.folder / paths[batch] for batch in sorted(paths)}
+
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return self.folder.numbers(BATCH)
+        return list(self.locations())
 
     def holds(self, batch: int) -> bool:
         """Whether the batch is stored."""
-        return (self.folder / f"{BATCH}={batch}").exists()
+        return batch in self.locations()
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch, unless an earlier attempt already did."""
         if not self.holds(batch):
-            self.folder.add(f"{BATCH}={batch}", lambda staged: rows.write.parquet(staged.path))
-
-    def adopt(self, batch: int, staged: Folder) -> None:
-        """:meth:`append` for rows that are already written; there may be none."""
-        if staged.exists() and not self.holds(batch):
-            self.folder.adopt(f"{BATCH}={batch}", staged)
+            attempt = Attempt.at(batch, self.folder, [self])
+            rows.write.parquet(attempt.location.path)
+            attempt.commit(self)
 
-    def read_with_batch(self) -> DataFrame:
-        """All stored rows, each with the number of its batch."""
-        spark = self.folder.spark
+    @property
+    def _schema_with_batch(self) -> StructType:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        schema = StructType(list(declared)).add(BATCH, LongType())
-        paths = [self.folder.path] if self.folder.exists() else []
-        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return StructType(list(declared)).add(BATCH, LongType())
+
+    def read_with_batch(self, first: int = 0) -> DataFrame:
+        """The rows from the batch ``first`` on, each with the number of its batch."""
+        schema = self._schema_with_batch
+        reader = self.folder.spark.read.schema(schema)
+        paths = [place.uri() for batch, place in self.locations().items() if batch >= first]
+        if paths:
+            reader = reader.option("basePath", paths[0].rpartition(f"/{BATCH}=")[0])
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.read_with_batch().drop(BATCH)
 
+    def catalogued(self, name: str) -> str:
+        """The identifier of a catalog table whose partitions point to all stored batches."""
+        spark, schema = self.folder.spark, self._schema_with_batch
+        table = quoted(f"{name}_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder.uri()).hex[:16]}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY ({BATCH}) LOCATION {literal(self.folder.uri())}"
+        )
+        known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        added = " ".join(
+            f"PARTITION ({BATCH} = {batch}) LOCATION {literal(place.uri())}"
+            for batch, place in self.locations().items()
+            if f"{BATCH}={batch}" not in known
+        )
+        if added:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        return table
+
+    def expose(self, name: str) -> None:
+        """Turn the view ``name`` to the batches stored so far, all in one step."""
+        last = max(self.batches(), default=-1)
+        query = f"SELECT * EXCEPT ({BATCH}) FROM {self.catalogued(name)} WHERE {BATCH} <= {last}"
+        define_view(self.folder.spark, name, query)
+
+
+@dataclass(frozen=True)
+class Attempt:
+    """A new ``location`` for the rows of a batch, which no reader sees until their commit."""
+
+    batch: int
+    location: Folder
+    by_pointer: bool
+
+    @classmethod
+    def at(cls, batch: int, home: Folder, tables: Sequence[BatchTable]) -> Self:
+        """Begin a batch of one or more tables in ``home``. They keep the way of their first one."""
+        by_pointer = any((table.folder / _POINTERS).exists() for table in tables) or (
+            home.wants_pointers() and not any(table.batches() for table in tables)
+        )
+        lasting = home / "_attempts" / f"{BATCH}={batch}" / f"attempt=a{uuid.uuid4().hex[:16]}"
+        return cls(batch, lasting if by_pointer else home.staging(), by_pointer)
+
+    def commit(self, table: BatchTable, part: str | None = None) -> None:
+        """Give a table the written rows, or their subfolder ``part``, unless it has the batch."""
+        written = self.location / part if part else self.location
+        if not written.exists() or table.holds(self.batch):
+            return
+        if self.by_pointer:
+            # The path is relative, so that the tables can be moved or copied with their home.
+            path = quote(posixpath.relpath(written.path, table.folder.path), safe="")
+            (table.folder / _POINTERS / f"{self.batch}-{path}").touch()
+        else:
+            table.folder.adopt(f"{BATCH}={self.batch}", written)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -74,6 +152,10 @@ class UpsertTable:
     def _snapshots(self) -> BatchTable:
         return BatchTable(self.folder / "snapshots", self.schema)
 
+    @property
+    def _age(self) -> str:
+        return f"row_number() {over(self.key, f'{BATCH} DESC')} AS _age"
+
     def _last_snapshot(self) -> int:
         return max(self._snapshots.batches(), default=-1)
 
@@ -90,11 +172,22 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The latest row of every key."""
         last = self._last_snapshot()
-        snapshot = self._snapshots.read_with_batch().where(f"{BATCH} = {last}")
-        recent = self._changes.read_with_batch().where(f"{BATCH} > {last}")
         return (
-            snapshot.unionByName(recent)
-            .selectExpr("*", f"row_number() {over(self.key, f'{BATCH} DESC')} AS _age")
+            self._snapshots.read_with_batch(last)
+            .unionByName(self._changes.read_with_batch(last + 1))
+            .selectExpr("*", self._age)
             .where("_age = 1")
             .drop("_age", BATCH)
         )
+
+    def expose(self, name: str) -> None:
+        """Turn the view ``name`` to the rows that :meth:`read` gives now, in one step."""
+        snapshot, last = self._last_snapshot(), max(self._changes.batches(), default=-1)
+        versions = (
+            f"SELECT * FROM {self._snapshots.catalogued(name)} WHERE {BATCH} = {snapshot} "
+            f"UNION ALL SELECT * FROM {self._changes.catalogued(name)} "
+            f"WHERE {BATCH} > {snapshot} AND {BATCH} <= {last}"
+        )
+        aged = f"SELECT *, {self._age} FROM ({versions})"
+        query = f"SELECT * EXCEPT (_age, {BATCH}) FROM ({aged}) WHERE _age = 1"
+        define_view(self.folder.spark, name, query)

@@ -98,7 +98,7 @@ class Folder:
         """
         if self._has_pointers():
             return Releases(self).commit(fill)
-        if not self._wants_pointers():
+        if not self.wants_pointers():
             return self._rename_into_place(fill)
         if self.exists():
             raise FileExistsError(f"{self.path} was not published by pointer; name a new folder.")
@@ -109,7 +109,8 @@ class Folder:
     def _has_pointers(self) -> bool:
         return not self.is_file() and (self / _COMMITS / _PUBLISHED).exists()
 
-    def _wants_pointers(self) -> bool:
+    def wants_pointers(self) -> bool:
+        """Whether something new here is to be committed by pointer instead of by renaming."""
         is_flat = self._file_system.getUri().getScheme() in _FLAT_STORES
         way = self.spark.conf.get(PUBLISH_BY, "pointer" if is_flat else "rename")
         if way not in ("pointer", "rename"):

@@ -9,7 +9,7 @@ from coverlens.functions.dates import month_start, utc_day
 from coverlens.functions.insurance import IS_CLAIM, IS_PREMIUM
 from coverlens.functions.numbers import money_total
 from coverlens.functions.sql import exprs, over
-from coverlens.sources.batches import BATCH, BatchTable
+from coverlens.sources.batches import BATCH, Attempt, BatchTable
 from coverlens.sources.schemas import RAW_SCHEMAS
 from coverlens.sources.storage import Folder
 from coverlens.streaming.sinks import drain
@@ -63,10 +63,15 @@ class LedgerStore:
         )
         if min([*self.accepted.batches(), *self.quarantine.batches(), batch]) < batch:
             fresh = fresh.join(self._already_stored(lines, batch), _COPIES, "left_anti")
-        staged = self.folder.staging()
-        fresh.write.partitionBy("usable").parquet(staged.path)
-        self.accepted.adopt(batch, staged / "usable=true")
-        self.quarantine.adopt(batch, staged / "usable=false")
+        attempt = Attempt.at(batch, self.folder, [self.accepted, self.quarantine])
+        fresh.write.partitionBy("usable").parquet(attempt.location.path)
+        attempt.commit(self.accepted, "usable=true")
+        attempt.commit(self.quarantine, "usable=false")
+
+    def expose(self, name: str) -> None:
+        """Let SQL find the lines stored so far as ``name`` and ``<name>_quarantine``."""
+        self.quarantine.expose(f"{name}_quarantine")
+        self.accepted.expose(name)
 
     def _already_stored(self, lines: DataFrame, batch: int) -> DataFrame:
         arrived = materialize(lines.selectExpr("entry_id", _POSTED_MONTH).distinct())

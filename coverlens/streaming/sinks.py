@@ -28,11 +28,13 @@ def drain(
         query.stop()
 
 
-def keep_current(totals: DataFrame, key: Sequence[str], folder: Folder) -> DataFrame:
+def keep_current(
+    totals: DataFrame, key: Sequence[str], folder: Folder, name: str | None = None
+) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table, and return the table.
 
     There is no watermark: a group is never closed, so a line counts however late it comes. The
-    state holds one row per row of the table.
+    state holds one row per row of the table. At the end, the view ``name`` turns to the new rows.
     """
     table = UpsertTable(folder / "table", totals.schema, key)
 
@@ -43,14 +45,24 @@ def keep_current(totals: DataFrame, key: Sequence[str], folder: Folder) -> DataF
         table.upsert(batch, changed)
 
     drain(totals, folder, store, "update")
+    if name:
+        table.expose(name)
     return table.read()
 
 
 def append_transformed(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: Folder
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    folder: Folder,
+    name: str | None = None,
 ) -> DataFrame:
-    """Append each arriving batch to a table after ``transform``, and return the table."""
+    """Append each arriving batch to a table after ``transform``, and return the table.
+
+    At the end, the view ``name`` turns to the new rows.
+    """
     nothing = folder.spark.read.schema(stream.schema).parquet()
     table = BatchTable(folder / "table", transform(nothing).schema)
     drain(stream, folder, lambda rows, batch: table.append(batch, transform(rows)))
+    if name:
+        table.expose(name)
     return table.read()
