@@ -3,22 +3,24 @@
 Every run has a period that is the longest Lyndon word at its place, under the order of the symbols
 or under the reverse order (Bannai et al., 2017). So a text of n words has only 2n candidates. The
 suffix trees of the text and of its reversal extend each of them to the right and to the left, in
-constant time. Documents are handled where they lie, and nothing is shuffled.
+constant time. Passages that no run can touch enter the trees as one symbol each, so the trees grow
+with a text's repetition and not with its length. Documents are handled where they lie, and nothing
+is shuffled.
 """
 
-import re
 from collections.abc import Sequence
 from functools import partial
-from itertools import compress, pairwise
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlens.llm.corpus import rewritten
-from coverlens.llm.ragged import as_lists, bounds_of, by_slabs, ranges
+from coverlens.llm.ragged import as_lists, bounds_of, by_slabs, owners, ranges
 from coverlens.llm.suffix_trees import Tour
-from coverlens.llm.words import Words, rolling_hashes
+from coverlens.llm.words import Words, mixed, rolling_hashes
 from coverlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,7 +32,6 @@ _FOUND = (
     "runs array<struct<start: bigint, length: bigint, period: bigint>>, "
     "n_words bigint, n_removed bigint, collapsed binary"
 )
-_SPACED_WORD = re.compile(rb"\s*\S+")
 
 
 def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
@@ -84,33 +85,62 @@ def _next_smaller(ranks: np.ndarray) -> list[int]:
     return ends
 
 
-def may_have_runs(words: Words, min_words: int) -> list[bool]:
-    """Whether some window of half of ``min_words`` comes twice in each text.
+def may_lie_in_runs(words: Words, min_words: int) -> np.ndarray:
+    """For each word, whether a run could hold it. Equal hashes of different words only cost time.
 
-    At least half of any run is a repeat, so the other texts are sure to have none and need no
-    trees. Equal hashes of different windows only cost time.
+    A run is covered without a gap by windows of half of ``min_words`` that come twice in it. So
+    they must come twice in their text, and also twice in one unbroken stretch of such windows.
     """
     width = (min_words + 1) // 2
     counts = np.maximum(words.counts - width + 1, 0)
-    starts = ranges(words.bounds[:-1], counts)
+    starts, homes = ranges(words.bounds[:-1], counts), owners(counts)
     hashes = rolling_hashes(words.hashes(), starts, starts + width)
-    per_text = (np.sort(hashes[start:end]) for start, end in pairwise(bounds_of(counts).tolist()))
-    return [(own[1:] == own[:-1]).any() for own in per_text]
+    for _ in "in the text", "in the stretch":
+        twice = pd.Index(hashes + mixed(homes.view(np.uint64))).duplicated(keep=False)
+        starts, hashes = starts[twice], hashes[twice]
+        homes = (np.diff(starts, prepend=0) > width).cumsum()
+    return _covered(starts, starts + width, len(words.starts))
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` places, whether it lies in any of some half-open ranges."""
+    opened, closed = (np.bincount(side, minlength=count + 1) for side in (starts, ends))
+    return (opened - closed).cumsum()[:count] > 0
+
+
+def _runs_among(text: bytes, spans: np.ndarray, suspect: np.ndarray, min_words: int) -> np.ndarray:
+    """The runs of a text whose words have these byte ``spans``, among the ``suspect`` words."""
+    places = np.flatnonzero(suspect | np.append(True, suspect[:-1]))
+    numbers: dict[bytes | int, int] = {}
+    # Any other passage is named by its offset, and so equals nothing else.
+    symbols = [
+        numbers.setdefault(text[start:end] if is_suspect else start, len(numbers))
+        for start, end, is_suspect in zip(*spans[places].T.tolist(), suspect[places].tolist())
+    ]
+    runs = runs_in(symbols, min_words)
+    runs[:, 0] = places[runs[:, 0]]
+    return runs
+
+
+def _without(text: bytes, spans: np.ndarray, dropped: np.ndarray) -> bytes:
+    """A text without some words and the white space before them; the first word always stays."""
+    borders = [0, *spans[np.diff(dropped, append=False), 1].tolist(), len(text)]
+    return b"".join(text[start:end] for start, end in batched(borders, 2))
 
 
 def _examine(min_words: int, texts: pa.Array) -> pa.StructArray:
     words = Words.of(texts)
     runs, collapsed = [np.zeros((0, len(_RUN)), np.int64)] * len(texts), [None] * len(texts)
-    removed = np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(may_have_runs(words, min_words)):
-        text, numbers = texts[row].as_py(), {}
-        symbols = [numbers.setdefault(word, len(numbers)) for word in text.split()]
-        runs[row] = runs_in(symbols, min_words)
+    removed, suspect = np.zeros(len(texts), np.int64), may_lie_in_runs(words, min_words)
+    for row in np.unique(owners(words.counts)[suspect]):
+        text, own = texts[row].as_py(), slice(*words.bounds[row : row + 2])
+        offsets = words.starts[own] - words.starts[own.start] + len(text) - len(text.lstrip())
+        spans = np.column_stack([offsets, offsets + words.lengths[own]])
+        runs[row] = _runs_among(text, spans, suspect[own], min_words)
         if len(runs[row]):
-            kept, end = _outside_repeats(runs[row], len(symbols)), len(text.rstrip())
-            spaced = _SPACED_WORD.findall(text, 0, end)
-            collapsed[row] = b"".join(compress(spaced, kept)) + text[end:]
-            removed[row] = len(symbols) - kept.sum()
+            starts, lengths, periods = runs[row].T
+            dropped = _covered(starts + periods, starts + lengths, len(spans))
+            collapsed[row], removed[row] = _without(text, spans, dropped), dropped.sum()
     listed = pa.StructArray.from_arrays(list(np.concatenate(runs).T), _RUN)
     columns = {
         "runs": as_lists(listed, bounds_of(list(map(len, runs)))),
@@ -119,10 +149,3 @@ def _examine(min_words: int, texts: pa.Array) -> pa.StructArray:
         "collapsed": pa.array(collapsed, pa.binary()),
     }
     return pa.record_batch(columns).to_struct_array()
-
-
-def _outside_repeats(runs: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` words, whether no run holds it after its first period."""
-    starts, lengths, periods = runs.T
-    opened, closed = (np.bincount(starts + by, minlength=count + 1) for by in (periods, lengths))
-    return (opened - closed).cumsum()[:count] == 0

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverlens.llm import jobs
-from coverlens.llm.periodic_runs import collapse_runs, may_have_runs, runs_in
+from coverlens.llm import jobs, periodic_runs
+from coverlens.llm.periodic_runs import collapse_runs, may_lie_in_runs, runs_in
 from coverlens.llm.suffix_trees import Tour, ukkonen
 from coverlens.llm.words import Words
 from tests.llm.support import (
@@ -64,7 +64,28 @@ def test_runs_are_those_of_every_period_and_the_screen_loses_none(symbols, min_w
     expected = runs_by_every_period(symbols, min_words)
     assert list(map(tuple, runs_in(symbols, min_words))) == expected
     words = Words.of(pa.array([" ".join(map(str, symbols))]))
-    assert may_have_runs(words, min_words)[0] or not expected
+    suspect = may_lie_in_runs(words, min_words)
+    assert all(suspect[start : start + length].all() for start, length, _ in expected)
+
+
+@given(st.lists(LOOPING, min_size=1, max_size=3), st.integers(2, 13))
+@settings(deadline=None, max_examples=400)
+def test_shortened_passages_and_neighbouring_texts_change_no_run(texts, min_words):
+    spelled = ["".join(f"{' ' * (1 + symbol)}{symbol}" for symbol in own) + "\n" for own in texts]
+    found = periodic_runs._examine(min_words, pa.array(spelled, pa.binary())).to_pylist()
+    for symbols, text, row in zip(texts, spelled, found, strict=True):
+        runs = runs_by_every_period(symbols, min_words)
+        kept = "".join(f"{' ' * (1 + symbol)}{symbol}" for symbol in outside_runs(symbols, runs))
+        assert [tuple(run.values()) for run in row["runs"]] == runs
+        assert (row["collapsed"] or text.encode()).decode() == kept + "\n"
+
+
+def test_the_trees_of_a_long_text_grow_only_with_its_repetition(monkeypatch):
+    refrain, sizes, tour = prose(8, 3), [], Tour.of
+    words = [*prose(50_000, 1), *refrain, "|", *["la"] * 20, "|", *prose(50_000, 2), *refrain]
+    monkeypatch.setattr(Tour, "of", lambda symbols: sizes.append(len(symbols)) or tour(symbols))
+    (row,) = periodic_runs._examine(12, pa.array([" ".join(words)], pa.binary())).to_pylist()
+    assert row["runs"] == [{"start": 50_009, "length": 20, "period": 1}] and sizes == [22, 22]
 
 
 def test_nested_runs_of_a_fibonacci_text_and_the_limits_of_a_run(spark):
