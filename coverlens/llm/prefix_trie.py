@@ -14,6 +14,7 @@ from hashlib import sha256
 from itertools import batched, groupby
 from math import ceil
 from operator import itemgetter
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from coverlens.llm.list_ranking import END, LOT_SIZE, totals_before
 from coverlens.llm.ragged import by_slabs
 from coverlens.llm.words import Words
 from coverlens.operators.joins import lookup
-from coverlens.operators.numbering import Numbered, number_rows
+from coverlens.operators.numbering import Numbered, number_rows, repeat_rows, running_totals
 from coverlens.operators.reshape import append_rows
 from coverlens.session import ship_with_tasks
 from coverlens.workspace import Scratch, materialize
@@ -35,6 +36,7 @@ ship_with_tasks(__name__)
 _NODE = ["high", "low"]
 _PARENT = [f"parent_{half}" for half in _NODE]
 _WEIGHTS = ["arcs", "leaves", "saved"]
+_DIGEST = "unhex(sha2(concat(octet_length(role), ':', role, text), 256)) AS digest"
 _IDS_PER_PIECE_BITS = 12
 _DIGESTS_PER_BATCH = 10_000
 
@@ -60,25 +62,9 @@ def prefix_trie(
     separated by ASCII white space. Rows without a ``conv_id`` are left out, and other columns are
     ignored. Without conversations there is no node. ``lot_size`` only divides the work.
     """
-    spark = turns.sparkSession
-    with Scratch(spark) as scratch:
-        placed, total = _in_order(turns, scratch)
-        ids = (placed if conversations is None else conversations).select("conv_id")
-        prefixes = scratch.table(_prefixes(placed, ids, lot_size, scratch))
-        nodes = scratch.table(_nodes(prefixes, scratch))
-        per_lot = ceil(min(lot_size / 2, (total + 1) / spark.sparkContext.defaultParallelism))
-        ranked = totals_before(_arcs(nodes, per_lot), _WEIGHTS, scratch, lot_size)
-        subtrees = ranked.groupBy(F.expr("id div 2 AS no")).agg(
-            *exprs(
-                "min(arcs) AS tour_enter",
-                "max(arcs) AS tour_exit",
-                "max(leaves) - min(leaves) AS n_leaves",
-                "max(saved) - min(saved) AS saved_tokens",
-            )
-        )
-        described = nodes.join(subtrees.hint("shuffle_hash"), "no").join(
-            _end_digests(prefixes).hint("shuffle_hash"), _NODE, "left"
-        )
+    with Scratch(turns.sparkSession) as scratch:
+        _, prefixes, nodes = _toured(turns, conversations, lot_size, scratch)
+        described = nodes.join(_end_digests(prefixes).hint("shuffle_hash"), _NODE, "left")
         return materialize(
             described.selectExpr(
                 "conv_id",
@@ -95,15 +81,77 @@ def prefix_trie(
         )
 
 
-def _in_order(turns: DataFrame, scratch: Scratch) -> Numbered:
-    """Each turn's ``digest``, ``words`` and ``position`` among all. Only ties make texts move."""
-    turns = turns.where("conv_id IS NOT NULL").selectExpr(
+class SharedTurns(NamedTuple):
+    """Conversations in the form of their trie, which holds each shared opening only once.
+
+    ``members`` gives each ``conv_id`` the ``place`` at which the tour meets its end, from 1. The
+    members of a node are then in a row: the ``n_convs`` places after ``members_before``. ``nodes``
+    has those two numbers, and the ``depth``, ``role`` and ``text`` of the node's last turn.
+    """
+
+    nodes: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, turns: DataFrame, lot_size: int = LOT_SIZE) -> Self:
+        """Share the openings of conversations, whose rows are read as by :func:`prefix_trie`."""
+        with Scratch(turns.sparkSession) as scratch:
+            placed, prefixes, nodes = _toured(turns, None, lot_size, scratch)
+            nodes = scratch.table(nodes.where("depth > 0"))
+            last = prefixes.where("depth = length").select("conv_id", *_NODE)
+            ends = lookup(last, nodes.select(*_NODE, "tour_enter"), _NODE, "inner")
+            members = number_rows(ends, ["tour_enter", "conv_id"], "place").rows
+            ending = nodes.join(members.groupBy("tour_enter").count(), "tour_enter", "left")
+            ranked = running_totals(ending.fillna({"count": 0}), ["tour_enter"], {"ended": "count"})
+            texts = _filled(turns).selectExpr(_DIGEST, "role", "text").dropDuplicates(["digest"])
+            digested = scratch.table(ranked.join(placed.select("position", "digest"), "position"))
+            spoken = lookup(digested, scratch.table(texts), ["digest"], "inner").selectExpr(
+                "ended - count AS members_before", "n_convs", "depth", "role", "text"
+            )
+            return cls(materialize(spoken), members.select("conv_id", "place"))
+
+    def turns(self) -> DataFrame:
+        """All conversations again, with ``turn`` counted from 0."""
+        shared = self.nodes.select("members_before", "depth", "n_convs")
+        visits = repeat_rows(shared, "n_convs").selectExpr("*", "members_before + copy_no AS place")
+        placed, node = lookup(visits, self.members, ["place"], "inner"), ["members_before", "depth"]
+        spoken = lookup(placed, self.nodes, node, "inner", key_counts=shared)
+        return spoken.selectExpr("conv_id", "depth - 1 AS turn", "role", "text")
+
+
+def _toured(
+    turns: DataFrame, conversations: DataFrame | None, lot_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The turns in order, all prefixes, and the nodes with their places and subtree totals."""
+    placed, total = _in_order(_filled(turns), scratch)
+    ids = (placed if conversations is None else conversations).select("conv_id")
+    prefixes = scratch.table(_prefixes(placed, ids, lot_size, scratch))
+    nodes = scratch.table(_nodes(prefixes, scratch))
+    cores = turns.sparkSession.sparkContext.defaultParallelism
+    per_lot = ceil(min(lot_size / 2, (total + 1) / cores))
+    ranked = totals_before(_arcs(nodes, per_lot), _WEIGHTS, scratch, lot_size)
+    subtrees = ranked.groupBy(F.expr("id div 2 AS no")).agg(
+        *exprs(
+            "min(arcs) AS tour_enter",
+            "max(arcs) AS tour_exit",
+            "max(leaves) - min(leaves) AS n_leaves",
+            "max(saved) - min(saved) AS saved_tokens",
+        )
+    )
+    return placed, prefixes, nodes.join(subtrees.hint("shuffle_hash"), "no")
+
+
+def _filled(turns: DataFrame) -> DataFrame:
+    return turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
         "turn",
         *(f"coalesce(string({name}), '') AS {name}" for name in ("role", "text")),
     )
-    order = ["conv_id", "turn"]
-    digest = F.expr("unhex(sha2(concat(octet_length(role), ':', role, text), 256)) AS digest")
+
+
+def _in_order(turns: DataFrame, scratch: Scratch) -> Numbered:
+    """Each turn's ``digest``, ``words`` and ``position`` among all. Only ties make texts move."""
+    order, digest = ["conv_id", "turn"], F.expr(_DIGEST)
     words = by_slabs(lambda texts: pa.array(Words.of(texts).counts), "bigint", "text")
     digests = scratch.table(turns.select(*order, digest, words.alias("words")))
     if digests.groupBy(*order).count().where("count > 1").count():

@@ -11,7 +11,7 @@ import pytest
 from coverlens.llm import jobs
 from coverlens.llm.corpus import SCHEMAS
 from coverlens.llm.list_ranking import END, totals_before
-from coverlens.llm.prefix_trie import prefix_trie
+from coverlens.llm.prefix_trie import SharedTurns, prefix_trie
 from coverlens.workspace import Scratch
 from tests.llm.support import WORD, with_clashing_columns
 from tests.support import frame, rows
@@ -121,3 +121,21 @@ def test_several_lists_in_random_order_are_ranked(spark):
     linked = frame(spark, "id bigint, next bigint, lot int, weight bigint", elements)
     with Scratch(spark) as scratch:
         assert rows(totals_before(linked, ["weight"], scratch, lot_size=200)) == sorted(expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_shared_turns_are_stored_once_and_give_all_conversations_back(spark):
+    draw = random.Random(2)
+    talks = [draw.choices(["a", "b c", "", None], k=draw.randint(1, 5)) for _ in range(200)]
+    talks += [["same", "old story"]] * 100 + [["word " * 300_000, "a"]] * 2
+    turns = [(c, t, "user", text) for c, talk in enumerate(talks) for t, text in enumerate(talk)]
+    odd = [(-1, 5, "user", "b"), *[(-1, 5, "user", "a")] * 2, (-1, None, None, "z")]
+    given = with_clashing_columns(table(spark, [*turns, *odd, (None, 0, "user", "a")]))
+    shared = SharedTurns.of(given.selectExpr("*", "1 AS digest", "2 AS place"))
+    assert shared.nodes.count() == len(plain_trie(turns + odd)) - 1
+    in_order = [(-1, 0, "", "z"), (-1, 1, "user", "a"), (-1, 2, "user", "a"), (-1, 3, "user", "b")]
+    assert rows(shared.turns()) == in_order + [(*row[:3], row[3] or "") for row in turns]
+
+
+def test_without_turns_nothing_is_shared(spark):
+    assert rows(SharedTurns.of(table(spark, [])).turns()) == []
