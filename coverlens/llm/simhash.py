@@ -19,7 +19,7 @@ from xxhash import xxh64_digest
 from coverlens.functions.sql import exprs
 from coverlens.llm.bk_trees import BITS, TREE_SIZE, links_within
 from coverlens.llm.components import smallest_reachable
-from coverlens.llm.corpus import identified
+from coverlens.llm.corpus import identified, with_findings
 from coverlens.llm.ragged import SLAB_BYTES, by_slabs
 from coverlens.llm.words import stretches
 from coverlens.operators.joins import lookup
@@ -87,6 +87,16 @@ def simhash_classes(
         )
 
 
+def drop_near_copies(docs: DataFrame, rule: Nearness = Nearness()) -> DataFrame:
+    """Keep, with all its columns, the smallest ``doc_id`` of each of the :func:`simhash_classes`.
+
+    Null and empty texts have the same fingerprint, so only one of those stays too.
+    """
+    docs = identified(docs)
+    surplus = simhash_classes(docs, rule).where("doc_id != component_id").select("doc_id")
+    return with_findings(docs, surplus, "left_anti").select("doc.*")
+
+
 def _shingles(text: bytes, width: int, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
     """For each stretch of a text, the shingles that end in it."""
     words, count = [], 0

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from coverlens.llm import bk_trees, jobs
 from coverlens.llm.components import smallest_reachable
-from coverlens.llm.simhash import Nearness, fingerprint, simhash_classes
+from coverlens.llm.simhash import Nearness, drop_near_copies, fingerprint, simhash_classes
 from coverlens.workspace import Scratch
 from tests.llm.support import WORD, documents, prose, with_clashing_columns
 from tests.support import frame, rows
@@ -133,3 +133,10 @@ def test_bad_rules_are_refused():
     for settings in ({"shingle_words": 0}, {"radius": -1}, {"radius": 64}):
         with pytest.raises(ValueError, match="radius"):
             Nearness(**settings)
+
+
+def test_one_document_of_each_class_stays_with_its_own_columns(spark):
+    story = " ".join(prose(4000, 1))
+    texts = {4: story, 2: story.upper(), 9: f"{story} more", 3: "other words", 7: None, 8: ""}
+    docs = with_clashing_columns(documents(spark, texts)).selectExpr("*", "0 AS component_id")
+    assert rows(drop_near_copies(docs.union(docs))) == rows(docs.where("doc_id IN (2, 3, 7)"))
