@@ -22,6 +22,7 @@ from coverlens.operators.scaling import Scaler
 from coverlens.operators.splitting import IS_TRAIN
 from coverlens.operators.support_vectors import SupportVector
 from coverlens.operators.trees import NodeTable
+from coverlens.operators.vocabulary import HOT
 from coverlens.sources.storage import Folder, Releases
 from coverlens.workspace import materialize
 
@@ -106,9 +107,7 @@ class Study:
 def _features(learner: Learner, encoding: FeatureEncoding) -> Column:
     if not isinstance(learner, SupportVector) or learner.kernel == "linear":
         return encoding.vector()
-    if encoding.is_sparse:
-        raise ValueError(f"The kernel {learner.kernel!r} needs features that are columns.")
-    return learner.features(encoding.features)
+    return learner.features(encoding.features, HOT if encoding.is_sparse else None)
 
 
 @dataclass(frozen=True)

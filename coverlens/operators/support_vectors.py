@@ -2,16 +2,20 @@
 
 An exact kernel machine needs the kernel of every two rows. Here each row is instead mapped to
 features whose dot product is that kernel, so the work grows in step with the rows.
+
+A row may also have ones at a few positions of a vocabulary. Its map then draws what it needs for
+each position from that position's own seed, so that nothing grows with the vocabulary.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from math import factorial, prod
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
@@ -26,6 +30,9 @@ ship_with_tasks(__name__)
 
 KERNELS = ("linear", "poly", "rbf")
 POLY_DEGREE = 3
+SKETCH_SIZE = 2048
+
+_SKETCHES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,8 @@ class SupportVector:
 
     The kernel 'poly' is exactly ``(gamma x.y)^3``. The kernel 'rbf', ``exp(-gamma |x - y|^2)``,
     is approximated by ``waves`` random Fourier features (Rahimi and Recht, 2007). The solver runs
-    until it has converged; ``max_iterations`` only guards against one that never does.
+    until it has converged; ``max_iterations`` only guards against one that never does. With
+    a vocabulary the monomials are too many, and 'poly' is a tensor sketch (Pham and Pagh, 2013).
     """
 
     kernel: str = "linear"
@@ -48,24 +56,28 @@ class SupportVector:
         if self.kernel not in KERNELS:
             raise ValueError(f"Unknown kernel {self.kernel!r}; choose one of {KERNELS}.")
 
-    def mapped(self, columns: Sequence[str]) -> Column:
-        """The columns as an array in the space in which the kernel is a dot product."""
-        values = F.expr(double_array(columns))
+    def mapped(self, columns: Sequence[str], hot: str | None = None) -> Column:
+        """The columns as an array in the space in which the kernel is a dot product.
+
+        For 'poly' and 'rbf', the array ``hot`` may list the positions of further 0/1 features.
+        """
+        values = F.expr(double_array(columns)).cast("array<double>")
         if self.kernel == "linear":
             return values
         kernel, gamma, waves, seed = self.kernel, self.gamma, self.waves, self.seed
 
         @F.arrow_udf("array<double>")
-        def expand(rows: pa.Array) -> pa.Array:
+        def expand(rows: pa.Array, ones: pa.Array) -> pa.Array:
             x = as_matrix(rows)
-            z = _monomials(x, gamma) if kernel == "poly" else _waves(x, gamma, waves, seed)
-            return as_arrays(z)
+            if kernel == "rbf":
+                return as_arrays(_waves(x, ones, gamma, waves, seed))
+            return as_arrays(_sketches(x, ones, gamma, seed) if hot else _monomials(x, gamma))
 
-        return expand(values)
+        return expand(values, F.col(hot) if hot else F.array().cast("array<int>"))
 
-    def features(self, columns: Sequence[str]) -> Column:
+    def features(self, columns: Sequence[str], hot: str | None = None) -> Column:
         """The :meth:`mapped` columns as MLlib's ``features``."""
-        return array_to_vector(self.mapped(columns)).alias("features")
+        return array_to_vector(self.mapped(columns, hot)).alias("features")
 
     def estimator(self, rows: int) -> LinearSVC:
         """The solver for ``rows`` training rows. It averages the loss that ``cost`` weighs."""
@@ -81,7 +93,35 @@ def _monomials(x: np.ndarray, gamma: float) -> np.ndarray:
     return products * np.sqrt(np.multiply(repeats, gamma**POLY_DEGREE))
 
 
-def _waves(x: np.ndarray, gamma: float, count: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    frequencies = random.normal(scale=np.sqrt(2 * gamma), size=(x.shape[1], count))
-    return np.sqrt(2 / count) * np.cos(x @ frequencies + random.uniform(0, 2 * np.pi, count))
+def _drawn_per_position(
+    ones: pa.ListArray, seed: int, size: int, draw: Callable[..., np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each listed position: its row, and ``size`` numbers that depend on the position alone."""
+    distinct, places = np.unique_inverse(ones.flatten().to_numpy())
+    drawn = [draw(np.random.default_rng([seed, 1 + int(no)]), size) for no in distinct]
+    return ones.value_parent_indices().to_numpy(), np.reshape(drawn, (-1, size))[places]
+
+
+def _waves(x: np.ndarray, ones: pa.ListArray, gamma: float, count: int, seed: int) -> np.ndarray:
+    random, spread = np.random.default_rng(seed), np.sqrt(2 * gamma)
+    angles = x @ random.normal(scale=spread, size=(x.shape[1], count))
+    row, frequencies = _drawn_per_position(ones, seed, count, Generator.standard_normal)
+    np.add.at(angles, row, spread * frequencies)
+    return np.sqrt(2 / count) * np.cos(angles + random.uniform(0, 2 * np.pi, count))
+
+
+def _sketches(x: np.ndarray, ones: pa.ListArray, gamma: float, seed: int) -> np.ndarray:
+    """Per row, the convolution of sums in which each feature has a random place and sign."""
+    of_columns = np.random.default_rng(seed).random((x.shape[1], POLY_DEGREE))
+    sketches = np.empty((len(x), SKETCH_SIZE))
+    for first in range(0, len(x), _SKETCHES_AT_ONCE):
+        lot = slice(first, first + _SKETCHES_AT_ONCE)
+        row, column = x[lot].nonzero()
+        owner, of_ones = _drawn_per_position(ones[lot], seed, POLY_DEGREE, Generator.random)
+        drawn = 2 * SKETCH_SIZE * np.vstack([of_columns[column], of_ones]).T
+        place, is_negative = np.divmod(drawn.astype(int), 2)
+        values = np.append(x[lot][row, column], np.ones(len(owner))) * (1 - 2 * is_negative)
+        sums = np.zeros((POLY_DEGREE, len(x[lot]), SKETCH_SIZE))
+        np.add.at(sums, (np.arange(POLY_DEGREE)[:, None], np.append(row, owner), place), values)
+        sketches[lot] = np.fft.irfft(np.fft.rfft(np.sqrt(gamma) * sums).prod(axis=0))
+    return sketches
