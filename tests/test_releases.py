@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from coverlens import cli
+from coverlens.sources import releases
 from coverlens.sources.csv_files import SEMICOLON_CSV
 from coverlens.sources.releases import NamedTables
 from coverlens.sources.storage import Folder, Releases
@@ -40,7 +41,7 @@ def test_a_stop_at_any_step_leaves_the_earlier_version_in_force(spark, folder):
     named.publish(version(spark, 1))
     with pytest.raises(Exception, match="stopped"):
         named.publish(version(spark, "if(id = 4, raise_error('stopped'), 2)"))
-    for step in (Folder, "touch"), (NamedTables, "_define"):
+    for step in (Folder, "touch"), (releases, "define_view"):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(*step, stop)
             named.publish(version(spark, 2))
