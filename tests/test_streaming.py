@@ -13,8 +13,9 @@ from coverlens.churn.models import Study
 from coverlens.plans import streams
 from coverlens.plans.modelling import model_store
 from coverlens.sources.storage import Folder
+from coverlens.streaming import ingest
 from coverlens.streaming.ingest import LedgerStore
-from tests.support import assert_same_table, frame, raw, rows, stated
+from tests.support import assert_same_table, frame, raw, rows, shuffled_columns, stated
 
 
 @pytest.fixture
@@ -72,6 +73,28 @@ def test_a_repeat_is_dropped_however_late_it_comes(spark, folder, request, broad
     assert rows(store.quarantine.read(), "entry_id", "outcome") == [(2, "bad_kind")]
 
 
+@pytest.mark.parametrize("is_full", [False, True])
+def test_only_possible_repeats_are_shuffled_and_a_full_sieve_loses_nothing(
+    spark, folder, monkeypatch, is_full
+):
+    def lines(numbers):
+        usual = {"contract_id": 1, "period_start": "2014-01-01", "posted_at": "2014-01-01"}
+        records = [usual | {"entry_id": no, "line_kind": "PSx"[no % 3]} for no in numbers]
+        return raw(spark, "ledger", records)
+
+    if is_full:
+        monkeypatch.setattr(ingest, "SIEVE_WORDS", 1)
+    first = lines([*range(300), *range(100)])
+    clear, doubtful = ingest._sieved(first, lines(range(100)))
+    assert not shuffled_columns(clear)
+    assert doubtful.count() > 300 if is_full else doubtful.count() == 200
+    store = LedgerStore(folder)
+    for batch, arrived in enumerate([first, lines(range(250, 400))]):
+        store.store(arrived, batch)
+    assert rows(store.accepted.read(), "entry_id") == [(no,) for no in range(400) if no % 3 < 2]
+    assert rows(store.quarantine.read(), "entry_id") == [(no,) for no in range(2, 400, 3)]
+
+
 def test_new_contracts_are_scored_once_and_as_outside_the_stream(
     spark, small, tmp_path, folder, stop_after_next_write
 ):
