@@ -8,6 +8,7 @@ from coverlens.functions.dates import month_start
 from coverlens.functions.numbers import MONEY_TOTAL, money_total
 from coverlens.functions.sql import all_present, exprs, literal
 from coverlens.operators.joins import lookup
+from coverlens.session import in_small_tasks
 from coverlens.workspace import materialize
 
 _MONTH = ("main_product_code", "premium_month")
@@ -29,7 +30,8 @@ def year_on_year(lines: DataFrame, policies: DataFrame, cut_off: date) -> DataFr
     are 'raised', 'lowered' or 'unchanged', and premium without a contract is 'unassigned'.
 
     Each line counts for its own month and for the one a year later, so a single aggregation
-    compares the years, and the lines of a large contract combine before they are shuffled.
+    compares the years, and the lines of a large contract combine before they are shuffled. Most
+    members have one line a month, though, so the size of its tasks is bounded.
     """
     amount = "coalesce(net_amount, 0)"
     both_years = f"stack(2, billed, NULL, {amount}, add_months(billed, 12), {amount}, NULL)"
@@ -47,13 +49,15 @@ def year_on_year(lines: DataFrame, policies: DataFrame, cut_off: date) -> DataFr
     causes = members.groupBy(
         *_MONTH, "cause", *exprs("if(cause = 'ended', contract_id, NULL) AS contract_id")
     ).agg(*exprs("count(contract_id) AS members"), *sums)
+    with in_small_tasks(lines):
+        causes = materialize(causes)
     notices = policies.where("notice_date IS NOT NULL").selectExpr(
         "contract_id", f"{month_start('date(notice_date)')} AS notice_month"
     )
     cause = "if(notice_month <= premium_month, 'terminated', cause) AS cause"
     totals = (f"{money_total(name)} AS {name}" for name in ("premium_before", "premium"))
     return (
-        lookup(materialize(causes), notices, ["contract_id"])
+        lookup(causes, notices, ["contract_id"])
         .groupBy(*_MONTH, *exprs(cause))
         .agg(*exprs("sum(members) AS members", *totals))
         .selectExpr("*", f"CAST(premium - premium_before AS {MONEY_TOTAL}) AS premium_change")

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What a task reads, in compressed bytes, where it must keep nearly all of its rows in memory.
+SMALL_TASK_BYTES = 16 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,6 +54,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def in_small_tasks(scanned: DataFrame) -> Iterator[None]:
+    """Let the actions of a ``with`` block answer more ``scanned`` rows with more tasks.
+
+    An aggregate with about as many groups as rows needs many times the memory that these take in
+    their files. So splits are kept small, and a shuffle gets a partition for each of them.
+    """
+    spark = scanned.sparkSession
+    size = str(min(SMALL_TASK_BYTES, spark._jconf.filesMaxPartitionBytes()))
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with configured(spark, dict.fromkeys(names, size)):
+        # A frame keeps its first plan, so a new one is asked for the splits of this size.
+        partitions = max(scanned.select("*").rdd.getNumPartitions(), shuffle_partitions(spark))
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield
+
+
 def in_parallel[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8
 ) -> list[T]:

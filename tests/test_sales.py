@@ -2,8 +2,10 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from coverlens import session
 from coverlens.operators.kernel_machines import KernelSetting
 from coverlens.plans import sales
 from coverlens.plans.reporting import read_report
@@ -11,7 +13,7 @@ from coverlens.sales import adjustments, cancellations, monthly, overview, respo
 from coverlens.sales.lines import health_lines, premium_lines
 from coverlens.sources.adjustments import parse_adjustments
 from coverlens.sources.storage import read_table
-from tests.support import database, frame, raw, rows, stated, write_source
+from tests.support import assert_same_table, database, frame, raw, rows, stated, write_source
 
 USUAL = {
     "line_kind": "P",
@@ -262,3 +264,26 @@ def test_support_vectors_beat_the_commonest_class_on_the_ledger(spark, small, fo
 
 def test_without_series_nothing_is_classified(spark, tmp_path):
     assert sales.sales_class_svm(spark, write_source(tmp_path)).collect() == []
+
+
+def test_the_bridge_takes_more_tasks_for_more_lines_instead_of_larger_ones(
+    spark, tmp_path, monkeypatch
+):
+    booked = [
+        USUAL
+        | {"main_product_code": "G", "contract_id": no % 700, "net_amount": no % 13}
+        | {"period_start": date(2019 + no % 3, 1 + no % 2, 1)}
+        for no in range(1500)
+    ]
+    source, context = write_source(tmp_path, ledger=booked), spark.sparkContext
+    ledger = tmp_path / "ledger.parquet"
+    pq.write_table(pq.read_table(ledger), ledger, row_group_size=50)
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", ledger.stat().st_size // 20, raising=False)
+    tracker, before = context.statusTracker(), session.shuffle_partitions(spark)
+    earlier = set(tracker.getJobIdsForGroup())
+    bridge = sales.premium_bridge(spark, source)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 20
+    assert session.shuffle_partitions(spark) == before
+    assert_same_table(bridge.toArrow(), stated("premium_bridge", source))
