@@ -75,11 +75,12 @@ def within_reach(
 
     Under any ``norm``, the nearest spot of a box is the point clipped to it axis by axis.
     """
-    pending = [(1, np.arange(len(points)))]
+    pending, by_axis = [(1, np.arange(len(points)))], points.T.copy()
     while pending:
         node, rows = pending.pop()
-        gaps = points[rows] - np.clip(points[rows], *boxes[node])
-        rows = rows[np.linalg.norm(gaps, norm, axis=1) <= reach[rows]]
+        own, (low, high) = by_axis.take(rows, axis=1), boxes[node]
+        gaps = own - np.minimum(np.maximum(own, low[:, None]), high[:, None])
+        rows = rows[np.linalg.norm(gaps, norm, axis=0) <= reach[rows]]
         if len(rows) and 2 * node in boxes:
             pending += [(2 * node, rows), (2 * node + 1, rows)]
         elif len(rows):

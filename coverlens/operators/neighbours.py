@@ -12,11 +12,13 @@ tasks cut them further into *shards*, whose outlines stay in a table and are use
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +44,9 @@ SAMPLES_PER_CELL = 16
 ROWS_PER_BLOCK = 8_000
 _DISTANCES_AT_ONCE = 250_000
 
+# Only if more than this share of the pairs is within reach does it pay to look for the k-th first.
+_MOST_IN_REACH = 0.02
+
 # Distances that agree to this many decimals are ties, which go to the smaller candidate key.
 TIE_DECIMALS = 6
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
@@ -159,10 +164,12 @@ class _Cells:
         self.boxes = enclose((cell, low, high) for cell, _, low, high in extents)
         crowded = {cell: size for cell, size, _, _ in extents if size > rows_per_block}
         self.candidates = _sharded(placed, key, crowded, min(rows_per_cell, rows_per_block), k)
-        shards = self.candidates.groupBy(*_SHARD).agg(*outline).groupBy("_cell")
-        self._shards = materialize(
-            shards.agg(*exprs("collect_list(struct(_shard AS no, low, high)) AS _shards"))
-        )
+        self._shards = None
+        if crowded:
+            shards = self.candidates.groupBy(*_SHARD).agg(*outline).groupBy("_cell")
+            self._shards = materialize(
+                shards.agg(*exprs("collect_list(struct(_shard AS no, low, high)) AS _shards"))
+            )
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` with the ``_cell`` that their point lies in."""
@@ -176,6 +183,8 @@ class _Cells:
 
     def to_shards(self, visits: DataFrame, reach: str, metric: Metric = EUCLIDEAN) -> DataFrame:
         """Send each visitor of a cell on to its nearest shard, and to all within ``reach``."""
+        if self._shards is None:
+            return visits.where(F.lit(bool(self.boxes))).selectExpr("*", "0L AS _shard")
         outside = "greatest(shard.low[axis] - x, x - shard.high[axis], 0D)"
         gap = f"aggregate(transform(point, (x, axis) -> {outside}), 0D, (a, b) -> {metric.step})"
         each = f"struct(if(size(_shards) = 1, 0D, {gap}) AS gap, shard.no AS no)"
@@ -199,10 +208,18 @@ class _Cells:
         spark, most = visits.sparkSession, self.rows_per_block
         counts = materialize(count_keys(visits, _SHARD))
         visited = counts.selectExpr(*_SHARD, f"int(ceil(count / {most})) AS _slices")
-        asking = lookup(visits, visited, _SHARD, "inner", key_counts=counts).selectExpr(
+
+        def with_slices(rows: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+            if self._shards is None:
+                # There is a row per cell at most, and the number of cells is bounded.
+                joined = rows.join(F.broadcast(visited), _SHARD)
+                return joined.select(*map(quoted, rows.columns), "_slices")
+            return lookup(rows, visited, _SHARD, "inner", key_counts=key_counts)
+
+        asking = with_slices(visits, counts).selectExpr(
             "* EXCEPT (_slices)", f"int(pmod(xxhash64({quoted(visitor_key)}), _slices)) AS _slice"
         )
-        offered = lookup(self.candidates, visited, _SHARD, "inner").selectExpr(
+        offered = with_slices(self.candidates).selectExpr(
             "* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice"
         )
         # Blocks are few bytes but much arithmetic, so their partitions must not be merged by size.
@@ -280,8 +297,9 @@ def _search(cells: _Cells, visits: DataFrame, key: str, norm: float) -> DataFram
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by(candidate_key)
         points = (as_matrix(side["point"]) for side in (asking, offered))
-        asker, offer, distance = _closest(*points, k, norm)
-        near = distance <= asking["_radius"].to_numpy()[asker]
+        radius = asking["_radius"].to_numpy()
+        asker, offer, distance = _closest(*points, k, norm, radius + _TIE_MARGIN)
+        near = distance <= radius[asker]
         return pa.table(
             {name: asking[name].take(asker[near]) for name in own_names}
             | {name: offered[name].take(offer[near]) for name in their_names}
@@ -293,18 +311,21 @@ def _search(cells: _Cells, visits: DataFrame, key: str, norm: float) -> DataFram
 
 
 def _closest(
-    queries: np.ndarray, points: np.ndarray, k: int, norm: float
+    queries: np.ndarray, points: np.ndarray, k: int, norm: float, reach: ArrayLike = np.inf
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, point rows and distances of each query's k closest points, ties to the first."""
+    """Query rows, point rows and distances of each query's k closest points, ties to the first.
+
+    Points beyond a query's ``reach`` may be left out, which spares measuring nearly all of them.
+    """
     if not len(queries) or not len(points):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     last, step, found = min(k, len(points)) - 1, _DISTANCES_AT_ONCE // len(points) + 1, []
+    shortlist = _shortlist_by_products if norm == 2 else partial(_shortlist_by_axes, norm=norm)
+    reach = np.broadcast_to(reach, len(queries))
     for start in range(0, len(queries), step):
         chunk = queries[start : start + step]
-        if norm == 2:
-            asker, offer = _shortlist_by_products(chunk, points, last).nonzero()
-        else:
-            asker, offer = _shortlist_by_axes(chunk, points, last, norm).nonzero()
+        listed = shortlist(chunk, points, last, reach[start : start + step])
+        asker, offer = np.divmod(np.flatnonzero(listed), len(points))
         distance = np.linalg.norm(chunk[asker] - points[offer], norm, axis=1)
         order = np.lexsort((offer, distance.round(TIE_DECIMALS), asker))
         best = order[np.arange(len(asker)) - np.searchsorted(asker, asker) < k]
@@ -313,21 +334,39 @@ def _closest(
     return askers, offers, distances
 
 
-def _shortlist_by_products(queries: np.ndarray, points: np.ndarray, last: int) -> np.ndarray:
+def _shortlist_by_products(
+    queries: np.ndarray, points: np.ndarray, last: int, reach: np.ndarray
+) -> np.ndarray:
     """The points that a matrix product, for all its rounding, cannot rule out."""
     norms, own_norms = (points**2).sum(axis=1), (queries**2).sum(axis=1)
-    rough = (-2 * queries) @ points.T
-    rough += norms
+    rough = np.column_stack([-2 * queries, np.ones(len(queries))]) @ np.vstack([points.T, norms])
     noise = 1e-12 * (own_norms + norms.max())
+    listed = rough <= (reach**2 + noise - own_norms)[:, None]
+    if np.count_nonzero(listed) <= _MOST_IN_REACH * listed.size:
+        return listed
     kth = np.sqrt(np.abs(np.partition(rough, last, axis=1)[:, last] + own_norms) + noise)
-    return rough <= ((kth + _TIE_MARGIN) ** 2 + noise - own_norms)[:, None]
+    return listed & (rough <= ((kth + _TIE_MARGIN) ** 2 + noise - own_norms)[:, None])
 
 
 def _shortlist_by_axes(
-    queries: np.ndarray, points: np.ndarray, last: int, norm: float
+    queries: np.ndarray, points: np.ndarray, last: int, reach: np.ndarray, norm: float
 ) -> np.ndarray:
-    """The points that are at most a tie away from the last wanted one, by sum or by maximum."""
-    distances, combine = np.zeros((len(queries), len(points))), np.add if norm == 1 else np.maximum
-    for own, theirs in zip(queries.T, points.T.copy(), strict=True):
-        combine(distances, np.abs(own[:, None] - theirs), out=distances)
-    return distances <= np.partition(distances, last, axis=1)[:, last, None] + _TIE_MARGIN
+    """The points that sums or maxima in single precision, for all their rounding, cannot rule out.
+
+    Whatever overflows rules nothing out.
+    """
+    combine = np.add if norm == 1 else np.maximum
+    with np.errstate(over="ignore", invalid="ignore"):
+        own, theirs = ((side - points[0]).T.astype(np.float32, "C") for side in (queries, points))
+        rough, gaps = np.zeros((2, len(queries), len(points)), np.float32)
+        for asked, offered in zip(own, theirs, strict=True):
+            gaps[:] = offered
+            gaps -= asked[:, None]
+            combine(rough, np.abs(gaps, out=gaps), out=rough)
+        sizes = np.abs(own).sum(axis=0) + np.abs(theirs).sum(axis=0).max()
+        noise = (len(own) + 4) * np.finfo(np.float32).eps * sizes
+        far = rough > (reach + noise).astype(np.float32)[:, None]
+        if far.size - np.count_nonzero(far) > _MOST_IN_REACH * far.size:
+            kth = np.partition(rough, last, axis=1)[:, last]
+            far |= rough > (kth + 2 * noise + _TIE_MARGIN)[:, None]
+    return ~far

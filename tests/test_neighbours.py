@@ -116,6 +116,32 @@ def test_no_point_within_reach_lies_in_a_skipped_cell(sample, reach):
     assert set(homes[np.linalg.norm(sample - sample[0], axis=1) < reach]) <= set(visited)
 
 
+@pytest.mark.parametrize("norm", [1, 2, np.inf])
+@pytest.mark.parametrize(("unit", "offset"), [(0.2, 0), (1e-6, 0), (1e-3, 1e6), (1e40, 0)])
+def test_rough_distances_lose_no_neighbour_at_any_scale(norm, unit, offset):
+    random = np.random.default_rng(0)
+    x = random.integers(0, 9, (700, 4)) * unit + random.integers(0, 2, (700, 1)) * offset
+    distances = np.linalg.norm(x[:50, None] - x, norm, axis=2)
+    nearest = distances.round(6).argsort(axis=1, kind="stable")[:, :3]
+    radius = np.take_along_axis(distances, nearest, axis=1).max(axis=1) + 2e-6
+    for reach in np.inf, radius:
+        assert list(neighbours._closest(x[:50], x, 3, norm, reach)[1]) == list(nearest.ravel())
+
+
+@pytest.mark.parametrize("norm", [1, 2, np.inf])
+def test_points_out_of_reach_are_neither_ranked_nor_measured(norm, monkeypatch):
+    x = np.random.default_rng(0).random((300, 3))
+    monkeypatch.delattr(np, "partition")
+    askers, offers, _ = neighbours._closest(x[:20], x, 5, norm, np.full(20, 1e-4))
+    assert list(askers) == list(offers) == list(range(20))
+
+
+def test_visits_to_cells_that_were_not_cut_need_no_join(spark, capsys):
+    layout = neighbours._Cells(points(spark, "candidate", np.eye(3)), "candidate", 2, 20, 20)
+    layout.to_shards(layout.place(points(spark, "query", np.eye(3))), "1").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_votes_follow_the_metric_and_break_ties(spark):
     examples = frame(
         spark,
