@@ -13,6 +13,7 @@ from coverlens.churn.features import KEY, TARGETS, Experiment
 from coverlens.churn.learners import Boosted, Custom, Forest, Tree, learner_of
 from coverlens.churn.models import ModelStore, NotConverged, Study
 from coverlens.functions.sql import assign
+from coverlens.operators.fitting import laid_out_for_fitting
 from coverlens.operators.metrics import accuracy
 from coverlens.operators.scaling import Scaler
 from coverlens.operators.support_vectors import SupportVector
@@ -262,6 +263,25 @@ def test_models_are_compared_on_the_same_rows(study):
     assert all(seconds[target][name] > 0 for target in TARGETS for name in learners)
 
 
+def test_compared_models_share_one_layout_of_their_rows(study, monkeypatch):
+    layouts = []
+
+    def counted(*arguments):
+        layouts.append(laid_out_for_fitting(*arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr("coverlens.churn.models.laid_out_for_fitting", counted)
+    learners = {name: LEARNERS[name] for name in ("boosted", "forest", "tree")}
+    assert len(tuning.compare(study, learners, TARGETS).results.collect()) == 12
+    assert [layout.count() for layout in layouts] == [1200]
+
+
+@pytest.mark.parametrize("name", ["boosted", "forest", "tree"])
+def test_a_shared_layout_gives_the_model_of_a_fit_on_its_own(study, name):
+    shared = study.fit(LEARNERS[name], laid_out=study.laid_out(TARGETS))
+    assert shared.rules() == study.fit(LEARNERS[name]).rules()
+
+
 def test_resampling_leaves_the_test_rows_alone(study):
     sweep = tuning.sweep_resampling(study, Tree(max_depth=2), [1, 3]).toPandas()
     sweep = sweep.set_index(["method", "factor"])
