premium_bridge: shuffle each line once, before it is doubled

Symptom: premium_bridge shuffled more than it read, 125 MB written and read for 0.10 GB of input.
Evidence: Each line was copied for two years before the shuffle and hardly combined, so 3.73 million rows with two wide sums made up 98 MB of it.
Fix: Shuffle the five needed columns once, by member and calendar month, into a number of tasks that follows the ledger's size, and double and compare the lines inside those tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 336 -> 377 s, shuffle 1.09 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 106 MB; at 6 GB of input CPU 1414 -> 1382 s, shuffle 7.81 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 479 -> 479 MB; with hot keys, at 1 GB of input CPU 371 -> 359 s, shuffle 0.97 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 122 -> 106 MB.

@@ -8,10 +8,14 @@ from coverlens.functions.dates import month_start
 from coverlens.functions.numbers import MONEY_TOTAL, money_total
 from coverlens.functions.sql import all_present, exprs, literal
 from coverlens.operators.joins import lookup
-from coverlens.session import in_small_tasks
+from coverlens.session import in_small_tasks, small_splits
 from coverlens.workspace import materialize
 
 _MONTH = ("main_product_code", "premium_month")
+_MEMBER = ("main_product_code", "contract_id", "contract_line")
+
+# Most members have one line a month, and a task that compares years holds each of its groups twice.
+_TASKS_PER_SPLIT = 3
 
 _CAUSE = """CASE
     WHEN contract_id IS NULL THEN 'unassigned'
@@ -30,18 +34,20 @@ def year_on_year(lines: DataFrame, policies: DataFrame, cut_off: date) -> DataFr
     are 'raised', 'lowered' or 'unchanged', and premium without a contract is 'unassigned'.
 
     Each line counts for its own month and for the one a year later, so a single aggregation
-    compares the years, and the lines of a large contract combine before they are shuffled. Most
-    members have one line a month, though, so the size of its tasks is bounded.
+    compares the years. Lines are shuffled before they are doubled, by member and calendar month:
+    that brings together all that are compared, and spreads a large contract over many tasks.
     """
     amount = "coalesce(net_amount, 0)"
     both_years = f"stack(2, billed, NULL, {amount}, add_months(billed, 12), {amount}, NULL)"
     sums = exprs("sum(premium_before) AS premium_before", "sum(premium) AS premium")
     members = (
         lines.where(all_present(_MONTH))
-        .withColumnRenamed("premium_month", "billed")
+        .selectExpr(*_MEMBER, "premium_month AS billed", "net_amount")
+        .selectExpr("*", "month(billed) AS calendar_month")
+        .repartition(_TASKS_PER_SPLIT * small_splits(lines), *_MEMBER, "calendar_month")
         .selectExpr("*", f"{both_years} AS (premium_month, premium_before, premium)")
         .where(f"premium_month < {literal(cut_off)}")
-        .groupBy(*_MONTH, "contract_id", "contract_line")
+        .groupBy(*_MEMBER, "calendar_month", "premium_month")
         .agg(*sums)
         .selectExpr("*", f"{_CAUSE} AS cause")
     )

@@ -54,6 +54,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _small_task_sizes(spark: SparkSession) -> dict[str, str]:
+    size = str(min(SMALL_TASK_BYTES, spark._jconf.filesMaxPartitionBytes()))
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return dict.fromkeys(names, size)
+
+
+def small_splits(scanned: DataFrame) -> int:
+    """The number of small splits in the files that ``scanned`` is read from; at least one."""
+    with configured(scanned.sparkSession, _small_task_sizes(scanned.sparkSession)):
+        # A frame keeps its first plan, so a new one is asked for the splits of this size.
+        return max(scanned.select("*").rdd.getNumPartitions(), 1)
+
+
 @contextmanager
 def in_small_tasks(scanned: DataFrame) -> Iterator[None]:
     """Let the actions of a ``with`` block answer more ``scanned`` rows with more tasks.
@@ -62,13 +75,10 @@ def in_small_tasks(scanned: DataFrame) -> Iterator[None]:
     their files. So splits are kept small, and a shuffle gets a partition for each of them.
     """
     spark = scanned.sparkSession
-    size = str(min(SMALL_TASK_BYTES, spark._jconf.filesMaxPartitionBytes()))
-    names = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    with configured(spark, dict.fromkeys(names, size)):
-        # A frame keeps its first plan, so a new one is asked for the splits of this size.
-        partitions = max(scanned.select("*").rdd.getNumPartitions(), shuffle_partitions(spark))
-        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            yield
+    partitions = max(small_splits(scanned), shuffle_partitions(spark))
+    settings = _small_task_sizes(spark) | {"spark.sql.shuffle.partitions": str(partitions)}
+    with configured(spark, settings):
+        yield
 
 
 def in_parallel[T](

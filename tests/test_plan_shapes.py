@@ -84,3 +84,11 @@ def test_the_roll_up_shuffles_the_lines_once_and_then_only_their_sums(spark, tin
     above_ledger = written_plans[-1].partition("/ledger.parquet")[0]
     sums, lines = re.findall(r"Exchange hashpartitioning.*\n.*", above_ledger)
     assert "partial_sum" in sums and "_salt" in lines
+
+
+def test_the_bridge_shuffles_each_line_once_before_it_counts_for_two_years(
+    spark, tiny, written_plans
+):
+    JOBS["premium_bridge"](spark, tiny)
+    (comparison,) = (plan for plan in written_plans if "/ledger.parquet" in plan)
+    assert re.findall(r"(Generate|Exchange) ", comparison) == ["Exchange", "Generate", "Exchange"]

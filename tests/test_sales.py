@@ -287,3 +287,37 @@ def test_the_bridge_takes_more_tasks_for_more_lines_instead_of_larger_ones(
     assert max(stage.numTasks for stage in stages if stage) >= 20
     assert session.shuffle_partitions(spark) == before
     assert_same_table(bridge.toArrow(), stated("premium_bridge", source))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_bridge_keeps_null_keys_repeated_lines_and_skipped_years(spark, tmp_path):
+    billed = [
+        (1, None, "2020-03-05", 10),
+        (1, None, "2021-03-01", 6),
+        (1, None, "2021-03-01", 6),
+        (1, 2, "2020-03-01", None),
+        (2, 1, "2020-03-01", 7),
+        (2, 1, "2022-03-31", 7),
+        (None, None, "2021-03-01", 3),
+        (None, 1, "2021-03-01", 4),
+        (3, 1, None, 99),
+    ]
+    names = "contract_id", "contract_line", "period_start", "net_amount"
+    booked = [USUAL | dict(zip(names, line), main_product_code="G") for line in billed]
+    unplaced = USUAL | {"contract_id": 1, "period_start": "2021-03-01", "net_amount": 99}
+    policies = [{"contract_id": 1, "notice_date": "2021-04-01"}, {"contract_id": 2}]
+    source = write_source(tmp_path, ledger=[*booked, unplaced], policies=policies)
+    shown = "year(premium_month)", "cause", "members", "premium_before", "premium"
+    assert rows(sales.premium_bridge(spark, source), *shown) == [
+        (2020, "new", 3, 0, 17),
+        (2021, "ended", 2, 7, 0),
+        (2021, "raised", 1, 10, 12),
+        (2021, "unassigned", 0, 0, 7),
+        (2022, "new", 1, 0, 7),
+        (2022, "terminated", 1, 12, 0),
+        (2022, "unassigned", 0, 7, 0),
+    ]
+
+
+def test_without_lines_the_bridge_is_empty(spark, tmp_path):
+    assert sales.premium_bridge(spark, write_source(tmp_path)).collect() == []
