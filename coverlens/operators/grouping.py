@@ -1,12 +1,22 @@
 """Grouped summaries and shares."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlens.functions.numbers import ratio
-from coverlens.functions.sql import all_present, exprs, literal, quoted
+from coverlens.functions.sql import (
+    Scalar,
+    all_present,
+    assign,
+    exprs,
+    is_in,
+    literal,
+    literal_array,
+    quoted,
+)
 
 type Aggregates = Mapping[str, Sequence[str]]
 
@@ -36,26 +46,72 @@ def group_apply(df: DataFrame, by: Sequence[str], aggregates: Aggregates) -> Dat
 
 
 def breakdowns(
-    df: DataFrame, groupings: Mapping[str, Sequence[str]], aggregates: Aggregates
+    df: DataFrame,
+    groupings: Mapping[str, Sequence[str]],
+    aggregates: Aggregates,
+    *,
+    partitions: int | None = None,
 ) -> DataFrame:
     """:func:`group_apply` for several named groupings in one pass over ``df``.
 
     ``breakdown`` names a row's grouping, and the columns that it does not use are null.
+
+    To count a column's distinct values, a task has to hold each of them for each group. Given
+    ``partitions``, rows are first dealt into that many by group and value, which bounds what a task
+    holds. A grouping and those that refine it form a family, and share one shuffled row.
     """
     columns = list(dict.fromkeys(column for by in groupings.values() for column in by))
+    keys = {column: f"_key_{index}" for index, column in enumerate(columns)}
+    keys_of = {name: [keys[column] for column in by] for name, by in groupings.items()}
+    leading, refining = _leading_and_refining(list(keys_of.values()))
+    families = _families(keys_of, leading)
+
+    rows = df.selectExpr(*(f"{quoted(c)} AS {keys[c]}" for c in columns), *map(quoted, aggregates))
+    rows = rows.selectExpr("*", f"explode({literal_array(range(len(families)))}) AS _family")
+    served = {no: [keys_of[name] for name in family] for no, family in enumerate(families)}
+    rows = _keyed(rows, "_family", served, [*leading, *refining])
+
+    counted = [quoted(column) for column, names in aggregates.items() if "nunique" in names]
+    if partitions and len(counted) == 1:
+        rows = rows.repartition(partitions, *leading, *counted)
+
+    # The leading keys pass through unchanged, so Spark knows that it need not shuffle again.
+    names = f"array({', '.join(map(literal_array, families))})[_family]"
+    rows = rows.selectExpr("*", f"explode({names}) AS _breakdown")
+    rows = _keyed(rows, "_breakdown", {name: [by] for name, by in keys_of.items()}, refining)
+    named = exprs("_breakdown AS breakdown", *(f"{keys[c]} AS {quoted(c)}" for c in columns))
+    return rows.groupBy(*named).agg(*_measures(aggregates))
+
+
+def _leading_and_refining(groupings: Sequence[Sequence[str]]) -> tuple[list[str], list[str]]:
+    """The columns of the groupings that refine no other, and all remaining columns."""
+    coarsest = [by for by in groupings if not any(set(other) < set(by) for other in groupings)]
+    leading = {column for by in coarsest for column in by}
+    return sorted(leading), sorted({column for by in groupings for column in by} - leading)
+
+
+def _families(groupings: Mapping[str, Sequence[str]], leading: Sequence[str]) -> list[list[str]]:
+    """The names of the groupings, with those together that use the same ``leading`` columns."""
+    families = defaultdict(list)
+    for name, by in groupings.items():
+        families[frozenset(by).intersection(leading)].append(name)
+    return list(families.values())
+
+
+def _keyed(
+    rows: DataFrame,
+    tag: str,
+    served: Mapping[Scalar, Sequence[Sequence[str]]],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Keep the rows that count in a grouping their ``tag`` serves, and blank unused ``columns``."""
+    uses = [(value, by) for value, groupings in served.items() for by in groupings]
+    counts = " OR ".join(f"{tag} = {literal(value)} AND {all_present(by)}" for value, by in uses)
 
-    def key(name: str, by: Sequence[str]) -> str:
-        fields = (f"if({c in by}, {quoted(c)}, NULL) AS {quoted(c)}" for c in columns)
-        named = f"if({all_present(by)}, {literal(name)}, NULL) AS breakdown"
-        return f"struct({', '.join([named, *fields])})"
+    def if_used(column: str) -> str:
+        return f"if({is_in(tag, (value for value, by in uses if column in by))}, {column}, NULL)"
 
-    keys = ", ".join(key(name, by) for name, by in groupings.items())
-    return (
-        df.selectExpr(f"explode(array({keys})) AS _key", *map(quoted, aggregates))
-        .where("_key.breakdown IS NOT NULL")
-        .groupBy(*(f"_key.{quoted(column)}" for column in ["breakdown", *columns]))
-        .agg(*_measures(aggregates))
-    )
+    return assign(rows.where(counts), {column: if_used(column) for column in columns})
 
 
 def with_share(counts: DataFrame, column: str, name: str = "share") -> DataFrame:

@@ -19,6 +19,7 @@ from coverlens.plans.reporting import publish_report
 from coverlens.sales import adjustments, cancellations, monthly, overview, response, size_classes
 from coverlens.sales.bridge import year_on_year
 from coverlens.sales.lines import health_lines, premium_lines, prepare, with_tariff_in_force
+from coverlens.session import small_splits
 from coverlens.settings import AS_OF, HEALTH_GROUPS, SERIES_CUT_OFF, UNIFIED_ZONES, UNKNOWN_COUNTRY
 from coverlens.sources.adjustments import parse_adjustments
 from coverlens.sources.csv_files import LATIN1_CSV, SEMICOLON_CSV, UTF8_CSV, CsvFormat
@@ -57,6 +58,9 @@ OVERVIEW_GROUPINGS = {
 }
 OVERVIEW_AGGREGATES = {"premium": ("sum", "mean"), "contract": ("count", "nunique")}
 
+# A line makes about two pairs of group and contract, and the task that counts holds each twice.
+_OVERVIEW_TASKS_PER_SPLIT = 4
+
 
 def _premium_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return premium_lines(RawTables(spark, source_dir)["ledger"])
@@ -105,7 +109,9 @@ def sales_overview(
     aggregates: Mapping[str, Sequence[str]] = OVERVIEW_AGGREGATES,
 ) -> DataFrame:
     """Break down each main product's premium and contracts by month, zone and policy age."""
-    return breakdowns(_overview_lines(spark, source_dir), groupings, aggregates)
+    lines = _overview_lines(spark, source_dir)
+    partitions = _OVERVIEW_TASKS_PER_SPLIT * small_splits(lines)
+    return breakdowns(lines, groupings, aggregates, partitions=partitions)
 
 
 def premium_by_region(

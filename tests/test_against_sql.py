@@ -53,6 +53,7 @@ def test_without_broadcasts_and_in_another_time_zone(spark, tiny, name):
         "split_distribution",
         "status_drilldown",
         "knn_sweep",
+        "sales_overview",
         "premium_bridge",
         "unusual_contracts",
         "stream_contract_totals",

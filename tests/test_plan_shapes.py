@@ -92,3 +92,19 @@ def test_the_bridge_shuffles_each_line_once_before_it_counts_for_two_years(
     JOBS["premium_bridge"](spark, tiny)
     (comparison,) = (plan for plan in written_plans if "/ledger.parquet" in plan)
     assert re.findall(r"(Generate|Exchange) ", comparison) == ["Exchange", "Generate", "Exchange"]
+
+
+def test_the_overview_holds_no_contracts_in_the_tasks_that_scan(spark, tiny):
+    plan = JOBS["sales_overview"](spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    above, _, scanning = plan.rpartition("Exchange ")
+    assert "Aggregate" not in scanning
+    assert above.count("Exchange ") == 1
+
+
+def test_the_overview_takes_more_tasks_for_a_larger_ledger(spark, medium):
+    def tasks(split_size: str) -> int:
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            plan = JOBS["sales_overview"](spark, medium)._jdf.queryExecution().executedPlan()
+            return int(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan.toString())[-1])
+
+    assert tasks("128k") > 3 * tasks("1m")

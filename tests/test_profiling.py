@@ -1,4 +1,5 @@
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -160,6 +161,34 @@ def test_group_apply_drops_null_keys_and_takes_registered_aggregates(spark):
     assert shares == [(None, 1, 0.2), ("a", 3, 0.6), ("b", 1, 0.2)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "groupings",
+    [
+        {"coarse": ["a"], "fine": ["b", "a"], "apart": ["c"]},
+        {"ab": ["a", "b"], "bc": ["b", "c"], "abc": ["a", "b", "c"], "again": ["b", "a"]},
+        {"total": [], "a": ["a"], "counted": ["a", "x"]},
+    ],
+)
+@pytest.mark.parametrize(
+    "aggregates",
+    [
+        {"x": ["count", "nunique"], "c": ["sum", "mean", "median"]},
+        {"x": ["nunique"], "c": ["nunique"]},
+        {"x": ["max"]},
+    ],
+)
+def test_each_breakdown_equals_its_own_summary_with_nulls_and_repeats(spark, groupings, aggregates):
+    every = list(product(["", "k", None], ["u", "v", None], [1, 2, None], [7, 8, 9, None]))
+    table = frame(spark, "a string, b string, c int, x int", every[::5] * 2 + every[::7])
+    summaries = [
+        grouping.group_apply(table, by, aggregates).withColumn("breakdown", F.lit(name))
+        for name, by in groupings.items()
+    ]
+    found = grouping.breakdowns(table, groupings, aggregates, partitions=3)
+    assert rows(found) == rows(reshape.append_rows(summaries), *found.columns)
+
+
 def test_tables_are_stacked_by_name_and_values_gathered_across_columns(spark):
     stacked = reshape.append_rows([frame(spark, "a int", [(1,)]), frame(spark, "b int", [(1,)])])
     assert rows(stacked) == [(None, 1), (1, None)]
